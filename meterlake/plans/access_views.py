@@ -1,0 +1,46 @@
+"""Views that mask and filter by reader each time they are read.
+
+A view protects data only where readers are denied the tables and files behind it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from meterlake.functions.masks import register_mask_functions
+from meterlake.operators.access import CURRENT_READER, masked_customers_sql, regional_facts_sql, regional_rows_sql
+from meterlake.sources import tables
+from meterlake.sources.lakehouse import Lakehouse
+
+
+def publish_masked_customers(spark: SparkSession, customers: str, grants: str, schema: str | None = None) -> None:
+    """Publish the mask functions and the view `masked_customers` over two named tables.
+
+    They are created in `schema`, or for this session only if there is none.
+    """
+    register_mask_functions(spark, schema)
+    text = masked_customers_sql(customers, grants, CURRENT_READER, f"{schema}." if schema else "")
+    _create_view(spark, schema, "masked_customers", text)
+
+
+def publish_regional_views(
+    spark: SparkSession, versions: str, facts: str, grants: str, schema: str | None = None
+) -> None:
+    """Publish `regional_customers` and `regional_consumption`, which show a reader's regions only."""
+    visible = _create_view(spark, schema, "regional_customers", regional_rows_sql(versions, grants, CURRENT_READER))
+    _create_view(spark, schema, "regional_consumption", regional_facts_sql(facts, visible))
+
+
+def publish_catalog(lake: Lakehouse, prefix: str = "") -> None:
+    """Register a lakehouse's tables for SQL and publish all three views in `<prefix>governance`."""
+    lake.register(prefix)
+    schema, grants = f"{prefix}governance", f"{prefix}{tables.ACCESS_GRANTS}"
+    publish_masked_customers(lake.spark, f"{prefix}{tables.CUSTOMERS}", grants, schema)
+    versions, facts = f"{prefix}{tables.DIM_CUSTOMER}", f"{prefix}{tables.FACT_CONSUMPTION}"
+    publish_regional_views(lake.spark, versions, facts, grants, schema)
+
+
+def _create_view(spark: SparkSession, schema: str | None, name: str, text: str) -> str:
+    kind, full_name = ("VIEW", f"{schema}.{name}") if schema else ("TEMPORARY VIEW", name)
+    spark.sql(f"CREATE OR REPLACE {kind} {full_name} AS {text}")
+    return full_name
