@@ -24,6 +24,7 @@ from meterlake.session import get_session
 from meterlake.sources import tables
 from meterlake.sources.deliveries import scan_csv_inferred
 from meterlake.sources.lakehouse import Lakehouse
+from meterlake.streaming.batches import supervise
 from meterlake.streaming.from_files import STREAMS
 
 SHOWN_ROWS = 50
@@ -43,7 +44,7 @@ def increment(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the streams over the files that arrive in a source folder."""
-    STREAMS[args.name](Lakehouse(spark, args.lake), args.source, args.interval).awaitTermination()
+    supervise(STREAMS[args.name](Lakehouse(spark, args.lake), args.source, args.interval))
 
 
 def list_tables(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -39,7 +39,7 @@ def load_shapes(readings: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, clusters: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add each meter's `cluster`, by k-means run until no meter moves."""
     stored = materialize(shapes, "load-shapes")
-    if stored.isEmpty():
+    if len(stored.select("shape").distinct().take(2)) < 2:
         return stored.withColumn("cluster", F.lit(0))
     points = stored.withColumn("features", array_to_vector("shape"))
     kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-12, predictionCol="cluster")

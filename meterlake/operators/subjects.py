@@ -37,14 +37,17 @@ def without_subjects(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return mark_subjects(rows, keys, key).where("NOT is_subject").drop("is_subject")
 
 
+def subject_of(key: str) -> str:
+    """SQL for a column `subject` that holds a row's account or meter and says which of the two it is."""
+    return f"concat('{key}=', {key}) AS subject"
+
+
 def count_subjects(rows: DataFrame, keys: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `row_count` and `subject_rows` of each group of rows that may come from several tables.
+    """The `row_count` and `subject_rows` of each group of rows, which have a `subject_of` column.
 
-    Each row has an `account_id`, a `meter_id` or neither. Rows are counted per key before the join.
+    The rows may come from many tables. They are counted per subject before the one join.
     """
-    counts = summarise(rows, [*by, "account_id", "meter_id"], row_count="count(*)")
-    counts = mark_members(counts, keys, "account_id", "has_account", spread="*")
-    counts = mark_members(counts, keys, "meter_id", "has_meter", spread="*")
-    return summarise(
-        counts, by, row_count="sum(row_count)", subject_rows="sum(IF(has_account OR has_meter, row_count, 0))"
-    )
+    listed = keys.selectExpr(subject_of("account_id")).union(keys.selectExpr(subject_of("meter_id")))
+    counts = summarise(rows, [*by, "subject"], row_count="count(*)")
+    marked = mark_subjects(counts, listed, "subject")
+    return summarise(marked, by, row_count="sum(row_count)", subject_rows="sum(IF(is_subject, row_count, 0))")

@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from meterlake.errors import ControlTotalError
 from meterlake.operators.frames import union_all
-from meterlake.plans.suppression import mark_suppressed
+from meterlake.operators.profiling import by_table, row_counts
+from meterlake.plans.suppression import mark_suppressed, suppress
 from meterlake.session import concurrently
 from meterlake.sources.deliveries import add_lineage, feed_path, scan_feed
 from meterlake.sources.feeds import CORE_FEEDS, SIDE_FEEDS, Feed
@@ -21,50 +19,40 @@ from meterlake.sources.manifests import manifest_paths, scan_manifest
 from meterlake.sources.tables import DQ_MANIFESTS, landing_table
 
 
-class Landing(NamedTuple):
-    """What became of a feed's delivered rows."""
-
-    table_name: str
-    delivered_rows: int
-    suppressed_rows: int
-    landed_rows: int
-
-
 def land_feed(
     lake: Lakehouse,
     source: str,
     feed: Feed,
     days: Collection[date] | None = None,
     ingested_at: datetime | None = None,
-) -> Landing:
-    """Replace a feed's table, or the deliveries of some `days`, leaving out erased customers.
-
-    Fails unless every other delivered row is then found in storage.
-    """
+) -> None:
+    """Replace a feed's table, or the deliveries of some `days`, leaving out erased customers."""
     table = landing_table(feed)
     if feed.optional and feed_path(lake.spark, source, feed) is None:
-        lake.replace(table, lake.empty(table), days)
-        return Landing(table.name, 0, 0, 0)
-
-    rows = add_lineage(scan_feed(lake.spark, source, feed, days), ingested_at)
-    seen = Observation()
-    marked = mark_suppressed(lake, table, rows).observe(
-        seen, F.expr("count(*) AS delivered"), F.expr("count_if(is_subject) AS suppressed")
-    )
-    lake.replace(table, marked.where("NOT is_subject"), days, arranged=True)
-
-    counts = seen.get
-    landing = Landing(table.name, counts["delivered"], counts["suppressed"], lake.read(table, days).count())
-    if landing.delivered_rows != landing.suppressed_rows + landing.landed_rows:
-        raise ControlTotalError(f"Rows were lost or doubled while landing: {landing}.")
-    return landing
+        rows = lake.empty(table)
+    else:
+        rows = add_lineage(scan_feed(lake.spark, source, feed, days), ingested_at)
+    lake.replace(table, suppress(lake, table, rows), days, arranged=True)
 
 
-def land_sources(lake: Lakehouse, source: str, feeds: Sequence[Feed] = CORE_FEEDS) -> list[Landing]:
+def land_sources(lake: Lakehouse, source: str, feeds: Sequence[Feed] = CORE_FEEDS) -> None:
     """Land several feeds under one load time; by default, the whole bronze layer."""
     lake.recover()
     now = datetime.now(UTC)
-    return concurrently(lake.spark, [partial(land_feed, lake, source, feed, ingested_at=now) for feed in feeds])
+    concurrently(lake.spark, [partial(land_feed, lake, source, feed, ingested_at=now) for feed in feeds])
+
+
+def reconcile_landing(lake: Lakehouse, source: str, feeds: Sequence[Feed] = CORE_FEEDS) -> DataFrame:
+    """Per delivered feed, the rows in its files, those of erased customers, and those in its table."""
+    delivered = {landing_table(feed): feed for feed in feeds if feed_path(lake.spark, source, feed)}
+    in_files = {
+        table.name: mark_suppressed(lake, table, scan_feed(lake.spark, source, feed)).selectExpr(
+            "count(*) AS delivered_rows", "count_if(is_subject) AS suppressed_rows"
+        )
+        for table, feed in delivered.items()
+    }
+    in_tables = row_counts({table.name: lake.read(table) for table in delivered})
+    return by_table(in_files).join(in_tables.withColumnRenamed("row_count", "landed_rows"), "table_name")
 
 
 def land_side_feeds(lake: Lakehouse, source: str) -> None:

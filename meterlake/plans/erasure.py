@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import ControlTotalError
 from meterlake.operators.frames import labels, summarise, union_all
-from meterlake.operators.subjects import count_subjects, resolve_subject_keys, without_subjects
+from meterlake.operators.joins import fits_broadcast
+from meterlake.operators.subjects import count_subjects, resolve_subject_keys, subject_of, without_subjects
 from meterlake.session import concurrently, materialize
 from meterlake.sources import feeds, tables
 from meterlake.sources.deliveries import feed_path, scan_feed
@@ -71,12 +72,12 @@ def erase_subjects(lake: Lakehouse, requests: DataFrame) -> DataFrame:
     )
     changes = [Change(tables.ERASURE_AUDIT, audit.withColumn("erasure_id", F.lit(erasure_id)), [erasure_id])]
     affected = before.where("subject_rows > 0").collect()
-    for table, rows in stored.items():
+    for table in stored:
         values = [row.partition for row in affected if (row.layer, row.table_name) == (table.layer, table.name)]
         if values:
             partitions = values if table.partition_by else None
-            kept = without_subjects(table.restrict(rows, partitions), keys, table.subject_key)
-            changes.append(Change(table, kept, partitions))
+            kept = without_subjects(lake.read(table, partitions), keys, table.subject_key)
+            changes.append(Change(table, kept, partitions, arranged=fits_broadcast(keys)))
     lake.commit(changes)
     for table in stored:
         _erase_from_leftovers(lake, table, keys)
@@ -97,9 +98,9 @@ def verify_erasure(lake: Lakehouse, source: str | None = None) -> DataFrame:
     for feed in feeds.CORE_FEEDS if source else ():
         key = tables.landing_table(feed).subject_key
         if key and feed_path(lake.spark, source, feed):
-            searched["raw", feed.name] = scan_feed(lake.spark, source, feed).select(key, "_metadata.file_path")
+            searched["raw", feed.name] = _subjects_by_file(scan_feed(lake.spark, source, feed), key)
 
-    rows = union_all((_labelled(rows, *name) for name, rows in searched.items()), fill_missing=True)
+    rows = union_all(_labelled(rows, *name) for name, rows in searched.items())
     files = count_subjects(rows, lake.read(tables.ERASURE_KEYS), [*_TABLE, "file_path"])
     findings = lake.store(tables.ERASURE_FINDINGS, files.where("subject_rows > 0"))
     totals = _per_table(findings, list(searched), subject_rows="sum(subject_rows)", subject_files="count(*)")
@@ -119,13 +120,13 @@ def _count_by_partition(stored: Mapping[Table, DataFrame], keys: DataFrame) -> D
     """Rows and subjects' rows per partition of all tables, in one pass over their key columns."""
     columns = (
         _labelled(
-            rows.selectExpr(table.subject_key, f"string({table.partition_by or 'NULL'}) AS partition"),
+            rows.selectExpr(subject_of(table.subject_key), f"string({table.partition_by or 'NULL'}) AS partition"),
             table.layer,
             table.name,
         )
         for table, rows in stored.items()
     )
-    return count_subjects(union_all(columns, fill_missing=True), keys, [*_TABLE, "partition"])
+    return count_subjects(union_all(columns), keys, [*_TABLE, "partition"])
 
 
 def _per_table(rows: DataFrame, names: list[tuple[str, str]], **measures: str) -> DataFrame:
@@ -146,11 +147,15 @@ def _read_leftover(lake: Lakehouse, columns: str, folders: list[str]) -> DataFra
     return reader.parquet(*folders)
 
 
+def _subjects_by_file(scan: DataFrame, key: str) -> DataFrame:
+    return scan.selectExpr(subject_of(key), "_metadata.file_path")
+
+
 def _keys_in_files(lake: Lakehouse, table: Table) -> DataFrame:
     scans = [lake.read(table)]
     if leftovers := lake.leftovers(table):
         scans.append(_read_leftover(lake, table.columns, leftovers))
-    return union_all(rows.select(table.subject_key, "_metadata.file_path") for rows in scans)
+    return union_all(_subjects_by_file(rows, table.subject_key) for rows in scans)
 
 
 def _erase_from_leftovers(lake: Lakehouse, table: Table, keys: DataFrame) -> None:

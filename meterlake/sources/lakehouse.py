@@ -57,10 +57,14 @@ class Lakehouse:
         return [table for table in ALL_TABLES if (not layers or table.layer in layers) and self.exists(table)]
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """A table's rows, or those of the given partitions."""
+        """A table's rows, or those of the given partitions, in which case no others are even listed."""
         self._require_settled(table)
-        rows = self.spark.read.schema(table.columns).parquet(self.path(table))
-        return table.restrict(rows, partitions).selectExpr(*table.schema.names) if table.partition_by else rows
+        path = self.path(table)
+        folders = [path] if partitions is None else list(self._stored_partitions(table, partitions).values())
+        if not folders:
+            return self.empty(table)
+        rows = self.spark.read.schema(table.columns).option("basePath", path).parquet(*folders)
+        return rows.selectExpr(*table.schema.names) if table.partition_by else rows
 
     def read_or_empty(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """Like `read`, but a table that has not been written yet has no rows."""
@@ -85,12 +89,12 @@ class Lakehouse:
         What is stored stays in place until all the new rows have been computed.
         """
         self._require_settled(table)
-        if not change_schema and not self.has_declared_schema(table):
-            raise SchemaChangeError(f"{table} is stored with other columns; pass change_schema=True.")
-        if partitions is None and self.exists(table):
-            self.commit([Change(table, rows, arranged=arranged)])
-        else:
+        if not (self.exists(table) if partitions is None else self._stored_partitions(table, partitions)):
             self._overwrite(table, _declared_columns(table, rows), partitions, arranged)
+        elif change_schema or self.has_declared_schema(table):
+            self.commit([Change(table, rows, partitions, arranged)])
+        else:
+            raise SchemaChangeError(f"{table} is stored with other columns; pass change_schema=True.")
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables side by side, each on its own."""
@@ -191,19 +195,25 @@ class Lakehouse:
         concurrently(self.spark, [partial(publish_table, step) for step in steps])
         self.folders.write_text(f"{stage}/{_PUBLISHED}", "")
 
+    def _stored_partitions(self, table: Table, values: Collection) -> dict[str, str]:
+        """The folder of each of the partitions that has one."""
+        folders = {value: f"{self.path(table)}/{table.partition_by}={value}" for value in _as_text(values)}
+        return {value: folder for value, folder in folders.items() if self.folders.exists(folder)}
+
     def _overwrite(self, table: Table, rows: DataFrame, partitions: Collection | None, arranged: bool) -> None:
-        path, column = self.path(table), table.partition_by
-        mode = "static" if partitions is None else "dynamic"
-        stored = {name.split("=", 1)[1] for name in self.folders.names(path, "*=*")} if partitions else set()
-        writer = (rows if arranged else _arrange(table, rows)).write.option("partitionOverwriteMode", mode)
-        writer.parquet(path, "overwrite", column)
+        column = table.partition_by
+        emptied = self._stored_partitions(table, partitions or ())
+        if emptied:
+            for (value,) in rows.select(column).distinct().collect():
+                emptied.pop(str(value), None)
+
+        writer = (rows if arranged else _arrange(table, rows)).write
+        writer.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
+        writer.parquet(self.path(table), "overwrite", column)
 
         # A dynamic overwrite skips a partition whose new content is empty.
-        replaced = stored.intersection(_as_text(partitions or ()))
-        if replaced:
-            filled = _as_text(row[0] for row in rows.select(column).distinct().collect())
-            for value in replaced.difference(filled):
-                self.empty(table).drop(column).write.parquet(f"{path}/{column}={value}", "overwrite")
+        for folder in emptied.values():
+            self.empty(table).drop(column).write.parquet(folder, "overwrite")
 
 
 def _stage(stage: str, change: Change) -> None:

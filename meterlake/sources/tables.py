@@ -6,11 +6,9 @@ declarations, so a new table is covered as soon as it is declared here.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from meterlake.sources import feeds
@@ -36,13 +34,6 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def restrict(self, rows: DataFrame, partitions: Collection | None) -> DataFrame:
-        """Those of the table's rows that lie in the given partitions; all of them for None."""
-        if partitions is None:
-            return rows
-        values = ", ".join(f"'{value}'" for value in partitions)
-        return rows.where(f"{self.partition_by} IN ({values or 'NULL'})")
-
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 

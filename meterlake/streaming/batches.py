@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.errors import ControlTotalError
 from meterlake.plans.suppression import suppress
 from meterlake.sources.lakehouse import Lakehouse
 from meterlake.sources.tables import STREAM_BATCH, Table
@@ -29,6 +30,17 @@ def start_stream(
     return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
+def supervise(query: StreamingQuery, poll_seconds: int = 10) -> None:
+    """Wait for a stream to end. If its watermark discards a row, stop it and fail rather than go on."""
+    has_ended = False
+    while not has_ended:
+        has_ended = query.awaitTermination(poll_seconds)
+        states = (state for progress in query.recentProgress for state in progress.stateOperators)
+        if discarded := sum(state.numRowsDroppedByWatermark for state in states):
+            query.stop()
+            raise ControlTotalError(f"{discarded} rows were delivered out of order, behind the stream's watermark.")
+
+
 def append_batch(lake: Lakehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows in a partition of their own, which a repeat of the batch replaces.
 

@@ -8,8 +8,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
+from meterlake.queries import sql
 from meterlake.sources import feeds
 
 ALL_FEEDS = (*feeds.CORE_FEEDS, *feeds.SIDE_FEEDS, feeds.CUSTOMER_CHANGES, feeds.DQ_MANIFESTS)
@@ -48,3 +50,31 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not found.equals(wanted):
             row = next(index for index in range(len(found)) if found[index] != wanted[index])
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}")
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Rows, or some SQL expressions over them, as sorted tuples with nulls last and times in UTC."""
+    table = as_arrow(rows.selectExpr(*columns) if columns else rows)
+    found = zip(*(column.to_pylist() for column in table), strict=True)
+    return sorted(found, key=lambda row: [(value is None, 0 if value is None else value) for value in row])
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, which is the final one if the frame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def signed_xxh64(text: str) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), "big", signed=True)
+
+
+def with_customer_key(versions: pa.Table, name: str = "customer_key", start: str = "valid_from") -> pa.Table:
+    """Add the surrogate key that goes with each row's account and first day; null without that day."""
+    pairs = zip(versions["account_id"].to_pylist(), versions[start].to_pylist(), strict=True)
+    keys = [None if day is None else signed_xxh64(f"{account}|{day}") for account, day in pairs]
+    return versions.append_column(name, pa.array(keys, pa.int64()))
+
+
+def stated(name: str, data_dir: str | Path, **filters: str) -> pa.Table:
+    """The result of one of the library's SQL statements."""
+    return run_sql(sql.statement(name), data_dir, **filters)
