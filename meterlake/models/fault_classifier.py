@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import utc_day
 from meterlake.models.training import fixed_layout
-from meterlake.operators.duplicates import with_key_hash
+from meterlake.operators.duplicates import with_sort_key
 from meterlake.operators.joins import lookup
 from meterlake.session import materialize
 from meterlake.sources.folders import Folders
@@ -33,8 +33,8 @@ _PRIOR_EXAMPLES = "VALUES (array(-1D, 0D, 0D, 0D), 0D), (array(2.4D, 3.4D, 3.4D,
 
 def with_signals(readings: DataFrame) -> DataFrame:
     """Add `signals`: log energy, and how far it lies above the day's level and above each neighbour."""
-    dated = with_key_hash(readings.withColumn("_day", utc_day("read_timestamp")), ["meter_id", "_day"])
-    in_day = "PARTITION BY _hash, meter_id, _day ORDER BY read_timestamp"
+    dated = with_sort_key(readings.withColumn("_day", utc_day("read_timestamp")), ["meter_id", "_day"])
+    in_day = "PARTITION BY _sort_key, meter_id, _day ORDER BY read_timestamp"
     around = dated.selectExpr("*", f"ln(consumption_kwh + {FLOOR_KWH}) AS _size").selectExpr(
         "*",
         f"avg(_size) OVER ({in_day} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _level",

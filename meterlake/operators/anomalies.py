@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import slot_of_day
-from meterlake.operators.duplicates import with_key_hash
+from meterlake.operators.duplicates import with_sort_key
 from meterlake.operators.frames import summarise
 from meterlake.operators.joins import lookup
 from meterlake.operators.medians import value_band
@@ -49,8 +49,8 @@ def reading_spikes(readings: DataFrame, min_readings: int = 7, threshold: float
     Readings are unique per meter and second, so even the busiest meter is split into 48 groups of at
     most 1,800 rows per day of history.
     """
-    slotted = with_key_hash(readings.withColumn("slot", slot_of_day("read_timestamp")), ["meter_id", "slot"])
-    alike = "OVER (PARTITION BY _hash, meter_id, slot)"
+    slotted = with_sort_key(readings.withColumn("slot", slot_of_day("read_timestamp")), ["meter_id", "slot"])
+    alike = "OVER (PARTITION BY _sort_key, meter_id, slot)"
     return (
         slotted.selectExpr("*", f"count(*) {alike} AS peers", f"percentile(consumption_kwh, 0.5) {alike} AS median_kwh")
         .where(f"peers >= {min_readings}")

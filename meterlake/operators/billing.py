@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import utc_month
+from meterlake.functions.times import utc_day, utc_month
 from meterlake.operators.frames import first_match, summarise
-from meterlake.operators.joins import lookup
+from meterlake.operators.joins import lookup, point_in_time_join
 from meterlake.operators.numbering import number_rows
 from meterlake.operators.star import attach_meter
 from meterlake.operators.validation import ACTUAL
@@ -42,6 +42,9 @@ class BillingTerms:
 
 STANDARD_TERMS = BillingTerms()
 
+_ENERGY = "decimal(18, 4)"
+_RATE = "decimal(18, 3)"
+_USAGE_TOTALS = {"total_kwh": f"CAST(sum(total_kwh) AS {_ENERGY})", "read_count": "sum(read_count)"}
 _RATE_PROBLEMS = {
     "no_tariff": "tariff_id IS NULL",
     "unknown_tariff": "_is_known IS NULL",
@@ -55,35 +58,46 @@ def billable_readings(readings: DataFrame, terms: BillingTerms = STANDARD_TERMS)
     return readings.where(f"consumption_kwh >= 0 AND NOT ({' OR '.join(terms.exclusions.values())})")
 
 
-def monthly_usage(readings: DataFrame, meters: DataFrame, terms: BillingTerms = STANDARD_TERMS) -> DataFrame:
-    """Billable energy per account and month, all meters pooled, and whether the month can be billed."""
+def billable_usage(readings: DataFrame, meters: DataFrame, period: Column, terms: BillingTerms) -> DataFrame:
+    """Billable energy and readings per account and `period`, all of an account's meters pooled."""
     by_meter = summarise(
         billable_readings(readings, terms),
-        ["meter_id", utc_month("read_timestamp").alias("month")],
-        total_kwh="sum(CAST(consumption_kwh AS decimal(18, 4)))",
+        ["meter_id", period.alias("period")],
+        total_kwh=f"sum(CAST(consumption_kwh AS {_ENERGY}))",
         read_count="count(*)",
     )
-    return summarise(
-        attach_meter(by_meter, meters, "account_id").where("account_id IS NOT NULL"),
-        ["account_id", "month"],
-        total_kwh="CAST(sum(total_kwh) AS decimal(18, 4))",
-        read_count="sum(read_count)",
-        is_billable=f"sum(read_count) >= {terms.min_reads}",
-    )
+    owned = attach_meter(by_meter, meters, "account_id").where("account_id IS NOT NULL")
+    return summarise(owned, ["account_id", "period"], **_USAGE_TOTALS)
 
 
-def account_rates(customers: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Each account's rates to three places, or the `problem` that keeps it from being priced."""
+def monthly_usage(readings: DataFrame, meters: DataFrame, terms: BillingTerms = STANDARD_TERMS) -> DataFrame:
+    """Billable energy per account and month, and whether the month can be billed."""
+    usage = billable_usage(readings, meters, utc_month("read_timestamp"), terms)
+    return coverage_gate(usage.withColumnRenamed("period", "month"), terms)
+
+
+def coverage_gate(usage: DataFrame, terms: BillingTerms = STANDARD_TERMS) -> DataFrame:
+    """Add `is_billable`: whether a month has enough readings."""
+    return usage.selectExpr("*", f"read_count >= {terms.min_reads} AS is_billable")
+
+
+def with_rates(rows: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Add the rates of each account's `tariff_id` to three places, or the `problem` with them."""
     rates = tariffs.selectExpr(
         "tariff_id",
-        "try_cast(unit_rate_pence AS decimal(18, 3)) AS unit_rate",
-        "try_cast(standing_charge_pence_per_day AS decimal(18, 3)) AS standing_charge",
+        f"try_cast(unit_rate_pence AS {_RATE}) AS unit_rate",
+        f"try_cast(standing_charge_pence_per_day AS {_RATE}) AS standing_charge",
         "true AS _is_known",
     )
-    rated = lookup(customers.select("account_id", "tariff_id"), rates, "tariff_id", spread="account_id")
+    rated = lookup(rows, rates, "tariff_id", spread="account_id")
     return rated.withColumn("problem", first_match(_RATE_PROBLEMS)).drop("_is_known")
 
 
+def account_rates(customers: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Each account with the rates of the tariff that it signed up to."""
+    return with_rates(customers.select("account_id", "tariff_id"), tariffs)
+
+
 def attach_rates(usage: DataFrame, customers: DataFrame, tariffs: DataFrame) -> DataFrame:
     """The billable months of known accounts, with the columns of `account_rates`."""
     return usage.where("is_billable").join(account_rates(customers, tariffs), "account_id")
@@ -181,3 +195,38 @@ def reconcile_invoices(invoices: DataFrame, rated: DataFrame) -> DataFrame:
         "equal": "difference_pence = 0",
     }
     return compared.withColumn("outcome", first_match(outcomes, "differs"))
+
+
+def tariff_switch_adjustments(
+    readings: DataFrame,
+    meters: DataFrame,
+    customers: DataFrame,
+    versions: DataFrame,
+    tariffs: DataFrame,
+    terms: BillingTerms = STANDARD_TERMS,
+) -> DataFrame:
+    """Invoiced months in which another tariff was in force, repriced day by day.
+
+    An invoice uses the tariff that the account signed up to. `adjustment_pence` is what to add to it,
+    and is null if the tariff of some day has no usable rates.
+    """
+    daily = billable_usage(readings, meters, utc_day("read_timestamp"), terms)
+    months = summarise(
+        daily,
+        ["account_id", F.expr("trunc(period, 'month') AS month")],
+        kwh_by_day="map_from_entries(collect_list(struct(period, total_kwh)))",
+        **_USAGE_TOTALS,
+    )
+    invoiced = price_usage(attach_rates(coverage_gate(months, terms), customers, tariffs).where("problem IS NULL"))
+    days = invoiced.selectExpr("*", "explode(sequence(month, last_day(month))) AS date").selectExpr(
+        "account_id", "month", "date", "amount_pence", "tariff_id AS billed_tariff", "coalesce(kwh_by_day[date], 0) AS kwh"
+    )
+    in_force = point_in_time_join(days, versions, "account_id", "date", ["tariff_id"], spread=None)
+    repriced = summarise(
+        with_rates(in_force.withColumn("tariff_id", F.coalesce("tariff_id", "billed_tariff")), tariffs),
+        ["account_id", "month"],
+        switched_days="count_if(tariff_id != billed_tariff)",
+        billed_pence="max(amount_pence)",
+        repriced_pence="IF(count(problem) = 0, bigint(bround(sum(kwh * unit_rate + standing_charge), 0)), NULL)",
+    )
+    return repriced.where("switched_days > 0").selectExpr("*", "repriced_pence - billed_pence AS adjustment_pence")

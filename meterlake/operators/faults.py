@@ -17,12 +17,12 @@ from meterlake.functions.hashing import uniform
 from meterlake.functions.times import DAY_SECONDS, format_utc, utc_day
 from meterlake.operators.conform import DRIFT_LAYOUT, READING_COLUMNS
 from meterlake.operators.consumption import with_day_and_slot
-from meterlake.operators.duplicates import READING_KEY
+from meterlake.operators.duplicates import READING_KEY, READING_PRECEDENCE, collapse_duplicates
 from meterlake.operators.frames import days_in, labels, summarise, union_all
 from meterlake.operators.numbering import number_rows
 from meterlake.operators.quality import row_rules
 from meterlake.operators.sampling import DEFAULT_SEED, mark_samples, sample_size
-from meterlake.operators.validation import ESTIMATED
+from meterlake.operators.validation import ESTIMATED, validate_readings
 
 # The share of clean readings that each defect hits, in the order in which defects are applied.
 DEFECT_RATES = {
@@ -127,37 +127,56 @@ def inject_orphans(readings: DataFrame, orphans: DataFrame) -> DataFrame:
     return union_all(rows.selectExpr(*READING_COLUMNS) for rows in (readings, orphans))
 
 
-def ledger_of(drawn: DataFrame, hits: Mapping[str, str]) -> DataFrame:
-    """One row per reading and `defect` whose SQL condition in `hits` holds."""
-    names = ", ".join(f"IF({condition}, '{defect}', NULL)" for defect, condition in hits.items())
-    hit = drawn.where(" OR ".join(f"({condition})" for condition in hits.values()))
-    return hit.selectExpr(f"explode(array_compact(array({names}))) AS defect", *LEDGER_COLUMNS)
-
-
 def inject_all(
     clean: DataFrame, meters: DataFrame, rates: Mapping[str, float] = DEFECT_RATES, seed: int = DEFAULT_SEED
-) -> tuple[DataFrame, DataFrame]:
-    """Apply all eight defects in turn, each to the table as it then stands.
+) -> DataFrame:
+    """Apply all eight defects in turn, each to the table as it then stands and sized by the clean count.
 
-    Returns the damaged readings and a ledger of every hit. All sizes go by the clean count.
+    Every row keeps a flag per defect, and an added row has only the flag of the defect that added it.
+    Dropped rows are still there: `inject_gaps` gives the damaged table and `defect_ledger` the hits.
     """
     sizes = sample_sizes(clean.count(), {defect: rates.get(defect, 0) for defect in DEFECT_RATES})
 
     def draw(rows: DataFrame, keys: tuple[str, ...], *defects: str) -> DataFrame:
         return mark_samples(rows, keys, {defect: sizes[defect] for defect in defects}, seed)
 
-    everything = draw(clean, READING_KEY, *VALUE_DEFECTS, "dropped_intervals")
-    kept = draw(inject_gaps(everything), READING_KEY, "late_arrivals", "exact_duplicates")
-    damaged = inject_late(inject_value_faults(kept, seed))
-    doubled = draw(inject_duplicates(damaged), ("meter_id", "original_timestamp", "is_copy"), "orphan_readings")
-    orphans = orphan_copies(doubled, meters)
+    altered = inject_value_faults(draw(clean, READING_KEY, *VALUE_DEFECTS, "dropped_intervals"), seed)
+    moved = inject_late(draw(inject_gaps(altered), READING_KEY, "late_arrivals", "exact_duplicates"))
+    doubled = draw(inject_duplicates(moved), ("meter_id", "original_timestamp", "is_copy"), "orphan_readings")
+
+    own_flags = {defect: F.expr(f"{defect} AND NOT is_copy") for defect in (*VALUE_DEFECTS, "late_arrivals")}
+    parts = [
+        doubled.withColumns({**own_flags, "exact_duplicates": F.col("is_copy")}).drop("orphan_readings"),
+        altered.where("dropped_intervals"),
+        orphan_copies(doubled, meters).withColumn("orphan_readings", F.lit(True)),
+    ]
+    return union_all(parts, fill_missing=True).selectExpr(*READING_COLUMNS, *DEFECT_RATES).fillna(False)
+
+
+def defect_ledger(flagged: DataFrame) -> DataFrame:
+    """Each row once per `defect` that hit it."""
+    names = ", ".join(f"IF({defect}, '{defect}', NULL)" for defect in DEFECT_RATES)
+    hit = flagged.where(" OR ".join(DEFECT_RATES))
+    return hit.selectExpr(f"explode(array_compact(array({names}))) AS defect", "*").drop(*DEFECT_RATES)
+
 
-    ledgers = [
-        ledger_of(everything, {defect: defect for defect in (*VALUE_DEFECTS, "dropped_intervals")}),
-        ledger_of(damaged, {defect: defect for defect in ("late_arrivals", "exact_duplicates")}),
-        ledger_of(orphans, {"orphan_readings": "true"}),
+def trace_defects(flagged: DataFrame, meters: DataFrame) -> DataFrame:
+    """Clean the result of `inject_all` as a load would, and count each defect's hits by their `fate`.
+
+    This explains why the numbers caught and injected differ: a hit row may be lost to a gap, lose its
+    key to another reading, or be quarantined for a second defect.
+    """
+    originals_first = (*READING_PRECEDENCE, "exact_duplicates")
+    survivors = validate_readings(collapse_duplicates(inject_gaps(flagged), order_by=originals_first), meters)
+    fates = [
+        flagged.selectExpr("IF(dropped_intervals, 'dropped', 'duplicate') AS fate", "1 AS weight", *DEFECT_RATES),
+        # Whatever went into deduplication and did not come out was removed as a duplicate.
+        survivors.selectExpr(
+            "stack(2, 'duplicate', -1, coalesce(reject_reason, 'clean'), 1) AS (fate, weight)", *DEFECT_RATES
+        ),
     ]
-    return inject_orphans(doubled, orphans), union_all(ledgers)
+    counts = summarise(defect_ledger(union_all(fates)), ["defect", "fate"], row_count="sum(weight)")
+    return counts.where("row_count > 0")
 
 
 def defect_manifest(ledger: DataFrame, clean_count: int, window_start: date, samples: int = 20) -> DataFrame:

@@ -71,5 +71,38 @@ def inner_missing_slots() -> str:
     return f"{past_last} - {first} - sum(bit_count(slots)) FILTER (WHERE day_start IS NOT NULL)"
 
 
+def estimate_missing_energy(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per meter, the energy that its missing slots probably held.
+
+    Slots count from the meter's first to its last within the window. Each missing one is valued at the
+    meter's mean for that half hour of the day, or for any half hour if it never reported in that one.
+    """
+    in_window = with_day_and_slot(readings).selectExpr(
+        "meter_id", "slot", "consumption_kwh", f"datediff(date, DATE '{first_day}') AS day"
+    )
+    slots = summarise(in_window, ["meter_id", "day", "slot"], kwh="sum(consumption_kwh)")
+    half_hours = summarise(
+        slots.where(f"day >= 0 AND day <= {(last_day - first_day).days}"),
+        ["meter_id", "slot"],
+        present="count(*)",
+        kwh="sum(kwh)",
+        first=f"min(day) * {SLOTS_PER_DAY} + slot",
+        last=f"max(day) * {SLOTS_PER_DAY} + slot",
+    )
+    since, until = "min(first) OVER (PARTITION BY meter_id)", "max(last) OVER (PARTITION BY meter_id)"
+    expected = f"floor(({until} - slot) / {SLOTS_PER_DAY}) - ceil(({since} - slot) / {SLOTS_PER_DAY}) + 1"
+    span = "(max(last) - min(first) + 1)"
+    in_known_half_hours = "sum((expected - present) * kwh / present)"
+    in_other_half_hours = f"({span} - sum(expected)) * sum(kwh) / sum(present)"
+    return summarise(
+        half_hours.selectExpr("*", f"{expected} AS expected"),
+        ["meter_id"],
+        present_slots="sum(present)",
+        missing_slots=f"{span} - sum(present)",
+        metered_kwh="sum(kwh)",
+        missing_kwh=f"{in_known_half_hours} + {in_other_half_hours}",
+    )
+
+
 def _set_bits(mask: str) -> str:
     return f"filter(sequence(0, {SLOTS_PER_DAY - 1}), slot -> getbit({mask}, slot) = 1)"

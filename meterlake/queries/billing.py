@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from meterlake.dataset import open_dataset
 from meterlake.operators import billing, receivables, revenue
 from meterlake.operators.billing import STANDARD_TERMS, BillingTerms
+from meterlake.operators.validation import of_registered_meters
 from meterlake.periods import REPORTING_DATE
 from meterlake.plans.billing_run import rated_usage, run_billing
 from meterlake.queries.output import output_lake
 from meterlake.sources import tables
 
 
+def billable_readings(spark: SparkSession, data_dir: str, *, terms: BillingTerms = STANDARD_TERMS) -> DataFrame:
+    """The readings that count towards each account's usage, as evidence for a disputed bill."""
+    data = open_dataset(spark, data_dir)
+    owned = data.meters.where("account_id IS NOT NULL")
+    readings = of_registered_meters(billing.billable_readings(data.sound_readings, terms), owned, "account_id")
+    return readings.selectExpr("account_id", "meter_id", "read_timestamp", "reading_id", "consumption_kwh")
+
+
 def monthly_usage(spark: SparkSession, data_dir: str, *, terms: BillingTerms = STANDARD_TERMS) -> DataFrame:
     """Each account's billable energy per month, and whether the month has enough readings to bill."""
     data = open_dataset(spark, data_dir)
@@ -46,6 +55,14 @@ def invoice_reconciliation(
     return billing.reconcile_invoices(data.invoices, rated_usage(data, terms))
 
 
+def tariff_switch_adjustments(spark: SparkSession, data_dir: str, *, terms: BillingTerms = STANDARD_TERMS) -> DataFrame:
+    """What to add to invoices whose customer was on another tariff for some of the month."""
+    data = open_dataset(spark, data_dir)
+    return billing.tariff_switch_adjustments(
+        data.sound_readings, data.meters, data.customers, data.customer_versions, data.tariffs, terms
+    )
+
+
 def expected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlement that each paid invoice should have received."""
     return receivables.expected_payments(open_dataset(spark, data_dir).invoices)

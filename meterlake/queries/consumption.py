@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.dataset import open_dataset
 from meterlake.operators import consumption
+from meterlake.operators.gaps import estimate_missing_energy
 from meterlake.operators.star import attach_meter
+from meterlake.periods import WINDOW_END, WINDOW_START
 
 
 def consumption_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +56,12 @@ def regional_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily peak half hour of electricity demand."""
     data = open_dataset(spark, data_dir)
     return consumption.regional_peak_demand(data.sound_readings, data.meters, data.customer_versions)
+
+
+def missing_energy(
+    spark: SparkSession, data_dir: str, *, first_day: date = WINDOW_START, last_day: date = WINDOW_END
+) -> DataFrame:
+    """An estimate of the energy that each meter passed in half hours without a plausible reading."""
+    data = open_dataset(spark, data_dir)
+    plausible = data.sound_readings.where("NOT is_implausible")
+    return attach_meter(estimate_missing_energy(plausible, first_day, last_day), data.meters)

@@ -121,7 +121,8 @@ def defect_manifest(
 ) -> DataFrame:
     """Inject all eight defects, store the damaged readings, ledger and manifest, and return the manifest."""
     clean, lake = _clean(spark, data_dir), output_lake(spark, target)
-    damaged, ledger = faults.inject_all(clean, open_dataset(spark, data_dir).meters, seed=seed)
+    flagged = faults.inject_all(clean, open_dataset(spark, data_dir).meters, seed=seed)
+    damaged, ledger = faults.inject_gaps(flagged), faults.defect_ledger(flagged)
     lake.replace_all({tables.DAMAGED_READINGS: damaged, tables.DEFECT_LEDGER: ledger})
     manifest = faults.defect_manifest(lake.read(tables.DEFECT_LEDGER), clean.count(), first_day)
     write_manifest(manifest, f"{lake.root}/drill/manifest")
@@ -142,3 +143,9 @@ def score_quality_rules(
     judged = materialize(faults.judge_hits(drawn, meters, first_day, seed), "judged-hits")
     output_lake(spark, target).replace(tables.MISSED_DEFECTS, judged.where("NOT is_caught"))
     return faults.rule_recall(judged)
+
+
+def trace_injected_defects(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Inject all eight defects together, clean the result, and count what became of each defect's rows."""
+    meters = open_dataset(spark, data_dir).meters
+    return faults.trace_defects(faults.inject_all(_clean(spark, data_dir), meters, seed=seed), meters)

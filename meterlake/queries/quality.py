@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.dataset import open_dataset
-from meterlake.operators import duplicates, profiling, quality
+from meterlake.operators import duplicates, integrity, profiling, quality, star
 from meterlake.operators.frames import union_all
 from meterlake.operators.gaps import find_gaps
 from meterlake.periods import WINDOW_END, WINDOW_START
@@ -24,6 +24,34 @@ _LINKS = (
     (feeds.PAYMENTS, "invoice_id", feeds.INVOICES),
 )
 
+# The columns that should hold one of a few codes.
+_CODED_COLUMNS = (
+    (feeds.READINGS, "read_type"),
+    (feeds.READINGS_DRIFT, "read_type"),
+    (feeds.READINGS_DRIFT, "source_system"),
+    (feeds.METERS, "meter_type"),
+    (feeds.CUSTOMERS, "segment"),
+    (feeds.INVOICES, "status"),
+    (feeds.PAYMENTS, "method"),
+)
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of delivered rows in each of the seven main feeds."""
+    data = open_dataset(spark, data_dir)
+    return profiling.row_counts({feed.name: data.raw(feed) for feed in feeds.CORE_FEEDS})
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code that the feeds use, with its number of rows, so that a new or misspelt one is noticed."""
+    data = open_dataset(spark, data_dir)
+    return union_all(
+        profiling.value_counts(data.raw(feed), column).selectExpr(
+            f"'{feed.name}' AS table_name", f"'{column}' AS column_name", f"{column} AS value", "row_count"
+        )
+        for feed, column in _CODED_COLUMNS
+    )
+
 
 def reconcile_row_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts that show every delivered reading is a duplicate, clean or in quarantine."""
@@ -100,3 +128,11 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     data = open_dataset(spark, data_dir)
     csv_feeds = (feed for feed in feeds.CORE_FEEDS if feed.file_format == "csv")
     return profiling.by_table({feed.name: profiling.infer_column_types(data.raw(feed)) for feed in csv_feeds})
+
+
+def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts that point nowhere, broken customer histories and colliding surrogate keys."""
+    data = open_dataset(spark, data_dir)
+    return integrity.star_integrity(
+        data.fact_consumption, data.fact_billing, data.customer_versions, star.dim_meter(data.meters), data.tariffs
+    )

@@ -1,6 +1,5 @@
--- uses: silver_readings
+-- uses: billable_readings
 SELECT account_id, date_trunc('month', read_timestamp)::DATE AS month,
        sum(consumption_kwh::TEXT::DECIMAL(18, 4)) AS kwh, count(*) AS read_count
-FROM silver_readings JOIN meters USING (meter_id)
-WHERE read_type = 'A' AND consumption_kwh < 50 AND account_id IS NOT NULL
+FROM billable_readings
 GROUP BY ALL

@@ -7,6 +7,7 @@ import pytest
 from meterlake.dataset import Dataset
 from meterlake.errors import ControlTotalError
 from meterlake.operators import history, star
+from meterlake.operators.integrity import star_integrity
 from meterlake.operators.joins import point_in_time_join
 from meterlake.plans.customer_history import merge_changes, restate_facts, store_history
 from meterlake.sources import feeds, tables
@@ -99,3 +100,22 @@ def test_merging_and_restating_give_what_a_rebuild_would(spark, odd_dir, lake):
     assert outdated
     assert tuples(moved, "meter_id", "date", "old_customer_key") == sorted(outdated)
     assert restate_facts(lake).isEmpty()
+
+
+def test_faults_in_the_model_are_found(shared_lake):
+    read = shared_lake.read
+    facts, versions, meters = read(tables.FACT_CONSUMPTION), read(tables.DIM_CUSTOMER), read(tables.DIM_METER)
+    doubled = versions.union(versions.where("account_id = 'ACC-1' AND is_current"))
+    findings = star_integrity(
+        facts,
+        read(tables.FACT_BILLING),
+        doubled.where("account_id != 'ACC-3'"),
+        meters.union(meters.limit(2)),
+        read(tables.DIM_TARIFF),
+    )
+    assert dict(tuples(findings.where("is_fault"), "finding", "violations")) == {
+        "stale_customer_keys": facts.where("account_id = 'ACC-3' AND customer_key IS NOT NULL").count(),
+        "broken_histories": 1,
+        "colliding_customer_keys": 1,
+        "colliding_meter_keys": 2,
+    }

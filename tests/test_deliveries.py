@@ -104,5 +104,5 @@ def test_a_first_look_at_a_file(spark, tmp_path):
     assert preview(rows).count() == 5
     assert tuples(preview(rows, 2, ["n"]), "n") == [(0,), (1,)]
     assert tuples(distinct_values(rows, "word")) == [("é𝒳",), (None,)]
-    assert [tuple(row) for row in value_counts(rows, "word").collect()] == [("é𝒳", 5), (None, 3)]
+    assert tuples(value_counts(rows, "word")) == [("é𝒳", 5), (None, 3)]
     assert tuples(column_fingerprints(rows)) == [("n", 8, 0, None), ("word", 8, 3, 10)]

@@ -202,3 +202,20 @@ def test_missed_rows_are_stored(spark, small_dir, lake, sizes):
     missed = Counter(by_key(lake.read(tables.MISSED_DEFECTS)).defect)
     assert {row.defect: row.injected_count for row in scores} == sizes
     assert {row.defect: row.missed_count for row in scores if row.missed_count} == missed
+
+
+def test_every_injected_defect_is_traced_to_its_fate(spark, small_dir, clean_table):
+    meters = spark.read.parquet(f"{small_dir}/meters.parquet")
+    flagged = faults.inject_all(spark.createDataFrame(clean_table), meters, dict.fromkeys(faults.DEFECT_RATES, 0.1))
+    rows = by_key(flagged, ["dropped_intervals", *KEY, "reading_id", "consumption_kwh", "read_type", "exact_duplicates"])
+    rules = {
+        "dropped": rows.dropped_intervals,
+        "duplicate": rows.duplicated(KEY),
+        "orphan_meter": rows.orphan_readings,
+        "null_consumption": rows.consumption_kwh.isna(),
+        "negative_consumption": rows.consumption_kwh < 0,
+    }
+    fates = np.select(list(rules.values()), list(rules), "clean")
+    expected = Counter((defect, fate) for defect in faults.DEFECT_RATES for fate in fates[rows[defect]])
+    assert expected["negative_consumption", "null_consumption"] > 0 < expected["late_arrivals", "duplicate"]
+    assert {(defect, fate): count for defect, fate, count in tuples(faults.trace_defects(flagged, meters))} == expected
