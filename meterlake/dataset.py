@@ -13,6 +13,7 @@ from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.periods import HISTORY_START
 from meterlake.session import materialize
 from meterlake.sources import feeds, tables
+from meterlake.sources.deliveries import LINEAGE_COLUMNS
 from meterlake.sources.feeds import Feed
 from meterlake.sources.lakehouse import Lakehouse
 
@@ -118,7 +119,7 @@ class StoredDataset(Dataset):
         self.lake = lake
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self.lake.read(tables.landing_table(feed)).drop("_source_file", "_ingested_at")
+        return self.lake.read(tables.landing_table(feed)).drop(*LINEAGE_COLUMNS)
 
     def stored_clean_readings(self) -> DataFrame:
         return self.clean_readings

@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlake.functions.times import slot_of_day
 from meterlake.operators.duplicates import with_sort_key
-from meterlake.operators.frames import summarise
-from meterlake.operators.joins import lookup
-from meterlake.operators.medians import value_band
-from meterlake.session import materialize
 
 # Below these spreads a meter is too steady for a score to mean anything.
 MIN_DAILY_DEVIATION = 0.001
@@ -19,9 +14,6 @@ MIN_MEDIAN_DEVIATION = 0.00001
 # The median absolute deviation of a standard normal distribution.
 NORMAL_MEDIAN_DEVIATION = 0.6745
 
-# Keeps a constant meter's readings under its own limit.
-LIMIT_MARGIN = 0.000001
-
 
 def daily_anomalies(
     daily: DataFrame, lookback_days: int = 14, min_days: int = 7, threshold: float = 3.0
@@ -67,61 +59,3 @@ def reading_spikes(readings: DataFrame, min_readings: int = 7, threshold: float
         )
         .where(f"mad_kwh >= {MIN_MEDIAN_DEVIATION} AND score > {threshold}")
     )
-
-
-def plausibility_limits(readings: DataFrame, deviations: float = 4.0, max_trims: int = 10) -> DataFrame:
-    """A limit per meter, found by trimming readings above mean + `deviations` standard deviations.
-
-    Trimming repeats until nothing is dropped or `max_trims` is reached; `rounds` counts the trims.
-
-    Readings are not rescanned per trim. If the readings up to some value are all within their own
-    limit, adding higher ones cannot bring the limit below that value, so they are never dropped.
-    That body, nearly all of a meter, is folded into one row, and only the values above it are trimmed.
-    """
-    moments = {"size": "count(*)", "mean": "avg(kwh)", "variance": "var_pop(kwh)", "highest": "max(kwh)"}
-    values = materialize(readings.selectExpr("meter_id", "consumption_kwh AS kwh"), "meter-values")
-    bands = summarise(values, ["meter_id", F.expr(value_band("kwh", per_doubling=4))], **moments)
-    safe = _running_limits(bands, deviations).where("highest <= limit_kwh")
-    bodies = summarise(safe, ["meter_id"], body=f"max(struct({', '.join(moments)}))")
-    bodies = materialize(bodies.selectExpr("meter_id", "body.*"), "meter-bodies")
-
-    ceilings = bodies.select("meter_id", "highest")
-    above = lookup(values, ceilings, "meter_id", spread="kwh", how="anti", where="kwh <= highest")
-    tails = summarise(above, ["meter_id", "kwh"], **moments).drop("kwh")
-
-    kept = _running_limits(bodies.unionByName(tails), deviations).selectExpr(
-        "*", "max(size) OVER (PARTITION BY meter_id) AS reading_count", "0 AS rounds"
-    )
-    for _ in range(max_trims):
-        kept = (
-            kept.selectExpr("*", "max(struct(highest, limit_kwh)) OVER (PARTITION BY meter_id) AS whole")
-            .where("highest <= whole.limit_kwh")
-            .selectExpr("* EXCEPT (whole, rounds)", "rounds + int(whole.highest > whole.limit_kwh) AS rounds")
-        )
-    return summarise(
-        kept,
-        ["meter_id"],
-        rounds="max(rounds)",
-        kept_count="max(size)",
-        dropped_count="max(reading_count) - max(size)",
-        mean_kwh="max_by(mean, size)",
-        limit_kwh="max_by(limit_kwh, size)",
-        converged="max_by(highest <= limit_kwh, size)",
-    )
-
-
-def _running_limits(groups: DataFrame, deviations: float) -> DataFrame:
-    """For each group of a meter's values, the moments and the limit of all values up to its highest."""
-    upwards = "OVER (PARTITION BY meter_id ORDER BY highest ROWS UNBOUNDED PRECEDING)"
-    # Measuring from the lowest group's mean keeps the sum of squares from swamping the variance.
-    sums = groups.selectExpr("*", f"first(mean) {upwards} AS origin").selectExpr(
-        "meter_id",
-        "highest",
-        "origin",
-        f"sum(size) {upwards} AS size",
-        f"sum(size * (mean - origin)) {upwards} / sum(size) {upwards} AS shift",
-        f"sum(size * (variance + pow(mean - origin, 2))) {upwards} / sum(size) {upwards} AS square",
-    )
-    return sums.selectExpr(
-        "meter_id", "size", "origin + shift AS mean", "greatest(square - shift * shift, 0) AS variance", "highest"
-    ).selectExpr("*", f"mean + {deviations} * sqrt(variance) + {LIMIT_MARGIN} AS limit_kwh")

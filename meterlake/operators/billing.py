@@ -219,7 +219,12 @@ def tariff_switch_adjustments(
     )
     invoiced = price_usage(attach_rates(coverage_gate(months, terms), customers, tariffs).where("problem IS NULL"))
     days = invoiced.selectExpr("*", "explode(sequence(month, last_day(month))) AS date").selectExpr(
-        "account_id", "month", "date", "amount_pence", "tariff_id AS billed_tariff", "coalesce(kwh_by_day[date], 0) AS kwh"
+        "account_id",
+        "month",
+        "date",
+        "amount_pence",
+        "tariff_id AS billed_tariff",
+        "coalesce(kwh_by_day[date], 0) AS kwh",
     )
     in_force = point_in_time_join(days, versions, "account_id", "date", ["tariff_id"], spread=None)
     repriced = summarise(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import is_weekend, slot_of_day, slot_start, utc_day
 from meterlake.operators.frames import summarise
+from meterlake.operators.joins import MANY_LANES
 from meterlake.operators.medians import grouped_median
 from meterlake.operators.star import attach_customer, attach_meter
 from meterlake.operators.validation import ACTUAL, of_registered_meters
@@ -110,7 +111,8 @@ def load_profile(readings: DataFrame, meters: DataFrame, versions: DataFrame) ->
     """Typical actual, plausible energy per segment, meter type, kind of day and half hour."""
     typical = readings.where(f"read_type = '{ACTUAL}' AND NOT is_implausible")
     metered = with_day_and_slot(of_registered_meters(typical, meters, "account_id", "meter_type"))
-    described = attach_customer(metered, versions, "segment").withColumn("is_weekend", is_weekend("date"))
+    segmented = attach_customer(metered, versions, "segment", lanes=MANY_LANES)
+    described = segmented.withColumn("is_weekend", is_weekend("date"))
     profile = grouped_median(described, ["segment", "meter_type", "is_weekend", "slot"], "consumption_kwh")
     return profile.withColumnsRenamed({"count": "read_count", "mean": "mean_kwh", "median": "median_kwh"})
 
@@ -119,7 +121,7 @@ def regional_peak_demand(readings: DataFrame, meters: DataFrame, versions: DataF
     """Each region's busiest half hour of electricity per day, and how evenly the day's load lay."""
     electric = meters.where("meter_type = 'electricity'")
     metered = of_registered_meters(readings.where("NOT is_implausible"), electric, "account_id")
-    located = attach_customer(with_day_and_slot(metered), versions, "region")
+    located = attach_customer(with_day_and_slot(metered), versions, "region", lanes=MANY_LANES)
     slots = summarise(located, ["region", "date", "slot"], kwh="sum(consumption_kwh)")
     days = summarise(
         slots.where("region IS NOT NULL"),

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.hashing import uniform
-from meterlake.functions.times import DAY_SECONDS, format_utc, utc_day
+from meterlake.functions.times import DAY_SECONDS, SLOT_SECONDS, format_utc, utc_day
 from meterlake.operators.conform import DRIFT_LAYOUT, READING_COLUMNS
-from meterlake.operators.consumption import with_day_and_slot
 from meterlake.operators.duplicates import READING_KEY, READING_PRECEDENCE, collapse_duplicates
 from meterlake.operators.frames import days_in, labels, summarise, union_all
+from meterlake.operators.joins import mark_members, mark_orphans
 from meterlake.operators.numbering import number_rows
 from meterlake.operators.quality import row_rules
 from meterlake.operators.sampling import DEFAULT_SEED, mark_samples, sample_size
 from meterlake.operators.validation import ESTIMATED, validate_readings
+from meterlake.session import materialize
 
 # The share of clean readings that each defect hits, in the order in which defects are applied.
 DEFECT_RATES = {
@@ -201,32 +202,38 @@ def defect_manifest(ledger: DataFrame, clean_count: int, window_start: date, sam
 
 def judge_hits(drawn: DataFrame, meters: DataFrame, window_start: date, seed: int = DEFAULT_SEED) -> DataFrame:
     """Apply each defect on its own and tell, per hit row, whether the defect's rule `is_caught` it."""
+    hit = materialize(drawn.where(" OR ".join(DEFECT_RATES)), "hits")
 
-    def hits(damaged: DataFrame, defect: str, rule: str) -> DataFrame:
-        judged = damaged.selectExpr("*", f"coalesce({rule}, false) AS is_caught")
-        return judged.where(defect).selectExpr(f"'{defect}' AS defect", *LEDGER_COLUMNS, "is_caught")
+    def judged(damaged: DataFrame, defect: str, rule: str, among: str = "true") -> DataFrame:
+        marked = damaged.selectExpr("*", f"coalesce({rule}, false) AS is_caught").where(among)
+        return marked.selectExpr(f"'{defect}' AS defect", *LEDGER_COLUMNS, "is_caught")
 
     def alone(defect: str) -> DataFrame:
-        return drawn.withColumns({other: F.lit(False) for other in DEFECT_RATES if other != defect})
+        return hit.where(defect).withColumns({other: F.lit(False) for other in DEFECT_RATES if other != defect})
 
     by_row = [
-        hits(inject_late(inject_value_faults(alone(defect), seed)), defect, rule)
+        judged(inject_late(inject_value_faults(alone(defect), seed)), defect, rule)
         for defect, rule in row_rules(window_start).items()
     ]
-    # Clean readings differ in meter or second, so both windows are small.
-    is_emptied = "bool_and(dropped_intervals) OVER (PARTITION BY slot, date, meter_id)"
+    # Clean readings are unique, so only the rows that were copied can repeat a key.
     is_repeated = "count(*) OVER (PARTITION BY read_timestamp, meter_id) > 1"
-    copies = inject_duplicates(drawn).withColumn("exact_duplicates", F.col("is_copy"))
-    register = meters.selectExpr("meter_id", "true AS is_registered")
-    orphans = orphan_copies(drawn, meters).join(register, "meter_id", "left")
+    orphans = mark_orphans(orphan_copies(hit, meters), meters, "meter_id", spread=None)
     by_table = [
-        hits(with_day_and_slot(drawn), "dropped_intervals", is_emptied),
-        hits(copies, "exact_duplicates", is_repeated),
-        hits(orphans.withColumn("orphan_readings", F.lit(True)), "orphan_readings", "is_registered IS NULL"),
+        judged(_with_slot_mates(alone("dropped_intervals"), inject_gaps(drawn)), "dropped_intervals", "NOT has_mate"),
+        judged(inject_duplicates(alone("exact_duplicates")), "exact_duplicates", is_repeated, among="is_copy"),
+        judged(orphans, "orphan_readings", "is_orphan"),
     ]
     return union_all(by_row + by_table)
 
 
+def _with_slot_mates(dropped: DataFrame, kept: DataFrame) -> DataFrame:
+    """Add `has_mate`: whether the meter has a kept reading in the dropped one's half hour."""
+    half_hour = f"struct(meter_id, floor(unix_seconds(read_timestamp) / {SLOT_SECONDS}) AS slot) AS half_hour"
+    holes = dropped.selectExpr("*", half_hour)
+    mates = kept.selectExpr(half_hour).join(holes, "half_hour", "semi")
+    return mark_members(holes, mates, "half_hour", "has_mate", spread=None)
+
+
 def rule_recall(judged: DataFrame) -> DataFrame:
     """Per kind of defect, how many of its hits were caught and missed."""
     defects = labels(judged.sparkSession, ["defect"], [[defect] for defect in DEFECT_RATES])

@@ -47,21 +47,28 @@ def lookup(
     return rows.join(other, F.expr(condition), how).drop("_key", "_lane", "_lane_copy")
 
 
-def mark_members(rows: DataFrame, members: DataFrame, key: str, flag: str, *, spread: str) -> DataFrame:
+def mark_members(rows: DataFrame, members: DataFrame, key: str, flag: str, *, spread: str | None) -> DataFrame:
     """Add `flag`: whether the row's key is among those of `members`. A null key never is."""
     listed = members.select(key).distinct().withColumn("_listed", F.lit(True))
     marked = lookup(rows, listed, key, spread=spread)
     return marked.withColumn(flag, F.expr("_listed IS NOT NULL")).drop("_listed")
 
 
-def mark_orphans(child: DataFrame, parent: DataFrame, key: str, *, spread: str) -> DataFrame:
+def mark_orphans(child: DataFrame, parent: DataFrame, key: str, *, spread: str | None) -> DataFrame:
     """Add `is_orphan`: whether the key is null or missing from the parent. No row is added or lost."""
     marked = mark_members(child, parent, key, "_has_parent", spread=spread)
     return marked.selectExpr("* EXCEPT (_has_parent)", "NOT _has_parent AS is_orphan")
 
 
 def point_in_time_join(
-    rows: DataFrame, versions: DataFrame, key: str, at: str, columns: Sequence[str], *, spread: str | None
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: str,
+    columns: Sequence[str],
+    *,
+    spread: str | None,
+    lanes: int = FEW_LANES,
 ) -> DataFrame:
     """Add `columns` of the version whose interval, both ends included, holds the day `at`.
 
@@ -69,4 +76,4 @@ def point_in_time_join(
     """
     intervals = versions.selectExpr(key, "valid_from AS _from", "valid_to AS _to", *columns)
     covering = f"{at} >= _from AND {at} <= _to"
-    return lookup(rows, intervals, key, spread=spread, where=covering, lanes=FEW_LANES).drop("_from", "_to")
+    return lookup(rows, intervals, key, spread=spread, where=covering, lanes=lanes).drop("_from", "_to")

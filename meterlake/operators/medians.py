@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlake.operators.frames import summarise
 from meterlake.session import materialize
@@ -31,9 +30,9 @@ def grouped_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     Counts per band of values show which one or two bands hold the middle; only the distinct values
     in those are sorted.
     """
-    group = F.expr(f"struct({', '.join(keys)}) AS _group")
-    counts = materialize(summarise(rows, [group, F.expr(f"{value} AS _value")], _rows="count(*)"), "values")
-    counts = counts.selectExpr("*", f"{value_band('_value')} AS _band")
+    counts = materialize(summarise(rows, [*keys, value], _rows="count(*)"), "values").selectExpr(
+        f"struct({', '.join(keys)}) AS _group", f"{value} AS _value", f"{value_band(value)} AS _band", "_rows"
+    )
 
     bands = summarise(counts, ["_group", "_band"], _band_rows="sum(_rows)", _sum="sum(_value * _rows)")
     middle_bands = bands.selectExpr(

@@ -37,7 +37,6 @@ def land_feed(
 
 def land_sources(lake: Lakehouse, source: str, feeds: Sequence[Feed] = CORE_FEEDS) -> None:
     """Land several feeds under one load time; by default, the whole bronze layer."""
-    lake.recover()
     now = datetime.now(UTC)
     concurrently(lake.spark, [partial(land_feed, lake, source, feed, ingested_at=now) for feed in feeds])
 

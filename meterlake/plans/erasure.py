@@ -26,7 +26,7 @@ def store_subject_keys(lake: Lakehouse, requests: DataFrame, customers: DataFram
 
     Keys are never forgotten. Once a meter has left the register, they alone tie it to its owner.
     """
-    lake.recover()
+    lake.recover(tables.ERASURE_KEYS)
     resolved = resolve_subject_keys(requests, customers, meters)
     stored = lake.read_or_empty(tables.ERASURE_KEYS)
     # After an erasure its accounts resolve to no meter, which says nothing new about them.
@@ -57,7 +57,7 @@ def erase_subjects(lake: Lakehouse, requests: DataFrame) -> DataFrame:
     leaves none of their old files, and all tables are committed together with the audit. If the job
     stops, running it again finishes that commit and then finds nothing left to remove.
     """
-    lake.recover()
+    lake.recover(*tables.ALL_TABLES)
     keys = store_subject_keys(lake, requests, lake.read(tables.BRONZE_CUSTOMERS), lake.read(tables.BRONZE_METERS))
     stored = _read_all(lake, personal_tables(lake))
     before = materialize(_count_by_partition(stored, keys), "erasure-counts")
@@ -93,7 +93,6 @@ def verify_erasure(lake: Lakehouse, source: str | None = None) -> DataFrame:
     Deliveries in `source` are reported as layer 'raw': they belong to their sender and erasure leaves
     them alone. The paths of all files that hold a subject are stored as the erasure findings.
     """
-    lake.recover()
     searched = {(table.layer, table.name): _keys_in_files(lake, table) for table in personal_tables(lake)}
     for feed in feeds.CORE_FEEDS if source else ():
         key = tables.landing_table(feed).subject_key

@@ -18,14 +18,16 @@ from meterlake.operators.validation import ORPHAN_METER, accepted_readings, quar
 from meterlake.periods import CALENDAR_END, CALENDAR_START
 from meterlake.plans.silver import filed_by_day, sort_out
 from meterlake.plans.suppression import suppress
-from meterlake.session import cached, materialize
+from meterlake.session import materialize, scratch_scope
 from meterlake.sources import tables
 from meterlake.sources.lakehouse import Change, Lakehouse
 
+_MAINTAINED = (tables.READINGS, tables.QUARANTINE, tables.DAILY_CONSUMPTION, tables.LOADED_DELIVERIES)
+
 
 def load_deliveries(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) -> list[tuple[str, date]]:
     """Merge those of the deliveries that have not been loaded yet, and return their feeds and days."""
-    lake.recover()
+    lake.recover(*_MAINTAINED)
     loaded = lake.read_or_empty(tables.LOADED_DELIVERIES)
     new = sorted(map(tuple, conformed.select(*loaded.columns).subtract(loaded).collect()))
     if new:
@@ -48,7 +50,8 @@ def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame, rec
     days = days_in(arrivals)
     stored = [lake.read_or_empty(table, days) for table in (tables.READINGS, tables.QUARANTINE)]
     contenders = union_all(rows.selectExpr(*arrivals.columns) for rows in (arrivals, *stored))
-    with cached(sort_out(contenders, meters)) as tagged:
+    with scratch_scope(lake.spark):
+        tagged = materialize(sort_out(contenders, meters), "tagged")
         lake.commit([*_day_changes(lake, accepted_readings(tagged), quarantine_rows(tagged), days), receipt])
 
 
@@ -57,7 +60,7 @@ def replay_quarantine(lake: Lakehouse, meters: DataFrame) -> DataFrame:
 
     Returns those whose meter is now known. Their `outcome` is 'released' or their new reason.
     """
-    lake.recover()
+    lake.recover(*_MAINTAINED)
     is_orphan = f"reject_reason <=> '{ORPHAN_METER}'"
     retried = validate_readings(lake.read(tables.QUARANTINE).where(is_orphan), meters)
     adopted = materialize(retried.where(f"NOT {is_orphan}"), "adopted")
@@ -72,7 +75,7 @@ def replay_quarantine(lake: Lakehouse, meters: DataFrame) -> DataFrame:
 
 def keep_daily_totals(lake: Lakehouse) -> None:
     """Start the table of meter-day totals from the readings stored so far. Merges then maintain it."""
-    lake.recover()
+    lake.recover(*_MAINTAINED)
     if not lake.exists(tables.DAILY_CONSUMPTION):
         lake.commit([Change(tables.DAILY_CONSUMPTION, star.daily_rollup(lake.read_or_empty(tables.READINGS)))])
 

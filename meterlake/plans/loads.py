@@ -39,8 +39,7 @@ def run_full_load(
     If the last load of this source did not reach gold, its finished layers are kept and it is resumed.
     Returns the layers that were built.
     """
-    lake = Lakehouse(spark, target)
-    lake.recover()
+    lake = _open_for_loading(spark, target)
 
     def build_bronze() -> None:
         bronze.land_sources(lake, source)
@@ -70,7 +69,7 @@ def run_increment(
     been registered are released, and facts follow backdated customer changes. Returns the deliveries
     that were new. Facts of earlier days keep their account if a meter changes hands.
     """
-    lake = Lakehouse(spark, target)
+    lake = _open_for_loading(spark, target)
     bronze.land_sources(lake, source, [feed for feed in feeds.CORE_FEEDS if not feed.daily])
     bronze.land_side_feeds(lake, source)
     landed = []
@@ -92,6 +91,12 @@ def run_increment(
     return new
 
 
+def _open_for_loading(spark: SparkSession, target: str) -> Lakehouse:
+    lake = Lakehouse(spark, target)
+    lake.recover(*tables.in_layers(*tables.LAYERS, "control", "governance"))
+    return lake
+
+
 def _changes(lake: Lakehouse, source: str) -> DataFrame:
     if feed_path(lake.spark, source, feeds.CUSTOMER_CHANGES) is None:
         return lake.empty(tables.CHANGE_LOG)

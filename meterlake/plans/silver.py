@@ -15,7 +15,7 @@ from meterlake.operators import conform
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.star import daily_rollup
 from meterlake.operators.validation import accepted_readings, quarantine_rows, validate_readings
-from meterlake.session import cached, concurrently
+from meterlake.session import concurrently, materialize, scratch_scope
 from meterlake.sources import feeds, tables
 from meterlake.sources.feeds import Feed
 from meterlake.sources.lakehouse import Lakehouse
@@ -57,13 +57,14 @@ def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
     def store_and_count(table: Table, rows: DataFrame) -> int:
         return lake.store(table, rows).count()
 
-    with cached(sort_out(filed_by_day(conformed), meters)) as tagged:
-        duplicates = tagged.selectExpr("coalesce(sum(duplicates), 0)").first()[0]
-        clean, quarantined, landed = concurrently(
+    with scratch_scope(lake.spark):
+        tagged = materialize(sort_out(filed_by_day(conformed), meters), "tagged")
+        clean, quarantined, duplicates, landed = concurrently(
             lake.spark,
             [
                 partial(store_and_count, tables.READINGS, accepted_readings(tagged)),
                 partial(store_and_count, tables.QUARANTINE, quarantine_rows(tagged)),
+                lambda: tagged.selectExpr("coalesce(sum(duplicates), 0)").first()[0],
                 conformed.count,
             ],
         )
@@ -77,6 +78,5 @@ def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
 
 def build_silver(lake: Lakehouse, bronze: Dataset) -> None:
     """Replace all seven silver tables."""
-    lake.recover()
     readings = partial(store_readings, lake, bronze.conformed, bronze.raw(feeds.METERS))
     concurrently(lake.spark, [readings, *(partial(store_records, lake, bronze, table) for table in RECORD_TABLES)])

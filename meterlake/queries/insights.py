@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.dataset import open_dataset
 from meterlake.models import fault_classifier as classifier
 from meterlake.models import forecasts, load_shapes, suspects
-from meterlake.operators import anomalies, summaries
+from meterlake.operators import anomalies, plausibility, summaries
 from meterlake.operators.star import attach_meter
 from meterlake.operators.validation import of_registered_meters
 from meterlake.periods import FORECAST_START, SCORING_START, WINDOW_START
@@ -49,7 +49,7 @@ def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_plausibility_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plausibility limit for each meter, found by repeatedly trimming its spikes."""
-    return anomalies.plausibility_limits(open_dataset(spark, data_dir).clean_readings)
+    return plausibility.plausibility_limits(open_dataset(spark, data_dir).clean_readings)
 
 
 def forecast_meter_consumption(
@@ -92,12 +92,15 @@ def fault_classifier(
     """Learn faults from the verdicts on readings before `start`, save the model, and score the rest."""
     data = open_dataset(spark, data_dir)
     verdicts = data.raw(feeds.FAULT_LABELS)
-    readings = data.clean_readings.selectExpr("reading_id", "meter_id", "read_timestamp", "consumption_kwh")
+    readings = data.stored_clean_readings().selectExpr("reading_id", "meter_id", "read_timestamp", "consumption_kwh")
     is_past = f"read_timestamp < TIMESTAMP '{start} 00:00:00Z'"
+    recent = classifier.with_verdicts(readings.where(f"NOT {is_past}"), verdicts)
+    # An id can recur on both sides of `start`; its verdict must not leak into training.
+    held_out = recent.where("is_fault IS NOT NULL").select("reading_id").distinct()
+    model = classifier.train(readings.where(is_past), verdicts.join(held_out, "reading_id", "anti"))
 
     folder = f"{output_lake(spark, target).root}/models/fault_classifier"
-    classifier.save_version(classifier.train(readings.where(is_past), verdicts), folder)
-    recent = classifier.with_verdicts(readings.where(f"NOT {is_past}"), verdicts)
+    classifier.save_version(model, folder)
     return classifier.score(classifier.load_latest(spark, folder), recent)
 
 

@@ -9,7 +9,5 @@ from meterlake.sources.lakehouse import Lakehouse
 
 
 def output_lake(spark: SparkSession, target: str | None = None) -> Lakehouse:
-    """The lakehouse at `target`, ready for writing, or a new one in scratch space."""
-    lake = Lakehouse(spark, target or scratch_folder(spark, "lake"))
-    lake.recover()
-    return lake
+    """The lakehouse at `target`, or a new one in scratch space."""
+    return Lakehouse(spark, target or scratch_folder(spark, "lake"))

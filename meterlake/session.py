@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,8 +25,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by `settings`."""
@@ -34,11 +41,30 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    """Make a new folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    if scope := _scope.get():
+        return Folders(spark, scope).make(scope, label)
     root = _checkpoint_root(spark)
     return Folders(spark, root).make_until_exit(root, label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used in a block at its end. Frames materialized in it die with it."""
+    root = _checkpoint_root(spark)
+    folders = Folders(spark, root)
+    scope = folders.make(root, "scope")
+    outer = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folders.discard(scope)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -77,5 +103,5 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     All of them end before the first failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

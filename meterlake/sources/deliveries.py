@@ -30,6 +30,8 @@ CSV_DIALECT = {
 # both an error. Quoted values may span lines, so work is divided by file.
 STRICT_CSV = {**CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
 
+LINEAGE_COLUMNS = ("_source_file", "_ingested_at")
+
 _DAY_IN_FILE_NAME = r"(?<!\d)(\d{8})(?!\d)"
 _DAY_FOLDER = "batch_date="
 _FLAT_FILES = "*.csv*"

@@ -6,7 +6,8 @@ import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import chain, product
+from itertools import chain
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ class Lakehouse:
         self.root = str(root).rstrip("/")
         self.folders = Folders(spark, self.root)
         self._staging = f"{self.root}/_staging"
+        self._recovering = Lock()
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -58,7 +60,8 @@ class Lakehouse:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of the given partitions, in which case no others are even listed."""
-        self._require_settled(table)
+        if self._unpublished([table]):
+            raise UnfinishedCommitError(f"{table} is being rewritten. If that job has stopped, run it again.")
         path = self.path(table)
         folders = [path] if partitions is None else list(self._stored_partitions(table, partitions).values())
         if not folders:
@@ -88,7 +91,7 @@ class Lakehouse:
 
         What is stored stays in place until all the new rows have been computed.
         """
-        self._require_settled(table)
+        self.recover(table)
         if not (self.exists(table) if partitions is None else self._stored_partitions(table, partitions)):
             self._overwrite(table, _declared_columns(table, rows), partitions, arranged)
         elif change_schema or self.has_declared_schema(table):
@@ -107,7 +110,7 @@ class Lakehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        self._require_settled(table)
+        self.recover(table)
         _declared_columns(table, rows).write.parquet(self.path(table), "append", table.partition_by)
 
     def commit(self, changes: Sequence[Change]) -> None:
@@ -118,7 +121,7 @@ class Lakehouse:
         """
         if not changes:
             return
-        self._require_settled(*(change.table for change in changes))
+        self.recover(*(change.table for change in changes))
         stage = self.folders.make(self._staging, "commit")
         try:
             concurrently(self.spark, [partial(_stage, stage, change) for change in changes])
@@ -137,10 +140,15 @@ class Lakehouse:
         self._publish(stage)
         self.folders.discard(stage)
 
-    def recover(self) -> None:
-        """Finish any commit that was stopped while publishing. Jobs call this before they write."""
-        for stage in self._unpublished():
-            self._publish(stage)
+    def recover(self, *tables: Table) -> None:
+        """Finish the stopped commits that include any of the tables.
+
+        Writing a table does this first. A job that reads tables in order to rewrite them calls it itself.
+        """
+        for stage in self._unpublished(tables):
+            with self._recovering:
+                if not self.folders.exists(f"{stage}/{_PUBLISHED}"):
+                    self._publish(stage)
 
     def leftovers(self, table: Table) -> list[str]:
         """Folders in which stopped jobs left rows of a table. No reader of the table sees them."""
@@ -176,14 +184,11 @@ class Lakehouse:
                 self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(name)
 
-    def _require_settled(self, *tables: Table) -> None:
-        for stage, table in product(self._unpublished(), tables):
-            if self.folders.exists(f"{stage}/{table}"):
-                raise UnfinishedCommitError(f"{table} is being rewritten; if that job has stopped, recover().")
-
-    def _unpublished(self) -> list[str]:
+    def _unpublished(self, tables: Sequence[Table]) -> list[str]:
+        """The staging folders of commits that are ready, include one of the tables and are not finished."""
         ready = (marker.rsplit("/", 1)[0] for marker in self.folders.matches(self._staging, f"*/{_READY}"))
-        return [stage for stage in ready if not self.folders.exists(f"{stage}/{_PUBLISHED}")]
+        waiting = (stage for stage in ready if not self.folders.exists(f"{stage}/{_PUBLISHED}"))
+        return [stage for stage in waiting if any(self.folders.exists(f"{stage}/{table}") for table in tables)]
 
     def _publish(self, stage: str) -> None:
         def publish_table(step: dict) -> None:

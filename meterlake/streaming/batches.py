@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.errors import ControlTotalError
 from meterlake.plans.suppression import suppress
+from meterlake.session import scratch_scope
 from meterlake.sources.lakehouse import Lakehouse
 from meterlake.sources.tables import STREAM_BATCH, Table
 
@@ -24,10 +25,14 @@ def start_stream(
 
     After a stop Spark offers the unfinished batch again, so `handle_batch` must be safe to repeat.
     """
-    lake.recover()
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(lake.spark):
+            handle_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{lake.root}/_streams/{name}")
-    return writer.trigger(**trigger).foreachBatch(handle_batch).start()
+    return writer.trigger(**trigger).foreachBatch(handle_in_scope).start()
 
 
 def supervise(query: StreamingQuery, poll_seconds: int = 10) -> None:
@@ -52,6 +57,7 @@ def append_batch(lake: Lakehouse, table: Table, rows: DataFrame, batch_id: int)
 
 def earlier_batches(lake: Lakehouse, table: Table, batch_id: int) -> DataFrame:
     """What was appended before a batch, leaving out any earlier attempt at the batch itself."""
+    lake.recover(table)
     return lake.read_or_empty(table).where(f"{STREAM_BATCH} < {batch_id}").drop(STREAM_BATCH)
 
 

@@ -90,6 +90,7 @@ def track_meter_status(
         with cached(merge_status(lake.read_or_empty(tables.METER_STATUS), arrived)) as status:
             lake.commit([Change(tables.METER_STATUS, flag_silent(status))])
 
+    lake.recover(tables.METER_STATUS)
     return start_stream(lake, "track_meter_status", conformed, update, interval)
 
 

@@ -23,7 +23,10 @@ def stopped_before_writing(table: Table) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         overwrite(lake, written, *arguments)
 
-    with patch.object(Lakehouse, "_overwrite", stop_or_overwrite), pytest.raises(Exception, match="stopped by the test"):
+    with (
+        patch.object(Lakehouse, "_overwrite", stop_or_overwrite),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield
 
 

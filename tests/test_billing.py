@@ -79,6 +79,7 @@ def test_a_second_run_replaces_the_invoices_and_the_errors(spark, odd_dir, lake)
 
 def test_payments_without_an_invoice_are_stored_once(spark, odd_dir, lake):
     payment_reconciliation(spark, odd_dir, target=lake.root)
-    expected = run_sql("SELECT DISTINCT payment_id, invoice_id FROM payments ANTI JOIN invoices USING (invoice_id)", odd_dir)
+    unmatched = "SELECT DISTINCT payment_id, invoice_id FROM payments ANTI JOIN invoices USING (invoice_id)"
+    expected = run_sql(unmatched, odd_dir)
     assert 0 < expected["invoice_id"].null_count < expected.num_rows
     assert_same_rows(lake.read(tables.UNMATCHED_PAYMENTS).select("payment_id", "invoice_id"), expected)

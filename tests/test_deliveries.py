@@ -63,7 +63,8 @@ def test_single_files_and_days_in_file_names_are_understood(spark, lake, tmp_pat
     assert lake.read(tables.BRONZE_READINGS, days[1:]).count() == 1
     assert tuples(lake.read(tables.BRONZE_READINGS), "batch_date") == [(day,) for day in days]
     assert tuples(lake.read(tables.BRONZE_INVOICES), "total_kwh", "status") == [(2.0, None)]
-    assert tuples(manifest_entries(lake.read(tables.DQ_MANIFESTS)), "defect", "declared_count") == [("late_arrivals", 3)]
+    entries = manifest_entries(lake.read(tables.DQ_MANIFESTS))
+    assert tuples(entries, "defect", "declared_count") == [("late_arrivals", 3)]
 
 
 def test_a_missing_feed_is_an_error(lake, tmp_path):

@@ -12,6 +12,7 @@ import pytest
 
 from meterlake.operators import faults
 from meterlake.operators.conform import READING_COLUMNS, conform_readings
+from meterlake.operators.duplicates import READING_PRECEDENCE
 from meterlake.operators.sampling import mark_samples, sample_exact, sample_size
 from meterlake.queries import drills
 from meterlake.sources import feeds, tables
@@ -163,7 +164,8 @@ def test_the_manifest_tells_the_truth_about_the_damage(spark, small_dir, lake, c
     manifest = drills.defect_manifest(spark, small_dir, target=lake.root).collect()
     ledger, damaged = by_key(lake.read(tables.DEFECT_LEDGER)), by_key(lake.read(tables.DAMAGED_READINGS))
     assert {row.defect: row.injected_count for row in manifest} == sizes == Counter(ledger.defect)
-    assert len(damaged) == len(clean) - sizes["dropped_intervals"] + sizes["exact_duplicates"] + sizes["orphan_readings"]
+    added = sizes["exact_duplicates"] + sizes["orphan_readings"]
+    assert len(damaged) == len(clean) - sizes["dropped_intervals"] + added
     assert damaged.duplicated().sum() == sizes["exact_duplicates"]
     for row in manifest:
         assert row.sample_ids == sorted(ledger.reading_id[ledger.defect == row.defect])[:20]
@@ -183,13 +185,13 @@ def test_rules_are_scored_on_what_the_damage_really_did(spark, odd_dir):
     judged = faults.judge_hits(drawn, meters, pd.Timestamp("2024-10-28").date())
 
     rows = by_key(drawn)
-    spiked_only = drawn.replace(True, False, ["null_consumption", "negative_consumption"])
+    spiked = faults.inject_value_faults(drawn.replace(True, False, ["null_consumption", "negative_consumption"]))
     emptied = rows.groupby(["meter_id", rows.read_timestamp.dt.floor("30min")]).dropped_intervals.transform("all")
     hits = int(len(rows) * 0.3)
     expected = dict.fromkeys(faults.DEFECT_RATES, hits) | {
         "dropped_intervals": emptied.sum(),
         "late_arrivals": (rows.late_arrivals & (rows.read_timestamp < "2024-10-31")).sum(),
-        "outlier_spikes": faults.inject_value_faults(spiked_only).where("outlier_spikes AND consumption_kwh > 5").count(),
+        "outlier_spikes": spiked.where("outlier_spikes AND consumption_kwh > 5").count(),
     }
     assert sum(0 < caught < hits for caught in expected.values()) == 3
     assert tuples(faults.rule_recall(judged)) == sorted(
@@ -207,7 +209,7 @@ def test_missed_rows_are_stored(spark, small_dir, lake, sizes):
 def test_every_injected_defect_is_traced_to_its_fate(spark, small_dir, clean_table):
     meters = spark.read.parquet(f"{small_dir}/meters.parquet")
     flagged = faults.inject_all(spark.createDataFrame(clean_table), meters, dict.fromkeys(faults.DEFECT_RATES, 0.1))
-    rows = by_key(flagged, ["dropped_intervals", *KEY, "reading_id", "consumption_kwh", "read_type", "exact_duplicates"])
+    rows = by_key(flagged, ["dropped_intervals", *KEY, *READING_PRECEDENCE, "exact_duplicates"])
     rules = {
         "dropped": rows.dropped_intervals,
         "duplicate": rows.duplicated(KEY),

@@ -71,7 +71,9 @@ def test_erasure_removes_the_subjects_and_nothing_else(loaded_lake, odd_source,
     assert_erased(loaded_lake, survivors, subjects)
 
     report = erasure.verify_erasure(loaded_lake, odd_source)
-    still_delivered = [("raw", name, removed) for layer, name, _, removed, _ in expected_audit(survivors) if layer == "bronze"]
+    still_delivered = [
+        ("raw", name, removed) for layer, name, _, removed, _ in expected_audit(survivors) if layer == "bronze"
+    ]
     assert report.count() == len(survivors) + len(still_delivered)
     assert tuples(report.where("NOT is_clear"), "layer", "table_name", "subject_rows") == still_delivered
     assert all(odd_source in path for (path,) in tuples(loaded_lake.read(tables.ERASURE_FINDINGS), "file_path"))

@@ -9,7 +9,7 @@ import pytest
 
 from meterlake.models import fault_classifier, forecasts, load_shapes, suspects
 from meterlake.operators import summaries
-from meterlake.operators.anomalies import plausibility_limits
+from meterlake.operators.plausibility import plausibility_limits
 from meterlake.queries import insights
 from meterlake.sources import tables
 from tests.compare import as_arrow, assert_same_rows, stated, tuples
@@ -83,7 +83,8 @@ def test_plausibility_limits_of_odd_meters(frame):
         "two levels": [0.1] * 500 + [9.0] * 40 + [500.0],
         **{f"heavy {n}": (random.pareto(1 + n / 10, 400).round(2)).tolist() for n in range(15)},
     }
-    readings = frame("meter_id string, consumption_kwh double", [(m, v) for m, values in meters.items() for v in values])
+    rows = [(meter, value) for meter, values in meters.items() for value in values]
+    readings = frame("meter_id string, consumption_kwh double", rows)
     expected = [trim(meter, values) for meter, values in meters.items()]
     assert {row[-1] for row in expected} == {True, False}
     assert_same_rows(plausibility_limits(readings), table(LIMITS, expected))
@@ -136,7 +137,8 @@ def test_forecasts_do_not_look_ahead(frame):
 
 
 def test_load_shapes_form_tight_settled_clusters(spark, medium_dir, lake, clean):
-    rows = as_pandas(insights.load_shape_clusters(spark, medium_dir, target=lake.root)).set_index("meter_id").sort_index()
+    clustered = insights.load_shape_clusters(spark, medium_dir, target=lake.root)
+    rows = as_pandas(clustered).set_index("meter_id").sort_index()
     means = clean[~clean.is_implausible].pivot_table("consumption_kwh", "meter_id", "slot").dropna()
     shapes = means.div(means.sum(axis=1), axis=0)
     centres = shapes.groupby(rows.cluster).mean()

@@ -51,11 +51,14 @@ def test_a_commit_stopped_between_tables_is_finished_once(spark, lake, frame):
     restarted = Lakehouse(spark, lake.root)
     with pytest.raises(UnfinishedCommitError):
         restarted.read(PLAIN)
-    restarted.recover()
+    restarted.recover(Table("test", "unrelated", "n bigint"))
+    with pytest.raises(UnfinishedCommitError):
+        restarted.read(DAILY)
+    restarted.recover(PLAIN)
     assert (tuples(restarted.read(PLAIN)), tuples(restarted.read(DAILY))) == ([(7,)], [(ONE, 1), (TWO, 2)])
 
     restarted.replace(PLAIN, frame("n bigint", [(8,)]))
-    restarted.recover()
+    restarted.recover(PLAIN, DAILY)
     assert tuples(restarted.read(PLAIN)) == [(8,)]
 
 

@@ -89,8 +89,8 @@ def test_orphans_are_released_once_their_meters_are_registered(spark, odd_dir, l
     data = Dataset(spark, odd_dir)
     silver.store_readings(lake, data.conformed, data.meters.where("meter_id != 'MTR-2'"))
     outcomes = tuples(incremental.replay_quarantine(lake, data.meters), "meter_id", "outcome")
-    tagged = stated("tagged_readings", odd_dir).to_pylist()
-    assert outcomes == sorted(("MTR-2", row["reject_reason"] or "released") for row in tagged if row["meter_id"] == "MTR-2")
+    tagged = [row for row in stated("tagged_readings", odd_dir).to_pylist() if row["meter_id"] == "MTR-2"]
+    assert outcomes == sorted(("MTR-2", row["reject_reason"] or "released") for row in tagged)
     assert_readings_are_right(lake, odd_dir)
     assert incremental.replay_quarantine(lake, data.meters).isEmpty()
 

@@ -16,7 +16,7 @@ from meterlake.operators.numbering import number_rows
 from meterlake.queries import consumption, quality
 from meterlake.sources import tables
 from tests import made_up
-from tests.compare import assert_same_rows, executed_plan, tuples
+from tests.compare import assert_same_rows, executed_plan
 
 
 def skewed(spark, count=30_000):
@@ -79,7 +79,8 @@ def test_medians_are_exact_whatever_the_values(scattered_spark):
     groups = defaultdict(list, {None: [2.0, 1e12], "one": [5.0], "signs": [-3.0, -1e-300, 0.0, 7.0], "same": [0.0] * 6})
     for _ in range(2_000):
         groups[str(random.randrange(12))].append(round(random.gauss(0.2, 1), random.randrange(5)))
-    rows = made_up.frame(scattered_spark, "g string, v double", [(g, v) for g, values in groups.items() for v in values])
+    pairs = [(group, value) for group, values in groups.items() for value in values]
+    rows = made_up.frame(scattered_spark, "g string, v double", pairs)
     expected = [(g, len(values), statistics.mean(values), statistics.median(values)) for g, values in groups.items()]
     found = grouped_median(rows, ["g"], "v")
     assert_same_rows(found, made_up.table("g string, count bigint, mean double, median double", expected))
