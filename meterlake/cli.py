@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake import queries
 from meterlake.errors import MeterlakeError
 from meterlake.operators.history import version_history
-from meterlake.operators.profiling import preview, row_counts
+from meterlake.operators.profiling import preview
 from meterlake.periods import HISTORY_START
 from meterlake.plans.access_views import publish_catalog
+from meterlake.plans.controls import table_counts
 from meterlake.plans.erasure import erase_subjects, verify_erasure
 from meterlake.plans.loads import run_full_load, run_increment
 from meterlake.session import get_session
@@ -38,7 +39,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def increment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge what has been delivered since the last load."""
-    for feed, day in run_increment(spark, args.source, args.lake, history_start=args.history_start):
+    for feed, day in run_increment(spark, args.source, args.lake):
         print(f"Loaded the {feed} delivery of {day}")
 
 
@@ -53,7 +54,7 @@ def list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     stored = lake.layer_tables()
     if not stored:
         raise MeterlakeError(f"{args.lake} holds no tables.")
-    _show(row_counts({str(table): lake.read(table) for table in stored}), len(stored))
+    _show(table_counts(lake), len(stored))
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,8 +154,8 @@ def _parser() -> argparse.ArgumentParser:
 
     full = command("load", load, "source", "lake")
     full.add_argument("--stop-after", choices=tables.LAYERS, default="gold")
-    for loader in (full, command("increment", increment, "source", "lake")):
-        loader.add_argument("--history-start", type=date.fromisoformat, default=HISTORY_START)
+    full.add_argument("--history-start", type=date.fromisoformat, default=HISTORY_START)
+    command("increment", increment, "source", "lake")
 
     streamer = command("stream", stream)
     streamer.add_argument("name", choices=STREAMS)

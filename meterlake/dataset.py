@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import conform, star, validation
+from meterlake.operators import conform, quality, star, validation
 from meterlake.operators.consumption import describe_meter_days
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.periods import HISTORY_START
@@ -64,6 +64,11 @@ class Dataset:
     def quarantine(self) -> DataFrame:
         return validation.quarantine_rows(self.tagged_readings)
 
+    @cached_property
+    def cleaning_counts(self) -> DataFrame:
+        """How many readings were removed as duplicates, are clean and are in quarantine."""
+        return quality.cleaning_counts(self.tagged_readings)
+
     @cached_property
     def daily_totals(self) -> DataFrame:
         """`sound_readings` per meter and day; join `meters` to them."""
@@ -124,6 +129,10 @@ class StoredDataset(Dataset):
     def stored_clean_readings(self) -> DataFrame:
         return self.clean_readings
 
+    @property
+    def cleaning_counts(self) -> DataFrame:
+        return quality.stored_cleaning_counts(self.conformed, self.clean_readings, self.quarantine)
+
     sound_readings = _stored(tables.READINGS, "date")
     clean_readings = _stored(tables.READINGS, "date")
     quarantine = _stored(tables.QUARANTINE, "date")

@@ -7,7 +7,8 @@ flags stay on the rows and are the ground truth.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,17 +26,27 @@ from meterlake.operators.sampling import DEFAULT_SEED, mark_samples, sample_size
 from meterlake.operators.validation import ESTIMATED, validate_readings
 from meterlake.session import materialize
 
-# The share of clean readings that each defect hits, in the order in which defects are applied.
-DEFECT_RATES = {
-    "estimated_reads": 0.05,
-    "null_consumption": 0.003,
-    "negative_consumption": 0.001,
-    "outlier_spikes": 0.0008,
-    "dropped_intervals": 0.01,
-    "late_arrivals": 0.002,
-    "exact_duplicates": 0.004,
-    "orphan_readings": 0.0015,
-}
+
+@dataclass(frozen=True)
+class DefectRates:
+    """The share of clean readings that each defect hits, in the order in which defects are applied."""
+
+    estimated_reads: float = 0.05
+    null_consumption: float = 0.003
+    negative_consumption: float = 0.001
+    outlier_spikes: float = 0.0008
+    dropped_intervals: float = 0.01
+    late_arrivals: float = 0.002
+    exact_duplicates: float = 0.004
+    orphan_readings: float = 0.0015
+
+    def sizes(self, clean_count: int, defects: Iterable[str]) -> dict[str, int]:
+        """How many rows each of some defects hits."""
+        return {defect: sample_size(clean_count, getattr(self, defect)) for defect in defects}
+
+
+STANDARD_RATES = DefectRates()
+DEFECTS = tuple(asdict(STANDARD_RATES))
 VALUE_DEFECTS = ("estimated_reads", "null_consumption", "negative_consumption", "outlier_spikes")
 
 SPIKE_FACTORS = (15, 45)
@@ -54,19 +65,11 @@ _TABLE_RULES = {
 }
 
 
-def sample_sizes(row_count: int, rates: Mapping[str, float]) -> dict[str, int]:
-    """How many rows each defect hits."""
-    return {defect: sample_size(row_count, rate) for defect, rate in rates.items()}
-
-
-def standard_rates(defects: Iterable[str]) -> dict[str, float]:
-    """The usual rates of some of the defects."""
-    return {defect: DEFECT_RATES[defect] for defect in defects}
-
-
-def draw_defects(clean: DataFrame, rates: Mapping[str, float], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Flag an independent, exact sample of the clean readings for each defect."""
-    return mark_samples(clean, READING_KEY, sample_sizes(clean.count(), rates), seed)
+def draw_defects(
+    clean: DataFrame, defects: Iterable[str], rates: DefectRates = STANDARD_RATES, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Flag an independent, exact sample of the clean readings for each of some defects."""
+    return mark_samples(clean, READING_KEY, rates.sizes(clean.count(), defects), seed)
 
 
 def inject_value_faults(drawn: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -129,17 +132,17 @@ def inject_orphans(readings: DataFrame, orphans: DataFrame) -> DataFrame:
 
 
 def inject_all(
-    clean: DataFrame, meters: DataFrame, rates: Mapping[str, float] = DEFECT_RATES, seed: int = DEFAULT_SEED
+    clean: DataFrame, meters: DataFrame, rates: DefectRates = STANDARD_RATES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Apply all eight defects in turn, each to the table as it then stands and sized by the clean count.
 
     Every row keeps a flag per defect, and an added row has only the flag of the defect that added it.
     Dropped rows are still there: `inject_gaps` gives the damaged table and `defect_ledger` the hits.
     """
-    sizes = sample_sizes(clean.count(), {defect: rates.get(defect, 0) for defect in DEFECT_RATES})
+    clean_count = clean.count()
 
     def draw(rows: DataFrame, keys: tuple[str, ...], *defects: str) -> DataFrame:
-        return mark_samples(rows, keys, {defect: sizes[defect] for defect in defects}, seed)
+        return mark_samples(rows, keys, rates.sizes(clean_count, defects), seed)
 
     altered = inject_value_faults(draw(clean, READING_KEY, *VALUE_DEFECTS, "dropped_intervals"), seed)
     moved = inject_late(draw(inject_gaps(altered), READING_KEY, "late_arrivals", "exact_duplicates"))
@@ -151,14 +154,14 @@ def inject_all(
         altered.where("dropped_intervals"),
         orphan_copies(doubled, meters).withColumn("orphan_readings", F.lit(True)),
     ]
-    return union_all(parts, fill_missing=True).selectExpr(*READING_COLUMNS, *DEFECT_RATES).fillna(False)
+    return union_all(parts, fill_missing=True).selectExpr(*READING_COLUMNS, *DEFECTS).fillna(False)
 
 
 def defect_ledger(flagged: DataFrame) -> DataFrame:
     """Each row once per `defect` that hit it."""
-    names = ", ".join(f"IF({defect}, '{defect}', NULL)" for defect in DEFECT_RATES)
-    hit = flagged.where(" OR ".join(DEFECT_RATES))
-    return hit.selectExpr(f"explode(array_compact(array({names}))) AS defect", "*").drop(*DEFECT_RATES)
+    names = ", ".join(f"IF({defect}, '{defect}', NULL)" for defect in DEFECTS)
+    hit = flagged.where(" OR ".join(DEFECTS))
+    return hit.selectExpr(f"explode(array_compact(array({names}))) AS defect", "*").drop(*DEFECTS)
 
 
 def trace_defects(flagged: DataFrame, meters: DataFrame) -> DataFrame:
@@ -170,10 +173,10 @@ def trace_defects(flagged: DataFrame, meters: DataFrame) -> DataFrame:
     originals_first = (*READING_PRECEDENCE, "exact_duplicates")
     survivors = validate_readings(collapse_duplicates(inject_gaps(flagged), order_by=originals_first), meters)
     fates = [
-        flagged.selectExpr("IF(dropped_intervals, 'dropped', 'duplicate') AS fate", "1 AS weight", *DEFECT_RATES),
+        flagged.selectExpr("IF(dropped_intervals, 'dropped', 'duplicate') AS fate", "1 AS weight", *DEFECTS),
         # Whatever went into deduplication and did not come out was removed as a duplicate.
         survivors.selectExpr(
-            "stack(2, 'duplicate', -1, coalesce(reject_reason, 'clean'), 1) AS (fate, weight)", *DEFECT_RATES
+            "stack(2, 'duplicate', -1, coalesce(reject_reason, 'clean'), 1) AS (fate, weight)", *DEFECTS
         ),
     ]
     counts = summarise(defect_ledger(union_all(fates)), ["defect", "fate"], row_count="sum(weight)")
@@ -202,14 +205,14 @@ def defect_manifest(ledger: DataFrame, clean_count: int, window_start: date, sam
 
 def judge_hits(drawn: DataFrame, meters: DataFrame, window_start: date, seed: int = DEFAULT_SEED) -> DataFrame:
     """Apply each defect on its own and tell, per hit row, whether the defect's rule `is_caught` it."""
-    hit = materialize(drawn.where(" OR ".join(DEFECT_RATES)), "hits")
+    hit = materialize(drawn.where(" OR ".join(DEFECTS)), "hits")
 
     def judged(damaged: DataFrame, defect: str, rule: str, among: str = "true") -> DataFrame:
         marked = damaged.selectExpr("*", f"coalesce({rule}, false) AS is_caught").where(among)
         return marked.selectExpr(f"'{defect}' AS defect", *LEDGER_COLUMNS, "is_caught")
 
     def alone(defect: str) -> DataFrame:
-        return hit.where(defect).withColumns({other: F.lit(False) for other in DEFECT_RATES if other != defect})
+        return hit.where(defect).withColumns({other: F.lit(False) for other in DEFECTS if other != defect})
 
     by_row = [
         judged(inject_late(inject_value_faults(alone(defect), seed)), defect, rule)
@@ -236,7 +239,7 @@ def _with_slot_mates(dropped: DataFrame, kept: DataFrame) -> DataFrame:
 
 def rule_recall(judged: DataFrame) -> DataFrame:
     """Per kind of defect, how many of its hits were caught and missed."""
-    defects = labels(judged.sparkSession, ["defect"], [[defect] for defect in DEFECT_RATES])
+    defects = labels(judged.sparkSession, ["defect"], [[defect] for defect in DEFECTS])
     counts = summarise(judged, ["defect"], injected_count="count(*)", caught_count="count_if(is_caught)")
     return (
         defects.join(counts, "defect", "left")

@@ -40,7 +40,7 @@ def lookup(
     condition = f"{key} = _key AND ({where})"
     if fits_broadcast(other):
         other = F.broadcast(other)
-    elif spread:
+    elif spread and not fits_broadcast(rows):
         rows = rows.withColumn("_lane", F.expr(f"hash({spread}) & {lanes - 1}"))
         other = other.withColumn("_lane_copy", F.expr(f"explode(sequence(0, {lanes - 1}))"))
         condition += " AND _lane = _lane_copy"

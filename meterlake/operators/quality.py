@@ -34,17 +34,32 @@ def row_rules(window_start: date) -> dict[str, str]:
     }
 
 
-def reconcile_row_flow(main: DataFrame, drift: DataFrame, conformed: DataFrame, tagged: DataFrame) -> DataFrame:
-    """One row of counts, taken separately at each stage, that shows no reading was lost."""
+def cleaning_counts(tagged: DataFrame) -> DataFrame:
+    """What cleaning makes of the readings, counted in one pass over its result."""
+    return tagged.selectExpr(
+        "coalesce(sum(duplicates), 0) AS duplicates_removed",
+        "count_if(reject_reason IS NULL) AS clean_rows",
+        "count(reject_reason) AS quarantined_rows",
+    )
+
+
+def stored_cleaning_counts(conformed: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The same counts, each in a row of its own, taken from the tables that cleaning has left."""
+    counts = [
+        duplicate_count(conformed).select("duplicates_removed"),
+        clean.selectExpr("count(*) AS clean_rows"),
+        quarantine.selectExpr("count(*) AS quarantined_rows"),
+    ]
+    return union_all(counts, fill_missing=True)
+
+
+def reconcile_row_flow(main: DataFrame, drift: DataFrame, conformed: DataFrame, cleaning: DataFrame) -> DataFrame:
+    """One row of counts, taken separately at each stage, that shows whether a reading was lost."""
     stages = [
         main.selectExpr("count(*) AS main_rows"),
         drift.selectExpr("count(*) AS drift_rows"),
         conformed.selectExpr("count(*) AS conformed_rows"),
-        tagged.selectExpr(
-            "coalesce(sum(duplicates), 0) AS duplicates_removed",
-            "count_if(reject_reason IS NULL) AS clean_rows",
-            "count(reject_reason) AS quarantined_rows",
-        ),
+        cleaning,
     ]
     counts = union_all(stages, fill_missing=True)
     return counts.selectExpr(*(f"max({name}) AS {name}" for name in counts.columns)).selectExpr(

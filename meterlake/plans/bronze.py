@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.operators.frames import union_all
 from meterlake.operators.profiling import by_table, row_counts
-from meterlake.plans.suppression import mark_suppressed, suppress
+from meterlake.plans.suppression import mark_suppressed, suppress, suppression_keeps_layout
 from meterlake.session import concurrently
 from meterlake.sources.deliveries import add_lineage, feed_path, scan_feed
 from meterlake.sources.feeds import CORE_FEEDS, SIDE_FEEDS, Feed
@@ -32,7 +32,7 @@ def land_feed(
         rows = lake.empty(table)
     else:
         rows = add_lineage(scan_feed(lake.spark, source, feed, days), ingested_at)
-    lake.replace(table, suppress(lake, table, rows), days, arranged=True)
+    lake.replace(table, suppress(lake, table, rows), days, arranged=suppression_keeps_layout(lake))
 
 
 def land_sources(lake: Lakehouse, source: str, feeds: Sequence[Feed] = CORE_FEEDS) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import ControlTotalError
 from meterlake.operators.frames import labels, summarise, union_all
-from meterlake.operators.joins import fits_broadcast
 from meterlake.operators.subjects import count_subjects, resolve_subject_keys, subject_of, without_subjects
-from meterlake.session import concurrently, materialize
+from meterlake.plans.suppression import suppression_keeps_layout
+from meterlake.session import materialize
 from meterlake.sources import feeds, tables
 from meterlake.sources.deliveries import feed_path, scan_feed
 from meterlake.sources.lakehouse import Change, Lakehouse
@@ -51,39 +51,41 @@ def personal_tables(lake: Lakehouse) -> list[Table]:
 
 
 def erase_subjects(lake: Lakehouse, requests: DataFrame) -> DataFrame:
-    """Erase the requested accounts from every table that holds them, and return this run's audit.
+    """Erase the requested accounts from every table that holds them, and return the audit.
 
     The keys are stored before anything else. Only partitions that hold a subject are rewritten, which
     leaves none of their old files, and all tables are committed together with the audit. If the job
-    stops, running it again finishes that commit and then finds nothing left to remove.
+    stops, running it again finishes that commit and reports both attempts as one.
     """
+    erasure_ids = [f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"]
+    if lake.recover(tables.ERASURE_AUDIT):
+        erasure_ids.append(lake.read(tables.ERASURE_AUDIT).selectExpr("max(erasure_id)").first()[0])
     lake.recover(*tables.ALL_TABLES)
-    keys = store_subject_keys(lake, requests, lake.read(tables.BRONZE_CUSTOMERS), lake.read(tables.BRONZE_METERS))
-    stored = _read_all(lake, personal_tables(lake))
-    before = materialize(_count_by_partition(stored, keys), "erasure-counts")
 
-    erasure_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    audit = _per_table(
+    keys = store_subject_keys(lake, requests, lake.read(tables.BRONZE_CUSTOMERS), lake.read(tables.BRONZE_METERS))
+    personal = personal_tables(lake)
+    before = materialize(_count_by_partition(lake, personal, keys), "erasure-counts")
+    entries = _per_table(
         before,
-        [(table.layer, table.name) for table in stored],
+        [(table.layer, table.name) for table in personal],
         rows_before="sum(row_count)",
         rows_removed="sum(subject_rows)",
         rows_after="sum(row_count - subject_rows)",
     )
-    changes = [Change(tables.ERASURE_AUDIT, audit.withColumn("erasure_id", F.lit(erasure_id)), [erasure_id])]
-    affected = before.where("subject_rows > 0").collect()
-    for table in stored:
-        values = [row.partition for row in affected if (row.layer, row.table_name) == (table.layer, table.name)]
-        if values:
-            partitions = values if table.partition_by else None
-            kept = without_subjects(lake.read(table, partitions), keys, table.subject_key)
-            changes.append(Change(table, kept, partitions, arranged=fits_broadcast(keys)))
-    lake.commit(changes)
-    for table in stored:
+    logged = Change(tables.ERASURE_AUDIT, entries.withColumn("erasure_id", F.lit(erasure_ids[0])), erasure_ids[:1])
+    lake.commit([*_removals(lake, personal, keys, before), logged])
+    for table in personal:
         _erase_from_leftovers(lake, table, keys)
 
-    audit = lake.read(tables.ERASURE_AUDIT, [erasure_id]).drop("erasure_id")
-    _check_audit(audit, _count_by_partition(_read_all(lake, list(stored)), keys))
+    rows_after = "max_by(rows_after, erasure_id)"
+    audit = summarise(
+        lake.read(tables.ERASURE_AUDIT, erasure_ids),
+        _TABLE,
+        rows_before=f"sum(rows_removed) + {rows_after}",
+        rows_removed="sum(rows_removed)",
+        rows_after=rows_after,
+    )
+    _check_audit(audit, _count_by_partition(lake, personal, keys))
     return audit
 
 
@@ -106,16 +108,23 @@ def verify_erasure(lake: Lakehouse, source: str | None = None) -> DataFrame:
     return totals.selectExpr("*", "subject_rows = 0 AS is_clear")
 
 
-def _read_all(lake: Lakehouse, wanted: list[Table]) -> dict[Table, DataFrame]:
-    frames = concurrently(lake.spark, [lambda table=table: lake.read(table) for table in wanted])
-    return dict(zip(wanted, frames, strict=True))
+def _removals(lake: Lakehouse, personal: list[Table], keys: DataFrame, counts: DataFrame) -> Iterator[Change]:
+    """For each table that holds a subject, the other rows of the partitions that do."""
+    affected = summarise(counts.where("subject_rows > 0"), _TABLE, partitions="collect_list(partition)")
+    partitions_of = {f"{layer}.{name}": values for layer, name, values in affected.collect()}
+    arranged = suppression_keeps_layout(lake)
+    for table in personal:
+        if str(table) in partitions_of:
+            partitions = partitions_of[str(table)] if table.partition_by else None
+            kept = without_subjects(lake.read(table, partitions), keys, table.subject_key)
+            yield Change(table, kept, partitions, arranged)
 
 
 def _labelled(rows: DataFrame, layer: str, name: str) -> DataFrame:
     return rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "*")
 
 
-def _count_by_partition(stored: Mapping[Table, DataFrame], keys: DataFrame) -> DataFrame:
+def _count_by_partition(lake: Lakehouse, personal: list[Table], keys: DataFrame) -> DataFrame:
     """Rows and subjects' rows per partition of all tables, in one pass over their key columns."""
     columns = (
         _labelled(
@@ -123,7 +132,7 @@ def _count_by_partition(stored: Mapping[Table, DataFrame], keys: DataFrame) -> D
             table.layer,
             table.name,
         )
-        for table, rows in stored.items()
+        for table, rows in lake.read_all(personal).items()
     )
     return count_subjects(union_all(columns), keys, [*_TABLE, "partition"])
 

@@ -14,7 +14,7 @@ from meterlake.operators.conform import DRIFT_LAYOUT, MAIN_LAYOUT
 from meterlake.operators.frames import days_in
 from meterlake.periods import HISTORY_START
 from meterlake.plans import bronze, gold, silver
-from meterlake.plans.customer_history import restate_facts
+from meterlake.plans.customer_history import restate_facts, stored_start
 from meterlake.plans.incremental import load_deliveries, replay_quarantine
 from meterlake.session import concurrently
 from meterlake.sources import feeds, tables
@@ -60,14 +60,15 @@ def run_full_load(
     return layers
 
 
-def run_increment(
-    spark: SparkSession, source: str, target: str, *, history_start: date = HISTORY_START
-) -> list[tuple[str, date]]:
+def run_increment(spark: SparkSession, source: str, target: str) -> list[tuple[str, date]]:
     """Bring a loaded lakehouse up to date without touching the readings of days that did not change.
 
     Records and dimensions are rebuilt, new reading deliveries are merged, orphans whose meters have
     been registered are released, and facts follow backdated customer changes. Returns the deliveries
-    that were new. Facts of earlier days keep their account if a meter changes hands.
+    that were new.
+
+    A day's delivery is loaded once, so it must be complete when it appears. Facts of earlier days keep
+    their account if a meter changes hands; a full load moves them.
     """
     lake = _open_for_loading(spark, target)
     bronze.land_sources(lake, source, [feed for feed in feeds.CORE_FEEDS if not feed.daily])
@@ -83,7 +84,7 @@ def run_increment(
 
     stored = StoredDataset(lake)
     concurrently(spark, [partial(silver.store_records, lake, stored, table) for table in silver.RECORD_TABLES])
-    gold.store_record_tables(lake, stored, _changes(lake, source), history_start)
+    gold.store_record_tables(lake, stored, _changes(lake, source), stored_start(lake))
     new = load_deliveries(lake, stored.conformed.where(F.col("batch_date").isin(landed)), stored.meters)
     replay_quarantine(lake, stored.meters)
     restate_facts(lake)

@@ -11,6 +11,7 @@ from meterlake.dataset import open_dataset
 from meterlake.operators import faults, sampling
 from meterlake.operators.conform import READING_COLUMNS
 from meterlake.operators.duplicates import READING_KEY
+from meterlake.operators.faults import STANDARD_RATES, DefectRates
 from meterlake.operators.sampling import DEFAULT_SEED
 from meterlake.periods import WINDOW_START
 from meterlake.queries.output import output_lake
@@ -25,8 +26,8 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_dataset(spark, data_dir).stored_clean_readings().selectExpr(*READING_COLUMNS)
 
 
-def _drawn(spark: SparkSession, data_dir: str, seed: int, *defects: str) -> DataFrame:
-    return faults.draw_defects(_clean(spark, data_dir), faults.standard_rates(defects), seed)
+def _drawn(spark: SparkSession, data_dir: str, rates: DefectRates, seed: int, *defects: str) -> DataFrame:
+    return faults.draw_defects(_clean(spark, data_dir), defects, rates, seed)
 
 
 def sample_exact(
@@ -38,9 +39,11 @@ def sample_exact(
     return marked
 
 
-def inject_value_faults(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def inject_value_faults(
+    spark: SparkSession, data_dir: str, *, rates: DefectRates = STANDARD_RATES, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The clean readings with some estimated, blanked, negated or spiked, and a flag for each."""
-    damaged = faults.inject_value_faults(_drawn(spark, data_dir, seed, *faults.VALUE_DEFECTS), seed)
+    damaged = faults.inject_value_faults(_drawn(spark, data_dir, rates, seed, *faults.VALUE_DEFECTS), seed)
     return damaged.selectExpr(
         *faults.LEDGER_COLUMNS,
         "original_kwh",
@@ -54,18 +57,25 @@ def inject_value_faults(spark: SparkSession, data_dir: str, *, seed: int = DEFAU
 
 
 def inject_gaps(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rates: DefectRates = STANDARD_RATES,
+    seed: int = DEFAULT_SEED,
+    target: str | None = None,
 ) -> DataFrame:
     """Store the clean readings without some of them, and store and return the ledger of which."""
-    drawn, lake = _drawn(spark, data_dir, seed, "dropped_intervals"), output_lake(spark, target)
+    drawn, lake = _drawn(spark, data_dir, rates, seed, "dropped_intervals"), output_lake(spark, target)
     ledger = drawn.withColumnRenamed("dropped_intervals", "is_dropped")
     lake.replace_all({tables.DAMAGED_READINGS: faults.inject_gaps(drawn), tables.GAP_LEDGER: ledger})
     return lake.read(tables.GAP_LEDGER)
 
 
-def inject_late(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def inject_late(
+    spark: SparkSession, data_dir: str, *, rates: DefectRates = STANDARD_RATES, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The clean readings with some moved three days back, and which of them then collide."""
-    moved = faults.flag_collisions(faults.inject_late(_drawn(spark, data_dir, seed, "late_arrivals")))
+    moved = faults.flag_collisions(faults.inject_late(_drawn(spark, data_dir, rates, seed, "late_arrivals")))
     return moved.selectExpr(
         "reading_id",
         "meter_id",
@@ -79,19 +89,29 @@ def inject_late(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED)
 
 
 def inject_duplicates(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rates: DefectRates = STANDARD_RATES,
+    seed: int = DEFAULT_SEED,
+    target: str | None = None,
 ) -> DataFrame:
     """Store the clean readings with exact copies of some, and return how often each is stored."""
-    drawn = _drawn(spark, data_dir, seed, "exact_duplicates")
+    drawn = _drawn(spark, data_dir, rates, seed, "exact_duplicates")
     output_lake(spark, target).replace(tables.DAMAGED_READINGS, faults.inject_duplicates(drawn))
     return drawn.selectExpr(*READING_COLUMNS, "IF(exact_duplicates, 2, 1) AS copies")
 
 
 def inject_orphans(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rates: DefectRates = STANDARD_RATES,
+    seed: int = DEFAULT_SEED,
+    target: str | None = None,
 ) -> DataFrame:
     """Store the clean readings with copies of some under unknown meters, and return those copies."""
-    drawn = _drawn(spark, data_dir, seed, "orphan_readings")
+    drawn = _drawn(spark, data_dir, rates, seed, "orphan_readings")
     orphans = faults.orphan_copies(drawn, open_dataset(spark, data_dir).meters)
     output_lake(spark, target).replace(tables.DAMAGED_READINGS, faults.inject_orphans(drawn, orphans))
     return orphans
@@ -116,13 +136,14 @@ def defect_manifest(
     spark: SparkSession,
     data_dir: str,
     *,
+    rates: DefectRates = STANDARD_RATES,
     seed: int = DEFAULT_SEED,
     first_day: date = WINDOW_START,
     target: str | None = None,
 ) -> DataFrame:
     """Inject all eight defects, store the damaged readings, ledger and manifest, and return the manifest."""
     clean, lake = _clean(spark, data_dir), output_lake(spark, target)
-    flagged = faults.inject_all(clean, open_dataset(spark, data_dir).meters, seed=seed)
+    flagged = faults.inject_all(clean, open_dataset(spark, data_dir).meters, rates, seed)
     damaged, ledger = faults.inject_gaps(flagged), faults.defect_ledger(flagged)
     lake.replace_all({tables.DAMAGED_READINGS: damaged, tables.DEFECT_LEDGER: ledger})
     manifest = faults.defect_manifest(lake.read(tables.DEFECT_LEDGER), clean.count(), first_day)
@@ -134,19 +155,22 @@ def score_quality_rules(
     spark: SparkSession,
     data_dir: str,
     *,
+    rates: DefectRates = STANDARD_RATES,
     seed: int = DEFAULT_SEED,
     first_day: date = WINDOW_START,
     target: str | None = None,
 ) -> DataFrame:
     """How many injected defects each rule catches. The rows that it misses are stored."""
-    drawn = _drawn(spark, data_dir, seed, *faults.DEFECT_RATES)
+    drawn = _drawn(spark, data_dir, rates, seed, *faults.DEFECTS)
     meters = open_dataset(spark, data_dir).meters
     judged = materialize(faults.judge_hits(drawn, meters, first_day, seed), "judged-hits")
     output_lake(spark, target).replace(tables.MISSED_DEFECTS, judged.where("NOT is_caught"))
     return faults.rule_recall(judged)
 
 
-def trace_injected_defects(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def trace_injected_defects(
+    spark: SparkSession, data_dir: str, *, rates: DefectRates = STANDARD_RATES, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Inject all eight defects together, clean the result, and count what became of each defect's rows."""
     meters = open_dataset(spark, data_dir).meters
-    return faults.trace_defects(faults.inject_all(_clean(spark, data_dir), meters, seed=seed), meters)
+    return faults.trace_defects(faults.inject_all(_clean(spark, data_dir), meters, rates, seed), meters)

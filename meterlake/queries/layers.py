@@ -9,24 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.dataset import open_dataset
 from meterlake.operators import star
 from meterlake.operators.history import version_log, with_text_end
-from meterlake.operators.profiling import by_table, control_totals
 from meterlake.operators.validation import quarantine_rows
 from meterlake.periods import CALENDAR_END, CALENDAR_START, HISTORY_START
 from meterlake.plans import customer_history, gold, silver
+from meterlake.plans.controls import layer_totals
 from meterlake.queries.output import output_lake
 from meterlake.sources import feeds, tables
 from meterlake.sources.tables import Table
 
-# The key whose distinct values are counted in each gold table's control totals.
-_GOLD_KEYS = {
-    tables.DIM_DATE: "date_key",
-    tables.DIM_METER: "meter_key",
-    tables.DIM_TARIFF: "tariff_key",
-    tables.DIM_CUSTOMER: "customer_key",
-    tables.FACT_CONSUMPTION: "customer_key",
-    tables.FACT_BILLING: "date_key",
-}
-
 
 def conform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both reading layouts in one typed schema, with every delivered row."""
@@ -37,7 +27,7 @@ def silver_build(spark: SparkSession, data_dir: str, *, target: str | None = Non
     """Store all seven silver tables and return their control totals."""
     lake = output_lake(spark, target)
     silver.build_silver(lake, open_dataset(spark, data_dir))
-    return by_table({table.name: control_totals(lake.read(table)) for table in lake.layer_tables("silver")})
+    return layer_totals(lake, "silver")
 
 
 def silver_readings(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -70,11 +60,6 @@ def silver_meters(spark: SparkSession, data_dir: str, *, target: str | None = No
     return _silver_records(spark, data_dir, target, tables.METERS)
 
 
-def silver_tariffs(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Store and return the tariffs with typed rates."""
-    return _silver_records(spark, data_dir, target, tables.TARIFFS)
-
-
 def silver_invoices(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store and return the invoices with typed dates and standard statuses."""
     return _silver_records(spark, data_dir, target, tables.INVOICES)
@@ -89,7 +74,7 @@ def gold_build(spark: SparkSession, data_dir: str, *, target: str | None = None)
     """Store the four dimensions and two facts and return their control totals."""
     data, lake = open_dataset(spark, data_dir), output_lake(spark, target)
     gold.build_gold(lake, data, data.raw(feeds.CUSTOMER_CHANGES))
-    return by_table({table.name: control_totals(lake.read(table), key) for table, key in _GOLD_KEYS.items()})
+    return layer_totals(lake, "gold")
 
 
 def dim_date(
@@ -130,7 +115,7 @@ def dim_customer_history(
     """Store every account's first version, merge all changes in, and return the resulting history."""
     data, lake = open_dataset(spark, data_dir), output_lake(spark, target)
     customer_history.store_history(lake, data.customers, start=start)
-    customer_history.merge_changes(lake, data.customers, data.raw(feeds.CUSTOMER_CHANGES), start)
+    customer_history.merge_changes(lake, data.customers, data.raw(feeds.CUSTOMER_CHANGES))
     return with_text_end(lake.read(tables.DIM_CUSTOMER))
 
 

@@ -57,7 +57,7 @@ def reconcile_row_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts that show every delivered reading is a duplicate, clean or in quarantine."""
     data = open_dataset(spark, data_dir)
     main, drift = data.raw(feeds.READINGS), data.raw(feeds.READINGS_DRIFT)
-    return quality.reconcile_row_flow(main, drift, data.conformed, data.tagged_readings)
+    return quality.reconcile_row_flow(main, drift, data.conformed, data.cleaning_counts)
 
 
 def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ CSV_DIALECT = {
 # both an error. Quoted values may span lines, so work is divided by file.
 STRICT_CSV = {**CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
 
+_JSON_ARRAYS = {"multiLine": "true", "mode": "FAILFAST"}
+
 LINEAGE_COLUMNS = ("_source_file", "_ingested_at")
 
 _DAY_IN_FILE_NAME = r"(?<!\d)(\d{8})(?!\d)"
@@ -49,7 +51,7 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_json_array(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """Read files that each hold one JSON array over many lines, one row per element."""
-    return spark.read.schema(columns).options(multiLine="true", mode="FAILFAST").json(path)
+    return spark.read.schema(columns).options(**_JSON_ARRAYS).json(path)
 
 
 def feed_path(spark: SparkSession, source: str, feed: Feed) -> str | None:
@@ -90,11 +92,14 @@ def stream_feed(
     spark: SparkSession, source: str, feed: Feed, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files of a feed's folder as they arrive, oldest first. Daily feeds need subfolders."""
-    options = STRICT_CSV if feed.file_format == "csv" else {"multiLine": "true", "mode": "FAILFAST"}
+    path = f"{source}/{feed.name}"
+    if not Folders(spark, path).exists(path):
+        raise FileNotFoundError(f"A stream needs the folder {path}, even while it is empty.")
+    options = STRICT_CSV if feed.file_format == "csv" else _JSON_ARRAYS
     reader = spark.readStream.format(feed.file_format).schema(feed.columns).options(**options)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.load(f"{source}/{feed.name}")
+    return reader.load(path)
 
 
 def add_lineage(rows: DataFrame, ingested_at: datetime | None = None) -> DataFrame:

@@ -52,7 +52,8 @@ class Lakehouse:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def exists(self, table: Table) -> bool:
-        return self.folders.exists(self.path(table))
+        """Whether the table has been written. It has, even while a commit is replacing its folder."""
+        return self.folders.exists(self.path(table)) or bool(self._unpublished([table]))
 
     def layer_tables(self, *layers: str) -> list[Table]:
         """The tables that are stored in the given layers, or in any layer if none is given."""
@@ -69,6 +70,11 @@ class Lakehouse:
         rows = self.spark.read.schema(table.columns).option("basePath", path).parquet(*folders)
         return rows.selectExpr(*table.schema.names) if table.partition_by else rows
 
+    def read_all(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+        """Several tables, with their files listed side by side."""
+        frames = concurrently(self.spark, [partial(self.read, table) for table in tables])
+        return dict(zip(tables, frames, strict=True))
+
     def read_or_empty(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """Like `read`, but a table that has not been written yet has no rows."""
         return self.read(table, partitions) if self.exists(table) else self.empty(table)
@@ -119,8 +125,6 @@ class Lakehouse:
         Parquet has no update or delete, so all new rows are first written to a staging folder. A
         stop until then leaves every table as it was. After that, `recover` finishes the work.
         """
-        if not changes:
-            return
         self.recover(*(change.table for change in changes))
         stage = self.folders.make(self._staging, "commit")
         try:
@@ -140,15 +144,16 @@ class Lakehouse:
         self._publish(stage)
         self.folders.discard(stage)
 
-    def recover(self, *tables: Table) -> None:
-        """Finish the stopped commits that include any of the tables.
+    def recover(self, *tables: Table) -> bool:
+        """Finish the stopped commits that include any of the tables, and tell whether there were any.
 
         Writing a table does this first. A job that reads tables in order to rewrite them calls it itself.
         """
-        for stage in self._unpublished(tables):
-            with self._recovering:
-                if not self.folders.exists(f"{stage}/{_PUBLISHED}"):
-                    self._publish(stage)
+        with self._recovering:
+            stopped = self._unpublished(tables)
+            for stage in stopped:
+                self._publish(stage)
+        return bool(stopped)
 
     def leftovers(self, table: Table) -> list[str]:
         """Folders in which stopped jobs left rows of a table. No reader of the table sees them."""

@@ -15,7 +15,7 @@ from meterlake.operators.star import attach_meter
 from meterlake.operators.validation import validate_readings
 from meterlake.plans.incremental import keep_daily_totals, merge_readings
 from meterlake.plans.suppression import suppress
-from meterlake.session import cached, concurrently
+from meterlake.session import cached, concurrently, materialize
 from meterlake.sources import tables
 from meterlake.sources.deliveries import add_lineage
 from meterlake.sources.lakehouse import Change, Lakehouse
@@ -66,14 +66,17 @@ def track_daily_consumption(
 ) -> StreamingQuery:
     """Keep the silver readings and their meter-day totals current, however late a reading comes.
 
-    The stored readings are the stream's memory, so it needs neither state nor a watermark.
+    The stored readings are the stream's memory, so it needs neither state nor a watermark. It skips the
+    deliveries that a batch load has merged, and takes the place of increments from then on.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if lake.read_or_empty(tables.MERGED_BATCHES).where(f"{STREAM_BATCH} = {batch_id}").isEmpty():
-            receipt = Change(tables.MERGED_BATCHES, lake.spark.sql(f"SELECT {batch_id}L AS {STREAM_BATCH}"))
-            with cached(batch):
-                merge_readings(lake, batch, given_or_stored(lake, tables.METERS, meters), receipt)
+        if not lake.read_or_empty(tables.MERGED_BATCHES).where(f"{STREAM_BATCH} = {batch_id}").isEmpty():
+            return
+        receipt = Change(tables.MERGED_BATCHES, lake.spark.sql(f"SELECT {batch_id}L AS {STREAM_BATCH}"))
+        loaded = lake.read_or_empty(tables.LOADED_DELIVERIES)
+        arrivals = materialize(batch.join(loaded, loaded.columns, "anti"), "arrivals")
+        merge_readings(lake, arrivals, given_or_stored(lake, tables.METERS, meters), receipt)
 
     keep_daily_totals(lake)
     return start_stream(lake, "track_daily_consumption", conformed, merge, interval)

@@ -39,7 +39,8 @@ def clean(clean_table):
 
 @pytest.fixture(scope="module")
 def sizes(clean):
-    return {defect: len(clean) * round(rate * 10_000) // 10_000 for defect, rate in faults.DEFECT_RATES.items()}
+    per_10_000 = (500, 30, 10, 8, 100, 20, 40, 15)
+    return {defect: len(clean) * rate // 10_000 for defect, rate in zip(faults.DEFECTS, per_10_000, strict=True)}
 
 
 def test_sample_sizes_are_free_of_floating_point_error():
@@ -180,7 +181,7 @@ def test_the_manifest_tells_the_truth_about_the_damage(spark, small_dir, lake, c
 
 def test_rules_are_scored_on_what_the_damage_really_did(spark, odd_dir):
     clean = spark.createDataFrame(stated("silver_readings", odd_dir).select(READING_COLUMNS))
-    drawn = faults.draw_defects(clean, dict.fromkeys(faults.DEFECT_RATES, 0.3))
+    drawn = faults.draw_defects(clean, faults.DEFECTS, faults.DefectRates(*[0.3] * 8))
     meters = spark.read.parquet(f"{odd_dir}/meters.parquet")
     judged = faults.judge_hits(drawn, meters, pd.Timestamp("2024-10-28").date())
 
@@ -188,7 +189,7 @@ def test_rules_are_scored_on_what_the_damage_really_did(spark, odd_dir):
     spiked = faults.inject_value_faults(drawn.replace(True, False, ["null_consumption", "negative_consumption"]))
     emptied = rows.groupby(["meter_id", rows.read_timestamp.dt.floor("30min")]).dropped_intervals.transform("all")
     hits = int(len(rows) * 0.3)
-    expected = dict.fromkeys(faults.DEFECT_RATES, hits) | {
+    expected = dict.fromkeys(faults.DEFECTS, hits) | {
         "dropped_intervals": emptied.sum(),
         "late_arrivals": (rows.late_arrivals & (rows.read_timestamp < "2024-10-31")).sum(),
         "outlier_spikes": spiked.where("outlier_spikes AND consumption_kwh > 5").count(),
@@ -208,7 +209,7 @@ def test_missed_rows_are_stored(spark, small_dir, lake, sizes):
 
 def test_every_injected_defect_is_traced_to_its_fate(spark, small_dir, clean_table):
     meters = spark.read.parquet(f"{small_dir}/meters.parquet")
-    flagged = faults.inject_all(spark.createDataFrame(clean_table), meters, dict.fromkeys(faults.DEFECT_RATES, 0.1))
+    flagged = faults.inject_all(spark.createDataFrame(clean_table), meters, faults.DefectRates(*[0.1] * 8))
     rows = by_key(flagged, ["dropped_intervals", *KEY, *READING_PRECEDENCE, "exact_duplicates"])
     rules = {
         "dropped": rows.dropped_intervals,
@@ -218,6 +219,6 @@ def test_every_injected_defect_is_traced_to_its_fate(spark, small_dir, clean_tab
         "negative_consumption": rows.consumption_kwh < 0,
     }
     fates = np.select(list(rules.values()), list(rules), "clean")
-    expected = Counter((defect, fate) for defect in faults.DEFECT_RATES for fate in fates[rows[defect]])
+    expected = Counter((defect, fate) for defect in faults.DEFECTS for fate in fates[rows[defect]])
     assert expected["negative_consumption", "null_consumption"] > 0 < expected["late_arrivals", "duplicate"]
     assert {(defect, fate): count for defect, fate, count in tuples(faults.trace_defects(flagged, meters))} == expected

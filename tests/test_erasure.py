@@ -83,11 +83,12 @@ def test_a_stopped_erasure_is_finished_and_then_finds_nothing_more(spark, loaded
     with stopped_before_writing(tables.READINGS):
         erase(loaded_lake)
     restarted = Lakehouse(spark, loaded_lake.root)
+    assert tuples(erase(restarted)) == expected_audit(survivors)
     assert tuples(erase(restarted), "sum(rows_removed)") == [(0,)]
     assert_erased(restarted, survivors, subjects)
     assert_same_rows(restarted.read(tables.ERASURE_KEYS), stated("erasure_subject_keys", odd_dir))
     audit = restarted.read(tables.ERASURE_AUDIT).drop("erasure_id")
-    assert audit.count() == 2 * len(survivors)
+    assert audit.count() == 3 * len(survivors)
     assert tuples(audit.where("rows_removed > 0")) == expected_audit(survivors)
 
 

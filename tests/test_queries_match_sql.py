@@ -24,7 +24,7 @@ def test_on_odd_data_in_another_zone_without_broadcasts(harsh_spark, odd_dir, na
     assert_same_rows(QUERIES[name](harsh_spark, odd_dir), stated(name, odd_dir))
 
 
-@pytest.mark.parametrize("name", ["consumption_subtotals", "monthly_invoices", "reconcile_manifest", "aged_debt"])
+@pytest.mark.parametrize("name", ["consumption_subtotals", "monthly_invoices", "reconcile_row_flow", "aged_debt"])
 def test_on_a_loaded_lakehouse(spark, shared_lake, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, shared_lake.root), stated(name, odd_dir))
 

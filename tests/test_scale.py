@@ -2,7 +2,8 @@
 
 import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import chain, groupby
 from random import Random
 
 import pytest
@@ -10,9 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterlake.dataset import Dataset
+from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.joins import lookup
 from meterlake.operators.medians import grouped_median
 from meterlake.operators.numbering import number_rows
+from meterlake.operators.sampling import sample_exact
 from meterlake.queries import consumption, quality
 from meterlake.sources import tables
 from tests import made_up
@@ -112,3 +115,29 @@ def test_reports_on_a_lakehouse_read_facts_rather_than_readings(spark, shared_la
 def test_reading_some_days_lists_no_others(shared_lake):
     files = shared_lake.read(tables.READINGS, made_up.DAYS[:2]).inputFiles()
     assert {file.split("/")[-2] for file in files} == {"date=2024-10-30", "date=2024-10-31"}
+
+
+def with_shuffles_lost(rows):
+    """Fetch one partition at a time, losing all shuffle output in between, as when executors die."""
+    runtime = rows.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    fetched = []
+    located = rows.withColumn("_partition", F.spark_partition_id())
+    for _, partition in groupby(located.toLocalIterator(), key=lambda row: row[-1]):
+        runtime.mapOutputTracker().removeOutputsOnHost(runtime.blockManager().blockManagerId().host())
+        fetched.append([row[:-1] for row in partition])
+    assert len(fetched) > 2
+    return Counter(chain.from_iterable(fetched))
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: collapse_duplicates(rows.selectExpr("nullif(key, 0) AS key", "id % 2 AS id"), ["key"], ["id"]),
+        lambda rows: number_rows(rows, "number", ["id"]),
+        lambda rows: sample_exact(rows, ["id"], 0.1),
+    ],
+    ids=["deduplication", "numbering", "sampling"],
+)
+def test_recomputing_lost_shuffles_changes_no_row(scattered_spark, operator):
+    result = operator(skewed(scattered_spark, 3_000).repartition("id"))
+    assert with_shuffles_lost(result) == Counter(map(tuple, result.collect()))

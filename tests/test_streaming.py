@@ -132,3 +132,9 @@ def test_payments_match_whichever_side_comes_first(run, lake, odd_dir):
     run("payment-matching", [feeds.INVOICES, feeds.PAYMENTS], tables.LIVE_MATCHES)
     assert stored(lake, tables.LIVE_MATCHES).count() > 5
     assert_same_rows(stored(lake, tables.LIVE_MATCHES), stated("timely_payments", odd_dir))
+
+
+def test_a_stream_that_takes_over_from_a_load_repeats_none_of_it(loaded_lake, odd_source, odd_dir):
+    supervise(STREAMS["daily-consumption"](loaded_lake, odd_source, None))
+    assert_same_rows(loaded_lake.read(tables.DAILY_CONSUMPTION), stated("daily_totals", odd_dir))
+    assert_same_rows(loaded_lake.read(tables.QUARANTINE).drop("date"), stated("silver_quarantine", odd_dir))
