@@ -17,7 +17,7 @@ from meterlake.errors import MeterlakeError
 from meterlake.operators.history import version_history
 from meterlake.operators.profiling import preview
 from meterlake.periods import HISTORY_START
-from meterlake.plans.access_views import publish_catalog
+from meterlake.plans.catalog import publish_catalog
 from meterlake.plans.controls import table_counts
 from meterlake.plans.erasure import erase_subjects, verify_erasure
 from meterlake.plans.loads import run_full_load, run_increment

@@ -11,7 +11,3 @@ class ControlTotalError(MeterlakeError):
 
 class SchemaChangeError(MeterlakeError):
     """A write would change a table's columns without having been asked to."""
-
-
-class UnfinishedCommitError(MeterlakeError):
-    """A table is being rewritten, or its rewrite was stopped and has not been recovered."""

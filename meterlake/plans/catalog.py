@@ -1,4 +1,4 @@
-"""Views that mask and filter by reader each time they are read.
+"""The lakehouse for SQL users: a schema per layer, and views that mask and filter by reader.
 
 A view protects data only where readers are denied the tables and files behind it.
 """
@@ -13,6 +13,22 @@ from meterlake.sources import tables
 from meterlake.sources.lakehouse import Lakehouse
 
 
+def register_tables(lake: Lakehouse, prefix: str = "") -> None:
+    """Make the stored tables available as `<prefix><layer>.<name>`. Repeat this after a load."""
+    spark = lake.spark
+    for table in lake.layer_tables():
+        name = f"{prefix}{table}"
+        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{table.layer}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING parquet {partitioning} LOCATION :location",
+            {"location": lake.folders.qualified(lake.path(table))},
+        )
+        if table.partition_by:
+            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
+
+
 def publish_masked_customers(spark: SparkSession, customers: str, grants: str, schema: str | None = None) -> None:
     """Publish the mask functions and the view `masked_customers` over two named tables.
 
@@ -33,7 +49,7 @@ def publish_regional_views(
 
 def publish_catalog(lake: Lakehouse, prefix: str = "") -> None:
     """Register a lakehouse's tables for SQL and publish all three views in `<prefix>governance`."""
-    lake.register(prefix)
+    register_tables(lake, prefix)
     schema, grants = f"{prefix}governance", f"{prefix}{tables.ACCESS_GRANTS}"
     publish_masked_customers(lake.spark, f"{prefix}{tables.CUSTOMERS}", grants, schema)
     versions, facts = f"{prefix}{tables.DIM_CUSTOMER}", f"{prefix}{tables.FACT_CONSUMPTION}"

@@ -160,7 +160,8 @@ def _subjects_by_file(scan: DataFrame, key: str) -> DataFrame:
 
 
 def _keys_in_files(lake: Lakehouse, table: Table) -> DataFrame:
-    scans = [lake.read(table)]
+    """The files themselves are searched: a stopped commit hides old ones from `Lakehouse.read`."""
+    scans = [lake.spark.read.schema(table.columns).parquet(lake.path(table))]
     if leftovers := lake.leftovers(table):
         scans.append(_read_leftover(lake, table.columns, leftovers))
     return union_all(_subjects_by_file(rows, table.subject_key) for rows in scans)

@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter, or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.operators import star
-from meterlake.operators.frames import days_in, union_all
+from meterlake.operators.frames import days_in, labels, union_all
 from meterlake.operators.validation import ORPHAN_METER, accepted_readings, quarantine_rows, validate_readings
 from meterlake.periods import CALENDAR_END, CALENDAR_START
 from meterlake.plans.silver import filed_by_day, sort_out
@@ -31,13 +35,12 @@ def load_deliveries(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
     loaded = lake.read_or_empty(tables.LOADED_DELIVERIES)
     new = sorted(map(tuple, conformed.select(*loaded.columns).subtract(loaded).collect()))
     if new:
-        days_by_feed: dict[str, list[str]] = {}
-        for feed, day in new:
-            days_by_feed.setdefault(feed, []).append(f"DATE '{day}'")
-        wanted = (f"(feed = '{feed}' AND batch_date IN ({', '.join(days)}))" for feed, days in days_by_feed.items())
-        arrivals = conformed.where(" OR ".join(wanted))
-        receipt = Change(tables.LOADED_DELIVERIES, loaded.union(arrivals.select(*loaded.columns).distinct()))
-        merge_readings(lake, arrivals, meters, receipt)
+        wanted = (
+            (F.col("feed") == feed) & F.col("batch_date").isin([day for _, day in deliveries])
+            for feed, deliveries in groupby(new, key=itemgetter(0))
+        )
+        receipt = Change(tables.LOADED_DELIVERIES, loaded.union(labels(lake.spark, loaded.columns, new)))
+        merge_readings(lake, conformed.where(reduce(or_, wanted)), meters, receipt)
     return new
 
 

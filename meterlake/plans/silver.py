@@ -57,6 +57,10 @@ def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
     def store_and_count(table: Table, rows: DataFrame) -> int:
         return lake.store(table, rows).count()
 
+    def record_and_count() -> int:
+        lake.replace(tables.LOADED_DELIVERIES, conformed.select("feed", "batch_date").distinct())
+        return conformed.count()
+
     with scratch_scope(lake.spark):
         tagged = materialize(sort_out(filed_by_day(conformed), meters), "tagged")
         clean, quarantined, duplicates, landed = concurrently(
@@ -65,13 +69,11 @@ def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
                 partial(store_and_count, tables.READINGS, accepted_readings(tagged)),
                 partial(store_and_count, tables.QUARANTINE, quarantine_rows(tagged)),
                 lambda: tagged.selectExpr("coalesce(sum(duplicates), 0)").first()[0],
-                conformed.count,
+                record_and_count,
             ],
         )
     if landed != duplicates + clean + quarantined:
         raise ControlTotalError(f"Readings do not balance: {landed=}, {duplicates=}, {clean=}, {quarantined=}.")
-
-    lake.replace(tables.LOADED_DELIVERIES, conformed.select("feed", "batch_date").distinct())
     if lake.exists(tables.DAILY_CONSUMPTION):
         lake.replace(tables.DAILY_CONSUMPTION, daily_rollup(lake.read(tables.READINGS)))
 

@@ -8,7 +8,7 @@ from meterlake.dataset import open_dataset
 from meterlake.operators.access import masked_view, per_reader
 from meterlake.operators.consumption import regional_totals
 from meterlake.operators.profiling import by_table
-from meterlake.plans.access_views import publish_masked_customers, publish_regional_views
+from meterlake.plans.catalog import publish_masked_customers, publish_regional_views
 from meterlake.plans.erasure import store_subject_keys
 from meterlake.queries.output import output_lake
 from meterlake.sources import feeds

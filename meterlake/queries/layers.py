@@ -87,7 +87,9 @@ def dim_date(
 ) -> DataFrame:
     """Store and return the calendar, widened to hold every clean reading and every issued invoice."""
     data = open_dataset(spark, data_dir)
-    days = star.fact_days(star.attach_meter(data.daily_totals, data.meters), data.invoices)
+    # Only readings outside the range can widen it, and Spark applies this filter before it deduplicates.
+    outliers = data.daily_totals.where(f"date < DATE '{start}' OR date > DATE '{end}'")
+    days = star.fact_days(star.attach_meter(outliers, data.meters), data.invoices)
     return output_lake(spark, target).store(tables.DIM_DATE, star.dim_date(days, start, end))
 
 

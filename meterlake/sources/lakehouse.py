@@ -1,18 +1,25 @@
-"""Reading and writing the declared tables under one root folder, as plain Parquet."""
+"""Reading and writing the declared tables under one root folder, as plain Parquet.
+
+Parquet has no update or delete, and Spark cannot overwrite a table that it is reading. Stored rows
+are therefore changed in two steps: the new rows of all the tables concerned are written to a staging
+folder, and then published over the old ones. A stop during the first step changes nothing. After it,
+readers are given the staged rows until the next writer has finished publishing them.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
 from threading import Lock
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.errors import SchemaChangeError, UnfinishedCommitError
+from meterlake.errors import SchemaChangeError
 from meterlake.session import concurrently
 from meterlake.sources.folders import Folders
 from meterlake.sources.tables import ALL_TABLES, Table
@@ -61,14 +68,15 @@ class Lakehouse:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of the given partitions, in which case no others are even listed."""
-        if self._unpublished([table]):
-            raise UnfinishedCommitError(f"{table} is being rewritten. If that job has stopped, run it again.")
-        path = self.path(table)
-        folders = [path] if partitions is None else list(self._stored_partitions(table, partitions).values())
-        if not folders:
-            return self.empty(table)
-        rows = self.spark.read.schema(table.columns).option("basePath", path).parquet(*folders)
-        return rows.selectExpr(*table.schema.names) if table.partition_by else rows
+        stages = self._unpublished([table])
+        if not stages:
+            return self._scan(table, partitions)
+
+        (change,) = (change for change in self._staged_changes(stages[0]) if str(change.table) == str(table))
+        rows = change.rows
+        if change.partitions is not None and self.folders.exists(self.path(table)):
+            rows = rows.union(self._scan(table, partitions).where(~_within(table, change.partitions)))
+        return rows if partitions is None else rows.where(_within(table, partitions))
 
     def read_all(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
         """Several tables, with their files listed side by side."""
@@ -81,7 +89,7 @@ class Lakehouse:
 
     def empty(self, table: Table) -> DataFrame:
         """No rows, with a table's columns."""
-        columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+        columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
         return self.spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
     def replace(
@@ -95,13 +103,14 @@ class Lakehouse:
     ) -> None:
         """Create or replace a table, or only the given partitions, so that a rerun adds no rows.
 
-        What is stored stays in place until all the new rows have been computed.
+        A missing layer is created. What is stored stays until all the new rows have been computed.
         """
         self.recover(table)
+        change = Change(table, _declared_columns(table, rows), partitions, arranged)
         if not (self.exists(table) if partitions is None else self._stored_partitions(table, partitions)):
-            self._overwrite(table, _declared_columns(table, rows), partitions, arranged)
+            self._overwrite(change)
         elif change_schema or self.has_declared_schema(table):
-            self.commit([Change(table, rows, partitions, arranged)])
+            self.commit([change])
         else:
             raise SchemaChangeError(f"{table} is stored with other columns; pass change_schema=True.")
 
@@ -120,26 +129,14 @@ class Lakehouse:
         _declared_columns(table, rows).write.parquet(self.path(table), "append", table.partition_by)
 
     def commit(self, changes: Sequence[Change]) -> None:
-        """Rewrite several tables together, from rows that may be derived from those tables.
-
-        Parquet has no update or delete, so all new rows are first written to a staging folder. A
-        stop until then leaves every table as it was. After that, `recover` finishes the work.
-        """
+        """Rewrite several tables, all or none, from rows that may be derived from those tables."""
         self.recover(*(change.table for change in changes))
         stage = self.folders.make(self._staging, "commit")
         try:
-            concurrently(self.spark, [partial(_stage, stage, change) for change in changes])
+            steps = concurrently(self.spark, [partial(_stage, stage, change) for change in changes])
         except Exception:
             self.folders.discard(stage)
             raise
-        steps = [
-            {
-                "table": asdict(change.table),
-                "partitions": None if change.partitions is None else _as_text(change.partitions),
-                "arranged": change.arranged,
-            }
-            for change in changes
-        ]
         self.folders.write_text(f"{stage}/{_READY}", json.dumps(steps))
         self._publish(stage)
         self.folders.discard(stage)
@@ -147,7 +144,7 @@ class Lakehouse:
     def recover(self, *tables: Table) -> bool:
         """Finish the stopped commits that include any of the tables, and tell whether there were any.
 
-        Writing a table does this first. A job that reads tables in order to rewrite them calls it itself.
+        Writing a table does this first. A job that may find nothing to write calls it itself.
         """
         with self._recovering:
             stopped = self._unpublished(tables)
@@ -156,38 +153,34 @@ class Lakehouse:
         return bool(stopped)
 
     def leftovers(self, table: Table) -> list[str]:
-        """Folders in which stopped jobs left rows of a table. No reader of the table sees them."""
+        """Folders in which stopped jobs left rows of a table, hidden from a plain read of its folder."""
         copies = self.folders.matches(self._staging, f"*/{table}")
         unfinished = (self.folders.matches(folder, _UNFINISHED_OUTPUT) for folder in [self.path(table), *copies])
         return [*copies, *chain.from_iterable(unfinished)]
 
     def has_declared_schema(self, table: Table) -> bool:
-        """Whether the table's files, if it has any, have the declared columns."""
-        if not self.exists(table):
-            return True
+        """Whether a stored table's files, if it has any, have the declared columns."""
         try:
             stored = dict(self.spark.read.parquet(self.path(table)).dtypes)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return True
             raise
-        declared = _declared_types(table)
-        return all(stored.get(name) == declared.get(name) for name in {*stored, *declared} - {table.partition_by})
-
-    def register(self, prefix: str = "") -> None:
-        """Make the stored tables available to SQL as `<prefix><layer>.<name>`; repeat after a load."""
-        for table in self.layer_tables():
-            name = f"{prefix}{table}"
-            partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{table.layer}")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING parquet {partitioning} "
-                "LOCATION :location",
-                {"location": self.folders.qualified(self.path(table))},
-            )
-            if table.partition_by:
-                self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-            self.spark.catalog.refreshTable(name)
+        in_files = {*stored, *table.types} - {table.partition_by}
+        return all(stored.get(name) == table.types.get(name) for name in in_files)
+
+    def _scan(self, table: Table, partitions: Collection | None) -> DataFrame:
+        path = self.path(table)
+        folders = [path] if partitions is None else list(self._stored_partitions(table, partitions).values())
+        if not folders:
+            return self.empty(table)
+        rows = self.spark.read.schema(table.columns).option("basePath", path).parquet(*folders)
+        return rows.selectExpr(*table.types) if table.partition_by else rows
+
+    def _stored_partitions(self, table: Table, values: Collection) -> dict[str, str]:
+        """The folder of each of the partitions that has one."""
+        folders = {str(value): f"{self.path(table)}/{table.partition_by}={value}" for value in values}
+        return {value: folder for value, folder in folders.items() if self.folders.exists(folder)}
 
     def _unpublished(self, tables: Sequence[Table]) -> list[str]:
         """The staging folders of commits that are ready, include one of the tables and are not finished."""
@@ -195,30 +188,27 @@ class Lakehouse:
         waiting = (stage for stage in ready if not self.folders.exists(f"{stage}/{_PUBLISHED}"))
         return [stage for stage in waiting if any(self.folders.exists(f"{stage}/{table}") for table in tables)]
 
-    def _publish(self, stage: str) -> None:
-        def publish_table(step: dict) -> None:
+    def _staged_changes(self, stage: str) -> list[Change]:
+        changes = []
+        for step in json.loads(self.folders.read_text(f"{stage}/{_READY}")):
             table = Table(**step["table"])
-            staged = self.spark.read.schema(table.columns).parquet(f"{stage}/{table}")
-            self._overwrite(table, staged, step["partitions"], step["arranged"])
+            rows = self.spark.read.schema(table.columns).parquet(f"{stage}/{table}")
+            changes.append(Change(table, rows, step["partitions"], step["arranged"]))
+        return changes
 
-        steps = json.loads(self.folders.read_text(f"{stage}/{_READY}"))
-        concurrently(self.spark, [partial(publish_table, step) for step in steps])
+    def _publish(self, stage: str) -> None:
+        concurrently(self.spark, [partial(self._overwrite, change) for change in self._staged_changes(stage)])
         self.folders.write_text(f"{stage}/{_PUBLISHED}", "")
 
-    def _stored_partitions(self, table: Table, values: Collection) -> dict[str, str]:
-        """The folder of each of the partitions that has one."""
-        folders = {value: f"{self.path(table)}/{table.partition_by}={value}" for value in _as_text(values)}
-        return {value: folder for value, folder in folders.items() if self.folders.exists(folder)}
-
-    def _overwrite(self, table: Table, rows: DataFrame, partitions: Collection | None, arranged: bool) -> None:
-        column = table.partition_by
-        emptied = self._stored_partitions(table, partitions or ())
+    def _overwrite(self, change: Change) -> None:
+        table, column = change.table, change.table.partition_by
+        emptied = self._stored_partitions(table, change.partitions or ())
         if emptied:
-            for (value,) in rows.select(column).distinct().collect():
+            for (value,) in change.rows.select(column).distinct().collect():
                 emptied.pop(str(value), None)
 
-        writer = (rows if arranged else _arrange(table, rows)).write
-        writer.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
+        writer = (change.rows if change.arranged else _arrange(table, change.rows)).write
+        writer.option("partitionOverwriteMode", "static" if change.partitions is None else "dynamic")
         writer.parquet(self.path(table), "overwrite", column)
 
         # A dynamic overwrite skips a partition whose new content is empty.
@@ -226,8 +216,15 @@ class Lakehouse:
             self.empty(table).drop(column).write.parquet(folder, "overwrite")
 
 
-def _stage(stage: str, change: Change) -> None:
+def _stage(stage: str, change: Change) -> dict:
+    """Write a change's rows to the staging folder, and return what is needed to publish them."""
     _declared_columns(change.table, change.rows).write.parquet(f"{stage}/{change.table}")
+    partitions = None if change.partitions is None else [str(value) for value in change.partitions]
+    return {"table": asdict(change.table), "partitions": partitions, "arranged": change.arranged}
+
+
+def _within(table: Table, partitions: Collection) -> Column:
+    return F.col(table.partition_by).cast("string").isin([str(value) for value in partitions])
 
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
@@ -237,18 +234,10 @@ def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
 
 
-def _declared_types(table: Table) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in table.schema}
-
-
 def _declared_columns(table: Table, rows: DataFrame) -> DataFrame:
     """Keep the table's columns, which the rows must have with the declared types."""
     found = dict(rows.dtypes)
-    wrong = [f"{name} {kind}" for name, kind in _declared_types(table).items() if found.get(name) != kind]
+    wrong = [f"{name} {kind}" for name, kind in table.types.items() if found.get(name) != kind]
     if wrong:
         raise SchemaChangeError(f"The rows for {table} lack {', '.join(wrong)}.")
-    return rows.selectExpr(*table.schema.names)
-
-
-def _as_text(values: Iterable) -> list[str]:
-    return [str(value) for value in values]
+    return rows.selectExpr(*table.types)

@@ -31,8 +31,9 @@ class Table:
     cluster_by: str | None = None
 
     @cached_property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
+    def types(self) -> dict[str, str]:
+        """Each column's type, in the order of the columns."""
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.columns)}
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"

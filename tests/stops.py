@@ -18,10 +18,10 @@ def stopped_before_writing(table: Table) -> Iterator[None]:
     """Expect the block to die when it comes to write `table`; other tables are written as usual."""
     overwrite = Lakehouse._overwrite
 
-    def stop_or_overwrite(lake, written, *arguments):
-        if written == table:
+    def stop_or_overwrite(lake, change):
+        if change.table == table:
             raise RuntimeError("stopped by the test")
-        overwrite(lake, written, *arguments)
+        overwrite(lake, change)
 
     with (
         patch.object(Lakehouse, "_overwrite", stop_or_overwrite),

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 import pytest
 
 from meterlake.operators.access import region_row_filter
-from meterlake.plans.access_views import publish_catalog
+from meterlake.plans.catalog import publish_catalog
 from meterlake.queries import governance
 from meterlake.sources import tables
 from tests.compare import assert_same_rows, stated, tuples

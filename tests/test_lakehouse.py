@@ -7,7 +7,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from meterlake import Lakehouse
-from meterlake.errors import MeterlakeError, SchemaChangeError, UnfinishedCommitError
+from meterlake.errors import MeterlakeError, SchemaChangeError
 from meterlake.session import concurrently, materialize, scratch_folder
 from meterlake.sources.lakehouse import Change
 from meterlake.sources.tables import Table
@@ -43,22 +43,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
     assert lake.leftovers(PLAIN) == []
 
 
-def test_a_commit_stopped_between_tables_is_finished_once(spark, lake, frame):
-    lake.replace_all({PLAIN: spark.range(1).toDF("n"), DAILY: frame(DAILY.columns, [(ONE, 1)])})
+def test_a_commit_stopped_between_tables_is_read_whole_and_finished_once(spark, lake, frame):
+    lake.replace_all({PLAIN: frame(PLAIN.columns, [(0,)]), DAILY: frame(DAILY.columns, [(ONE, 1), (TWO, 1)])})
+    changes = [Change(PLAIN, frame(PLAIN.columns, [(7,)])), Change(DAILY, frame(DAILY.columns, [(TWO, 2)]), [TWO])]
     with stopped_before_writing(DAILY):
-        lake.commit([Change(PLAIN, frame("n bigint", [(7,)])), Change(DAILY, frame(DAILY.columns, [(TWO, 2)]), [TWO])])
+        lake.commit(changes)
 
     restarted = Lakehouse(spark, lake.root)
-    with pytest.raises(UnfinishedCommitError):
-        restarted.read(PLAIN)
-    restarted.recover(Table("test", "unrelated", "n bigint"))
-    with pytest.raises(UnfinishedCommitError):
-        restarted.read(DAILY)
-    restarted.recover(PLAIN)
+    assert not restarted.recover(Table("test", "unrelated", "n bigint"))
+    assert tuples(spark.read.parquet(lake.path(DAILY)), "n") == [(1,), (1,)]
     assert (tuples(restarted.read(PLAIN)), tuples(restarted.read(DAILY))) == ([(7,)], [(ONE, 1), (TWO, 2)])
+    assert [tuples(restarted.read(DAILY, [day]), "n") for day in (ONE, TWO, THREE)] == [[(1,)], [(2,)], []]
 
-    restarted.replace(PLAIN, frame("n bigint", [(8,)]))
-    restarted.recover(PLAIN, DAILY)
+    assert restarted.recover(PLAIN)
+    assert tuples(spark.read.parquet(lake.path(DAILY)), "n") == [(1,), (2,)]
+    restarted.replace(PLAIN, frame(PLAIN.columns, [(8,)]))
+    assert not restarted.recover(PLAIN, DAILY)
     assert tuples(restarted.read(PLAIN)) == [(8,)]
 
 
