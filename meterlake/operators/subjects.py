@@ -37,17 +37,14 @@ def without_subjects(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return mark_subjects(rows, keys, key).where("NOT is_subject").drop("is_subject")
 
 
-def subject_of(key: str) -> str:
-    """SQL for a column `subject` that holds a row's account or meter and says which of the two it is."""
-    return f"concat('{key}=', {key}) AS subject"
-
-
 def count_subjects(rows: DataFrame, keys: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `row_count` and `subject_rows` of each group of rows, which have a `subject_of` column.
+    """The `row_count` and `subject_rows` of each group of rows, which may come from many tables.
 
-    The rows may come from many tables. They are counted per subject before the one join.
+    Each row has a `key`, and a `key_name` that says whether that is an account_id or a meter_id. Rows
+    are counted per key before the one join.
     """
-    listed = keys.selectExpr(subject_of("account_id")).union(keys.selectExpr(subject_of("meter_id")))
-    counts = summarise(rows, [*by, "subject"], row_count="count(*)")
-    marked = mark_subjects(counts, listed, "subject")
+    subject = "concat(key_name, '=', key) AS subject"
+    listed = keys.unpivot([], ["account_id", "meter_id"], "key_name", "key").selectExpr(subject)
+    counts = summarise(rows, [*by, "key_name", "key"], row_count="count(*)")
+    marked = mark_subjects(counts.selectExpr(*by, "row_count", subject), listed, "subject")
     return summarise(marked, by, row_count="sum(row_count)", subject_rows="sum(IF(is_subject, row_count, 0))")

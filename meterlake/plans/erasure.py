@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import ControlTotalError
 from meterlake.operators.frames import labels, summarise, union_all
-from meterlake.operators.subjects import count_subjects, resolve_subject_keys, subject_of, without_subjects
+from meterlake.operators.subjects import count_subjects, resolve_subject_keys, without_subjects
 from meterlake.plans.suppression import suppression_keeps_layout
 from meterlake.session import materialize
 from meterlake.sources import feeds, tables
@@ -18,6 +19,8 @@ from meterlake.sources.deliveries import feed_path, scan_feed
 from meterlake.sources.lakehouse import Change, Lakehouse
 from meterlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 _TABLE = ["layer", "table_name"]
 
 
@@ -26,7 +29,6 @@ def store_subject_keys(lake: Lakehouse, requests: DataFrame, customers: DataFram
 
     Keys are never forgotten. Once a meter has left the register, they alone tie it to its owner.
     """
-    lake.recover(tables.ERASURE_KEYS)
     resolved = resolve_subject_keys(requests, customers, meters)
     stored = lake.read_or_empty(tables.ERASURE_KEYS)
     # After an erasure its accounts resolve to no meter, which says nothing new about them.
@@ -74,8 +76,8 @@ def erase_subjects(lake: Lakehouse, requests: DataFrame) -> DataFrame:
     )
     logged = Change(tables.ERASURE_AUDIT, entries.withColumn("erasure_id", F.lit(erasure_ids[0])), erasure_ids[:1])
     lake.commit([*_removals(lake, personal, keys, before), logged])
-    for table in personal:
-        _erase_from_leftovers(lake, table, keys)
+    if leftovers := [folder for table in personal for folder in lake.leftovers(table)]:
+        log.warning("Stopped jobs left copies that erasure does not touch; verify or remove them: %s", leftovers)
 
     rows_after = "max_by(rows_after, erasure_id)"
     audit = summarise(
@@ -95,49 +97,43 @@ def verify_erasure(lake: Lakehouse, source: str | None = None) -> DataFrame:
     Deliveries in `source` are reported as layer 'raw': they belong to their sender and erasure leaves
     them alone. The paths of all files that hold a subject are stored as the erasure findings.
     """
-    searched = {(table.layer, table.name): _keys_in_files(lake, table) for table in personal_tables(lake)}
-    for feed in feeds.CORE_FEEDS if source else ():
-        key = tables.landing_table(feed).subject_key
-        if key and feed_path(lake.spark, source, feed):
-            searched["raw", feed.name] = _subjects_by_file(scan_feed(lake.spark, source, feed), key)
-
-    rows = union_all(_labelled(rows, *name) for name, rows in searched.items())
+    scans = list(_file_scans(lake, source))
+    rows = union_all(_keys_of(scan, layer, table, "_metadata.file_path") for layer, table, scan in scans)
     files = count_subjects(rows, lake.read(tables.ERASURE_KEYS), [*_TABLE, "file_path"])
     findings = lake.store(tables.ERASURE_FINDINGS, files.where("subject_rows > 0"))
-    totals = _per_table(findings, list(searched), subject_rows="sum(subject_rows)", subject_files="count(*)")
+    searched = sorted({(layer, table.name) for layer, table, _ in scans})
+    totals = _per_table(findings, searched, subject_rows="sum(subject_rows)", subject_files="count(*)")
     return totals.selectExpr("*", "subject_rows = 0 AS is_clear")
 
 
 def _removals(lake: Lakehouse, personal: list[Table], keys: DataFrame, counts: DataFrame) -> Iterator[Change]:
     """For each table that holds a subject, the other rows of the partitions that do."""
-    affected = summarise(counts.where("subject_rows > 0"), _TABLE, partitions="collect_list(partition)")
-    partitions_of = {f"{layer}.{name}": values for layer, name, values in affected.collect()}
+    affected = counts.where("subject_rows > 0").collect()
     arranged = suppression_keeps_layout(lake)
     for table in personal:
-        if str(table) in partitions_of:
-            partitions = partitions_of[str(table)] if table.partition_by else None
+        if found := [row for row in affected if (row.layer, row.table_name) == (table.layer, table.name)]:
+            partitions = [row[table.partition_by] for row in found] if table.partition_by else None
             kept = without_subjects(lake.read(table, partitions), keys, table.subject_key)
             yield Change(table, kept, partitions, arranged)
 
 
-def _labelled(rows: DataFrame, layer: str, name: str) -> DataFrame:
-    return rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "*")
+def _keys_of(rows: DataFrame, layer: str, table: Table, *columns: str) -> DataFrame:
+    """A table's subject keys in the form that `count_subjects` takes."""
+    names = f"'{layer}' AS layer", f"'{table.name}' AS table_name", f"'{table.subject_key}' AS key_name"
+    return rows.selectExpr(*names, f"{table.subject_key} AS key", *columns)
 
 
 def _count_by_partition(lake: Lakehouse, personal: list[Table], keys: DataFrame) -> DataFrame:
     """Rows and subjects' rows per partition of all tables, in one pass over their key columns."""
-    columns = (
-        _labelled(
-            rows.selectExpr(subject_of(table.subject_key), f"string({table.partition_by or 'NULL'}) AS partition"),
-            table.layer,
-            table.name,
-        )
+    scans = [
+        _keys_of(rows, table.layer, table, *filter(None, [table.partition_by]))
         for table, rows in lake.read_all(personal).items()
-    )
-    return count_subjects(union_all(columns), keys, [*_TABLE, "partition"])
+    ]
+    partition_columns = sorted({table.partition_by for table in personal} - {None})
+    return count_subjects(union_all(scans, fill_missing=True), keys, [*_TABLE, *partition_columns])
 
 
-def _per_table(rows: DataFrame, names: list[tuple[str, str]], **measures: str) -> DataFrame:
+def _per_table(rows: DataFrame, names: Iterable[tuple[str, str]], **measures: str) -> DataFrame:
     """SQL aggregates per table, which are 0 for a table without rows."""
     return labels(rows.sparkSession, _TABLE, names).join(summarise(rows, _TABLE, **measures), _TABLE, "left").fillna(0)
 
@@ -149,29 +145,15 @@ def _check_audit(audit: DataFrame, after: DataFrame) -> None:
         raise ControlTotalError(f"Storage does not match the erasure audit: {mismatches}.")
 
 
-def _read_leftover(lake: Lakehouse, columns: str, folders: list[str]) -> DataFrame:
-    """A killed task leaves a file without a footer, which no Parquet reader can open; it is skipped."""
-    reader = lake.spark.read.schema(columns).options(recursiveFileLookup="true", ignoreCorruptFiles="true")
-    return reader.parquet(*folders)
-
-
-def _subjects_by_file(scan: DataFrame, key: str) -> DataFrame:
-    return scan.selectExpr(subject_of(key), "_metadata.file_path")
-
-
-def _keys_in_files(lake: Lakehouse, table: Table) -> DataFrame:
-    """The files themselves are searched: a stopped commit hides old ones from `Lakehouse.read`."""
-    scans = [lake.spark.read.schema(table.columns).parquet(lake.path(table))]
-    if leftovers := lake.leftovers(table):
-        scans.append(_read_leftover(lake, table.columns, leftovers))
-    return union_all(_subjects_by_file(rows, table.subject_key) for rows in scans)
-
-
-def _erase_from_leftovers(lake: Lakehouse, table: Table, keys: DataFrame) -> None:
-    """Take the subjects' rows out of the copies that stopped jobs left. Their other rows stay."""
-    for folder in lake.leftovers(table):
-        if lake.folders.exists(folder):
-            rows = _read_leftover(lake, table.columns, [folder])
-            kept = materialize(without_subjects(rows, keys, table.subject_key), "leftover")
-            if kept.count() < rows.count():
-                kept.write.parquet(folder, "overwrite")
+def _file_scans(lake: Lakehouse, source: str | None) -> Iterator[tuple[str, Table, DataFrame]]:
+    """The layer, table and rows of every set of files that may hold a subject."""
+    for table in personal_tables(lake):
+        yield table.layer, table, lake.spark.read.schema(table.columns).parquet(lake.path(table))
+        if leftovers := lake.leftovers(table):
+            # A killed task leaves a file without a footer, which no Parquet reader can open.
+            lenient = lake.spark.read.options(recursiveFileLookup="true", ignoreCorruptFiles="true")
+            yield table.layer, table, lenient.schema(table.columns).parquet(*leftovers)
+    for feed in feeds.CORE_FEEDS if source else ():
+        table = tables.landing_table(feed)
+        if table.subject_key and feed_path(lake.spark, source, feed):
+            yield "raw", table, scan_feed(lake.spark, source, feed)

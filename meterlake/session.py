@@ -87,15 +87,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share `rows` between the actions in a block. Spark recomputes any part that it loses."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side, so that small tables do not wait for large ones.
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from meterlake.sources.folders import Folders
 
-MANIFEST_SCHEMA = (
-    "total_clean_readings bigint, "
-    "defects map<string, struct<count: bigint, rule: string, sample_ids: array<string>, file: string>>"
-)
+# Entries are read one by one, so that a misshapen entry does not take the others with it.
+MANIFEST_SCHEMA = "total_clean_readings bigint, defects map<string, string>"
+ENTRY_SCHEMA = "count bigint, rule string, sample_ids array<string>, file string"
 
 
 def manifest_paths(spark: SparkSession, source: str) -> list[str]:
@@ -44,6 +43,7 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
         manifests.where("json_array_length(concat('[', body, ', null]')) = 2")
         .select("manifest_id", F.inline(documents))
         .selectExpr("manifest_id", "total_clean_readings", "explode(defects) AS (defect, entry)")
+        .withColumn("entry", F.from_json("entry", ENTRY_SCHEMA))
         .selectExpr(
             "manifest_id",
             "defect",

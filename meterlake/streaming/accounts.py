@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.operators.receivables import LAST_PAYMENT_DAY, timely_payments
 from meterlake.plans.customer_history import merge_changes, store_history
 from meterlake.plans.suppression import suppress
-from meterlake.session import cached, concurrently
+from meterlake.session import concurrently, materialize
 from meterlake.sources.lakehouse import Lakehouse
 from meterlake.sources.tables import CUSTOMERS, DIM_CUSTOMER, LIVE_INVOICES, LIVE_MATCHES, LIVE_PAYMENTS
 from meterlake.streaming.batches import append_batch, earlier_batches, given_or_stored, start_stream
@@ -23,8 +23,7 @@ def track_customer_history(
     """Merge each batch of changes into the customer dimension, however far they are backdated."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            merge_changes(lake, given_or_stored(lake, CUSTOMERS, customers), batch)
+        merge_changes(lake, given_or_stored(lake, CUSTOMERS, customers), materialize(batch, "batch"))
 
     if not lake.exists(DIM_CUSTOMER):
         store_history(lake, given_or_stored(lake, CUSTOMERS, customers))
@@ -46,20 +45,20 @@ def match_payments(
 
 
 def _match_batch(lake: Lakehouse, events: DataFrame, batch_id: int) -> None:
-    with cached(suppress(lake, LIVE_PAYMENTS, events.distinct())) as batch:
-        day = "unix_date(coalesce(issued_date, paid_date))"
-        first, last = batch.selectExpr(f"min({day})", f"max({day})").first()
-        if first is None:
-            return
-        reach = [F.date_from_unix_date(F.lit(end)) for end in (first - LAST_PAYMENT_DAY, last + LAST_PAYMENT_DAY)]
-        old_bills = earlier_batches(lake, LIVE_INVOICES, batch_id).where(F.col("issued_date").between(*reach))
-        old_receipts = earlier_batches(lake, LIVE_PAYMENTS, batch_id).where(F.col("paid_date").between(*reach))
+    batch = materialize(suppress(lake, LIVE_PAYMENTS, events.distinct()), "batch")
+    day = "unix_date(coalesce(issued_date, paid_date))"
+    first, last = batch.selectExpr(f"min({day})", f"max({day})").first()
+    if first is None:
+        return
+    reach = [F.date_from_unix_date(F.lit(end)) for end in (first - LAST_PAYMENT_DAY, last + LAST_PAYMENT_DAY)]
+    old_bills = earlier_batches(lake, LIVE_INVOICES, batch_id).where(F.col("issued_date").between(*reach))
+    old_receipts = earlier_batches(lake, LIVE_PAYMENTS, batch_id).where(F.col("paid_date").between(*reach))
 
-        # A row that is delivered again has the same date, so its first delivery is within reach.
-        bills = batch.where("issued_date IS NOT NULL").join(old_bills, "invoice_id", "anti")
-        receipts = batch.where("paid_date IS NOT NULL").join(old_receipts, "payment_id", "anti")
-        all_bills = old_bills.unionByName(bills.selectExpr(*old_bills.columns))
-        matches = timely_payments(all_bills, receipts).union(timely_payments(bills, old_receipts))
+    # A row that is delivered again has the same date, so its first delivery is within reach.
+    bills = batch.where("issued_date IS NOT NULL").join(old_bills, "invoice_id", "anti")
+    receipts = batch.where("paid_date IS NOT NULL").join(old_receipts, "payment_id", "anti")
+    all_bills = old_bills.unionByName(bills.selectExpr(*old_bills.columns))
+    matches = timely_payments(all_bills, receipts).union(timely_payments(bills, old_receipts))
 
-        outputs = {LIVE_INVOICES: bills, LIVE_PAYMENTS: receipts, LIVE_MATCHES: matches}
-        concurrently(lake.spark, [partial(append_batch, lake, *output, batch_id) for output in outputs.items()])
+    outputs = {LIVE_INVOICES: bills, LIVE_PAYMENTS: receipts, LIVE_MATCHES: matches}
+    concurrently(lake.spark, [partial(append_batch, lake, *output, batch_id) for output in outputs.items()])

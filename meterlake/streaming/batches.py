@@ -57,7 +57,6 @@ def append_batch(lake: Lakehouse, table: Table, rows: DataFrame, batch_id: int)
 
 def earlier_batches(lake: Lakehouse, table: Table, batch_id: int) -> DataFrame:
     """What was appended before a batch, leaving out any earlier attempt at the batch itself."""
-    lake.recover(table)
     return lake.read_or_empty(table).where(f"{STREAM_BATCH} < {batch_id}").drop(STREAM_BATCH)
 
 

@@ -15,7 +15,7 @@ from meterlake.operators.star import attach_meter
 from meterlake.operators.validation import validate_readings
 from meterlake.plans.incremental import keep_daily_totals, merge_readings
 from meterlake.plans.suppression import suppress
-from meterlake.session import cached, concurrently, materialize
+from meterlake.session import concurrently, materialize
 from meterlake.sources import tables
 from meterlake.sources.deliveries import add_lineage
 from meterlake.sources.lakehouse import Change, Lakehouse
@@ -90,16 +90,14 @@ def track_meter_status(
     def update(batch: DataFrame, _: int) -> None:
         register = given_or_stored(lake, tables.METERS, meters)
         arrived = suppress(lake, tables.METER_STATUS, attach_meter(latest_readings(batch), register))
-        with cached(merge_status(lake.read_or_empty(tables.METER_STATUS), arrived)) as status:
-            lake.commit([Change(tables.METER_STATUS, flag_silent(status))])
+        status = materialize(merge_status(lake.read_or_empty(tables.METER_STATUS), arrived), "meter-status")
+        lake.commit([Change(tables.METER_STATUS, flag_silent(status))])
 
-    lake.recover(tables.METER_STATUS)
     return start_stream(lake, "track_meter_status", conformed, update, interval)
 
 
 def _route(lake: Lakehouse, routes: Mapping[Table, str], batch: DataFrame, batch_id: int) -> None:
     """Compute a batch once and append to each table the rows that meet its SQL condition."""
-    with cached(batch):
-        batch.count()
-        appends = [partial(append_batch, lake, table, batch.where(rule), batch_id) for table, rule in routes.items()]
-        concurrently(lake.spark, appends)
+    rows = materialize(batch, "batch")
+    appends = [partial(append_batch, lake, table, rows.where(rule), batch_id) for table, rule in routes.items()]
+    concurrently(lake.spark, appends)

@@ -115,6 +115,7 @@ def odd_feeds(seed: int = 1) -> Feeds:
         "orphan_readings": {"count": 7, "rule": "unknown meter", "sample_ids": ["RD-1", "RD-2"]},
         "null_consumption": {"rule": "no count"},
         "Made Up.name": {"count": 0, "sample_ids": []},
+        "misshapen": 5,
         "schema_drift_batch": {"file": "a.csv", "rule": "renamed"},
     }
     manifest = {"total_clean_readings": 100, "defects": declared}

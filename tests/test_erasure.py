@@ -64,7 +64,6 @@ def leave_copies_behind(lake):
 
 
 def test_erasure_removes_the_subjects_and_nothing_else(loaded_lake, odd_source, survivors, subjects):
-    leave_copies_behind(loaded_lake)
     assert sum(table.layer in tables.LAYERS for table in survivors) == 16
     assert all(before > rows.num_rows for before, rows in survivors.values())
     assert tuples(erase(loaded_lake)) == expected_audit(survivors)
@@ -92,12 +91,19 @@ def test_a_stopped_erasure_is_finished_and_then_finds_nothing_more(spark, loaded
     assert tuples(audit.where("rows_removed > 0")) == expected_audit(survivors)
 
 
-def test_verification_finds_subjects_in_files_that_no_reader_sees(loaded_lake):
+def test_verification_finds_subjects_in_files_that_no_reader_sees(loaded_lake, caplog):
+    def found():
+        report = erasure.verify_erasure(loaded_lake).where("layer = 'silver' AND table_name = 'customers'")
+        return tuples(report, "subject_rows", "subject_files", "is_clear")
+
     leave_copies_behind(loaded_lake)
     registers = (loaded_lake.read(table) for table in (tables.ERASURE_REQUESTS, tables.CUSTOMERS, tables.METERS))
     erasure.store_subject_keys(loaded_lake, *registers)
-    report = erasure.verify_erasure(loaded_lake).where("layer = 'silver' AND table_name = 'customers'")
-    assert tuples(report, "subject_rows", "subject_files", "is_clear") == [(6, 3, False)]
+    assert found() == [(6, 3, False)]
+
+    erase(loaded_lake)
+    assert "commit-dead" in caplog.text
+    assert found() == [(2, 1, False)]
 
 
 def test_a_reload_does_not_bring_subjects_back(spark, lake, shared_lake, odd_source, survivors, subjects):

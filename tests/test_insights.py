@@ -121,14 +121,16 @@ def test_regional_forecasts_beat_the_mean(spark, medium_dir, clean):
     assert errors.forecast_kwh < 0.6 * errors.baseline_kwh
 
 
-def test_forecasts_do_not_look_ahead(frame):
+def test_forecasts_do_not_look_ahead_and_survive_reset_clocks(frame):
     start = date(2024, 11, 24)
 
     def forecast(future_kwh):
         days = [(start + timedelta(t), future_kwh if t >= 0 else float(-t)) for t in range(-20, 7)]
-        daily = frame("meter_id string, date date, total_kwh double", [("M", *day) for day in days])
-        load = daily.selectExpr("'North' AS region", "date", "7 AS slot", "total_kwh AS kwh")
-        results = forecasts.forecast_meters(daily, start), forecasts.forecast_regions(load, days[0][0], start)
+        weekdays = [day for day in days if day[0].weekday() < 5] + [(date(1900, 1, 6), 1.0)]
+        rows = [("M", *day) for day in days] + [("weekdays", *day) for day in weekdays]
+        daily = frame("meter_id string, date date, total_kwh double", rows)
+        load = daily.selectExpr("meter_id AS region", "date", "7 AS slot", "total_kwh AS kwh")
+        results = forecasts.forecast_meters(daily, start), forecasts.forecast_regions(load, date.min, start)
         return [tuples(rows, "round(forecast_kwh, 9)") for rows in results]
 
     quiet = forecast(0.0)
