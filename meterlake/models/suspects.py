@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.parsing import finite
 from meterlake.functions.times import utc_day
 from meterlake.models.fault_classifier import FLOOR_KWH
 from meterlake.operators.frames import summarise
@@ -44,32 +45,33 @@ HALF_CONFIDENCE_READINGS = 96
 
 def meter_signals(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """One row per registered meter with readings and a column per signal, null where it is unknown."""
-    size = f"ln(consumption_kwh + {FLOOR_KWH})"
+    # Zeros are a signal of their own, and would drown the others.
+    used = "nullif(consumption_kwh, 0)"
     days = summarise(
         readings,
         ["meter_id", utc_day("read_timestamp").alias("date")],
         readings="count(*)",
-        zeros="count_if(consumption_kwh = 0)",
+        uses=f"count({used})",
         estimates="count_if(is_estimated)",
-        level=f"avg({size})",
-        peak=f"max({size})",
-        is_stuck=f"count(*) >= {STUCK_READINGS} AND min(consumption_kwh) = max(consumption_kwh)",
+        level=f"avg(ln({used} + {FLOOR_KWH}))",
+        unevenness=f"ln((sqrt(avg(pow({used}, 2))) + {FLOOR_KWH}) / (avg({used}) + {FLOOR_KWH}))",
+        is_stuck=f"count({used}) >= {STUCK_READINGS} AND min({used}) = max({used})",
     )
     is_recent = f"datediff(max(date) OVER (PARTITION BY meter_id), date) < {RECENT_DAYS} AS is_recent"
 
-    def level(when: str) -> str:
-        return f"sum(level * readings) FILTER (WHERE {when}) / sum(readings) FILTER (WHERE {when})"
+    def mean(measure: str, when: str = "true") -> str:
+        return f"try_divide(sum({measure} * uses) FILTER (WHERE {when}), sum(uses) FILTER (WHERE {when}))"
 
     signals = summarise(
         days.selectExpr("*", is_recent),
         ["meter_id"],
         reading_count="sum(readings)",
-        spikes="sum((peak - level) * readings) / sum(readings)",
-        zero_readings="sum(zeros) / sum(readings)",
+        spikes=mean("unevenness"),
+        zero_readings="1 - sum(uses) / sum(readings)",
         stuck_days="avg(int(is_stuck))",
         estimated_readings="sum(estimates) / sum(readings)",
-        recent_drop=f"{level('NOT is_recent')} - {level('is_recent')}",
-        overall_level=level("true"),
+        recent_drop=f"{mean('level', 'NOT is_recent')} - {mean('level', 'is_recent')}",
+        overall_level=mean("level"),
     )
     described = attach_meter(signals, meters, "account_id", "meter_type", "base_load_kw")
     return described.selectExpr("*", "ln(base_load_kw / 2) - overall_level AS below_rating")
@@ -95,7 +97,7 @@ def rank_suspects(readings: DataFrame, meters: DataFrame, customers: DataFrame)
     values = (
         with_peer_group(meter_signals(readings, meters), customers)
         .unpivot([*identity, "peers"], list(SIGNALS), "signal", "value")
-        .where("value IS NOT NULL")
+        .where(finite("value").isNotNull())
         .selectExpr("*", "concat(peers, signal) AS norm")
     )
     medians = materialize(grouped_median(values, ["norm"], "value").select("norm", "median"), "peer-medians")

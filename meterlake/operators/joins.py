@@ -7,18 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.sizes import fits_broadcast
+
 # How many ways a key is split. Readings outnumber what they look up a hundredfold, so many copies
 # of the other side are cheap; between tables of like size they are not. Powers of two.
 MANY_LANES = 16
 FEW_LANES = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

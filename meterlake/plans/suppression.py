@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import fits_broadcast
 from meterlake.operators.subjects import mark_subjects
+from meterlake.sizes import fits_broadcast
 from meterlake.sources.lakehouse import Lakehouse
 from meterlake.sources.tables import ERASURE_KEYS, Table
 

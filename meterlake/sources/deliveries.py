@@ -8,12 +8,14 @@ file's name (`readings/readings_20241001.csv`).
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.errors import MeterlakeError
+from meterlake.sizes import estimated_bytes, max_task_bytes
 from meterlake.sources.feeds import Feed
 from meterlake.sources.folders import Folders
 
@@ -27,21 +29,39 @@ CSV_DIALECT = {
 }
 
 # Spark binds CSV columns by position and pads or cuts rows of the wrong length; these options make
-# both an error. Quoted values may span lines, so work is divided by file.
+# both an error. Quoted values may span lines, at the price of one task per file.
 STRICT_CSV = {**CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
 
 _JSON_ARRAYS = {"multiLine": "true", "mode": "FAILFAST"}
 
 LINEAGE_COLUMNS = ("_source_file", "_ingested_at")
 
-_DAY_IN_FILE_NAME = r"(?<!\d)(\d{8})(?!\d)"
-_DAY_FOLDER = "batch_date="
-_FLAT_FILES = "*.csv*"
+_DAY_IN_NAME = r"(?<!\d)(\d{8}|\d{4}-\d\d-\d\d)(?!\d)"
+_FLAT_FILES = "[!._]*.csv*"
 
 
-def scan_csv_raw(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    """Read headed CSV with declared columns. An empty field is null; another header is an error."""
-    return spark.read.schema(columns).options(**STRICT_CSV).csv(path)
+def scan_csv_raw(spark: SparkSession, path: str, columns: str, parts: Sequence[str] | None = None) -> DataFrame:
+    """Read a file or folder of headed CSV, or some `parts` of the folder, with declared columns.
+
+    An empty field is null; another header is an error.
+    """
+    paths, base = ([path], {}) if parts is None else (list(parts), {"basePath": path})
+    reader = spark.read.schema(columns).options(**STRICT_CSV, **base)
+    rows = reader.csv(paths)
+    return reader.option("multiLine", "false").csv(paths) if _should_split(rows, paths) else rows
+
+
+def _should_split(rows: DataFrame, paths: list[str]) -> bool:
+    """Whether a file is too large for one task, and every record is a line, so that files can be cut.
+
+    A value that spans lines leaves an odd number of quotes on its first line. The cheap tests come first.
+    """
+    spark = rows.sparkSession
+    limit = max_task_bytes(spark)
+    if estimated_bytes(rows) <= limit or spark.read.load(paths, "binaryFile").where(f"length > {limit}").isEmpty():
+        return False
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return spark.read.text(paths).where(f"({quotes}) % 2 = 1").count() == 0
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -64,12 +84,16 @@ def feed_path(spark: SparkSession, source: str, feed: Feed) -> str | None:
 def delivery_days(spark: SparkSession, source: str, feed: Feed) -> list[date]:
     """The days for which a daily feed has been delivered, going by names alone."""
     path = feed_path(spark, source, feed)
-    if path is None:
-        return []
-    folders = Folders(spark, path)
-    days = [name.removeprefix(_DAY_FOLDER) for name in folders.names(path, f"{_DAY_FOLDER}*")]
-    days += [day for name in folders.names(path, _FLAT_FILES) for day in re.findall(_DAY_IN_FILE_NAME, name)[:1]]
-    return sorted(set(map(date.fromisoformat, days)))
+    return sorted(set(_deliveries(spark, path).values())) if path else []
+
+
+def _deliveries(spark: SparkSession, path: str) -> dict[str, date]:
+    """The day of each file or subfolder in a daily feed's folder."""
+    names = Folders(spark, path).names(path, f"{{batch_date=*,{_FLAT_FILES}}}")
+    days = {name: re.search(_DAY_IN_NAME, name) for name in names}
+    if undated := [name for name, day in days.items() if day is None]:
+        raise MeterlakeError(f"No delivery day can be read from the names {undated} in {path}.")
+    return {f"{path}/{name}": date.fromisoformat(day[1]) for name, day in days.items()}
 
 
 def scan_feed(spark: SparkSession, source: str, feed: Feed, days: Collection[date] | None = None) -> DataFrame:
@@ -79,13 +103,13 @@ def scan_feed(spark: SparkSession, source: str, feed: Feed, days: Collection[dat
         raise FileNotFoundError(f"{source} holds no delivery of {feed.name}.")
     if feed.file_format == "json":
         return scan_json_array(spark, path, feed.columns)
-    if feed.daily and Folders(spark, path).names(path, _FLAT_FILES):
-        day = f"try_to_date(regexp_extract(_metadata.file_name, r'{_DAY_IN_FILE_NAME}'), 'yyyyMMdd')"
-        undated = "raise_error(concat('No delivery day in the name of ', _metadata.file_name))"
-        rows = scan_csv_raw(spark, path, feed.file_columns).selectExpr("*", f"coalesce({day}, {undated}) AS batch_date")
-    else:
-        rows = scan_csv_raw(spark, path, feed.columns)
-    return rows if days is None else rows.where(F.col("batch_date").isin(list(days)))
+
+    parts = None if days is None else [part for part, day in _deliveries(spark, path).items() if day in days]
+    if not (feed.daily and Folders(spark, path).names(path, _FLAT_FILES)):
+        return scan_csv_raw(spark, path, feed.columns, parts)
+    rows = scan_csv_raw(spark, path, feed.file_columns, list(_deliveries(spark, path)) if parts is None else parts)
+    day = f"replace(regexp_extract(_metadata.file_name, r'{_DAY_IN_NAME}'), '-')"
+    return rows.selectExpr("*", f"to_date({day}, 'yyyyMMdd') AS batch_date")
 
 
 def stream_feed(

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from meterlake.errors import MeterlakeError
 from meterlake.operators.profiling import column_fingerprints, distinct_values, preview, value_counts
 from meterlake.plans import bronze
 from meterlake.queries import exports
 from meterlake.sources import feeds, tables
-from meterlake.sources.deliveries import delivery_days, scan_csv_inferred
+from meterlake.sources.deliveries import delivery_days, scan_csv_inferred, scan_csv_raw
 from meterlake.sources.exports import EXPORT_FORMATS, export_table, scan_export
 from meterlake.sources.manifests import manifest_entries
 from tests import made_up
@@ -67,6 +68,23 @@ def test_single_files_and_days_in_file_names_are_understood(spark, lake, tmp_pat
     assert tuples(entries, "defect", "declared_count") == [("late_arrivals", 3)]
 
 
+@pytest.mark.parametrize(("last_value", "is_split"), [('a "b", c', True), ("two\nlines", False)])
+def test_a_large_file_is_shared_between_tasks_unless_a_value_spans_lines(spark, tmp_path, last_value, is_split):
+    small_tasks = spark.newSession()
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    written = [(f"{number:04}", "value") for number in range(1_000)] + [("last", last_value)]
+    made_up.write_csv(tmp_path / "large.csv", ["id", "text"], written)
+    rows = scan_csv_raw(small_tasks, str(tmp_path), "id string, text string")
+    assert tuples(rows) == written
+    assert (len(set(tuples(rows, "spark_partition_id()"))) > 1) == is_split
+
+
+def test_a_daily_file_without_a_day_is_an_error(lake, tmp_path):
+    made_up.write_csv(tmp_path / "readings/latest.csv", HEADER, [ROW])
+    with pytest.raises(MeterlakeError, match="latest.csv"):
+        bronze.land_feed(lake, str(tmp_path), feeds.READINGS)
+
+
 def test_a_missing_feed_is_an_error(lake, tmp_path):
     with pytest.raises(FileNotFoundError, match="customers"):
         bronze.land_feed(lake, str(tmp_path), feeds.CUSTOMERS)
