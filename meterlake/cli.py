@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import queries
@@ -193,7 +194,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = {name: value for name, _, value in (setting.partition("=") for setting in args.conf)}
     try:
         args.run(get_session(args.master, settings), args)
-    except (MeterlakeError, FileNotFoundError) as error:
+    except (MeterlakeError, FileNotFoundError, AnalysisException) as error:
         print(f"meterlake: {error}", file=sys.stderr)
         return 1
     return 0

@@ -16,8 +16,8 @@ def star_integrity(
 ) -> DataFrame:
     """The number of `violations` per `finding`.
 
-    A finding with `is_fault` means that the model itself is wrong, for instance because two of
-    billions of hashed keys collide. The others come from the feeds, and only thin out reports.
+    A finding that `must_be_zero` and is not means that the model itself is wrong, for instance because
+    two of billions of hashed keys collide. The others come from the feeds, and only thin out reports.
     """
     accounts = versions.select("account_id").distinct()
     keys = versions.select("customer_key").distinct()
@@ -33,4 +33,4 @@ def star_integrity(
         meters.selectExpr("count(*) - count(DISTINCT meter_key) AS colliding_meter_keys"),
     ]
     findings = union_all(row.unpivot([], row.columns, "finding", "violations") for row in counts)
-    return findings.withColumn("is_fault", findings["finding"].isin(*MODEL_FAULTS))
+    return findings.withColumn("must_be_zero", findings["finding"].isin(*MODEL_FAULTS))

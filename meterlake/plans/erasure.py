@@ -97,9 +97,9 @@ def verify_erasure(lake: Lakehouse, source: str | None = None) -> DataFrame:
     Deliveries in `source` are reported as layer 'raw': they belong to their sender and erasure leaves
     them alone. The paths of all files that hold a subject are stored as the erasure findings.
     """
-    scans = list(_file_scans(lake, source))
+    keys, scans = lake.read(tables.ERASURE_KEYS), list(_file_scans(lake, source))
     rows = union_all(_keys_of(scan, layer, table, "_metadata.file_path") for layer, table, scan in scans)
-    files = count_subjects(rows, lake.read(tables.ERASURE_KEYS), [*_TABLE, "file_path"])
+    files = count_subjects(rows, keys, [*_TABLE, "file_path"])
     findings = lake.store(tables.ERASURE_FINDINGS, files.where("subject_rows > 0"))
     searched = sorted({(layer, table.name) for layer, table, _ in scans})
     totals = _per_table(findings, searched, subject_rows="sum(subject_rows)", subject_files="count(*)")

@@ -105,25 +105,36 @@ def scan_feed(spark: SparkSession, source: str, feed: Feed, days: Collection[dat
         return scan_json_array(spark, path, feed.columns)
 
     parts = None if days is None else [part for part, day in _deliveries(spark, path).items() if day in days]
-    if not (feed.daily and Folders(spark, path).names(path, _FLAT_FILES)):
+    if not _names_days_in_files(spark, path, feed):
         return scan_csv_raw(spark, path, feed.columns, parts)
-    rows = scan_csv_raw(spark, path, feed.file_columns, list(_deliveries(spark, path)) if parts is None else parts)
-    day = f"replace(regexp_extract(_metadata.file_name, r'{_DAY_IN_NAME}'), '-')"
-    return rows.selectExpr("*", f"to_date({day}, 'yyyyMMdd') AS batch_date")
+    files = list(_deliveries(spark, path)) if parts is None else parts
+    return _with_day_of_file(scan_csv_raw(spark, path, feed.file_columns, files))
+
 
+def stream_feed(spark: SparkSession, source: str, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
+    """Read the files of a feed's folder as they arrive, oldest first.
 
-def stream_feed(
-    spark: SparkSession, source: str, feed: Feed, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the files of a feed's folder as they arrive, oldest first. Daily feeds need subfolders."""
+    A daily feed whose folder is still empty is expected to come in a subfolder per day.
+    """
     path = f"{source}/{feed.name}"
     if not Folders(spark, path).exists(path):
         raise FileNotFoundError(f"A stream needs the folder {path}, even while it is empty.")
     options = STRICT_CSV if feed.file_format == "csv" else _JSON_ARRAYS
-    reader = spark.readStream.format(feed.file_format).schema(feed.columns).options(**options)
+    reader = spark.readStream.format(feed.file_format).options(**options)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.load(path)
+    if _names_days_in_files(spark, path, feed):
+        return _with_day_of_file(reader.schema(feed.file_columns).load(path))
+    return reader.schema(feed.columns).load(path)
+
+
+def _names_days_in_files(spark: SparkSession, path: str, feed: Feed) -> bool:
+    return feed.daily and bool(Folders(spark, path).names(path, _FLAT_FILES))
+
+
+def _with_day_of_file(rows: DataFrame) -> DataFrame:
+    day = f"replace(regexp_extract(_metadata.file_name, r'{_DAY_IN_NAME}'), '-')"
+    return rows.selectExpr("*", f"to_date({day}, 'yyyyMMdd') AS batch_date")
 
 
 def add_lineage(rows: DataFrame, ingested_at: datetime | None = None) -> DataFrame:

@@ -56,6 +56,15 @@ def test_an_account_can_be_erased_by_name(loaded_lake, capsys):
     assert "ACC-11" not in capsys.readouterr().out
 
 
-def test_a_missing_source_is_reported_without_a_traceback(spark, tmp_path, capsys):
-    assert cli.main(["load", str(tmp_path / "nowhere"), str(tmp_path / "lake")]) == 1
-    assert "holds no delivery of readings" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        (["load", "{}"], "holds no delivery of readings"),
+        (["query", "daily_trend"], "readings.parquet"),
+        (["verify-erasure"], "erasure_keys"),
+        (["stream", "ingest", "{}"], "needs the folder"),
+    ],
+)
+def test_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys, command, complaint):
+    assert cli.main([*(word.format(tmp_path) for word in command), str(tmp_path / "lake")]) == 1
+    assert complaint in capsys.readouterr().err

@@ -113,7 +113,7 @@ def test_faults_in_the_model_are_found(shared_lake):
         meters.union(meters.limit(2)),
         read(tables.DIM_TARIFF),
     )
-    assert dict(tuples(findings.where("is_fault"), "finding", "violations")) == {
+    assert dict(tuples(findings.where("must_be_zero"), "finding", "violations")) == {
         "stale_customer_keys": facts.where("account_id = 'ACC-3' AND customer_key IS NOT NULL").count(),
         "broken_histories": 1,
         "colliding_customer_keys": 1,

@@ -7,6 +7,7 @@ import pytest
 from meterlake.dataset import Dataset
 from meterlake.errors import ControlTotalError
 from meterlake.operators.conform import READING_COLUMNS
+from meterlake.plans.controls import ingested_deliveries, validated_deliveries
 from meterlake.queries import sql
 from meterlake.sources import feeds, tables
 from meterlake.sources.deliveries import stream_feed
@@ -110,6 +111,7 @@ def test_validation_routes_every_row_once(run, lake, odd_dir):
         SELECT * EXCLUDE (feed) FROM conform_readings SEMI JOIN meters USING (meter_id)
         WHERE consumption_kwh >= 0 AND read_timestamp IS NOT NULL"""
     assert_same_rows(accepted, run_sql(sql.complete(valid), odd_dir))
+    assert tuples(validated_deliveries(lake), "sum(row_count)", "count(DISTINCT outcome)") == [(everything.num_rows, 5)]
 
 
 def test_daily_consumption_counts_no_reading_twice(run, lake, odd_dir):
@@ -138,3 +140,9 @@ def test_a_stream_that_takes_over_from_a_load_repeats_none_of_it(loaded_lake, od
     supervise(STREAMS["daily-consumption"](loaded_lake, odd_source, None))
     assert_same_rows(loaded_lake.read(tables.DAILY_CONSUMPTION), stated("daily_totals", odd_dir))
     assert_same_rows(loaded_lake.read(tables.QUARANTINE).drop("date"), stated("silver_quarantine", odd_dir))
+
+
+def test_a_stream_takes_the_day_from_the_file_name(lake, tmp_path):
+    made_up.write_csv(tmp_path / "readings/readings_2024-10-02.csv", READING_COLUMNS, [("R", "M", None, "1", "A")])
+    supervise(STREAMS["ingest"](lake, str(tmp_path), None))
+    assert tuples(ingested_deliveries(lake)) == [(date(2024, 10, 2), 1, 0, "R", "R")]
