@@ -6,12 +6,12 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.dataset import StoredDataset
+from meterlake.errors import MeterlakeError
 from meterlake.operators.conform import DRIFT_LAYOUT, MAIN_LAYOUT
-from meterlake.operators.frames import days_in
 from meterlake.periods import HISTORY_START
 from meterlake.plans import bronze, gold, silver
 from meterlake.plans.customer_history import restate_facts, stored_start
@@ -71,16 +71,13 @@ def run_increment(spark: SparkSession, source: str, target: str) -> list[tuple[s
     their account if a meter changes hands; a full load moves them.
     """
     lake = _open_for_loading(spark, target)
+    last = _last_finished_layer(lake)
+    if last is None or last.layer != tables.LAYERS[-1]:
+        raise MeterlakeError(f"A full load of {target} must finish before an increment can build on it.")
+
     bronze.land_sources(lake, source, [feed for feed in feeds.CORE_FEEDS if not feed.daily])
     bronze.land_side_feeds(lake, source)
-    landed = []
-    for feed, layout in _READING_FEEDS.items():
-        loaded = days_in(lake.read(tables.LOADED_DELIVERIES).where(F.col("feed") == layout.feed), "batch_date")
-        days = sorted(set(delivery_days(spark, source, feed)).difference(loaded))
-        if days:
-            log.info("Landing %d new deliveries of %s", len(days), feed.name)
-            bronze.land_feed(lake, source, feed, days)
-            landed += days
+    landed = _land_new_deliveries(lake, source)
 
     stored = StoredDataset(lake)
     concurrently(spark, [partial(silver.store_records, lake, stored, table) for table in silver.RECORD_TABLES])
@@ -98,15 +95,31 @@ def _open_for_loading(spark: SparkSession, target: str) -> Lakehouse:
     return lake
 
 
+def _land_new_deliveries(lake: Lakehouse, source: str) -> list[date]:
+    """Land the reading deliveries that silver does not hold yet, and return their days."""
+    loaded = set(map(tuple, lake.read(tables.LOADED_DELIVERIES).collect()))
+    landed = []
+    for feed, layout in _READING_FEEDS.items():
+        if days := [day for day in delivery_days(lake.spark, source, feed) if (layout.feed, day) not in loaded]:
+            log.info("Landing %d new deliveries of %s", len(days), feed.name)
+            bronze.land_feed(lake, source, feed, days)
+            landed += days
+    return landed
+
+
 def _changes(lake: Lakehouse, source: str) -> DataFrame:
     if feed_path(lake.spark, source, feeds.CUSTOMER_CHANGES) is None:
         return lake.empty(tables.CHANGE_LOG)
     return scan_feed(lake.spark, source, feeds.CUSTOMER_CHANGES)
 
 
+def _last_finished_layer(lake: Lakehouse) -> Row | None:
+    return lake.read_or_empty(tables.LOAD_LOG).orderBy(F.desc("run"), F.desc("finished_at")).first()
+
+
 def _open_run(lake: Lakehouse, source: str) -> tuple[int, int]:
     """The number of the load to work on, and how many of its layers are finished."""
-    last = lake.read_or_empty(tables.LOAD_LOG).orderBy(F.desc("run"), F.desc("finished_at")).first()
+    last = _last_finished_layer(lake)
     if last is None:
         return 1, 0
     if last.source == source and last.layer != tables.LAYERS[-1]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,5 +21,5 @@ def max_task_bytes(spark: SparkSession) -> int:
     return _settings(spark).filesMaxPartitionBytes()
 
 
-def _settings(spark: SparkSession):
+def _settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().conf()

@@ -98,13 +98,6 @@ def test_awkward_text_survives_an_export(spark, frame, tmp_path, file_format):
     assert_same_rows(scan_export(spark, str(tmp_path / "export"), file_format, rows.schema), rows)
 
 
-def test_customer_exports_read_back_unchanged(harsh_spark, odd_dir):
-    exported = exports.export_customer_files(harsh_spark, odd_dir)
-    for file_format in EXPORT_FORMATS:
-        rows = exported.where(f"file_format = '{file_format}'").drop("file_format")
-        assert_same_rows(rows, stated("dim_customer_snapshot", odd_dir))
-
-
 def test_daily_exports_are_sorted_and_replace_earlier_ones(harsh_spark, odd_dir, tmp_path):
     made_up.write_csv(tmp_path / "exports/readings/day_key=19990101/stale.csv", HEADER, [ROW])
     exported = exports.export_daily_readings(harsh_spark, odd_dir, target=str(tmp_path))

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from meterlake.dataset import Dataset
-from meterlake.errors import ControlTotalError
+from meterlake.errors import ControlTotalError, MeterlakeError
 from meterlake.operators.profiling import row_counts
 from meterlake.plans import incremental, silver
 from meterlake.plans.loads import run_full_load, run_increment
@@ -36,6 +36,8 @@ def test_a_full_load_stores_twenty_right_tables(shared_lake, odd_dir):
 def test_a_stopped_load_is_resumed_and_a_second_load_changes_nothing(spark, odd_source, lake, shared_lake):
     with stopped_before_writing(tables.FACT_CONSUMPTION):
         run_full_load(spark, odd_source, lake.root)
+    with pytest.raises(MeterlakeError, match="must finish"):
+        run_increment(spark, odd_source, lake.root)
     finished = data_files(f"{lake.root}/bronze") | data_files(f"{lake.root}/silver")
     assert run_full_load(spark, odd_source, lake.root) == ["gold"]
     assert finished < data_files(lake.root)
