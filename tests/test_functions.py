@@ -1,7 +1,9 @@
 """Column functions at their boundaries. Addresses and corrupted values are made up for the tests."""
 
 import math
+import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -58,6 +60,44 @@ def test_numbers_are_read_as_python_reads_them(spark, texts):
     assert evaluate(spark, parsing.parse_number("v"), texts) == {value: read(value) for value in texts}
 
 
+def test_every_short_text_is_a_number_only_if_the_grammar_says_so(spark):
+    texts = ["".join(marks) for size in range(6) for marks in product("01+-.e xpd\t", repeat=size)]
+    decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
+    whole = re.compile(r" *[+-]?\d+ *")
+    rows = made_up.frame(spark, "v string", [(value,) for value in texts])
+    for parse, grammar, read in ((parsing.parse_number, decimal, float), (parsing.parse_whole_number, whole, int)):
+        found = dict(tuples(rows.withColumn("number", parse("v")).where("number IS NOT NULL")))
+        assert found == {value: read(value) for value in texts if grammar.fullmatch(value)}
+
+
+@pytest.mark.parametrize("session", ["spark", "harsh_spark"])
+@pytest.mark.parametrize(
+    ("layout", "python_layout"),
+    [
+        (parsing.ISO_DATE, "%Y-%m-%d"),
+        (parsing.ISO_TIME, "%Y-%m-%d %H:%M:%S"),
+        (parsing.DAY_FIRST_TIME, "%d/%m/%Y %H:%M"),
+    ],
+)
+def test_a_mistyped_time_is_read_only_if_it_is_still_a_real_one(request, session, layout, python_layout):
+    good = datetime(2024, 2, 21, 13, 45, 16).strftime(python_layout)
+    typos = ["".join(marks) for size in range(4) for marks in product("039-/:. +TZ\t", repeat=size)]
+    texts = {good[:at] + typo + good[at + cut :] for at in range(len(good)) for cut in (2, 3) for typo in typos}
+
+    def read(value):
+        try:
+            time = datetime.strptime(value, python_layout)
+        except ValueError:
+            return None
+        if re.sub(r"\d", "0", value) != re.sub(r"\d", "0", good):
+            return None
+        return time.date() if layout == parsing.ISO_DATE else time
+
+    spark = request.getfixturevalue(session)
+    column = parsing.parse_date("v") if layout == parsing.ISO_DATE else parsing.parse_timestamp("v", layout)
+    assert evaluate(spark, column, texts) == {value: read(value) for value in texts}
+
+
 def test_days_and_slots_are_utc_in_any_zone(harsh_spark):
     moments = ["1969-12-31 23:59:59", "2024-10-05 00:00:00", "2024-10-06 02:29:59", "2024-10-07 23:30:00"]
     rows = made_up.frame(harsh_spark, "t timestamp", [(made_up.utc(moment),) for moment in moments])

@@ -92,7 +92,7 @@ def test_medians_are_exact_whatever_the_values(scattered_spark):
 def test_clean_readings_take_one_scan_one_parse_and_one_reduced_shuffle(spark, small_dir):
     plan = executed_plan(Dataset(spark, small_dir).clean_readings)
     assert plan.count("readings.parquet") == 1
-    assert plan.count("RLIKE(read_timestamp") == plan.count("RLIKE(ts") == 1
+    assert plan.count("octet_length(read_timestamp") == plan.count("octet_length(ts") == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
