@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,12 @@ from meterlake.errors import MeterlakeError
 from meterlake.operators.history import version_history
 from meterlake.operators.profiling import preview
 from meterlake.periods import HISTORY_START
+from meterlake.plans import controls
+from meterlake.plans.bronze import reconcile_landing
 from meterlake.plans.catalog import publish_catalog
-from meterlake.plans.controls import table_counts
+from meterlake.plans.customer_history import restate_facts
 from meterlake.plans.erasure import erase_subjects, verify_erasure
+from meterlake.plans.incremental import replay_quarantine
 from meterlake.plans.loads import run_full_load, run_increment
 from meterlake.session import get_session
 from meterlake.sources import tables
@@ -29,7 +33,15 @@ from meterlake.sources.lakehouse import Lakehouse
 from meterlake.streaming.batches import supervise
 from meterlake.streaming.from_files import STREAMS
 
-SHOWN_ROWS = 50
+SHOWN_ROWS = 100
+
+CONTROL_TOTALS = {
+    "bronze": controls.bronze_fingerprints,
+    "silver": partial(controls.layer_totals, layer="silver"),
+    "gold": partial(controls.layer_totals, layer="gold"),
+    "ingested": controls.ingested_deliveries,
+    "validated": controls.validated_deliveries,
+}
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -49,13 +61,30 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     supervise(STREAMS[args.name](Lakehouse(spark, args.lake), args.source, args.interval))
 
 
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release orphans whose meters are now registered, and restate facts after backdated changes."""
+    lake = Lakehouse(spark, args.lake)
+    print(f"Orphans whose meter is now known: {replay_quarantine(lake, lake.read(tables.METERS)).count()}")
+    print(f"Facts moved to another customer version: {restate_facts(lake).count()}")
+
+
+def totals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the control totals of a layer, or of what a stream has stored."""
+    _show(CONTROL_TOTALS[args.of](Lakehouse(spark, args.lake)))
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the delivered rows again and show them beside those suppressed and landed."""
+    _show(reconcile_landing(Lakehouse(spark, args.lake), args.source))
+
+
 def list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the stored tables with their row counts."""
     lake = Lakehouse(spark, args.lake)
     stored = lake.layer_tables()
     if not stored:
         raise MeterlakeError(f"{args.lake} holds no tables.")
-    _show(table_counts(lake), len(stored))
+    _show(controls.table_counts(lake), len(stored))
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,7 +193,10 @@ def _parser() -> argparse.ArgumentParser:
     streamer.add_argument("lake")
     streamer.add_argument("--interval", help="keep running, such as '5 minutes'; by default, catch up and stop")
 
+    command("catch-up", catch_up, "lake")
     command("tables", list_tables, "lake")
+    command("totals", totals, "lake").add_argument("of", choices=CONTROL_TOTALS)
+    command("reconcile", reconcile, "source", "lake")
     command("erase", erase, "lake").add_argument("--account", action="append")
     command("verify-erasure", verify, "lake").add_argument("--source", help="also search these deliveries")
     command("register", register, "lake").add_argument("--prefix", default="")

@@ -15,9 +15,7 @@ MIN_MEDIAN_DEVIATION = 0.00001
 NORMAL_MEDIAN_DEVIATION = 0.6745
 
 
-def daily_anomalies(
-    daily: DataFrame, lookback_days: int = 14, min_days: int = 7, threshold: float = 3.0
-) -> DataFrame:
+def daily_anomalies(daily: DataFrame, lookback_days: int = 14, min_days: int = 7, threshold: float = 3.0) -> DataFrame:
     """Meter-days more than `threshold` standard deviations from the meter's preceding days."""
     before = f"PARTITION BY meter_id ORDER BY unix_date(date) RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING"
     compared = daily.selectExpr(

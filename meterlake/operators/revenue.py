@@ -57,9 +57,7 @@ def revenue_by_segment(billing: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def billing_statement(
-    billing: DataFrame, customers: DataFrame, versions: DataFrame, tariffs: DataFrame
-) -> DataFrame:
+def billing_statement(billing: DataFrame, customers: DataFrame, versions: DataFrame, tariffs: DataFrame) -> DataFrame:
     """The numbered lines of every customer's statement, each with its tariff and the account's total."""
     names = customers.select("account_id", "first_name", "last_name")
     lines = lookup(billing, names, "account_id", spread="invoice_id", how="inner", lanes=FEW_LANES)

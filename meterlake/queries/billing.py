@@ -47,9 +47,7 @@ def unbilled_energy(spark: SparkSession, data_dir: str, *, terms: BillingTerms =
     return billing.unbilled_energy(data.sound_readings, data.meters, data.customers, data.tariffs, terms)
 
 
-def invoice_reconciliation(
-    spark: SparkSession, data_dir: str, *, terms: BillingTerms = STANDARD_TERMS
-) -> DataFrame:
+def invoice_reconciliation(spark: SparkSession, data_dir: str, *, terms: BillingTerms = STANDARD_TERMS) -> DataFrame:
     """The billing system's invoices against bills recomputed from the readings."""
     data = open_dataset(spark, data_dir)
     return billing.reconcile_invoices(data.invoices, rated_usage(data, terms))

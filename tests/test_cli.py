@@ -40,6 +40,9 @@ def test_a_query_can_be_written_out(spark, shared_lake, odd_dir, tmp_path):
 def test_looking_around(shared_lake, odd_source, capsys):
     commands = {
         "|gold      |fact_consumption ": ["tables", shared_lake.root],
+        "char_count": ["totals", shared_lake.root, "bronze"],
+        "|customers     |12            |0              |12 ": ["reconcile", odd_source, shared_lake.root],
+        "another customer version: 0": ["catch-up", shared_lake.root],
         "9999-12-31": ["history", shared_lake.root, "ACC-0"],
         "supply_id: integer": ["peek", f"{odd_source}/meters"],
     }

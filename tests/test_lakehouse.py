@@ -90,6 +90,15 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert rows.count() == 3
 
 
+def test_a_local_session_without_a_checkpoint_folder_gets_one():
+    local = MagicMock()
+    local.conf.get.return_value = None
+    local.sparkContext.master = "local[2]"
+    local.sparkContext.getCheckpointDir.side_effect = [None, "file:/chosen"]
+    assert scratch_folder(local, "work").startswith("file:/chosen/work-")
+    local.sparkContext.setCheckpointDir.assert_called_once()
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
