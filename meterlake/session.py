@@ -75,7 +75,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into shared storage and read them back.
 
     Unlike a cache, the copy survives lost executors and later changes to its inputs, and Spark
@@ -83,7 +83,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
