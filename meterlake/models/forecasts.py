@@ -33,9 +33,6 @@ METER_HALF_LIFE = 28
 SHAPE_HALF_LIFE = 7
 LEVEL_HALF_LIFE = 1
 
-# Older days would weigh next to nothing; they come from reset clocks as often as from real use.
-METER_MEMORY_DAYS = 365
-
 
 def _with_calendar(rows: DataFrame, start: date) -> DataFrame:
     """Add `t`, the days from `start`, and `is_weekend`."""
@@ -57,15 +54,13 @@ def forecast_meters(daily: DataFrame, start: date, days: int = HORIZON_DAYS) ->
     past = _with_calendar(totals.where(f"date < DATE '{start}'"), start)
     meters = summarise(past, ["meter_id"], baseline_kwh="avg(total_kwh)", history_days="count(*)")
 
-    aged = past.selectExpr("*", "max(t) OVER (PARTITION BY meter_id) - t AS age")
-    weighted = aged.where(f"age <= {METER_MEMORY_DAYS}").selectExpr(
-        "*",
-        f"pow(0.5, age / {METER_HALF_LIFE}) AS w",
-        "percentile(total_kwh, 0.5) OVER (PARTITION BY meter_id, is_weekend) AS median",
+    alike = "OVER (PARTITION BY meter_id, is_weekend)"
+    usual = past.selectExpr("*", f"percentile(total_kwh, 0.5) {alike} AS median").where(
+        f"total_kwh >= median / {USUAL_DAY_FACTOR} AND total_kwh <= median * {USUAL_DAY_FACTOR}"
     )
-    usual = weighted.where(f"total_kwh >= median / {USUAL_DAY_FACTOR} AND total_kwh <= median * {USUAL_DAY_FACTOR}")
+    # Age counts from each group's own last day, so its weights sum to at least 1 however old it is.
     levels = summarise(
-        usual,
+        usual.selectExpr("*", f"pow(0.5, (max(t) {alike} - t) / {METER_HALF_LIFE}) AS w"),
         ["meter_id", "is_weekend"],
         centre="sum(w * t) / sum(w)",
         level="sum(w * total_kwh) / sum(w)",
