@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import conform, quality, star, validation
 from meterlake.operators.consumption import describe_meter_days
-from meterlake.operators.duplicates import collapse_duplicates
+from meterlake.operators.frames import summarise
 from meterlake.periods import HISTORY_START
 from meterlake.session import materialize
 from meterlake.sources import feeds, tables
@@ -41,12 +41,6 @@ class Dataset:
         """Both reading feeds, typed, with all their repeats and faults."""
         return conform.conform_readings(self.raw(feeds.READINGS), self.raw(feeds.READINGS_DRIFT))
 
-    @cached_property
-    def tagged_readings(self) -> DataFrame:
-        """Every deduplicated reading with its `reject_reason` and the `duplicates` it displaced."""
-        survivors = collapse_duplicates(self.conformed.drop("batch_date", "feed"))
-        return validation.validate_readings(survivors, self.raw(feeds.METERS))
-
     @cached_property
     def sound_readings(self) -> DataFrame:
         """The clean readings, perhaps still with those of unregistered meters; join `meters` to them."""
@@ -61,13 +55,14 @@ class Dataset:
         return materialize(self.clean_readings, "clean-readings")
 
     @cached_property
-    def quarantine(self) -> DataFrame:
-        return validation.quarantine_rows(self.tagged_readings)
+    def reason_counts(self) -> DataFrame:
+        """The `row_count` of deduplicated readings with each `reject_reason`."""
+        return validation.count_outcomes(self.conformed, self.raw(feeds.METERS))
 
     @cached_property
     def cleaning_counts(self) -> DataFrame:
         """How many readings were removed as duplicates, are clean and are in quarantine."""
-        return quality.cleaning_counts(self.tagged_readings)
+        return quality.cleaning_counts(self.reason_counts)
 
     @cached_property
     def daily_totals(self) -> DataFrame:
@@ -129,6 +124,10 @@ class StoredDataset(Dataset):
     def stored_clean_readings(self) -> DataFrame:
         return self.clean_readings
 
+    @property
+    def reason_counts(self) -> DataFrame:
+        return summarise(self.quarantine, ["reject_reason"], row_count="count(*)")
+
     @property
     def cleaning_counts(self) -> DataFrame:
         return quality.stored_cleaning_counts(self.conformed, self.clean_readings, self.quarantine)

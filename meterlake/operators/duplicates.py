@@ -23,6 +23,12 @@ def has_key(keys: Sequence[str]) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in keys)
 
 
+def precedence(order_by: Sequence[str] = READING_PRECEDENCE, others: Sequence[str] = ()) -> str:
+    """SQL for a struct that sorts in the order of `order_by`, nulls last, and also carries `others`."""
+    nulls_last = [f"{column} IS NULL AS _no_{column}, {column}" for column in order_by]
+    return f"struct({', '.join([*nulls_last, *others])})"
+
+
 def with_sort_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_sort_key`, a number made from the keys, to be put first among grouping columns.
 
@@ -55,9 +61,7 @@ def collapse_duplicates(
     `duplicates` counts the rows that each survivor displaced. Rows with a null key part cannot be
     shown to be duplicates, so all of them stay.
     """
-    others = [column for column in rows.columns if column not in (*keys, *order_by)]
-    nulls_last = [f"{column} IS NULL AS _no_{column}, {column}" for column in order_by]
-    payload = f"struct({', '.join([*nulls_last, *others])})"
+    payload = precedence(order_by, [column for column in rows.columns if column not in (*keys, *order_by)])
 
     # Keyless rows are grouped only with their exact copies in the same input partition and are
     # multiplied out again. That saves a second scan and bounds the size of each such group.

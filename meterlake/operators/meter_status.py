@@ -22,15 +22,16 @@ def latest_readings(conformed: DataFrame) -> DataFrame:
     return _one_per_meter(statuses)
 
 
-def merge_status(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The status of every meter in either frame."""
-    return _one_per_meter(stored.selectExpr(*arrived.columns).union(arrived))
-
-
-def flag_silent(status: DataFrame, hours: int = SILENT_HOURS) -> DataFrame:
-    """Add `is_silent`: whether a meter's latest reading is over `hours` behind the latest of all."""
-    latest = status.selectExpr("max(unix_seconds(last_timestamp))").first()[0]
-    return status.withColumn("is_silent", F.lit(latest) - F.unix_seconds("last_timestamp") > hours * 3600)
+def status_updates(stored: DataFrame, arrived: DataFrame, hours: int = SILENT_HOURS) -> DataFrame:
+    """The new status of every meter that has reported, and of those whose `is_silent` changes without that.
+
+    A meter is silent if its latest reading is over `hours` behind the latest of all.
+    """
+    everything = stored.selectExpr(*arrived.columns).union(arrived)
+    latest = everything.selectExpr("max(unix_seconds(last_timestamp))").first()[0]
+    is_silent = F.lit(latest) - F.unix_seconds("last_timestamp") > hours * 3600
+    changed = arrived.select("meter_id").union(stored.where(F.col("is_silent") != is_silent).select("meter_id"))
+    return _one_per_meter(everything.join(changed, "meter_id", "semi")).withColumn("is_silent", is_silent)
 
 
 def _one_per_meter(statuses: DataFrame) -> DataFrame:

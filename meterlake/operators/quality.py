@@ -34,12 +34,12 @@ def row_rules(window_start: date) -> dict[str, str]:
     }
 
 
-def cleaning_counts(tagged: DataFrame) -> DataFrame:
-    """What cleaning makes of the readings, counted in one pass over its result."""
-    return tagged.selectExpr(
+def cleaning_counts(outcomes: DataFrame) -> DataFrame:
+    """What cleaning makes of the readings, from their counts per reason."""
+    return outcomes.selectExpr(
         "coalesce(sum(duplicates), 0) AS duplicates_removed",
-        "count_if(reject_reason IS NULL) AS clean_rows",
-        "count(reject_reason) AS quarantined_rows",
+        "coalesce(sum(row_count) FILTER (WHERE reject_reason IS NULL), 0) AS clean_rows",
+        "coalesce(sum(row_count) FILTER (WHERE reject_reason IS NOT NULL), 0) AS quarantined_rows",
     )
 
 
@@ -73,10 +73,10 @@ def _declared(entries: DataFrame) -> DataFrame:
     return summarise(entries, ["defect"], declared="sum(declared_count)")
 
 
-def reconcile_manifest(quarantine: DataFrame, entries: DataFrame) -> DataFrame:
-    """Rows caught in quarantine against the numbers that manifests declare, per reason."""
-    reasons = labels(quarantine.sparkSession, ["reject_reason", "defect"], MANIFEST_NAMES.items())
-    caught = summarise(quarantine, ["reject_reason"], caught="count(*)")
+def reconcile_manifest(reason_counts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The `row_count` in quarantine for each reason against the number that manifests declare."""
+    reasons = labels(entries.sparkSession, ["reject_reason", "defect"], MANIFEST_NAMES.items())
+    caught = reason_counts.selectExpr("reject_reason", "row_count AS caught")
     compared = reasons.join(caught, "reject_reason", "left").join(_declared(entries), "defect", "left")
     return compared.fillna({"caught": 0, "declared": 0}).selectExpr(
         "reject_reason", "caught", "declared", "caught - declared AS difference"

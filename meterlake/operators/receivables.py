@@ -78,6 +78,7 @@ def timely_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         "invoice_pence",
         "paid_pence",
         "datediff(paid_date, issued_date) AS days_to_pay",
+        "paid_date",
     ).where(f"days_to_pay BETWEEN {FIRST_PAYMENT_DAY} AND {LAST_PAYMENT_DAY}")
 
 

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.duplicates import deduplicate
-from meterlake.operators.frames import first_match
-from meterlake.operators.joins import lookup, mark_orphans
+from meterlake.operators.duplicates import collapse_duplicates, deduplicate
+from meterlake.operators.frames import first_match, summarise
+from meterlake.operators.joins import lookup, mark_members, mark_orphans
 
 ACTUAL = "A"
 ESTIMATED = "E"
@@ -58,9 +58,40 @@ def validate_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
     return tag_reject_reason(marked, READING_RULES).drop("is_orphan")
 
 
+def unregistered_meters(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """The meter ids that some readings have and the register lacks."""
+    # An anti join would be pushed below the distinct, and shuffle every reading.
+    reporting = mark_orphans(readings.select("meter_id").dropna().distinct(), meters, "meter_id", spread=None)
+    return reporting.where("is_orphan").select("meter_id")
+
+
+def validate_by_exception(readings: DataFrame, unregistered: DataFrame) -> DataFrame:
+    """`validate_readings`, given their `unregistered_meters`. Those can be broadcast when the register cannot."""
+    marked = mark_members(readings, unregistered, "meter_id", "is_orphan", spread="read_timestamp, reading_id")
+    marked = marked.withColumn("is_orphan", F.expr("is_orphan OR meter_id IS NULL"))
+    return tag_reject_reason(marked, READING_RULES).drop("is_orphan")
+
+
+def count_outcomes(conformed: DataFrame, meters: DataFrame) -> DataFrame:
+    """For each `reject_reason`, null for clean readings, the `row_count` and the `duplicates` they displaced.
+
+    Readings are counted per meter before the register is joined, so they are shuffled only to deduplicate.
+    """
+    survivors = tag_reject_reason(collapse_duplicates(conformed.drop("batch_date", "feed")), VALUE_RULES)
+    counts = summarise(survivors, ["meter_id", "reject_reason"], row_count="count(*)", duplicates="sum(duplicates)")
+    reason = F.expr(f"IF(is_orphan, '{ORPHAN_METER}', reject_reason) AS reject_reason")
+    marked = mark_orphans(counts, meters, "meter_id", spread=None)
+    return summarise(marked, [reason], row_count="sum(row_count)", duplicates="sum(duplicates)")
+
+
+def with_flags(readings: DataFrame) -> DataFrame:
+    """Add `is_estimated` and `is_implausible`."""
+    return flag_implausible(flag_estimated(readings))
+
+
 def accepted_readings(tagged: DataFrame) -> DataFrame:
     """The readings that broke no rule, with both flags."""
-    return flag_implausible(flag_estimated(clean_rows(tagged)))
+    return with_flags(clean_rows(tagged))
 
 
 def sound_readings(conformed: DataFrame) -> DataFrame:

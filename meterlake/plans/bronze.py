@@ -2,48 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import UTC, date, datetime
+import json
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.operators.frames import union_all
 from meterlake.operators.profiling import by_table, row_counts
 from meterlake.plans.suppression import mark_suppressed, suppress, suppression_keeps_layout
 from meterlake.session import concurrently
-from meterlake.sources.deliveries import add_lineage, feed_path, scan_feed
+from meterlake.sources.deliveries import add_lineage, delivered_files, feed_paths, name_in_feed, scan_feed, scan_files
 from meterlake.sources.feeds import CORE_FEEDS, SIDE_FEEDS, Feed
-from meterlake.sources.lakehouse import Lakehouse
+from meterlake.sources.folders import File
+from meterlake.sources.lakehouse import Change, Lakehouse
 from meterlake.sources.manifests import manifest_paths, scan_manifest
-from meterlake.sources.tables import DQ_MANIFESTS, landing_table
+from meterlake.sources.tables import DQ_MANIFESTS, LOADED_FILES, landing_table
 
 
-def land_feed(
-    lake: Lakehouse,
-    source: str,
-    feed: Feed,
-    days: Collection[date] | None = None,
-    ingested_at: datetime | None = None,
-) -> None:
-    """Replace a feed's table, or the deliveries of some `days`, leaving out erased customers."""
+def landed_rows(lake: Lakehouse, feed: Feed, files: Sequence[File], ingested_at: datetime | None = None) -> DataFrame:
+    """The rows of some files with their lineage, leaving out erased customers."""
     table = landing_table(feed)
-    if feed.optional and feed_path(lake.spark, source, feed) is None:
-        rows = lake.empty(table)
-    else:
-        rows = add_lineage(scan_feed(lake.spark, source, feed, days), ingested_at)
-    lake.replace(table, suppress(lake, table, rows), days, arranged=suppression_keeps_layout(lake))
+    if not files:
+        return lake.empty(table)
+    return suppress(lake, table, add_lineage(scan_files(lake.spark, feed, files), ingested_at))
+
+
+def file_receipts(lake: Lakehouse, feed: Feed, files: Iterable[File]) -> DataFrame:
+    """Rows for the table of a daily feed's loaded files."""
+    table = LOADED_FILES[feed]
+    rows = [dict(zip(table.types, (name_in_feed(feed, path), *state), strict=True)) for path, *state in files]
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{table.columns}>>")
+    return lake.spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def land_feed(lake: Lakehouse, source: str, feed: Feed, ingested_at: datetime | None = None) -> None:
+    """Replace a feed's table. For a daily feed, also record exactly which files it now holds."""
+    files = delivered_files(lake.spark, source, feed)
+    rows = landed_rows(lake, feed, files, ingested_at)
+    changes = [Change(landing_table(feed), rows, arranged=suppression_keeps_layout(lake))]
+    if feed in LOADED_FILES:
+        changes.append(Change(LOADED_FILES[feed], file_receipts(lake, feed, files)))
+    lake.commit(changes)
 
 
 def land_sources(lake: Lakehouse, source: str, feeds: Sequence[Feed] = CORE_FEEDS) -> None:
     """Land several feeds under one load time; by default, the whole bronze layer."""
     now = datetime.now(UTC)
-    concurrently(lake.spark, [partial(land_feed, lake, source, feed, ingested_at=now) for feed in feeds])
+    concurrently(lake.spark, [partial(land_feed, lake, source, feed, now) for feed in feeds])
 
 
 def reconcile_landing(lake: Lakehouse, source: str, feeds: Sequence[Feed] = CORE_FEEDS) -> DataFrame:
     """Per delivered feed, the rows in its files, those of erased customers, and those in its table."""
-    delivered = {landing_table(feed): feed for feed in feeds if feed_path(lake.spark, source, feed)}
+    delivered = {landing_table(feed): feed for feed in feeds if feed_paths(lake.spark, source, feed)}
     in_files = {
         table.name: mark_suppressed(lake, table, scan_feed(lake.spark, source, feed)).selectExpr(
             "count(*) AS delivered_rows", "count_if(is_subject) AS suppressed_rows"
@@ -55,8 +68,8 @@ def reconcile_landing(lake: Lakehouse, source: str, feeds: Sequence[Feed] = CORE
 
 
 def land_side_feeds(lake: Lakehouse, source: str) -> None:
-    """Land whichever of the erasure requests, grants, fault verdicts and manifests were delivered."""
-    land_sources(lake, source, [feed for feed in SIDE_FEEDS if feed_path(lake.spark, source, feed)])
+    """Land whichever of the side feeds and manifests were delivered."""
+    land_sources(lake, source, [feed for feed in SIDE_FEEDS if feed_paths(lake.spark, source, feed)])
     manifests = [scan_manifest(lake.spark, path) for path in manifest_paths(lake.spark, source)]
     if manifests:
         lake.replace(DQ_MANIFESTS, union_all(manifests))

@@ -17,14 +17,15 @@ def register_tables(lake: Lakehouse, prefix: str = "") -> None:
     """Make the stored tables available as `<prefix><layer>.<name>`. Repeat this after a load."""
     spark = lake.spark
     for table in lake.layer_tables():
-        name = f"{prefix}{table}"
-        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        name, column = f"{prefix}{table}", table.partition_by
+        # A recursive lookup keeps the folders of buckets from showing as a column.
+        layout = f"PARTITIONED BY ({column})" if column else "OPTIONS (recursiveFileLookup true)"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{table.layer}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING parquet {partitioning} LOCATION :location",
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING parquet {layout} LOCATION :location",
             {"location": lake.folders.qualified(lake.path(table))},
         )
-        if table.partition_by:
+        if column:
             spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         spark.catalog.refreshTable(name)
 

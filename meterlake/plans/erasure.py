@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
+from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import ControlTotalError
 from meterlake.operators.frames import labels, summarise, union_all
-from meterlake.operators.subjects import count_subjects, resolve_subject_keys, without_subjects
+from meterlake.operators.subjects import count_subjects, mark_subjects, resolve_subject_keys, without_subjects
+from meterlake.plans.leftovers import leftover_rows
 from meterlake.plans.suppression import suppression_keeps_layout
-from meterlake.session import materialize
+from meterlake.session import concurrently, materialize, scratch_scope
 from meterlake.sources import feeds, tables
-from meterlake.sources.deliveries import feed_path, scan_feed
+from meterlake.sources.deliveries import feed_paths, scan_feed
+from meterlake.sources.folders import literal
 from meterlake.sources.lakehouse import Change, Lakehouse
 from meterlake.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 _TABLE = ["layer", "table_name"]
 
 
@@ -58,6 +60,9 @@ def erase_subjects(lake: Lakehouse, requests: DataFrame) -> DataFrame:
     The keys are stored before anything else. Only partitions that hold a subject are rewritten, which
     leaves none of their old files, and all tables are committed together with the audit. If the job
     stops, running it again finishes that commit and reports both attempts as one.
+
+    Copies that stopped jobs left behind are then rewritten without the subjects too. One that cannot be
+    read fails the job by name, because nothing shows that it is clear.
     """
     erasure_ids = [f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"]
     if lake.recover(tables.ERASURE_AUDIT):
@@ -66,18 +71,18 @@ def erase_subjects(lake: Lakehouse, requests: DataFrame) -> DataFrame:
 
     keys = store_subject_keys(lake, requests, lake.read(tables.BRONZE_CUSTOMERS), lake.read(tables.BRONZE_METERS))
     personal = personal_tables(lake)
-    before = materialize(_count_by_partition(lake, personal, keys), "erasure-counts")
-    entries = _per_table(
-        before,
-        [(table.layer, table.name) for table in personal],
-        rows_before="sum(row_count)",
-        rows_removed="sum(subject_rows)",
-        rows_after="sum(row_count - subject_rows)",
-    )
-    logged = Change(tables.ERASURE_AUDIT, entries.withColumn("erasure_id", F.lit(erasure_ids[0])), erasure_ids[:1])
-    lake.commit([*_removals(lake, personal, keys, before), logged])
-    if leftovers := [folder for table in personal for folder in lake.leftovers(table)]:
-        log.warning("Stopped jobs left copies that erasure does not touch; verify or remove them: %s", leftovers)
+    with scratch_scope(lake.spark):
+        before = materialize(_count_by_partition(lake, personal, keys), "erasure-counts")
+        entries = _per_table(
+            before,
+            [(table.layer, table.name) for table in personal],
+            rows_before="sum(row_count)",
+            rows_removed="sum(subject_rows)",
+            rows_after="sum(row_count - subject_rows)",
+        )
+        logged = Change(tables.ERASURE_AUDIT, entries.withColumn("erasure_id", F.lit(erasure_ids[0])), ())
+        lake.commit([*_removals(lake, personal, keys, before), logged])
+        _erase_from_leftovers(lake, keys)
 
     rows_after = "max_by(rows_after, erasure_id)"
     audit = summarise(
@@ -95,8 +100,10 @@ def verify_erasure(lake: Lakehouse, source: str | None = None) -> DataFrame:
     """Search files, current or left behind, for the stored keys; one row per table searched.
 
     Deliveries in `source` are reported as layer 'raw': they belong to their sender and erasure leaves
-    them alone. The paths of all files that hold a subject are stored as the erasure findings.
+    them alone. The paths of all files that hold a subject are stored as the erasure findings. A file
+    that cannot be read fails the search by name.
     """
+    lake.recover(*tables.ALL_TABLES)
     keys, scans = lake.read(tables.ERASURE_KEYS), list(_file_scans(lake, source))
     rows = union_all(_keys_of(scan, layer, table, "_metadata.file_path") for layer, table, scan in scans)
     files = count_subjects(rows, keys, [*_TABLE, "file_path"])
@@ -145,15 +152,40 @@ def _check_audit(audit: DataFrame, after: DataFrame) -> None:
         raise ControlTotalError(f"Storage does not match the erasure audit: {mismatches}.")
 
 
+def _leftover_scans(lake: Lakehouse) -> Iterator[tuple[Table, DataFrame]]:
+    """What stopped jobs left of personal tables, including those whose first write never finished."""
+    for table in tables.ALL_TABLES:
+        if table.subject_key and (rows := leftover_rows(lake, table)) is not None:
+            yield table, rows
+
+
+def _erase_from_leftovers(lake: Lakehouse, keys: DataFrame) -> None:
+    """Rewrite each leftover folder that holds a subject, just as a partition is. Its other rows stay."""
+
+    def rewrite(table: Table, folder: str) -> None:
+        others = without_subjects(lake.spark.read.parquet(literal(folder)), keys, table.subject_key)
+        materialize(others, "survivors").write.parquet(folder, "overwrite")
+
+    for table, rows in _leftover_scans(lake):
+        located = rows.selectExpr(table.subject_key, "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS folder")
+        holding = mark_subjects(located, keys, table.subject_key).where("is_subject").select("folder").distinct()
+        folders = sorted((unquote(row.folder) for row in holding.collect()), key=_depth, reverse=True)
+        # An unfinished write can lie within another leftover, so deeper folders go first.
+        for _, level in groupby(folders, _depth):
+            concurrently(lake.spark, [partial(rewrite, table, folder) for folder in level])
+
+
+def _depth(path: str) -> int:
+    return path.count("/")
+
+
 def _file_scans(lake: Lakehouse, source: str | None) -> Iterator[tuple[str, Table, DataFrame]]:
     """The layer, table and rows of every set of files that may hold a subject."""
     for table in personal_tables(lake):
         yield table.layer, table, lake.spark.read.schema(table.columns).parquet(lake.path(table))
-        if leftovers := lake.leftovers(table):
-            # A killed task leaves a file without a footer, which no Parquet reader can open.
-            lenient = lake.spark.read.options(recursiveFileLookup="true", ignoreCorruptFiles="true")
-            yield table.layer, table, lenient.schema(table.columns).parquet(*leftovers)
-    for feed in feeds.CORE_FEEDS if source else ():
+    for table, rows in _leftover_scans(lake):
+        yield table.layer, table, rows
+    for feed in (*feeds.CORE_FEEDS, *feeds.SIDE_FEEDS) if source else ():
         table = tables.landing_table(feed)
-        if table.subject_key and feed_path(lake.spark, source, feed):
+        if table.subject_key and feed_paths(lake.spark, source, feed):
             yield "raw", table, scan_feed(lake.spark, source, feed)

@@ -1,15 +1,16 @@
-"""Changing stored readings without reloading history.
+"""Changing stored readings at the cost of what changes.
 
-All copies of a reading share its day, so only the days that new rows touch are read and rewritten.
-The readings, the totals made from them and the record of the load are committed together: after a
-stop they have all changed or none has.
+All copies of a reading share its day, so arrivals are compared only with the stored rows of their days.
+Readings with a new key are appended; a day is rewritten only if one of its stored rows is displaced, and
+only the totals of the meters concerned are computed again. The readings, the totals made from them and
+the record of the load are committed together: after a stop they have all changed or none has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter, or_
 
@@ -17,81 +18,155 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators import star
-from meterlake.operators.frames import days_in, labels, union_all
+from meterlake.operators.cleaning import filed_by_day
+from meterlake.operators.duplicates import READING_KEY, collapse_duplicates, precedence
+from meterlake.operators.frames import days_in, union_all
 from meterlake.operators.validation import ORPHAN_METER, accepted_readings, quarantine_rows, validate_readings
 from meterlake.periods import CALENDAR_END, CALENDAR_START
-from meterlake.plans.silver import filed_by_day, sort_out
+from meterlake.plans.silver import READING_TABLES
 from meterlake.plans.suppression import suppress
-from meterlake.session import materialize, scratch_scope
+from meterlake.session import concurrently, materialize, scratch_scope
 from meterlake.sources import tables
 from meterlake.sources.lakehouse import Change, Lakehouse
+from meterlake.sources.tables import Table
 
-_MAINTAINED = (tables.READINGS, tables.QUARANTINE, tables.DAILY_CONSUMPTION, tables.LOADED_DELIVERIES)
+MAINTAINED = (*READING_TABLES, tables.FACT_CONSUMPTION, tables.DIM_DATE)
+
+_KEY = list(READING_KEY)
+_METER_DAY = ["meter_id", "date"]
 
 
 def load_deliveries(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) -> list[tuple[str, date]]:
-    """Merge those of the deliveries that have not been loaded yet, and return their feeds and days."""
-    lake.recover(*_MAINTAINED)
-    loaded = lake.read_or_empty(tables.LOADED_DELIVERIES)
-    new = sorted(map(tuple, conformed.select(*loaded.columns).subtract(loaded).collect()))
+    """Merge those of some complete deliveries that have not been loaded yet, and return their feeds and days.
+
+    This is for readings that come as tables. Files, which may come in parts or twice, go to `load_files`.
+    """
+    lake.recover(*MAINTAINED)
+    loaded = lake.read_or_empty(tables.LOADED_DELIVERIES).select("feed", "batch_date")
+    new = sorted(map(tuple, conformed.select(*loaded.columns).distinct().subtract(loaded).collect()))
     if new:
         wanted = (
             (F.col("feed") == feed) & F.col("batch_date").isin([day for _, day in deliveries])
             for feed, deliveries in groupby(new, key=itemgetter(0))
         )
-        receipt = Change(tables.LOADED_DELIVERIES, loaded.union(labels(lake.spark, loaded.columns, new)))
-        merge_readings(lake, conformed.where(reduce(or_, wanted)), meters, receipt)
+        arrivals = conformed.where(reduce(or_, wanted))
+        with scratch_scope(lake.spark):
+            lake.commit([*merge_readings(lake, arrivals, meters), delivery_receipt(lake, arrivals)])
     return new
 
 
-def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame, receipt: Change) -> None:
-    """Upsert readings into the clean and quarantine tables, and commit `receipt` with them.
+def delivery_receipt(lake: Lakehouse, conformed: DataFrame) -> Change:
+    """Record the deliveries of some readings, and the days that each holds."""
+    loaded = lake.read_or_empty(tables.LOADED_DELIVERIES)
+    held = filed_by_day(conformed).select(*loaded.columns).distinct()
+    return Change(tables.LOADED_DELIVERIES, held.subtract(loaded), ())
+
 
-    A new row that wins its key replaces the stored one, in whichever of the two tables that is.
+def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) -> list[Change]:
+    """The changes that upsert readings into the clean and quarantine tables and what is made from them.
+
+    A new row that wins its key replaces the stored one, in whichever of the two tables that is. The
+    changes use scratch space, so commit them in the same scope.
     """
-    arrivals = suppress(lake, tables.READINGS, filed_by_day(conformed))
+    arrivals = _tagged(lake, filed_by_day(conformed), meters)
     days = days_in(arrivals)
-    stored = [lake.read_or_empty(table, days) for table in (tables.READINGS, tables.QUARANTINE)]
-    contenders = union_all(rows.selectExpr(*arrivals.columns) for rows in (arrivals, *stored))
-    with scratch_scope(lake.spark):
-        tagged = materialize(sort_out(contenders, meters), "tagged")
-        lake.commit([*_day_changes(lake, accepted_readings(tagged), quarantine_rows(tagged), days), receipt])
+    stored = {table: lake.read_or_empty(table, days) for table in (tables.READINGS, tables.QUARANTINE)}
+    holders = union_all(
+        rows.selectExpr(*_KEY, "date", f"{precedence()} AS held", f"'{table}' AS holder")
+        for table, rows in stored.items()
+    )
+    contests = holders.join(arrivals.selectExpr(*_KEY, f"{precedence()} AS offered"), _KEY)
+    contests = materialize(contests.selectExpr(*_KEY, "date", "holder", "offered < held AS is_won"), "contests")
+
+    # Rows without a key contest nothing, and would all meet in one task of the join.
+    keyed, keyless = arrivals.dropna(subset=_KEY), arrivals.where("meter_id IS NULL OR read_timestamp IS NULL")
+    winners = keyed.join(contests.where("NOT is_won"), _KEY, "anti").unionByName(keyless)
+    added = {tables.READINGS: accepted_readings(winners), tables.QUARANTINE: quarantine_rows(winners)}
+    displaced = {table: contests.where(f"is_won AND holder = '{table}'") for table in stored}
+
+    def upsert(table: Table) -> Change:
+        rewritten = days_in(displaced[table])
+        kept = lake.read_or_empty(table, rewritten).join(displaced[table], _KEY, "anti")
+        return Change(table, kept.unionByName(added[table].selectExpr(*kept.columns)), rewritten)
+
+    def totals() -> list[Change]:
+        clean, gone = added[tables.READINGS], displaced[tables.READINGS]
+        touched = materialize(clean.select(_METER_DAY).union(gone.select(_METER_DAY)).distinct(), "touched")
+        kept = stored[tables.READINGS].join(touched, _METER_DAY, "semi").join(gone, _KEY, "anti")
+        return _total_changes(lake, kept.unionByName(clean.selectExpr(*kept.columns)), days_in(touched), touched)
+
+    *upserts, derived = concurrently(lake.spark, [*(partial(upsert, table) for table in stored), totals])
+    return [*upserts, *derived]
+
+
+def rebuild_days(lake: Lakehouse, conformed: DataFrame, meters: DataFrame, days: Sequence[date]) -> list[Change]:
+    """The changes that make some days anew from `conformed`, which must hold all their delivered readings."""
+    tagged = _tagged(lake, filed_by_day(conformed).where(F.col("date").isin(days)), meters)
+    clean = accepted_readings(tagged)
+    readings = [Change(tables.READINGS, clean, days), Change(tables.QUARANTINE, quarantine_rows(tagged), days)]
+    return readings + _total_changes(lake, clean, days)
 
 
 def replay_quarantine(lake: Lakehouse, meters: DataFrame) -> DataFrame:
     """Validate the quarantined orphans again, now that the register has grown.
 
-    Returns those whose meter is now known. Their `outcome` is 'released' or their new reason.
+    Stores and returns those whose meter is now known. Their `outcome` is 'released' or their new reason.
     """
-    lake.recover(*_MAINTAINED)
+    lake.recover(*MAINTAINED)
     is_orphan = f"reject_reason <=> '{ORPHAN_METER}'"
-    retried = validate_readings(lake.read(tables.QUARANTINE).where(is_orphan), meters)
-    adopted = materialize(retried.where(f"NOT {is_orphan}"), "adopted")
-    days = days_in(adopted)
-    if days:
-        held = lake.read(tables.QUARANTINE, days)
+    with scratch_scope(lake.spark):
+        retried = validate_readings(lake.read(tables.QUARANTINE).where(is_orphan), meters)
+        adopted = materialize(retried.where(f"NOT {is_orphan}"), "adopted")
+        if not (days := days_in(adopted)):
+            return lake.empty(tables.ADOPTED_READINGS)
+
+        held, released = lake.read(tables.QUARANTINE, days), accepted_readings(adopted)
         still_held = quarantine_rows(validate_readings(held.where(is_orphan), meters))
-        clean = lake.read(tables.READINGS, days).unionByName(accepted_readings(adopted))
-        lake.commit(_day_changes(lake, clean, held.where(f"NOT {is_orphan}").unionByName(still_held), days))
-    return adopted.selectExpr("* EXCEPT (reject_reason, date)", "coalesce(reject_reason, 'released') AS outcome")
+        touched = released.select(_METER_DAY).distinct()
+        clean = lake.read(tables.READINGS, days).join(touched, _METER_DAY, "semi").unionByName(released)
+        report = adopted.selectExpr("*", "coalesce(reject_reason, 'released') AS outcome")
+        lake.commit(
+            [
+                Change(tables.READINGS, released, ()),
+                Change(tables.QUARANTINE, held.where(f"NOT {is_orphan}").unionByName(still_held), days),
+                Change(tables.ADOPTED_READINGS, report),
+                *_total_changes(lake, clean, days, touched),
+            ]
+        )
+    return lake.read(tables.ADOPTED_READINGS)
 
 
 def keep_daily_totals(lake: Lakehouse) -> None:
     """Start the table of meter-day totals from the readings stored so far. Merges then maintain it."""
-    lake.recover(*_MAINTAINED)
+    lake.recover(*MAINTAINED)
     if not lake.exists(tables.DAILY_CONSUMPTION):
         lake.commit([Change(tables.DAILY_CONSUMPTION, star.daily_rollup(lake.read_or_empty(tables.READINGS)))])
 
 
-def _day_changes(lake: Lakehouse, clean: DataFrame, rejected: DataFrame, days: Sequence[date]) -> list[Change]:
-    """The new content of some days in both reading tables and in every stored table made from them."""
-    changes = [Change(tables.READINGS, clean, days), Change(tables.QUARANTINE, rejected, days)]
-    daily = star.daily_rollup(clean)
-    if lake.exists(tables.DAILY_CONSUMPTION):
-        changes.append(Change(tables.DAILY_CONSUMPTION, daily, days))
-    if lake.exists(tables.FACT_CONSUMPTION):
+def _tagged(lake: Lakehouse, filed: DataFrame, meters: DataFrame) -> DataFrame:
+    """Deduplicate, then validate, so that a bad survivor displaces a good duplicate."""
+    allowed = suppress(lake, tables.READINGS, filed.drop("batch_date", "feed"))
+    return materialize(validate_readings(collapse_duplicates(allowed), meters), "tagged")
+
+
+def _total_changes(
+    lake: Lakehouse, clean: DataFrame, days: Sequence[date], touched: DataFrame | None = None
+) -> list[Change]:
+    """Update the stored totals of some days, or of their `touched` meters, whose readings are all in `clean`."""
+
+    def change(table: Table, rows: DataFrame) -> Change:
+        if touched is not None:
+            rows = rows.unionByName(lake.read(table, days).join(touched, _METER_DAY, "anti"))
+        return Change(table, rows, days)
+
+    changes, daily = [], star.daily_rollup(clean)
+    if days and lake.exists(tables.DAILY_CONSUMPTION):
+        changes.append(change(tables.DAILY_CONSUMPTION, daily))
+    if days and lake.exists(tables.FACT_CONSUMPTION):
         facts = star.fact_consumption(daily, lake.read(tables.DIM_METER), lake.read(tables.DIM_CUSTOMER))
-        dates = lake.read_or_empty(tables.DIM_DATE).select("date").union(clean.select("date"))
-        changes.append(Change(tables.FACT_CONSUMPTION, facts, days))
-        changes.append(Change(tables.DIM_DATE, star.dim_date(dates, CALENDAR_START, CALENDAR_END)))
+        changes.append(change(tables.FACT_CONSUMPTION, facts))
+        calendar = lake.read_or_empty(tables.DIM_DATE).select("date")
+        if not set(days) <= set(days_in(calendar)):
+            widened = star.dim_date(calendar.union(clean.select("date")), CALENDAR_START, CALENDAR_END)
+            changes.append(Change(tables.DIM_DATE, widened))
     return changes

@@ -11,20 +11,18 @@ from pyspark.sql import functions as F
 
 from meterlake.dataset import StoredDataset
 from meterlake.errors import MeterlakeError
-from meterlake.operators.conform import DRIFT_LAYOUT, MAIN_LAYOUT
 from meterlake.periods import HISTORY_START
 from meterlake.plans import bronze, gold, silver
-from meterlake.plans.customer_history import restate_facts, stored_start
-from meterlake.plans.incremental import load_deliveries, replay_quarantine
+from meterlake.plans.customer_history import revise_history
+from meterlake.plans.incremental import replay_quarantine
+from meterlake.plans.redelivery import load_files
 from meterlake.session import concurrently
 from meterlake.sources import feeds, tables
-from meterlake.sources.deliveries import delivery_days, feed_path, scan_feed
+from meterlake.sources.deliveries import scan_feed
 from meterlake.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
-_READING_FEEDS = {feeds.READINGS: MAIN_LAYOUT, feeds.READINGS_DRIFT: DRIFT_LAYOUT}
-
 
 def run_full_load(
     spark: SparkSession,
@@ -60,15 +58,14 @@ def run_full_load(
     return layers
 
 
-def run_increment(spark: SparkSession, source: str, target: str) -> list[tuple[str, date]]:
+def run_increment(spark: SparkSession, source: str, target: str) -> list[str]:
     """Bring a loaded lakehouse up to date without touching the readings of days that did not change.
 
-    Records and dimensions are rebuilt, new reading deliveries are merged, orphans whose meters have
-    been registered are released, and facts follow backdated customer changes. Returns the deliveries
-    that were new.
+    Records and dimensions are rebuilt, facts follow backdated customer changes, new and corrected
+    reading files are merged whatever their day, and orphans whose meters have been registered are
+    released. Returns the reading files that were loaded.
 
-    A day's delivery is loaded once, so it must be complete when it appears. Facts of earlier days keep
-    their account if a meter changes hands; a full load moves them.
+    Facts of earlier days keep their account if a meter changes hands; a full load moves them.
     """
     lake = _open_for_loading(spark, target)
     last = _last_finished_layer(lake)
@@ -77,16 +74,14 @@ def run_increment(spark: SparkSession, source: str, target: str) -> list[tuple[s
 
     bronze.land_sources(lake, source, [feed for feed in feeds.CORE_FEEDS if not feed.daily])
     bronze.land_side_feeds(lake, source)
-    landed = _land_new_deliveries(lake, source)
-
     stored = StoredDataset(lake)
     concurrently(spark, [partial(silver.store_records, lake, stored, table) for table in silver.RECORD_TABLES])
-    gold.store_record_tables(lake, stored, _changes(lake, source), stored_start(lake))
-    new = load_deliveries(lake, stored.conformed.where(F.col("batch_date").isin(landed)), stored.meters)
+    gold.store_record_tables(lake, stored)
+    revise_history(lake, stored.customers, _changes(lake, source))
+    loaded = load_files(lake, source, stored.meters)
     replay_quarantine(lake, stored.meters)
-    restate_facts(lake)
     gold.store_calendar(lake, stored.invoices)
-    return new
+    return loaded
 
 
 def _open_for_loading(spark: SparkSession, target: str) -> Lakehouse:
@@ -95,21 +90,7 @@ def _open_for_loading(spark: SparkSession, target: str) -> Lakehouse:
     return lake
 
 
-def _land_new_deliveries(lake: Lakehouse, source: str) -> list[date]:
-    """Land the reading deliveries that silver does not hold yet, and return their days."""
-    loaded = set(map(tuple, lake.read(tables.LOADED_DELIVERIES).collect()))
-    landed = []
-    for feed, layout in _READING_FEEDS.items():
-        if days := [day for day in delivery_days(lake.spark, source, feed) if (layout.feed, day) not in loaded]:
-            log.info("Landing %d new deliveries of %s", len(days), feed.name)
-            bronze.land_feed(lake, source, feed, days)
-            landed += days
-    return landed
-
-
 def _changes(lake: Lakehouse, source: str) -> DataFrame:
-    if feed_path(lake.spark, source, feeds.CUSTOMER_CHANGES) is None:
-        return lake.empty(tables.CHANGE_LOG)
     return scan_feed(lake.spark, source, feeds.CUSTOMER_CHANGES)
 
 

@@ -6,19 +6,18 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlake.dataset import Dataset
 from meterlake.errors import ControlTotalError
-from meterlake.functions.times import utc_day
 from meterlake.operators import conform
-from meterlake.operators.duplicates import collapse_duplicates
+from meterlake.operators.cleaning import count_meter_days, filed_by_day, mark_duplicates_by_day
+from meterlake.operators.frames import first_match, summarise, union_all
 from meterlake.operators.star import daily_rollup
-from meterlake.operators.validation import accepted_readings, quarantine_rows, validate_readings
+from meterlake.operators.validation import quarantine_rows, unregistered_meters, validate_by_exception, with_flags
 from meterlake.session import concurrently, materialize, scratch_scope
 from meterlake.sources import feeds, tables
 from meterlake.sources.feeds import Feed
-from meterlake.sources.lakehouse import Lakehouse
+from meterlake.sources.lakehouse import Change, Lakehouse
 from meterlake.sources.tables import Table
 
 # The silver tables that have one row per delivered row, with their feed and its cleaning.
@@ -30,16 +29,8 @@ RECORD_TABLES: dict[Table, tuple[Feed, Callable[[DataFrame], DataFrame]]] = {
     tables.PAYMENTS: (feeds.PAYMENTS, conform.standardise_payments),
 }
 
-
-def filed_by_day(conformed: DataFrame) -> DataFrame:
-    """The reading columns and the `date` under which a row is stored."""
-    day = F.coalesce(utc_day("read_timestamp"), "batch_date")
-    return conformed.withColumn("date", day).drop("batch_date", "feed")
-
-
-def sort_out(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """Deduplicate, then validate, so that a bad survivor displaces a good duplicate."""
-    return validate_readings(collapse_duplicates(readings), meters)
+# The tables that change together whenever readings do.
+READING_TABLES = (tables.READINGS, tables.QUARANTINE, tables.DAILY_CONSUMPTION, tables.LOADED_DELIVERIES)
 
 
 def store_records(lake: Lakehouse, bronze: Dataset, table: Table) -> None:
@@ -48,34 +39,57 @@ def store_records(lake: Lakehouse, bronze: Dataset, table: Table) -> None:
     lake.replace(table, standardise(bronze.raw(feed)))
 
 
-def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) -> None:
-    """Replace the clean readings and the quarantine.
+def sort_out(filed: DataFrame, counts: DataFrame, meters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All readings by day, with `is_duplicate` and `reject_reason`; and the meters that are not registered.
 
-    Fails unless the landed readings equal the duplicates plus the rows now stored in the two tables.
+    `counts` is their `count_meter_days`. It is joined to the register in their place, so that the readings
+    themselves are shuffled only once.
     """
+    meter_days = summarise(counts, ["date", "meter_id"], row_count="sum(row_count)")
+    days = summarise(meter_days, ["date"], total="sum(row_count)", most="max(row_count)")
+    sizes, unregistered = concurrently(
+        filed.sparkSession,
+        [
+            days.selectExpr("coalesce(max(total), 0)", "coalesce(max(most), 0)").first,
+            partial(materialize, unregistered_meters(counts, meters), "unregistered"),
+        ],
+    )
+    return mark_duplicates_by_day(validate_by_exception(filed, unregistered), *sizes), unregistered
 
-    def store_and_count(table: Table, rows: DataFrame) -> int:
-        return lake.store(table, rows).count()
-
-    def record_and_count() -> int:
-        lake.replace(tables.LOADED_DELIVERIES, conformed.select("feed", "batch_date").distinct())
-        return conformed.count()
-
-    with scratch_scope(lake.spark):
-        tagged = materialize(sort_out(filed_by_day(conformed), meters), "tagged")
-        clean, quarantined, duplicates, landed = concurrently(
-            lake.spark,
-            [
-                partial(store_and_count, tables.READINGS, accepted_readings(tagged)),
-                partial(store_and_count, tables.QUARANTINE, quarantine_rows(tagged)),
-                lambda: tagged.selectExpr("coalesce(sum(duplicates), 0)").first()[0],
-                record_and_count,
-            ],
-        )
-    if landed != duplicates + clean + quarantined:
-        raise ControlTotalError(f"Readings do not balance: {landed=}, {duplicates=}, {clean=}, {quarantined=}.")
-    if lake.exists(tables.DAILY_CONSUMPTION):
-        lake.replace(tables.DAILY_CONSUMPTION, daily_rollup(lake.read(tables.READINGS)))
+
+def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) -> None:
+    """Replace the clean readings and the quarantine. A bad survivor displaces a good duplicate.
+
+    Fails, and changes nothing, unless the landed readings equal the duplicates plus the rows written
+    for the two tables.
+    """
+    lake.recover(*READING_TABLES)
+    filed = filed_by_day(conformed)
+    with scratch_scope(lake.spark), lake.transaction() as stage:
+        counts = materialize(count_meter_days(filed), "meter-days")
+        tagged, unregistered = sort_out(filed, counts, meters)
+        set_aside_as = first_match({"duplicates": "is_duplicate", "rejects": "reject_reason IS NOT NULL"})
+        others = stage.add_part(tables.READINGS, with_flags(tagged), set_aside_as)
+
+        rejects = validate_by_exception(others.where("part = 'rejects'"), unregistered)
+        changes = [
+            Change(tables.QUARANTINE, quarantine_rows(rejects), arranged=True),
+            Change(tables.LOADED_DELIVERIES, counts.selectExpr(*tables.LOADED_DELIVERIES.types).distinct()),
+        ]
+        clean = stage.read(tables.READINGS)
+        if lake.exists(tables.DAILY_CONSUMPTION):
+            changes.append(Change(tables.DAILY_CONSUMPTION, daily_rollup(clean)))
+        stage.add(*changes)
+        duplicates = others.where("part = 'duplicates'")
+        _check_balance(counts, duplicates=duplicates, clean=clean, quarantined=stage.read(tables.QUARANTINE))
+
+
+def _check_balance(landed: DataFrame, **outcomes: DataFrame) -> None:
+    totals = [landed.selectExpr("'landed' AS name", "coalesce(sum(row_count), 0) AS total")]
+    totals += [rows.selectExpr(f"'{name}' AS name", "count(*) AS total") for name, rows in outcomes.items()]
+    found = dict(union_all(totals).collect())
+    if found["landed"] != sum(found[name] for name in outcomes):
+        raise ControlTotalError(f"Readings do not balance: {found}.")
 
 
 def build_silver(lake: Lakehouse, bronze: Dataset) -> None:

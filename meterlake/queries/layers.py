@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.dataset import open_dataset
 from meterlake.operators import star
 from meterlake.operators.history import version_log, with_text_end
-from meterlake.operators.validation import quarantine_rows
 from meterlake.periods import CALENDAR_END, CALENDAR_START, HISTORY_START
 from meterlake.plans import customer_history, gold, silver
 from meterlake.plans.controls import layer_totals
@@ -38,10 +37,10 @@ def silver_readings(spark: SparkSession, data_dir: str, *, target: str | None =
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Store and return every rejected reading with its one reason."""
-    data = open_dataset(spark, data_dir)
-    tagged = silver.sort_out(silver.filed_by_day(data.conformed), data.raw(feeds.METERS))
-    return output_lake(spark, target).store(tables.QUARANTINE, quarantine_rows(tagged)).drop("date")
+    """Store the clean readings and the quarantine, and return every rejected reading with its one reason."""
+    data, lake = open_dataset(spark, data_dir), output_lake(spark, target)
+    silver.store_readings(lake, data.conformed, data.raw(feeds.METERS))
+    return lake.read(tables.QUARANTINE).drop("date")
 
 
 def _silver_records(spark: SparkSession, data_dir: str, target: str | None, table: Table) -> DataFrame:

@@ -67,7 +67,7 @@ def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings caught in quarantine against the numbers that the manifests declare."""
-    return quality.reconcile_manifest(open_dataset(spark, data_dir).quarantine, manifest_entries(spark, data_dir))
+    return quality.reconcile_manifest(open_dataset(spark, data_dir).reason_counts, manifest_entries(spark, data_dir))
 
 
 def defect_scorecard(

@@ -1,23 +1,20 @@
 """Readers of delivered CSV and JSON files.
 
-A source folder holds each feed as a folder (`customers/`) or as one file (`customers.csv`). A daily
-feed names the day of each delivery in a subfolder (`readings/batch_date=2024-10-01/`) or in the
-file's name (`readings/readings_20241001.csv`).
+A source folder holds each feed as a folder (`customers/`), as one file (`customers.csv`), or both. Every
+visible file under the folder is read, whatever its name or depth. A daily feed names the day of each file
+in a folder above it (`readings/batch_date=2024-10-01/`) or else in its own name (`readings_20241001.csv`).
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.errors import MeterlakeError
-from meterlake.sizes import estimated_bytes, max_task_bytes
 from meterlake.sources.feeds import Feed
-from meterlake.sources.folders import Folders
+from meterlake.sources.folders import File, Folders, literal
 
 # RFC 4180 in UTF-8, with surrounding spaces kept. Readers and writers share it.
 CSV_DIALECT = {
@@ -29,39 +26,29 @@ CSV_DIALECT = {
 }
 
 # Spark binds CSV columns by position and pads or cuts rows of the wrong length; these options make
-# both an error. Quoted values may span lines, at the price of one task per file.
+# both an error.
 STRICT_CSV = {**CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
 
 _JSON_ARRAYS = {"multiLine": "true", "mode": "FAILFAST"}
 
 LINEAGE_COLUMNS = ("_source_file", "_ingested_at")
 
-_DAY_IN_NAME = r"(?<!\d)(\d{8}|\d{4}-\d\d-\d\d)(?!\d)"
-_FLAT_FILES = "[!._]*.csv*"
+# The folder is tried first because it needs no regular expression, and this runs for every row.
+_DELIVERY_DAY = r"""coalesce(
+    IF(contains(_metadata.file_path, '/batch_date='),
+        try_cast(left(substring_index(_metadata.file_path, '/batch_date=', -1), 10) AS date),
+        try_to_date(replace(regexp_extract(_metadata.file_name, r'(?<!\d)(\d{8}|\d{4}-\d\d-\d\d)(?!\d)'), '-'),
+            'yyyyMMdd')),
+    raise_error(concat('No delivery day can be read from the name ', _metadata.file_path)))"""
 
 
-def scan_csv_raw(spark: SparkSession, path: str, columns: str, parts: Sequence[str] | None = None) -> DataFrame:
-    """Read a file or folder of headed CSV, or some `parts` of the folder, with declared columns.
+def scan_csv_raw(spark: SparkSession, paths: str | list[str], columns: str, multiline: bool = True) -> DataFrame:
+    """Read files or folders of headed CSV with declared columns.
 
-    An empty field is null; another header is an error.
+    An empty field is null; another header is an error. With `multiline`, quoted values may span lines, at
+    the price of one task per file.
     """
-    paths, base = ([path], {}) if parts is None else (list(parts), {"basePath": path})
-    reader = spark.read.schema(columns).options(**STRICT_CSV, **base)
-    rows = reader.csv(paths)
-    return reader.option("multiLine", "false").csv(paths) if _should_split(rows, paths) else rows
-
-
-def _should_split(rows: DataFrame, paths: list[str]) -> bool:
-    """Whether a file is too large for one task, and every record is a line, so that files can be cut.
-
-    A value that spans lines leaves an odd number of quotes on its first line. The cheap tests come first.
-    """
-    spark = rows.sparkSession
-    limit = max_task_bytes(spark)
-    if estimated_bytes(rows) <= limit or spark.read.load(paths, "binaryFile").where(f"length > {limit}").isEmpty():
-        return False
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return spark.read.text(paths).where(f"({quotes}) % 2 = 1").count() == 0
+    return spark.read.schema(columns).options(**STRICT_CSV).csv(paths, multiLine=multiline)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -69,75 +56,74 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_DIALECT, multiLine="true", inferSchema="true").csv(path)
 
 
-def scan_json_array(spark: SparkSession, path: str, columns: str) -> DataFrame:
+def scan_json_array(spark: SparkSession, paths: str | list[str], columns: str) -> DataFrame:
     """Read files that each hold one JSON array over many lines, one row per element."""
-    return spark.read.schema(columns).options(**_JSON_ARRAYS).json(path)
+    return spark.read.schema(columns).options(**_JSON_ARRAYS).json(paths)
 
 
-def feed_path(spark: SparkSession, source: str, feed: Feed) -> str | None:
-    """Where a feed lies in a source folder, or None if it has not been delivered."""
+def feed_paths(spark: SparkSession, source: str, feed: Feed) -> list[str]:
+    """Where a feed lies in a source folder; nowhere if it has not been delivered."""
     folders = Folders(spark, source)
     candidates = (f"{source}/{feed.name}", f"{source}/{feed.name}.{feed.file_format}")
-    return next((path for path in candidates if folders.exists(path)), None)
-
+    return [path for path in candidates if folders.exists(path)]
 
-def delivery_days(spark: SparkSession, source: str, feed: Feed) -> list[date]:
-    """The days for which a daily feed has been delivered, going by names alone."""
-    path = feed_path(spark, source, feed)
-    return sorted(set(_deliveries(spark, path).values())) if path else []
 
-
-def _deliveries(spark: SparkSession, path: str) -> dict[str, date]:
-    """The day of each file or subfolder in a daily feed's folder."""
-    names = Folders(spark, path).names(path, f"{{batch_date=*,{_FLAT_FILES}}}")
-    days = {name: re.search(_DAY_IN_NAME, name) for name in names}
-    if undated := [name for name, day in days.items() if day is None]:
-        raise MeterlakeError(f"No delivery day can be read from the names {undated} in {path}.")
-    return {f"{path}/{name}": date.fromisoformat(day[1]) for name, day in days.items()}
+def delivered_files(spark: SparkSession, source: str, feed: Feed) -> list[File]:
+    """Every file of a feed. Only an optional feed may be absent."""
+    paths = feed_paths(spark, source, feed)
+    if not paths and not feed.optional:
+        raise FileNotFoundError(f"{source} holds no delivery of {feed.name}.")
+    folders = Folders(spark, source)
+    return [file for path in paths for file in folders.files(path)]
 
 
-def scan_feed(spark: SparkSession, source: str, feed: Feed, days: Collection[date] | None = None) -> DataFrame:
-    """Read every delivery of a feed, or only the files of the given days."""
-    path = feed_path(spark, source, feed)
-    if path is None:
-        raise FileNotFoundError(f"{source} holds no delivery of {feed.name}.")
+def scan_files(spark: SparkSession, feed: Feed, files: Sequence[File]) -> DataFrame:
+    """Read exactly these files of a feed."""
+    paths = [literal(file.path) for file in files]
     if feed.file_format == "json":
-        return scan_json_array(spark, path, feed.columns)
+        return scan_json_array(spark, paths, feed.columns)
+    return _as_delivered(scan_csv_raw(spark, paths, feed.file_columns, feed.multiline), feed)
 
-    parts = None if days is None else [part for part, day in _deliveries(spark, path).items() if day in days]
-    if not _names_days_in_files(spark, path, feed):
-        return scan_csv_raw(spark, path, feed.columns, parts)
-    files = list(_deliveries(spark, path)) if parts is None else parts
-    return _with_day_of_file(scan_csv_raw(spark, path, feed.file_columns, files))
 
+def scan_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
+    """Read every delivery of a feed."""
+    return scan_files(spark, feed, delivered_files(spark, source, feed))
 
-def stream_feed(spark: SparkSession, source: str, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
-    """Read the files of a feed's folder as they arrive, oldest first.
 
-    A daily feed whose folder is still empty is expected to come in a subfolder per day.
-    """
+def stream_feed(spark: SparkSession, source: str, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
+    """Read the files under a feed's folder as they arrive, oldest first, just as a load would."""
     path = f"{source}/{feed.name}"
     if not Folders(spark, path).exists(path):
         raise FileNotFoundError(f"A stream needs the folder {path}, even while it is empty.")
-    options = STRICT_CSV if feed.file_format == "csv" else _JSON_ARRAYS
-    reader = spark.readStream.format(feed.file_format).options(**options)
+    reader = spark.readStream.schema(feed.file_columns).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    if _names_days_in_files(spark, path, feed):
-        return _with_day_of_file(reader.schema(feed.file_columns).load(path))
-    return reader.schema(feed.columns).load(path)
-
+    if feed.file_format == "json":
+        return reader.options(**_JSON_ARRAYS).json(path)
+    return _as_delivered(reader.options(**STRICT_CSV).csv(path, multiLine=feed.multiline), feed)
 
-def _names_days_in_files(spark: SparkSession, path: str, feed: Feed) -> bool:
-    return feed.daily and bool(Folders(spark, path).names(path, _FLAT_FILES))
 
+def _as_delivered(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add the day of the delivery, and finish the line endings.
 
-def _with_day_of_file(rows: DataFrame) -> DataFrame:
-    day = f"replace(regexp_extract(_metadata.file_name, r'{_DAY_IN_NAME}'), '-')"
-    return rows.selectExpr("*", f"to_date({day}, 'yyyyMMdd') AS batch_date")
+    The parser takes a file's first line ending for all, and so leaves the CR of a later CRLF on the last value.
+    """
+    *others, last = rows.columns
+    ended = rf"IF(endswith({last}, '\r'), nullif(left({last}, length({last}) - 1), ''), {last}) AS {last}"
+    return rows.selectExpr(*others, ended, *([f"{_DELIVERY_DAY} AS batch_date"] if feed.daily else []))
 
 
 def add_lineage(rows: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
     """Record the load time and the file that held each row. `rows` must come straight from files."""
     load_time = F.current_timestamp() if ingested_at is None else F.lit(ingested_at)
     return rows.withColumns({"_source_file": F.expr("_metadata.file_path"), "_ingested_at": load_time})
+
+
+def name_in_feed(feed: Feed, path: str) -> str:
+    """A file's path within its feed's folder, which stays the same if the source is moved."""
+    return path.rpartition(f"/{feed.name}/")[2]
+
+
+def recorded_name_in_feed(feed: Feed, column: str) -> Column:
+    """`name_in_feed` for a path that Spark has recorded, which is percent-encoded."""
+    return F.expr(f"url_decode(replace(substring_index({column}, '/{feed.name}/', -1), '+', '%2B'))")

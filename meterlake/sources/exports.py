@@ -11,7 +11,8 @@ from meterlake.functions.parsing import ISO_DATE, ISO_TIME
 from meterlake.sources.deliveries import CSV_DIALECT, STRICT_CSV
 
 _TIME_LAYOUTS = {"dateFormat": ISO_DATE, "timestampFormat": ISO_TIME, "timeZone": "UTC"}
-_WRITE_OPTIONS = {"csv": CSV_DIALECT | _TIME_LAYOUTS, "json": {"ignoreNullFields": "false"} | _TIME_LAYOUTS}
+JSON_RECORDS = {"ignoreNullFields": "false"} | _TIME_LAYOUTS
+_WRITE_OPTIONS = {"csv": CSV_DIALECT | _TIME_LAYOUTS, "json": JSON_RECORDS}
 _READ_OPTIONS = {"csv": STRICT_CSV | _TIME_LAYOUTS, "json": {"mode": "FAILFAST"} | _TIME_LAYOUTS}
 
 EXPORT_FORMATS = tuple(_WRITE_OPTIONS)

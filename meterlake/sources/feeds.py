@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -10,6 +10,7 @@ class Feed:
     """One kind of delivered file.
 
     A daily feed comes in one delivery per `batch_date`. An optional one is empty until it first comes.
+    `multiline` allows line breaks in quoted CSV values; without it, a large file is shared between tasks.
     """
 
     name: str
@@ -17,6 +18,7 @@ class Feed:
     file_format: str = "csv"
     daily: bool = False
     optional: bool = False
+    multiline: bool = field(default=True, compare=False)
 
     @property
     def columns(self) -> str:
@@ -69,14 +71,20 @@ CUSTOMER_CHANGES = Feed(
     "customer_changes",
     "change_id bigint, account_id string, effective_date string, region string, tariff_id string, "
     "segment string, recorded_at timestamp",
+    optional=True,
 )
 ERASURE_REQUESTS = Feed("erasure_requests", "request_id bigint, account_id string, requested_at timestamp")
 ACCESS_GRANTS = Feed("access_grants", text_columns("principal", "grant_type", "grant_value"))
 FAULT_LABELS = Feed("fault_labels", "reading_id string, is_fault boolean")
+FIELD_READINGS = Feed(
+    "field_readings",
+    "reading_id bigint, " + text_columns("meter_id", "read_timestamp", "consumption_kwh", "read_type"),
+)
+METER_VERDICTS = Feed("meter_verdicts", "verdict_id bigint, meter_id string, decided_at timestamp, verdict string")
 DQ_MANIFESTS = Feed("dq_manifests", "manifest_id bigint, body string")
 
 # These make up the bronze layer.
 CORE_FEEDS = (READINGS, READINGS_DRIFT, CUSTOMERS, METERS, TARIFFS, INVOICES, PAYMENTS)
 
 # These serve single jobs, and are landed when they have been delivered.
-SIDE_FEEDS = (ERASURE_REQUESTS, ACCESS_GRANTS, FAULT_LABELS)
+SIDE_FEEDS = (ERASURE_REQUESTS, ACCESS_GRANTS, FAULT_LABELS, FIELD_READINGS, METER_VERDICTS)

@@ -1,4 +1,4 @@
-"""Folder listings and small marker files, on any file system that Spark can reach.
+"""Folder listings, moves and small marker files, on any file system that Spark can reach.
 
 This is the only module that deletes anything, and it deletes only folders that it has itself just
 made under a new, random name.
@@ -6,20 +6,40 @@ made under a new, random name.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection, Iterator
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from meterlake.errors import MeterlakeError
 
-MAX_SMALL_FILE_BYTES = 16 * 1024 * 1024
+
+class File(NamedTuple):
+    """A file's full path, its bytes, and when it was last changed, in epoch milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take some of its characters for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _is_visible(name: str) -> bool:
+    """Spark's rule: these prefixes mark metadata, and the suffix a copy in progress."""
+    return not name.startswith(("_", ".")) and not name.endswith("._COPYING_")
 
 
 class Folders:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
@@ -39,10 +59,19 @@ class Folders:
         found = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
         return [status.getPath().toString() for status in found]
 
+    def files(self, path: str) -> Iterator[File]:
+        """The file at a path, or the visible files under it at any depth."""
+        for status in self._system.listStatus(self._path(path)):
+            found = status.getPath().toString()
+            if not _is_visible(found.rsplit("/", 1)[1]):
+                continue
+            if status.isDirectory():
+                yield from self.files(found)
+            else:
+                yield File(found, status.getLen(), status.getModificationTime())
+
     def read_text(self, path: str) -> str:
-        """The content of one small UTF-8 file."""
-        if self._system.getFileStatus(self._path(path)).getLen() > MAX_SMALL_FILE_BYTES:
-            raise MeterlakeError(f"{path} is larger than {MAX_SMALL_FILE_BYTES} bytes.")
+        """The content of a marker file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -50,15 +79,34 @@ class Folders:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small file that appears complete or not at all."""
-        draft = self._path(f"{path}.{uuid4().hex}")
-        stream = self._system.create(draft, False)
+        """Create a marker file."""
+        stream = self._system.create(self._path(path))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise MeterlakeError(f"Could not create {path}.")
+
+    def copy(self, path: str, target: str) -> None:
+        """Stream a file to a new path, which may be on another file system."""
+        settings, to = self._system.getConf(), self._path(target)
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._system, self._path(path), to.getFileSystem(settings), to, False, False, settings)
+
+    def move(self, path: str, target: str, but: Collection[str] = ()) -> None:
+        """Rename a file or folder; if the target is a folder already, move in all entries `but` some.
+
+        Nothing is overwritten, and a move that was stopped can be repeated.
+        """
+        if not self.exists(target):
+            self._system.mkdirs(self._path(target).getParent())
+            if not self._system.rename(self._path(path), self._path(target)):
+                raise MeterlakeError(f"Could not move {path} to {target}.")
+        elif self._system.getFileStatus(self._path(target)).isDirectory():
+            for name in self.names(path):
+                if _is_visible(name) and name not in but:
+                    self.move(f"{path}/{name}", f"{target}/{name}")
+        else:
+            raise MeterlakeError(f"{target} is in the way of {path}.")
 
     def make(self, parent: str, label: str) -> str:
         """Make a folder with a new name under `parent`."""

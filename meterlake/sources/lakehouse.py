@@ -1,15 +1,17 @@
 """Reading and writing the declared tables under one root folder, as plain Parquet.
 
-Parquet has no update or delete, and Spark cannot overwrite a table that it is reading. Stored rows
-are therefore changed in two steps: the new rows of all the tables concerned are written to a staging
-folder, and then published over the old ones. A stop during the first step changes nothing. After it,
-readers are given the staged rows until the next writer has finished publishing them.
+Parquet has no update or delete, and Spark cannot overwrite a table that it is reading. Every write
+therefore has two steps. The new rows of all the tables concerned are staged in their final layout, where
+they can be checked, and a stop changes nothing. Then they are published: what is new is moved into place,
+and what replaces stored rows is written over them. If that stops, readers are given the staged rows until
+the next writer has finished it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
@@ -24,8 +26,8 @@ from meterlake.session import concurrently
 from meterlake.sources.folders import Folders
 from meterlake.sources.tables import ALL_TABLES, Table
 
-# Marker files in a staging folder: all new rows are staged; they have all been published.
-_READY = "_ready.json"
+# The marker of a staging folder whose rows are all there, and its name once they have been published.
+_READY = "_ready"
 _PUBLISHED = "_published"
 
 # Where Spark keeps the files of a write until it commits, as a glob.
@@ -34,9 +36,11 @@ _UNFINISHED_OUTPUT = "{.spark-staging-*,{,.spark-staging-*/}_temporary/*/{task_*
 
 @dataclass(frozen=True)
 class Change:
-    """New content for a table, or only for the given partitions. It may be derived from the table.
+    """New rows for a table, which may be derived from it.
 
-    `arranged` says that the rows already lie together by partition and need no shuffle.
+    They replace the whole table, or only the given `partitions`. Rows of other partitions are added to
+    what is stored, so with no partitions at all the change is an append. `arranged` says that the rows
+    already lie together by partition and need no shuffle.
     """
 
     table: Table
@@ -59,7 +63,7 @@ class Lakehouse:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def exists(self, table: Table) -> bool:
-        """Whether the table has been written. It has, even while a commit is replacing its folder."""
+        """Whether a write of the table has been committed. Nothing else creates its folder."""
         return self.folders.exists(self.path(table)) or bool(self._unpublished([table]))
 
     def layer_tables(self, *layers: str) -> list[Table]:
@@ -68,15 +72,19 @@ class Lakehouse:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of the given partitions, in which case no others are even listed."""
-        stages = self._unpublished([table])
+        path, stages = self.path(table), self._unpublished([table])
         if not stages:
-            return self._scan(table, partitions)
-
-        (change,) = (change for change in self._staged_changes(stages[0]) if str(change.table) == str(table))
-        rows = change.rows
-        if change.partitions is not None and self.folders.exists(self.path(table)):
-            rows = rows.union(self._scan(table, partitions).where(~_within(table, change.partitions)))
-        return rows if partitions is None else rows.where(_within(table, partitions))
+            rows = self._scan(path, table, partitions)
+            return rows.selectExpr(*table.types) if table.folder_column else rows
+
+        staged = f"{stages[0]}/{table}"
+        replaced = json.loads(self.folders.read_text(f"{staged}.json"))["replaced"]
+        rows = self._scan(staged, table, partitions if self.folders.exists(staged) else ())
+        if replaced is not None and self.folders.exists(path):
+            stored = self._scan(path, table, partitions)
+            is_replaced = F.col(table.folder_column).cast("string").isin(replaced) if replaced else F.lit(False)
+            rows = rows.unionByName(stored.where(~is_replaced))
+        return rows.selectExpr(*table.types)
 
     def read_all(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
         """Several tables, with their files listed side by side."""
@@ -92,27 +100,15 @@ class Lakehouse:
         columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
         return self.spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Collection | None = None,
-        *,
-        arranged: bool = False,
-        change_schema: bool = False,
-    ) -> None:
-        """Create or replace a table, or only the given partitions, so that a rerun adds no rows.
+    def replace(self, table: Table, rows: DataFrame, *, change_schema: bool = False) -> None:
+        """Create or replace a table, so that a rerun adds no rows.
 
         A missing layer is created. What is stored stays until all the new rows have been computed.
         """
         self.recover(table)
-        change = Change(table, _declared_columns(table, rows), partitions, arranged)
-        if not (self.exists(table) if partitions is None else self._stored_partitions(table, partitions)):
-            self._overwrite(change)
-        elif change_schema or self.has_declared_schema(table):
-            self.commit([change])
-        else:
+        if not change_schema and self.exists(table) and not self.has_declared_schema(table):
             raise SchemaChangeError(f"{table} is stored with other columns; pass change_schema=True.")
+        self.commit([Change(table, rows)])
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables side by side, each on its own."""
@@ -125,26 +121,31 @@ class Lakehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        self.recover(table)
-        _declared_columns(table, rows).write.parquet(self.path(table), "append", table.partition_by)
+        self.commit([Change(table, rows, ())])
 
     def commit(self, changes: Sequence[Change]) -> None:
-        """Rewrite several tables, all or none, from rows that may be derived from those tables."""
+        """Change several tables, all or none, by rows that may be derived from those tables."""
         self.recover(*(change.table for change in changes))
-        stage = self.folders.make(self._staging, "commit")
+        with self.transaction() as stage:
+            stage.add(*changes)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Stage]:
+        """Publish all that the block stages, unless it raises. Recover its tables before reading them."""
+        folder = self.folders.make(self._staging, "commit")
         try:
-            steps = concurrently(self.spark, [partial(_stage, stage, change) for change in changes])
+            yield Stage(self, folder)
         except Exception:
-            self.folders.discard(stage)
+            self.folders.discard(folder)
             raise
-        self.folders.write_text(f"{stage}/{_READY}", json.dumps(steps))
-        self._publish(stage)
-        self.folders.discard(stage)
+        self.folders.write_text(f"{folder}/{_READY}", "")
+        self._publish(folder)
+        self.folders.discard(folder)
 
     def recover(self, *tables: Table) -> bool:
         """Finish the stopped commits that include any of the tables, and tell whether there were any.
 
-        Writing a table does this first. A job that may find nothing to write calls it itself.
+        That moves files, so a job calls this before it reads a table that it is going to change.
         """
         with self._recovering:
             stopped = self._unpublished(tables)
@@ -153,8 +154,9 @@ class Lakehouse:
         return bool(stopped)
 
     def leftovers(self, table: Table) -> list[str]:
-        """Folders in which stopped jobs left rows of a table, hidden from a plain read of its folder."""
-        copies = self.folders.matches(self._staging, f"*/{table}")
+        """Folders in which stopped jobs left rows of a table that no reader or writer needs."""
+        needed = {f"{stage}/{table}" for stage in self._unpublished([table])}
+        copies = [copy for copy in self.folders.matches(self._staging, f"*/{table}{{,.split}}") if copy not in needed]
         unfinished = (self.folders.matches(folder, _UNFINISHED_OUTPUT) for folder in [self.path(table), *copies])
         return [*copies, *chain.from_iterable(unfinished)]
 
@@ -166,78 +168,111 @@ class Lakehouse:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return True
             raise
-        in_files = {*stored, *table.types} - {table.partition_by}
+        in_files = {*stored, *table.types} - {table.folder_column}
         return all(stored.get(name) == table.types.get(name) for name in in_files)
 
-    def _scan(self, table: Table, partitions: Collection | None) -> DataFrame:
-        path = self.path(table)
-        folders = [path] if partitions is None else list(self._stored_partitions(table, partitions).values())
-        if not folders:
-            return self.empty(table)
-        rows = self.spark.read.schema(table.columns).option("basePath", path).parquet(*folders)
-        return rows.selectExpr(*table.types) if table.partition_by else rows
-
-    def _stored_partitions(self, table: Table, values: Collection) -> dict[str, str]:
-        """The folder of each of the partitions that has one."""
-        folders = {str(value): f"{self.path(table)}/{table.partition_by}={value}" for value in values}
+    def stored_partitions(self, table: Table, values: Collection, path: str | None = None) -> dict[str, str]:
+        """The folder of each of the partitions that has one, in the table or in its copy at `path`."""
+        folders = {str(value): f"{path or self.path(table)}/{table.folder_column}={value}" for value in values}
         return {value: folder for value, folder in folders.items() if self.folders.exists(folder)}
 
+    def _scan(self, path: str, table: Table, partitions: Collection | None) -> DataFrame:
+        """The rows under a path that is laid out like the table, with the column that names its folders."""
+        folders = [path] if partitions is None else list(self.stored_partitions(table, partitions, path).values())
+        if not folders:
+            return table.with_folder_column(self.empty(table))
+        return self.spark.read.schema(table.stored_columns).option("basePath", path).parquet(*folders)
+
     def _unpublished(self, tables: Sequence[Table]) -> list[str]:
         """The staging folders of commits that are ready, include one of the tables and are not finished."""
         ready = (marker.rsplit("/", 1)[0] for marker in self.folders.matches(self._staging, f"*/{_READY}"))
-        waiting = (stage for stage in ready if not self.folders.exists(f"{stage}/{_PUBLISHED}"))
-        return [stage for stage in waiting if any(self.folders.exists(f"{stage}/{table}") for table in tables)]
-
-    def _staged_changes(self, stage: str) -> list[Change]:
-        changes = []
-        for step in json.loads(self.folders.read_text(f"{stage}/{_READY}")):
-            table = Table(**step["table"])
-            rows = self.spark.read.schema(table.columns).parquet(f"{stage}/{table}")
-            changes.append(Change(table, rows, step["partitions"], step["arranged"]))
-        return changes
+        return [stage for stage in ready if any(self.folders.exists(f"{stage}/{table}.json") for table in tables)]
 
     def _publish(self, stage: str) -> None:
-        concurrently(self.spark, [partial(self._overwrite, change) for change in self._staged_changes(stage)])
-        self.folders.write_text(f"{stage}/{_PUBLISHED}", "")
+        steps = [json.loads(self.folders.read_text(step)) for step in self.folders.matches(stage, "*.json")]
+        jobs = [partial(self._publish_table, Table(**step["table"]), stage, step["replaced"]) for step in steps]
+        concurrently(self.spark, jobs)
+        self.folders.move(f"{stage}/{_READY}", f"{stage}/{_PUBLISHED}")
+
+    def _publish_table(self, table: Table, stage: str, replaced: list[str] | None) -> None:
+        """Overwrite the table, or else overwrite the `replaced` partitions and move in the other staged files."""
+        staged, column = f"{stage}/{table}", table.folder_column
+        filled = self.stored_partitions(table, replaced or (), staged)
+        if replaced is None or filled:
+            writer = self._scan(staged, table, replaced).write
+            writer.option("partitionOverwriteMode", "static" if replaced is None else "dynamic")
+            writer.parquet(self.path(table), "overwrite", column)
+        if replaced is None:
+            return
+
+        # A dynamic overwrite skips a partition whose new content is empty.
+        for value in set(replaced) - filled.keys():
+            self.empty(table).drop(column).write.parquet(f"{self.path(table)}/{column}={value}", "overwrite")
+        if self.folders.exists(staged):
+            self.folders.move(staged, self.path(table), but={f"{column}={value}" for value in replaced})
 
-    def _overwrite(self, change: Change) -> None:
-        table, column = change.table, change.table.partition_by
-        emptied = self._stored_partitions(table, change.partitions or ())
-        if emptied:
-            for (value,) in change.rows.select(column).distinct().collect():
-                emptied.pop(str(value), None)
 
-        writer = (change.rows if change.arranged else _arrange(table, change.rows)).write
-        writer.option("partitionOverwriteMode", "static" if change.partitions is None else "dynamic")
-        writer.parquet(self.path(table), "overwrite", column)
+class Stage:
+    """The staging folder of one transaction. Each table may be staged once."""
 
-        # A dynamic overwrite skips a partition whose new content is empty.
-        for folder in emptied.values():
-            self.empty(table).drop(column).write.parquet(folder, "overwrite")
+    def __init__(self, lake: Lakehouse, folder: str):
+        self._lake, self._folder = lake, folder
 
+    def add(self, *changes: Change) -> None:
+        """Stage changes side by side."""
+        concurrently(self._lake.spark, [partial(self._write, change) for change in changes])
 
-def _stage(stage: str, change: Change) -> dict:
-    """Write a change's rows to the staging folder, and return what is needed to publish them."""
-    _declared_columns(change.table, change.rows).write.parquet(f"{stage}/{change.table}")
-    partitions = None if change.partitions is None else [str(value) for value in change.partitions]
-    return {"table": asdict(change.table), "partitions": partitions, "arranged": change.arranged}
+    def add_part(self, table: Table, rows: DataFrame, set_aside_as: Column) -> DataFrame:
+        """Stage arranged rows as the whole of a table, except those for which `set_aside_as` gives a name.
+
+        Those are returned, with the name as `part`, and last as long as the transaction. This splits a
+        large result without computing or writing it twice.
+        """
+        staged, folders = f"{self._folder}/{table}", self._lake.folders
+        named = rows.withColumn("part", F.coalesce(set_aside_as, F.lit(table.name)))
+        _declared_columns(table, named, "part").write.parquet(f"{staged}.split", None, ["part", table.partition_by])
+        if folders.exists(kept := f"{staged}.split/part={table.name}"):
+            folders.move(kept, staged)
+            self._record(table, None)
+        else:
+            self._write(Change(table, self._lake.empty(table)))
+        return self._lake.spark.read.schema(f"{table.columns}, part string").parquet(f"{staged}.split")
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows that have been staged for a table."""
+        return self._lake.spark.read.schema(table.stored_columns).parquet(f"{self._folder}/{table}")
+
+    def _write(self, change: Change) -> None:
+        table = change.table
+        rows = table.with_folder_column(_declared_columns(table, change.rows))
+        arranged = rows if change.arranged else _arrange(table, rows)
+        arranged.write.parquet(f"{self._folder}/{table}", partitionBy=table.folder_column)
+        self._record(table, change.partitions)
+
+    def _record(self, table: Table, partitions: Collection | None) -> None:
+        """Note what the staged rows replace: everything (null), or a list of stored partitions."""
+        if partitions is None and self._lake.exists(table):
+            replaced = None
+        else:
+            replaced = list(self._lake.stored_partitions(table, partitions or ()))
+        step = {"table": asdict(table), "replaced": replaced}
+        self._lake.folders.write_text(f"{self._folder}/{table}.json", json.dumps(step))
 
 
-def _within(table: Table, partitions: Collection) -> Column:
-    return F.col(table.partition_by).cast("string").isin([str(value) for value in partitions])
+def partitions_of(table: Table, rows: DataFrame) -> list:
+    """The days or buckets of a table that some rows belong in. Its layout bounds their number."""
+    return sorted(row[0] for row in table.with_folder_column(rows).select(table.folder_column).distinct().collect())
 
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together, without leaving a large partition to one task."""
-    if table.cluster_by:
-        return rows.repartitionByRange(table.partition_by, table.cluster_by)
-    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
+    return rows.hint("rebalance", table.folder_column) if table.folder_column else rows
 
 
-def _declared_columns(table: Table, rows: DataFrame) -> DataFrame:
+def _declared_columns(table: Table, rows: DataFrame, *others: str) -> DataFrame:
     """Keep the table's columns, which the rows must have with the declared types."""
     found = dict(rows.dtypes)
     wrong = [f"{name} {kind}" for name, kind in table.types.items() if found.get(name) != kind]
     if wrong:
         raise SchemaChangeError(f"The rows for {table} lack {', '.join(wrong)}.")
-    return rows.selectExpr(*table.types)
+    return rows.selectExpr(*table.types, *others)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.session import scratch_folder
 from meterlake.sources.folders import Folders
 
 # Entries are read one by one, so that a misshapen entry does not take the others with it.
@@ -21,13 +22,14 @@ def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read a manifest file, or a folder of them, as one `manifest_id` and `body` per file.
 
     Spark silently skips files whose names start with an underscore, so a file that is given under
-    such a name is opened directly.
+    such a name is first copied to a visible one in scratch space.
     """
+    origin = F.col("_metadata.file_path")
     if path.rsplit("/", 1)[-1].startswith("_") and path.endswith(".json"):
-        body = Folders(spark, path).read_text(path)
-        return spark.sql("SELECT xxhash64(:path) AS manifest_id, :body AS body", {"path": path, "body": body})
-    files = spark.read.text(path, wholetext=True)
-    return files.selectExpr("xxhash64(_metadata.file_path) AS manifest_id", "value AS body")
+        origin, visible = F.lit(path), f"{scratch_folder(spark, 'manifest')}/manifest.json"
+        Folders(spark, path).copy(path, visible)
+        path = visible
+    return spark.read.text(path, wholetext=True).select(F.xxhash64(origin), "value").toDF("manifest_id", "body")
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:

@@ -9,18 +9,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from meterlake.sources import feeds
 from meterlake.sources.feeds import Feed
 
+BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table at `<root>/<layer>/<name>`.
 
-    It has a folder per value of `partition_by`, which is never null. Within a folder, each file
-    holds its own range of `cluster_by`.
+    It has a folder per value of `partition_by`, which is never null, or else per hash bucket of
+    `bucket_by`. A folder is the least that a change to stored rows rewrites.
     """
 
     layer: str
@@ -28,13 +31,25 @@ class Table:
     columns: str
     subject_key: str | None = None
     partition_by: str | None = None
-    cluster_by: str | None = None
+    bucket_by: str | None = None
 
     @cached_property
     def types(self) -> dict[str, str]:
         """Each column's type, in the order of the columns."""
         return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.columns)}
 
+    @property
+    def folder_column(self) -> str | None:
+        """The column whose values name the table's folders."""
+        return "bucket" if self.bucket_by else self.partition_by
+
+    @property
+    def stored_columns(self) -> str:
+        return f"{self.columns}, bucket int" if self.bucket_by else self.columns
+
+    def with_folder_column(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"pmod(hash({self.bucket_by}), {BUCKETS}) AS bucket") if self.bucket_by else rows
+
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
@@ -60,6 +75,7 @@ _INVOICE = (
     "invoice_id string, account_id string, period_start date, period_end date, total_kwh double, "
     "amount_pence bigint, issued_date date"
 )
+_FILES = "file_name string, size bigint, modified bigint"
 _LEDGER = "defect string, reading_id string, meter_id string, read_timestamp timestamp"
 
 
@@ -68,8 +84,8 @@ def _landed(layer: str, feed: Feed, subject_key: str | None = None) -> Table:
     return Table(layer, feed.name, f"{feed.columns}, {_LINEAGE}", subject_key, partition_by)
 
 
-def _streamed(name: str, columns: str, subject_key: str) -> Table:
-    return Table("live", name, f"{columns}, {STREAM_BATCH} bigint", subject_key, STREAM_BATCH)
+def _streamed(name: str, columns: str, subject_key: str, partition_by: str) -> Table:
+    return Table("live", name, f"{columns}, {STREAM_BATCH} bigint", subject_key, partition_by)
 
 
 # Bronze: deliveries as they came, with lineage.
@@ -84,12 +100,7 @@ BRONZE_PAYMENTS = _landed("bronze", feeds.PAYMENTS, ACCOUNT)
 # Silver: typed, deduplicated and validated. A reading is filed under the `date` of its use, or of
 # its delivery if its time is unreadable.
 READINGS = Table(
-    "silver",
-    "readings",
-    f"{_READING}, is_estimated boolean, is_implausible boolean, date date",
-    METER,
-    partition_by="date",
-    cluster_by=METER,
+    "silver", "readings", f"{_READING}, is_estimated boolean, is_implausible boolean, date date", METER, "date"
 )
 QUARANTINE = Table(
     "silver", "readings_quarantine", f"{_READING}, reject_reason string, date date", METER, "date"
@@ -132,6 +143,7 @@ DIM_CUSTOMER = Table(
     "dim_customer",
     f"{_CUSTOMER}, valid_from date, valid_to date, is_current boolean, customer_key bigint",
     ACCOUNT,
+    bucket_by=ACCOUNT,
 )
 FACT_CONSUMPTION = Table(
     "gold",
@@ -148,13 +160,23 @@ FACT_BILLING = Table(
     ACCOUNT,
 )
 
-# Control: what has been loaded, and inputs that are no part of the three layers.
+# Control: what has been loaded, and inputs that are no part of the three layers. A delivery is listed
+# once for each day that it holds readings of.
 LOAD_LOG = Table("control", "load_log", "run bigint, source string, layer string, finished_at timestamp")
-LOADED_DELIVERIES = Table("control", "loaded_deliveries", "feed string, batch_date date")
-MERGED_BATCHES = Table("control", "merged_batches", f"{STREAM_BATCH} bigint")
+LOADED_DELIVERIES = Table("control", "loaded_deliveries", "feed string, batch_date date, date date")
+READING_FILES = Table("control", "readings_files", _FILES)
+DRIFT_FILES = Table("control", "readings_drift_files", _FILES)
+LOADED_FILES = {feeds.READINGS: READING_FILES, feeds.READINGS_DRIFT: DRIFT_FILES}
 CHANGE_LOG = Table("control", "customer_changes", feeds.CUSTOMER_CHANGES.columns, ACCOUNT)
 DQ_MANIFESTS = Table("control", "dq_manifests", feeds.DQ_MANIFESTS.columns)
 FAULT_LABELS = _landed("control", feeds.FAULT_LABELS)
+FIELD_READINGS = _landed("control", feeds.FIELD_READINGS, METER)
+METER_VERDICTS = _landed("control", feeds.METER_VERDICTS, METER)
+
+# What the latest replay, merge and restatement that changed anything did. As tables, erasure covers them.
+ADOPTED_READINGS = Table("control", "adopted_readings", f"{_READING}, outcome string", METER)
+VERSION_CHANGES = Table("control", "version_changes", f"{DIM_CUSTOMER.columns}, action string", ACCOUNT)
+RESTATED_FACTS = Table("control", "restated_facts", f"{FACT_CONSUMPTION.columns}, old_customer_key bigint", ACCOUNT)
 
 # Governance. Requests and keys name erased subjects on purpose: they are what keeps them out.
 ACCESS_GRANTS = _landed("governance", feeds.ACCESS_GRANTS)
@@ -221,25 +243,28 @@ GAP_LEDGER = Table(
 DEFECT_LEDGER = Table("drill", "defect_ledger", _LEDGER, METER)
 MISSED_DEFECTS = Table("drill", "missed_defects", _LEDGER, METER)
 
-# Live: what the streams maintain. Appended tables have a folder per micro-batch.
-LIVE_BRONZE_READINGS = _streamed("bronze_readings", BRONZE_READINGS.columns, METER)
-LIVE_UNIQUE_READINGS = _streamed("unique_readings", _READING, METER)
-LIVE_SET_ASIDE = _streamed("set_aside_readings", f"{_READING}, batch_date date", METER)
-LIVE_ACCEPTED = _streamed("accepted_readings", f"{_READING}, batch_date date", METER)
-LIVE_QUARANTINE = _streamed("quarantine", f"{_READING}, batch_date date, reject_reason string", METER)
+# Live: what the streams maintain. Appended rows carry the number of their micro-batch.
+_ARRIVED = f"{_READING}, batch_date date"
+LIVE_BRONZE_READINGS = _streamed("bronze_readings", BRONZE_READINGS.columns, METER, "batch_date")
+LIVE_UNIQUE_READINGS = _streamed("unique_readings", f"{_READING}, date date", METER, "date")
+LIVE_SET_ASIDE = _streamed("set_aside_readings", _ARRIVED, METER, "batch_date")
+LIVE_ACCEPTED = _streamed("accepted_readings", _ARRIVED, METER, "batch_date")
+LIVE_QUARANTINE = _streamed("quarantine", f"{_ARRIVED}, reject_reason string", METER, "batch_date")
 LIVE_INVOICES = _streamed(
-    "invoices", "invoice_id string, account_id string, amount_pence bigint, issued_date date", ACCOUNT
+    "invoices", "invoice_id string, account_id string, amount_pence bigint, issued_date date", ACCOUNT, "issued_date"
 )
 LIVE_PAYMENTS = _streamed(
     "payments",
     "payment_id string, invoice_id string, account_id string, amount_pence bigint, paid_date date",
     ACCOUNT,
+    "paid_date",
 )
 LIVE_MATCHES = _streamed(
     "payment_matches",
     "payment_id string, invoice_id string, account_id string, invoice_pence bigint, paid_pence bigint, "
-    "days_to_pay int",
+    "days_to_pay int, paid_date date",
     ACCOUNT,
+    "paid_date",
 )
 METER_STATUS = Table(
     "live",
@@ -247,6 +272,7 @@ METER_STATUS = Table(
     "meter_id string, first_timestamp timestamp, last_timestamp timestamp, last_reading_id string, "
     "last_kwh double, is_silent boolean",
     METER,
+    bucket_by=METER,
 )
 
 ALL_TABLES = tuple(
@@ -264,3 +290,8 @@ def in_layers(*layers: str) -> list[Table]:
 def landing_table(feed: Feed) -> Table:
     """The table that keeps a feed's rows as they were delivered."""
     return next(table for table in in_layers("bronze", "control", "governance") if table.name == feed.name)
+
+
+def stream_receipts(stream: str) -> Table:
+    """The table with a partition for each micro-batch that a stream has applied."""
+    return Table("control", f"{stream}_batches", f"applied_at timestamp, {STREAM_BATCH} bigint", None, STREAM_BATCH)

@@ -5,16 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.operators.frames import days_in
 from meterlake.operators.receivables import LAST_PAYMENT_DAY, timely_payments
 from meterlake.plans.customer_history import merge_changes, store_history
 from meterlake.plans.suppression import suppress
-from meterlake.session import concurrently, materialize
-from meterlake.sources.lakehouse import Lakehouse
-from meterlake.sources.tables import CUSTOMERS, DIM_CUSTOMER, LIVE_INVOICES, LIVE_MATCHES, LIVE_PAYMENTS
-from meterlake.streaming.batches import append_batch, earlier_batches, given_or_stored, start_stream
+from meterlake.session import materialize
+from meterlake.sources.lakehouse import Change, Lakehouse
+from meterlake.sources.tables import CUSTOMERS, DIM_CUSTOMER, LIVE_INVOICES, LIVE_MATCHES, LIVE_PAYMENTS, Table
+from meterlake.streaming.batches import appended, given_or_stored, start_stream
 
 
 def track_customer_history(
@@ -22,8 +22,10 @@ def track_customer_history(
 ) -> StreamingQuery:
     """Merge each batch of changes into the customer dimension, however far they are backdated."""
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, _: int) -> list[Change]:
+        """A merge commits itself, and changes nothing when it is repeated."""
         merge_changes(lake, given_or_stored(lake, CUSTOMERS, customers), materialize(batch, "batch"))
+        return []
 
     if not lake.exists(DIM_CUSTOMER):
         store_history(lake, given_or_stored(lake, CUSTOMERS, customers))
@@ -36,7 +38,7 @@ def match_payments(
     """Record each payment that reached its invoice within the terms, whichever of them came first.
 
     Either side may be late without limit, so a stream-stream join could never drop its state. Both
-    sides wait in tables instead, and a batch looks only at stored rows within the terms of its dates.
+    sides wait in tables instead, and a batch opens only the days within the terms of its dates.
     """
     bills = invoices.selectExpr("invoice_id", "account_id", "amount_pence", "issued_date")
     receipts = payments.selectExpr("payment_id", "invoice_id", "account_id", "amount_pence", "paid_date")
@@ -44,21 +46,22 @@ def match_payments(
     return start_stream(lake, "match_payments", events, partial(_match_batch, lake), interval)
 
 
-def _match_batch(lake: Lakehouse, events: DataFrame, batch_id: int) -> None:
+def _match_batch(lake: Lakehouse, events: DataFrame, batch_id: int) -> list[Change]:
     batch = materialize(suppress(lake, LIVE_PAYMENTS, events.distinct()), "batch")
-    day = "unix_date(coalesce(issued_date, paid_date))"
-    first, last = batch.selectExpr(f"min({day})", f"max({day})").first()
-    if first is None:
-        return
-    reach = [F.date_from_unix_date(F.lit(end)) for end in (first - LAST_PAYMENT_DAY, last + LAST_PAYMENT_DAY)]
-    old_bills = earlier_batches(lake, LIVE_INVOICES, batch_id).where(F.col("issued_date").between(*reach))
-    old_receipts = earlier_batches(lake, LIVE_PAYMENTS, batch_id).where(F.col("paid_date").between(*reach))
-
-    # A row that is delivered again has the same date, so its first delivery is within reach.
+    dates = batch.select("issued_date", "paid_date").distinct()
+
+    def within_reach(table: Table, other_date: str, days: int) -> DataFrame:
+        """Stored rows within the terms of the other side's dates, or on their own, where a repeat would be."""
+        own_date = table.partition_by
+        reach = f"explode(coalesce(sequence({other_date}, {other_date} + {days}), array({own_date}))) AS date"
+        return lake.read_or_empty(table, days_in(dates.selectExpr(reach).where("year(date) BETWEEN 1 AND 9999")))
+
+    old_bills = within_reach(LIVE_INVOICES, "paid_date", -LAST_PAYMENT_DAY)
+    old_receipts = within_reach(LIVE_PAYMENTS, "issued_date", LAST_PAYMENT_DAY)
     bills = batch.where("issued_date IS NOT NULL").join(old_bills, "invoice_id", "anti")
     receipts = batch.where("paid_date IS NOT NULL").join(old_receipts, "payment_id", "anti")
-    all_bills = old_bills.unionByName(bills.selectExpr(*old_bills.columns))
+    all_bills = old_bills.unionByName(bills, allowMissingColumns=True)
     matches = timely_payments(all_bills, receipts).union(timely_payments(bills, old_receipts))
 
     outputs = {LIVE_INVOICES: bills, LIVE_PAYMENTS: receipts, LIVE_MATCHES: matches}
-    concurrently(lake.spark, [partial(append_batch, lake, *output, batch_id) for output in outputs.items()])
+    return [appended(lake, table, rows, batch_id) for table, rows in outputs.items()]

@@ -2,62 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.errors import ControlTotalError
 from meterlake.plans.suppression import suppress
 from meterlake.session import scratch_scope
-from meterlake.sources.lakehouse import Lakehouse
-from meterlake.sources.tables import STREAM_BATCH, Table
+from meterlake.sources.lakehouse import Change, Lakehouse
+from meterlake.sources.tables import STREAM_BATCH, Table, stream_receipts
 
 
 def start_stream(
     lake: Lakehouse,
     name: str,
     stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
+    plan_batch: Callable[[DataFrame, int], Sequence[Change]],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream whose progress is kept in the lakehouse under its name.
 
-    After a stop Spark offers the unfinished batch again, so `handle_batch` must be safe to repeat.
+    The changes that `plan_batch` returns are committed with a receipt for the batch. So when Spark offers
+    a batch again after a stop, it has either been applied whole and is skipped, or has left no trace.
     """
+    receipts = stream_receipts(name)
 
-    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(lake.spark):
-            handle_batch(batch, batch_id)
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        lake.recover(receipts)
+        if not lake.stored_partitions(receipts, [batch_id]):
+            receipt = lake.spark.sql(f"SELECT now() AS applied_at, {batch_id}L AS {STREAM_BATCH}")
+            with scratch_scope(lake.spark):
+                lake.commit([*plan_batch(batch, batch_id), Change(receipts, receipt, (), arranged=True)])
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{lake.root}/_streams/{name}")
-    return writer.trigger(**trigger).foreachBatch(handle_in_scope).start()
+    return writer.trigger(**trigger).foreachBatch(apply_once).start()
 
 
-def supervise(query: StreamingQuery, poll_seconds: int = 10) -> None:
-    """Wait for a stream to end. If its watermark discards a row, stop it and fail rather than go on."""
-    has_ended = False
-    while not has_ended:
-        has_ended = query.awaitTermination(poll_seconds)
-        states = (state for progress in query.recentProgress for state in progress.stateOperators)
-        if discarded := sum(state.numRowsDroppedByWatermark for state in states):
-            query.stop()
-            raise ControlTotalError(f"{discarded} rows were delivered out of order, behind the stream's watermark.")
-
-
-def append_batch(lake: Lakehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows in a partition of their own, which a repeat of the batch replaces.
+def appended(lake: Lakehouse, table: Table, rows: DataFrame, batch_id: int) -> Change:
+    """The change that adds a batch's rows to a table.
 
     Spark's file sink is exactly-once too, but its log of files would forbid erasing rows later.
     """
-    numbered = suppress(lake, table, rows).selectExpr("*", f"{batch_id}L AS {STREAM_BATCH}")
-    lake.replace(table, numbered, [batch_id], arranged=True)
-
-
-def earlier_batches(lake: Lakehouse, table: Table, batch_id: int) -> DataFrame:
-    """What was appended before a batch, leaving out any earlier attempt at the batch itself."""
-    return lake.read_or_empty(table).where(f"{STREAM_BATCH} < {batch_id}").drop(STREAM_BATCH)
+    numbered = suppress(lake, table, rows).withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint"))
+    return Change(table, numbered, (), arranged=table.partition_by == "batch_date")
 
 
 def given_or_stored(lake: Lakehouse, table: Table, given: DataFrame | None) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators import conform
+from meterlake.plans.redelivery import without_loaded_files
 from meterlake.sources import feeds
 from meterlake.sources.deliveries import stream_feed
 from meterlake.sources.lakehouse import Lakehouse
+from meterlake.sources.tables import LOADED_FILES
 from meterlake.streaming import accounts, readings
 
 
@@ -34,7 +36,10 @@ def _validate(lake: Lakehouse, source: str, interval: str | None) -> StreamingQu
 
 
 def _daily_consumption(lake: Lakehouse, source: str, interval: str | None) -> StreamingQuery:
-    return readings.track_daily_consumption(lake, _both_feeds(lake, source), interval=interval)
+    """Take over from the batch loads, skipping exactly the files that they have merged."""
+    lake.recover(*LOADED_FILES.values())
+    main, drift = (without_loaded_files(lake, feed, stream_feed(lake.spark, source, feed)) for feed in LOADED_FILES)
+    return readings.track_daily_consumption(lake, conform.conform_readings(main, drift), interval=interval)
 
 
 def _meter_status(lake: Lakehouse, source: str, interval: str | None) -> StreamingQuery:

@@ -2,61 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.operators.duplicates import READING_KEY, has_key
-from meterlake.operators.meter_status import flag_silent, latest_readings, merge_status
+from meterlake.operators.cleaning import filed_by_day
+from meterlake.operators.duplicates import READING_KEY, deduplicate, has_key
+from meterlake.operators.frames import days_in
+from meterlake.operators.meter_status import latest_readings, status_updates
 from meterlake.operators.quality import with_days_late
 from meterlake.operators.star import attach_meter
-from meterlake.operators.validation import validate_readings
-from meterlake.plans.incremental import keep_daily_totals, merge_readings
+from meterlake.operators.validation import clean_rows, quarantine_rows, unregistered_meters, validate_by_exception
+from meterlake.plans.incremental import MAINTAINED, keep_daily_totals, merge_readings
 from meterlake.plans.suppression import suppress
-from meterlake.session import concurrently, materialize
+from meterlake.session import materialize
 from meterlake.sources import tables
 from meterlake.sources.deliveries import add_lineage
-from meterlake.sources.lakehouse import Change, Lakehouse
-from meterlake.sources.tables import STREAM_BATCH, Table
-from meterlake.streaming.batches import append_batch, given_or_stored, start_stream
+from meterlake.sources.lakehouse import Change, Lakehouse, partitions_of
+from meterlake.streaming.batches import appended, given_or_stored, start_stream
 
 MAX_DAYS_LATE = 3
 
 
 def ingest_readings(lake: Lakehouse, delivered: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Land each arriving file of readings once, as text, with lineage."""
-    land = partial(append_batch, lake, tables.LIVE_BRONZE_READINGS)
+
+    def land(batch: DataFrame, batch_id: int) -> list[Change]:
+        return [appended(lake, tables.LIVE_BRONZE_READINGS, batch, batch_id)]
+
     return start_stream(lake, "ingest_readings", add_lineage(delivered), land, interval)
 
 
 def deduplicate_readings(
     lake: Lakehouse, conformed: DataFrame, interval: str | None = None, max_days_late: int = MAX_DAYS_LATE
 ) -> StreamingQuery:
-    """Keep one reading per meter and time, remembering recent days only.
+    """Keep one reading per meter and time, consulting recent days only.
 
     A reading without a key, or delivered before its day or over `max_days_late` days after it, is set
-    aside. Deliveries must arrive in order of `batch_date`: the watermark then trails the newest
-    accepted reading by so much that a key is forgotten only when it can no longer be accepted.
+    aside. The stream holds no keys in memory: a batch is compared with the output of the few days that its
+    accepted readings fall on. Unlike a watermark, that loses nothing if deliveries come out of order.
     """
     is_timely = f"coalesce({has_key(READING_KEY)} AND days_late >= 0 AND days_late <= {max_days_late}, false)"
-    rows = with_days_late(conformed).selectExpr("*", f"{is_timely} AS is_timely")
-    timely = rows.where("is_timely").withWatermark("read_timestamp", f"{max_days_late + 1} days")
-    sorted_out = timely.dropDuplicates(list(READING_KEY)).union(rows.where("NOT is_timely"))
-    routes = {tables.LIVE_UNIQUE_READINGS: "is_timely", tables.LIVE_SET_ASIDE: "NOT is_timely"}
-    return start_stream(lake, "deduplicate_readings", sorted_out, partial(_route, lake, routes), interval)
+
+    def sort_out(batch: DataFrame, batch_id: int) -> list[Change]:
+        rows = materialize(filed_by_day(with_days_late(batch)), "batch")
+        timely = rows.where(is_timely)
+        seen = lake.read_or_empty(tables.LIVE_UNIQUE_READINGS, days_in(timely))
+        unseen = deduplicate(timely).join(seen, list(READING_KEY), "anti")
+        return [
+            appended(lake, tables.LIVE_UNIQUE_READINGS, unseen, batch_id),
+            appended(lake, tables.LIVE_SET_ASIDE, rows.where(f"NOT {is_timely}"), batch_id),
+        ]
+
+    return start_stream(lake, "deduplicate_readings", conformed, sort_out, interval)
 
 
 def validate_arrivals(
     lake: Lakehouse, conformed: DataFrame, meters: DataFrame | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Send every arriving reading, repeated or late as it may be, to the accepted or quarantine table."""
-    routes = {tables.LIVE_ACCEPTED: "reject_reason IS NULL", tables.LIVE_QUARANTINE: "reject_reason IS NOT NULL"}
 
-    def validate(batch: DataFrame, batch_id: int) -> None:
-        register = given_or_stored(lake, tables.METERS, meters)
-        _route(lake, routes, validate_readings(batch, register), batch_id)
+    def validate(batch: DataFrame, batch_id: int) -> list[Change]:
+        rows, register = materialize(batch, "batch"), given_or_stored(lake, tables.METERS, meters)
+        tagged = validate_by_exception(rows, materialize(unregistered_meters(rows, register), "unregistered"))
+        return [
+            appended(lake, tables.LIVE_ACCEPTED, clean_rows(tagged), batch_id),
+            appended(lake, tables.LIVE_QUARANTINE, quarantine_rows(tagged), batch_id),
+        ]
 
     return start_stream(lake, "validate_arrivals", conformed, validate, interval)
 
@@ -66,17 +77,13 @@ def track_daily_consumption(
 ) -> StreamingQuery:
     """Keep the silver readings and their meter-day totals current, however late a reading comes.
 
-    The stored readings are the stream's memory, so it needs neither state nor a watermark. It skips the
-    deliveries that a batch load has merged, and takes the place of increments from then on.
+    The stored readings are the stream's memory, so it needs neither state nor a watermark. It merges every
+    row that it is given, and takes the place of increments.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if not lake.read_or_empty(tables.MERGED_BATCHES).where(f"{STREAM_BATCH} = {batch_id}").isEmpty():
-            return
-        receipt = Change(tables.MERGED_BATCHES, lake.spark.sql(f"SELECT {batch_id}L AS {STREAM_BATCH}"))
-        loaded = lake.read_or_empty(tables.LOADED_DELIVERIES)
-        arrivals = materialize(batch.join(loaded, loaded.columns, "anti"), "arrivals")
-        merge_readings(lake, arrivals, given_or_stored(lake, tables.METERS, meters), receipt)
+    def merge(batch: DataFrame, _: int) -> list[Change]:
+        lake.recover(*MAINTAINED)
+        return merge_readings(lake, batch, given_or_stored(lake, tables.METERS, meters))
 
     keep_daily_totals(lake)
     return start_stream(lake, "track_daily_consumption", conformed, merge, interval)
@@ -86,18 +93,14 @@ def track_meter_status(
     lake: Lakehouse, conformed: DataFrame, meters: DataFrame | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per registered meter with its latest reading and whether it has gone silent."""
+    table = tables.METER_STATUS
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: int) -> list[Change]:
         register = given_or_stored(lake, tables.METERS, meters)
-        arrived = suppress(lake, tables.METER_STATUS, attach_meter(latest_readings(batch), register))
-        status = materialize(merge_status(lake.read_or_empty(tables.METER_STATUS), arrived), "meter-status")
-        lake.commit([Change(tables.METER_STATUS, flag_silent(status))])
+        arrived = materialize(suppress(lake, table, attach_meter(latest_readings(batch), register)), "arrived")
+        updates = materialize(status_updates(lake.read_or_empty(table), arrived), "updates")
+        buckets = partitions_of(table, updates)
+        others = lake.read_or_empty(table, buckets).join(updates, "meter_id", "anti")
+        return [Change(table, others.unionByName(updates), buckets)]
 
     return start_stream(lake, "track_meter_status", conformed, update, interval)
-
-
-def _route(lake: Lakehouse, routes: Mapping[Table, str], batch: DataFrame, batch_id: int) -> None:
-    """Compute a batch once and append to each table the rows that meet its SQL condition."""
-    rows = materialize(batch, "batch")
-    appends = [partial(append_batch, lake, table, rows.where(rule), batch_id) for table, rule in routes.items()]
-    concurrently(lake.spark, appends)

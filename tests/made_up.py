@@ -152,6 +152,11 @@ def odd_feeds(seed: int = 1) -> Feeds:
         ],
         feeds.DQ_MANIFESTS: list(enumerate(bodies)),
         feeds.FAULT_LABELS: [(f"RD-{number:04}", number % 5 == 0) for number in range(0, 3000, 37)],
+        feeds.FIELD_READINGS: [(number // 2, *row[1:5]) for number, row in enumerate(readings[:900] + resent)],
+        feeds.METER_VERDICTS: [
+            (number, meter, utc("2024-12-01"), ["sound", "stuck", "tampered", "inconclusive", None][number % 5])
+            for number, meter in enumerate([*METERS[:9], "MTR-1", "MTR-99", None])
+        ],
     }
 
 

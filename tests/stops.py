@@ -15,16 +15,16 @@ from meterlake.sources.tables import Table
 
 @contextmanager
 def stopped_before_writing(table: Table) -> Iterator[None]:
-    """Expect the block to die when it comes to write `table`; other tables are written as usual."""
-    overwrite = Lakehouse._overwrite
+    """Expect the block to die when it comes to publish `table`; other tables are published as usual."""
+    publish = Lakehouse._publish_table
 
-    def stop_or_overwrite(lake, change):
-        if change.table == table:
+    def stop_or_publish(lake, published, *step):
+        if published == table:
             raise RuntimeError("stopped by the test")
-        overwrite(lake, change)
+        publish(lake, published, *step)
 
     with (
-        patch.object(Lakehouse, "_overwrite", stop_or_overwrite),
+        patch.object(Lakehouse, "_publish_table", stop_or_publish),
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield

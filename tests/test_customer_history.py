@@ -13,6 +13,7 @@ from meterlake.plans.customer_history import merge_changes, restate_facts, store
 from meterlake.sources import feeds, tables
 from tests.compare import as_arrow, assert_same_rows, stated, tuples, with_customer_key
 from tests.made_up import utc
+from tests.stops import data_files
 
 START, END = date(2024, 9, 1), date(9999, 12, 31)
 INTERVAL = ("valid_from", "valid_to", "region")
@@ -78,12 +79,19 @@ def test_a_backdated_change_wakes_one_that_had_altered_nothing(lake, customers,
 
 def test_a_merge_that_would_leave_a_broken_history_changes_nothing(lake, customers, moves):
     first = star.dim_customer(customers, None, START)
-    before = as_arrow(lake.store(tables.DIM_CUSTOMER, first.union(first.where("account_id = 'B'"))))
-    with pytest.raises(ControlTotalError, match="account_id='B'"):
+    before = as_arrow(lake.store(tables.DIM_CUSTOMER, first.union(first.where("account_id = 'A'"))))
+    with pytest.raises(ControlTotalError, match="account_id='A'"):
         merge_changes(lake, customers, moves((1, "2024-10-10", "South")))
     assert_same_rows(lake.read(tables.DIM_CUSTOMER), before)
 
 
+def test_one_change_rewrites_one_bucket(loaded_lake, frame):
+    before = data_files(f"{loaded_lake.root}/gold")
+    move = frame(feeds.CUSTOMER_CHANGES.columns, [(5000, "ACC-4", "2024-11-20", "Far", None, None, utc("2024-11-20"))])
+    assert not merge_changes(loaded_lake, loaded_lake.read(tables.CUSTOMERS), move).isEmpty()
+    assert len(before - data_files(loaded_lake.root)) == 1 < len(data_files(loaded_lake.path(tables.DIM_CUSTOMER)))
+
+
 def test_merging_and_restating_give_what_a_rebuild_would(spark, odd_dir, lake):
     data = Dataset(spark, odd_dir)
     changes = data.raw(feeds.CUSTOMER_CHANGES)

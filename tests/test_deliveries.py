@@ -1,17 +1,17 @@
 """Landing and exporting files without changing a value."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from meterlake.errors import MeterlakeError
 from meterlake.operators.profiling import column_fingerprints, distinct_values, preview, value_counts
 from meterlake.plans import bronze
 from meterlake.queries import exports
 from meterlake.sources import feeds, tables
-from meterlake.sources.deliveries import delivery_days, scan_csv_inferred, scan_csv_raw
+from meterlake.sources.deliveries import scan_csv_inferred, scan_feed
 from meterlake.sources.exports import EXPORT_FORMATS, export_table, scan_export
 from meterlake.sources.manifests import manifest_entries
 from tests import made_up
@@ -59,8 +59,6 @@ def test_single_files_and_days_in_file_names_are_understood(spark, lake, tmp_pat
     assert lake.read(tables.BRONZE_READINGS_DRIFT).isEmpty()
 
     days = [date(2024, 10, 1), date(2024, 10, 2)]
-    assert delivery_days(spark, source, feeds.READINGS) == days
-    bronze.land_feed(lake, source, feeds.READINGS, days[1:])
     assert lake.read(tables.BRONZE_READINGS, days[1:]).count() == 1
     assert tuples(lake.read(tables.BRONZE_READINGS), "batch_date") == [(day,) for day in days]
     assert tuples(lake.read(tables.BRONZE_INVOICES), "total_kwh", "status") == [(2.0, None)]
@@ -68,20 +66,54 @@ def test_single_files_and_days_in_file_names_are_understood(spark, lake, tmp_pat
     assert tuples(entries, "defect", "declared_count") == [("late_arrivals", 3)]
 
 
-@pytest.mark.parametrize(("last_value", "is_split"), [('a "b", c', True), ("two\nlines", False)])
-def test_a_large_file_is_shared_between_tasks_unless_a_value_spans_lines(spark, tmp_path, last_value, is_split):
-    small_tasks = spark.newSession()
-    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    written = [(f"{number:04}", "value") for number in range(1_000)] + [("last", last_value)]
-    made_up.write_csv(tmp_path / "large.csv", ["id", "text"], written)
-    rows = scan_csv_raw(small_tasks, str(tmp_path), "id string, text string")
-    assert tuples(rows) == written
-    assert (len(set(tuples(rows, "spark_partition_id()"))) > 1) == is_split
+@pytest.fixture
+def read_at(spark, tmp_path):
+    """The rows of a two-column feed and the tasks that read them, at some task size; None if the read fails."""
+
+    def read(task_bytes, multiline):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+        feed = replace(feeds.METERS, file_columns="id string, text string", multiline=multiline)
+        try:
+            rows = tuples(scan_feed(session, str(tmp_path), feed), "id", "text", "spark_partition_id()")
+        except Exception as error:
+            assert "meters.csv" in str(error)
+            return None, 0
+        return [row[:2] for row in rows], len({row[2] for row in rows})
+
+    return read
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    ("ending", "last_lines"),
+    [("\n", "x,A\r\ny,\r\n"), ("\r\n", "x,A\ny,A\n"), ("\n", "\n   \nx,A\n"), ("\n", 'x,"two\nlines"\n')],
+    ids=["LF then CRLF", "CRLF then LF", "blank lines", "quoted line break"],
+)
+def test_a_file_reads_the_same_at_any_task_size(read_at, tmp_path, ending, last_lines, multiline):
+    lines = ["id,text", *(f"{number:04},A" for number in range(1_000)), last_lines]
+    (tmp_path / "meters.csv").write_bytes(ending.join(lines).encode())
+    (whole, _), (cut, tasks) = read_at("128m", multiline), read_at("2k", multiline)
+    assert whole == cut
+    assert cut is None or (tasks > 1) != multiline
+    if last_lines.endswith("\r\n"):
+        assert cut[-2:] == [("x", "A"), ("y", None)]
+    if multiline and "two" in last_lines:
+        assert cut[-1] == ("x", "two\nlines")
+
+
+def test_every_visible_file_lands_whatever_its_name_or_depth(lake, tmp_path):
+    names = ["readings_20241001.csv", "r_20241002.CSV", "resend/r [1]+20241003.txt", "batch_date=2024-10-04/late/part"]
+    for name in [*names, "_draft_20241005.csv", ".tmp/r_20241006.csv"]:
+        made_up.write_csv(tmp_path / "readings" / name, HEADER, [ROW])
+    bronze.land_feed(lake, str(tmp_path), feeds.READINGS)
+    assert tuples(lake.read(tables.BRONZE_READINGS), "day(batch_date)") == [(1,), (2,), (3,), (4,)]
+    assert tuples(lake.read(tables.READING_FILES), "file_name") == [(name,) for name in sorted(names)]
 
 
 def test_a_daily_file_without_a_day_is_an_error(lake, tmp_path):
     made_up.write_csv(tmp_path / "readings/latest.csv", HEADER, [ROW])
-    with pytest.raises(MeterlakeError, match="latest.csv"):
+    with pytest.raises(Exception, match="No delivery day.*latest.csv"):
         bronze.land_feed(lake, str(tmp_path), feeds.READINGS)
 
 

@@ -1,6 +1,8 @@
 """Erased people are gone from every file and stay gone; everyone else is untouched."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,8 +13,11 @@ import pytest
 from meterlake import Lakehouse
 from meterlake.operators.star import dim_customer_snapshot
 from meterlake.plans import erasure
+from meterlake.plans.leftovers import leftover_files
 from meterlake.plans.loads import run_full_load
-from meterlake.sources import tables
+from meterlake.plans.redelivery import load_files
+from meterlake.sources import feeds, tables
+from tests import made_up
 from tests.compare import as_arrow, assert_same_rows, stated, tuples
 from tests.stops import data_files, stopped_before_writing
 
@@ -41,6 +46,10 @@ def erase(lake):
 def assert_erased(lake, survivors, subjects):
     for table, (_, rows) in survivors.items():
         assert_same_rows(lake.read(table).drop("_ingested_at"), rows)
+    assert_no_file_holds(lake, subjects)
+
+
+def assert_no_file_holds(lake, subjects):
     for file in data_files(lake.root):
         rows = pq.ParquetFile(file).read()
         for column in subjects.keys() & set(rows.column_names) if "governance" not in str(file) else ():
@@ -70,9 +79,8 @@ def test_erasure_removes_the_subjects_and_nothing_else(loaded_lake, odd_source,
     assert_erased(loaded_lake, survivors, subjects)
 
     report = erasure.verify_erasure(loaded_lake, odd_source)
-    still_delivered = [
-        ("raw", name, removed) for layer, name, _, removed, _ in expected_audit(survivors) if layer == "bronze"
-    ]
+    landed = {table: sizes for table, sizes in survivors.items() if "_source_file" in table.types}
+    still_delivered = sorted(("raw", name, removed) for _, name, _, removed, _ in expected_audit(landed))
     assert report.count() == len(survivors) + len(still_delivered)
     assert tuples(report.where("NOT is_clear"), "layer", "table_name", "subject_rows") == still_delivered
     assert all(odd_source in path for (path,) in tuples(loaded_lake.read(tables.ERASURE_FINDINGS), "file_path"))
@@ -91,7 +99,7 @@ def test_a_stopped_erasure_is_finished_and_then_finds_nothing_more(spark, loaded
     assert tuples(audit.where("rows_removed > 0")) == expected_audit(survivors)
 
 
-def test_verification_finds_subjects_in_files_that_no_reader_sees(loaded_lake, caplog):
+def test_files_that_no_reader_sees_are_searched_and_erased(loaded_lake, survivors, subjects):
     def found():
         report = erasure.verify_erasure(loaded_lake).where("layer = 'silver' AND table_name = 'customers'")
         return tuples(report, "subject_rows", "subject_files", "is_clear")
@@ -102,8 +110,39 @@ def test_verification_finds_subjects_in_files_that_no_reader_sees(loaded_lake, c
     assert found() == [(6, 3, False)]
 
     erase(loaded_lake)
-    assert "commit-dead" in caplog.text
-    assert found() == [(2, 1, False)]
+    assert found() == [(0, 0, True)]
+    assert_erased(loaded_lake, survivors, subjects)
+
+
+def test_a_stopped_and_restarted_increment_leaves_no_subject_behind(loaded_lake, tmp_path, subjects):
+    resent = [("RD-", *row[1:]) for row in made_up.odd_feeds()[feeds.READINGS][:300]]
+    source = made_up.deliver({feeds.READINGS: resent}, tmp_path / "source")
+    with stopped_before_writing(tables.QUARANTINE):
+        load_files(loaded_lake, source, loaded_lake.read(tables.METERS))
+    load_files(loaded_lake, source, loaded_lake.read(tables.METERS))
+    assert loaded_lake.leftovers(tables.READINGS)
+    erase(loaded_lake)
+    assert_no_file_holds(loaded_lake, subjects)
+
+
+def test_a_file_that_cannot_be_read_is_never_called_clear(loaded_lake):
+    # A leftover is cut short on purpose, as by a killed task.
+    leave_copies_behind(loaded_lake)
+    (file,) = data_files(f"{loaded_lake.root}/_staging")
+    file.write_bytes(file.read_bytes()[:-8])
+    for job in (erase, erasure.verify_erasure):
+        with pytest.raises(Exception, match="commit-dead"):
+            job(loaded_lake)
+    assert loaded_lake.read(tables.CUSTOMERS).where("account_id = 'ACC-1'").isEmpty()
+
+
+def test_leftovers_are_listed_with_their_age(loaded_lake):
+    assert leftover_files(loaded_lake).isEmpty()
+    leave_copies_behind(loaded_lake)
+    (old,) = data_files(f"{loaded_lake.root}/_staging")
+    os.utime(old, (0, time.time() - 8 * 86_400))
+    listed = tuples(leftover_files(loaded_lake), "table_name", "contains(file_path, '_staging')", "is_expired")
+    assert listed == [("customers", False, False), ("customers", True, True)]
 
 
 def test_a_reload_does_not_bring_subjects_back(spark, lake, shared_lake, odd_source, survivors, subjects):

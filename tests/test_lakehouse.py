@@ -43,6 +43,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
     assert lake.leftovers(PLAIN) == []
 
 
+def test_a_first_write_that_fails_in_a_task_leaves_no_table(spark, lake):
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        lake.replace(PLAIN, spark.range(0, 8, 1, 8).selectExpr("1 DIV (id - 7) AS n"))
+    assert not lake.exists(PLAIN)
+
+
+def test_added_rows_are_moved_in_once_and_leave_stored_files_alone(spark, lake, frame):
+    lake.replace(DAILY, frame(DAILY.columns, [(ONE, 1), (TWO, 2)]))
+    untouched = data_files(f"{lake.path(DAILY)}/day={ONE}")
+    with stopped_before_writing(DAILY):
+        lake.commit([Change(DAILY, frame(DAILY.columns, [(ONE, 10), (TWO, 20), (THREE, 30)]), [TWO])])
+    staged = {file.name for file in data_files(f"{lake.root}/_staging")}
+    assert lake.leftovers(DAILY) == []
+
+    expected = [(ONE, 1), (ONE, 10), (TWO, 20), (THREE, 30)]
+    assert tuples(lake.read(DAILY)) == expected
+    lake.recover(DAILY)
+    assert tuples(lake.read(DAILY)) == expected
+    assert untouched < data_files(lake.path(DAILY))
+    assert {file.name for file in data_files(f"{lake.path(DAILY)}/day={THREE}")} <= staged
+
+
 def test_a_commit_stopped_between_tables_is_read_whole_and_finished_once(spark, lake, frame):
     lake.replace_all({PLAIN: frame(PLAIN.columns, [(0,)]), DAILY: frame(DAILY.columns, [(ONE, 1), (TWO, 1)])})
     changes = [Change(PLAIN, frame(PLAIN.columns, [(7,)])), Change(DAILY, frame(DAILY.columns, [(TWO, 2)]), [TWO])]

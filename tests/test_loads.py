@@ -6,14 +6,19 @@ import pytest
 
 from meterlake.dataset import Dataset
 from meterlake.errors import ControlTotalError, MeterlakeError
+from meterlake.operators import cleaning
+from meterlake.operators.conform import READING_COLUMNS
 from meterlake.operators.profiling import row_counts
 from meterlake.plans import incremental, silver
 from meterlake.plans.loads import run_full_load, run_increment
+from meterlake.plans.redelivery import load_files
 from meterlake.sources import feeds, tables
 from tests import made_up
 from tests.compare import assert_same_rows, stated, tuples
 from tests.stops import data_files, stopped_before_writing
 
+CONFORMED = f"{tables.DAMAGED_READINGS.columns}, batch_date date, feed string"
+
 
 def assert_same_layers(lake, other):
     for table in tables.in_layers(*tables.LAYERS):
@@ -47,11 +52,30 @@ def test_a_stopped_load_is_resumed_and_a_second_load_changes_nothing(spark, odd_
     assert_same_layers(lake, shared_lake)
 
 
-def test_a_load_fails_if_readings_go_missing(spark, odd_dir, lake, monkeypatch):
-    data = Dataset(spark, odd_dir)
+def test_a_load_fails_and_changes_nothing_if_readings_go_missing(spark, odd_dir, loaded_lake, monkeypatch):
+    data, files = Dataset(spark, odd_dir), data_files(loaded_lake.root)
     monkeypatch.setattr(silver, "quarantine_rows", lambda tagged: tagged.where("reject_reason = 'orphan_meter'"))
     with pytest.raises(ControlTotalError, match="do not balance"):
-        silver.store_readings(lake, data.conformed, data.meters)
+        silver.store_readings(loaded_lake, data.conformed, data.meters)
+    assert data_files(loaded_lake.root) == files
+
+
+def test_floods_and_many_lanes_change_no_row(spark, odd_dir, lake, monkeypatch):
+    monkeypatch.setattr(cleaning, "FLOOD_ROWS", 10)
+    monkeypatch.setattr(cleaning, "LANE_ROWS", 100)
+    data = Dataset(spark, odd_dir)
+    silver.store_readings(lake, data.conformed.repartition(5, "batch_date", "read_type"), data.meters)
+    assert_readings_are_right(lake, odd_dir)
+
+
+def test_a_new_reading_rewrites_no_stored_reading_and_only_the_facts_of_its_day(loaded_lake, frame):
+    before = data_files(loaded_lake.root)
+    row = ("R", "MTR-3", made_up.utc("2024-10-31 00:00:07"), 2.0, "A", date(2024, 11, 9), "main")
+    energy = tuples(loaded_lake.read(tables.FACT_CONSUMPTION), "sum(total_kwh)")[0][0]
+    incremental.load_deliveries(loaded_lake, frame(CONFORMED, [row]), loaded_lake.read(tables.METERS))
+    rewritten = {file.parts[-3:-1] for file in before - data_files(loaded_lake.root)}
+    assert rewritten == {("fact_consumption", "date=2024-10-31")}
+    assert tuples(loaded_lake.read(tables.FACT_CONSUMPTION), "sum(total_kwh)") == [(pytest.approx(energy + 2),)]
 
 
 def test_deliveries_can_be_merged_in_any_order_with_a_stop_and_a_replay(spark, odd_dir, lake):
@@ -72,15 +96,14 @@ def test_deliveries_can_be_merged_in_any_order_with_a_stop_and_a_replay(spark, o
 
 
 def test_a_day_that_loses_its_last_clean_reading_disappears_and_others_are_untouched(lake, frame):
-    columns = f"{tables.DAMAGED_READINGS.columns}, batch_date date, feed string"
     meters = frame("meter_id string", [("M1",)])
     first = [(f"R{day}", "M1", made_up.utc(f"2024-10-0{day}"), 1.0, "A", date(2024, 10, day), "main") for day in (1, 2)]
     incremental.keep_daily_totals(lake)
-    incremental.load_deliveries(lake, frame(columns, first), meters)
+    incremental.load_deliveries(lake, frame(CONFORMED, first), meters)
     other_day = {file for file in data_files(lake.root) if file.parent.name == "date=2024-10-02"}
 
     late = [("R0", "M1", made_up.utc("2024-10-01"), -1.0, "A", date(2024, 10, 9), "main")]
-    incremental.load_deliveries(lake, frame(columns, late), meters)
+    incremental.load_deliveries(lake, frame(CONFORMED, late), meters)
     assert tuples(lake.read(tables.DAILY_CONSUMPTION), "date") == [(date(2024, 10, 2),)]
     assert tuples(lake.read(tables.QUARANTINE), "reading_id", "reject_reason") == [("R0", "negative_consumption")]
     assert len(other_day) == 2
@@ -99,7 +122,7 @@ def test_orphans_are_released_once_their_meters_are_registered(spark, odd_dir, l
 
 def test_an_increment_gives_what_a_full_load_would(spark, lake, shared_lake, tmp_path):
     is_early = {
-        feeds.READINGS: lambda row: row[-1] < date(2024, 11, 1),
+        feeds.READINGS: lambda row: row[-1] < date(2024, 11, 1) and row[4] != "E",
         feeds.READINGS_DRIFT: lambda row: row[-1] < date(2024, 10, 31),
         feeds.METERS: lambda row: row[0] != "MTR-2",
         feeds.CUSTOMERS: lambda row: row[0] != "ACC-3",
@@ -111,6 +134,24 @@ def test_an_increment_gives_what_a_full_load_would(spark, lake, shared_lake, tmp
 
     run_full_load(spark, made_up.deliver(early, tmp_path / "source"), lake.root)
     loaded = run_increment(spark, made_up.deliver(late, tmp_path / "source"), lake.root)
-    assert ("drift", date(2024, 10, 31)) in loaded
-    assert ("main", date(2024, 10, 31)) not in loaded
+    assert sum("/readings/batch_date=2024-10-31/" in path for path in loaded) == 1
+    assert not any("/readings_drift/batch_date=2024-10-30/" in path for path in loaded)
+    assert_same_layers(lake, shared_lake)
+
+
+def test_an_overwritten_file_takes_its_earlier_rows_with_it(spark, lake, shared_lake, tmp_path):
+    content, day = made_up.odd_feeds(), date(2024, 11, 3)
+    true_rows = [row[:-1] for row in content[feeds.READINGS] if row[-1] == day]
+    content[feeds.READINGS] = [row for row in content[feeds.READINGS] if row[-1] != day]
+    # The flawed file displaces readings of other deliveries, which must come back.
+    flawed_rows = [("RD-", row[1], row[2], "0", "A") for row in content[feeds.READINGS][:400]]
+    file = tmp_path / "source/readings/sent 100%+again/readings_20241103.csv"
+    made_up.write_csv(file, READING_COLUMNS, flawed_rows)
+    source = made_up.deliver(content, tmp_path / "source")
+    run_full_load(spark, source, lake.root)
+
+    made_up.write_csv(file, READING_COLUMNS, true_rows)
+    with stopped_before_writing(tables.BRONZE_READINGS):
+        load_files(lake, source, lake.read(tables.METERS))
+    assert load_files(lake, source, lake.read(tables.METERS)) == []
     assert_same_layers(lake, shared_lake)

@@ -1,22 +1,22 @@
 """Every stream gives the batch answer although it is killed in mid-batch and restarted."""
 
+import shutil
 from datetime import date
 
 import pytest
 
 from meterlake.dataset import Dataset
-from meterlake.errors import ControlTotalError
 from meterlake.operators.conform import READING_COLUMNS
 from meterlake.plans.controls import ingested_deliveries, validated_deliveries
 from meterlake.queries import sql
 from meterlake.sources import feeds, tables
 from meterlake.sources.deliveries import stream_feed
-from meterlake.streaming.batches import supervise
+from meterlake.streaming.accounts import track_customer_history
 from meterlake.streaming.from_files import STREAMS
 from meterlake.streaming.readings import ingest_readings
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql, stated, tuples, with_customer_key
-from tests.stops import stopped_before_writing
+from tests.stops import data_files, stopped_before_writing
 
 READING_FEEDS = (feeds.READINGS, feeds.READINGS_DRIFT)
 
@@ -35,7 +35,7 @@ def run(spark, lake, odd_dir, tmp_path):
     def run_stream(name, read, table):
         def catch_up():
             query = STREAMS[name](lake, str(tmp_path / "source"), None)
-            supervise(query)
+            query.awaitTermination()
             return query
 
         made_up.deliver({feed: wave(feed, 0) for feed in read}, tmp_path / "source")
@@ -57,7 +57,9 @@ def test_ingest_lands_every_file_once(run, lake, odd_dir):
     landed = stored(lake, tables.LIVE_BRONZE_READINGS)
     assert_same_rows(landed.drop("_source_file", "_ingested_at"), run_sql("FROM readings", odd_dir))
     assert landed.where("NOT contains(_source_file, string(batch_date)) OR _ingested_at IS NULL").isEmpty()
-    assert query.lastProgress.numInputRows == landed.where("batch_date >= '2024-11-01'").count()
+    assert query.lastProgress.numInputRows == 0
+    waves = tuples(lake.read(tables.LIVE_BRONZE_READINGS), tables.STREAM_BATCH, "batch_date >= '2024-11-01'")
+    assert set(waves) == {(0, False), (1, True)}
 
 
 def test_a_stream_can_start_before_its_first_file_and_take_one_file_at_a_time(spark, lake, odd_dir, tmp_path):
@@ -82,24 +84,32 @@ def test_deduplication_emits_each_timely_key_once(run, lake, odd_dir):
     assert_same_rows(stored(lake, tables.LIVE_SET_ASIDE), run_sql(sql.complete(f"{main} NOT {is_timely}"), odd_dir))
 
     timely = {tuple(row.values())[:5] for row in run_sql(sql.complete(f"{main} {is_timely}"), odd_dir).to_pylist()}
-    unique = tuples(stored(lake, tables.LIVE_UNIQUE_READINGS))
+    unique = tuples(stored(lake, tables.LIVE_UNIQUE_READINGS).drop("date"))
     assert set(unique) <= timely
     assert sorted(row[1:3] for row in unique) == sorted({row[1:3] for row in timely})
 
 
-def test_deduplication_forgets_a_key_only_when_it_cannot_come_again(lake, tmp_path):
+def make_unreadable(folder):
+    """Corrupt the files of a partition on purpose, so that a job fails if it opens them."""
+    assert data_files(folder)
+    for file in data_files(folder):
+        file.write_bytes(b"not Parquet")
+
+
+def test_deduplication_takes_deliveries_in_any_order_and_opens_only_their_days(lake, tmp_path):
     def deliver(day, *times):
         rows = [("R", "M", f"2024-10-{time}", "1", "A", date(2024, 10, day)) for time in times]
-        query = STREAMS["deduplicate"](lake, made_up.deliver({feeds.READINGS: rows}, tmp_path / "source"), None)
-        supervise(query)
-        return query.lastProgress.stateOperators[0].numRowsTotal
+        source = made_up.deliver({feeds.READINGS: rows}, tmp_path / "source")
+        STREAMS["deduplicate"](lake, source, None).awaitTermination()
 
-    assert deliver(5, "02 00:00:00", "05 23:59:59") == 2
-    assert deliver(5, "02 00:00:00", "02 00:00:01") == 3
-    assert deliver(7, "07 00:00:00") == 2
-    assert lake.read(tables.LIVE_UNIQUE_READINGS).count() == 4
-    with pytest.raises(ControlTotalError, match="out of order"):
-        deliver(2, "02 12:00:00")
+    deliver(20, "17 00:00:00", "20 23:59:59")
+    deliver(10, "10 00:00:00")
+    deliver(20, "17 00:00:00", "17 00:00:01")
+    assert tuples(lake.read(tables.LIVE_UNIQUE_READINGS), "day(date)") == [(10,), (17,), (17,), (20,)]
+    make_unreadable(f"{lake.path(tables.LIVE_UNIQUE_READINGS)}/date=2024-10-17")
+    deliver(21, "17 00:00:00", "20 23:59:59")
+    assert lake.read(tables.LIVE_UNIQUE_READINGS, [date(2024, 10, 20)]).count() == 1
+    assert lake.read(tables.LIVE_SET_ASIDE).count() == 1
 
 
 def test_validation_routes_every_row_once(run, lake, odd_dir):
@@ -133,16 +143,59 @@ def test_customer_history_takes_replayed_and_backdated_changes(run, lake, odd_di
 def test_payments_match_whichever_side_comes_first(run, lake, odd_dir):
     run("payment-matching", [feeds.INVOICES, feeds.PAYMENTS], tables.LIVE_MATCHES)
     assert stored(lake, tables.LIVE_MATCHES).count() > 5
-    assert_same_rows(stored(lake, tables.LIVE_MATCHES), stated("timely_payments", odd_dir))
+    assert_same_rows(stored(lake, tables.LIVE_MATCHES).drop("paid_date"), stated("timely_payments", odd_dir))
+
+
+def test_payment_matching_opens_only_the_days_within_reach(lake, tmp_path):
+    def deliver(invoices, payments):
+        bills = [(name, "A", None, None, 1.0, 500, day, "paid") for name, day in invoices]
+        receipts = [(f"PAY-{name}", name, "A", "500", day, "card") for name, day in payments]
+        source = made_up.deliver({feeds.INVOICES: bills, feeds.PAYMENTS: receipts}, tmp_path / "source")
+        STREAMS["payment-matching"](lake, source, None).awaitTermination()
+
+    deliver([("old", "2024-06-01"), ("new", "2024-10-01")], [])
+    make_unreadable(f"{lake.path(tables.LIVE_INVOICES)}/issued_date=2024-06-01")
+    deliver([], [("new", "2024-10-26"), ("stray", "1990-01-01")])
+    assert tuples(lake.read(tables.LIVE_MATCHES), "invoice_id", "days_to_pay") == [("new", 25)]
+
+
+def test_a_status_batch_rewrites_only_the_buckets_that_change(lake, frame, tmp_path):
+    def deliver(meters, time):
+        rows = [("R", meter, f"2024-10-{time}", "1", "A", date(2024, 10, 9)) for meter in meters]
+        source = made_up.deliver({feeds.READINGS: rows, feeds.READINGS_DRIFT: []}, tmp_path / "source")
+        STREAMS["meter-status"](lake, source, None).awaitTermination()
+        return data_files(lake.path(tables.METER_STATUS))
+
+    lake.replace(tables.METERS, frame(tables.METERS.columns, [(meter, *[None] * 5) for meter in made_up.METERS]))
+    first = deliver(made_up.METERS, "01 00:00:00")
+    assert len(first) > 1 and len(first - deliver(["MTR-3"], "01 12:00:00")) == 1
+    deliver(["MTR-4"], "02 00:00:01")
+    assert tuples(lake.read(tables.METER_STATUS).where("NOT is_silent"), "meter_id") == [("MTR-3",), ("MTR-4",)]
+
+
+def test_a_history_whose_first_write_failed_is_started_again(spark, lake, odd_dir, odd_source):
+    customers, changes = Dataset(spark, odd_dir).customers, stream_feed(spark, odd_source, feeds.CUSTOMER_CHANGES)
+    with pytest.raises(Exception, match="lost its disk"):
+        track_customer_history(lake, changes, customers.where("account_id < 'ACC-5' OR raise_error('lost its disk')"))
+    track_customer_history(lake, changes, customers).awaitTermination()
+    assert_same_rows(lake.read(tables.DIM_CUSTOMER), with_customer_key(stated("customer_versions", odd_dir)))
+
+
+def test_a_stream_that_takes_over_merges_a_second_file_of_a_loaded_day(loaded_lake, odd_source, tmp_path):
+    source = shutil.copytree(odd_source, tmp_path / "source")
+    rows = [("second", "MTR-3", time, "1", "A", made_up.DAYS[0]) for time in ("2024-10-30 00:00:07", None)]
+    before = [loaded_lake.read(table).count() for table in (tables.READINGS, tables.QUARANTINE)]
+    STREAMS["daily-consumption"](loaded_lake, made_up.deliver({feeds.READINGS: rows}, source), None).awaitTermination()
+    assert [loaded_lake.read(table).count() - 1 for table in (tables.READINGS, tables.QUARANTINE)] == before
 
 
 def test_a_stream_that_takes_over_from_a_load_repeats_none_of_it(loaded_lake, odd_source, odd_dir):
-    supervise(STREAMS["daily-consumption"](loaded_lake, odd_source, None))
+    STREAMS["daily-consumption"](loaded_lake, odd_source, None).awaitTermination()
     assert_same_rows(loaded_lake.read(tables.DAILY_CONSUMPTION), stated("daily_totals", odd_dir))
     assert_same_rows(loaded_lake.read(tables.QUARANTINE).drop("date"), stated("silver_quarantine", odd_dir))
 
 
 def test_a_stream_takes_the_day_from_the_file_name(lake, tmp_path):
     made_up.write_csv(tmp_path / "readings/readings_2024-10-02.csv", READING_COLUMNS, [("R", "M", None, "1", "A")])
-    supervise(STREAMS["ingest"](lake, str(tmp_path), None))
+    STREAMS["ingest"](lake, str(tmp_path), None).awaitTermination()
     assert tuples(ingested_deliveries(lake)) == [(date(2024, 10, 2), 1, 0, "R", "R")]
