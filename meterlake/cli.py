@@ -25,12 +25,13 @@ from meterlake.plans.catalog import publish_catalog
 from meterlake.plans.customer_history import restate_facts
 from meterlake.plans.erasure import erase_subjects, verify_erasure
 from meterlake.plans.incremental import replay_quarantine
+from meterlake.plans.leftovers import RETENTION_DAYS, leftover_files
 from meterlake.plans.loads import run_full_load, run_increment
+from meterlake.plans.subject_access import export_subject_data, exported_totals
 from meterlake.session import get_session
 from meterlake.sources import tables
 from meterlake.sources.deliveries import scan_csv_inferred
 from meterlake.sources.lakehouse import Lakehouse
-from meterlake.streaming.batches import supervise
 from meterlake.streaming.from_files import STREAMS
 
 SHOWN_ROWS = 100
@@ -51,14 +52,14 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def increment(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge what has been delivered since the last load."""
-    for feed, day in run_increment(spark, args.source, args.lake):
-        print(f"Loaded the {feed} delivery of {day}")
+    """Merge what has been delivered or corrected since the last load."""
+    for path in run_increment(spark, args.source, args.lake):
+        print(f"Loaded {path}")
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the streams over the files that arrive in a source folder."""
-    supervise(STREAMS[args.name](Lakehouse(spark, args.lake), args.source, args.interval))
+    STREAMS[args.name](Lakehouse(spark, args.lake), args.source, args.interval).awaitTermination()
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,11 +91,28 @@ def list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase the given accounts, or else those of the landed erasure requests, from every table."""
     lake = Lakehouse(spark, args.lake)
-    if args.account:
-        requests = spark.sql("SELECT explode(?) AS account_id, current_timestamp() AS requested_at", [args.account])
-    else:
-        requests = lake.read(tables.ERASURE_REQUESTS)
-    _show(erase_subjects(lake, requests).orderBy("layer", "table_name"))
+    _show(erase_subjects(lake, _requests(lake, args.account)).orderBy("layer", "table_name"))
+
+
+def export_subjects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export what is held about the given accounts, or else about those of the landed erasure requests."""
+    lake = Lakehouse(spark, args.lake)
+    requests, path = _requests(lake, args.account), f"{args.folder}/subjects"
+    export_subject_data(lake, requests, path)
+    _show(exported_totals(spark, path, requests).orderBy("account_id", "table_name"))
+
+
+def _requests(lake: Lakehouse, accounts: list[str] | None) -> DataFrame:
+    if accounts:
+        return lake.spark.sql("SELECT explode(?) AS account_id, current_timestamp() AS requested_at", [accounts])
+    return lake.read(tables.ERASURE_REQUESTS)
+
+
+def leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the files that stopped jobs left behind and that are past the retention, one path per line."""
+    expired = leftover_files(Lakehouse(spark, args.lake), args.retention_days).where("is_expired")
+    for file in expired.toLocalIterator():
+        print(file.file_path)
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -198,6 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     command("totals", totals, "lake").add_argument("of", choices=CONTROL_TOTALS)
     command("reconcile", reconcile, "source", "lake")
     command("erase", erase, "lake").add_argument("--account", action="append")
+    command("export-subjects", export_subjects, "lake", "folder").add_argument("--account", action="append")
+    command("leftovers", leftovers, "lake").add_argument("--retention-days", type=int, default=RETENTION_DAYS)
     command("verify-erasure", verify, "lake").add_argument("--source", help="also search these deliveries")
     command("register", register, "lake").add_argument("--prefix", default="")
     command("history", history, "lake", "account")
