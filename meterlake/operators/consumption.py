@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import is_weekend, slot_of_day, slot_start, utc_day
 from meterlake.operators.frames import summarise
-from meterlake.operators.joins import MANY_LANES
+from meterlake.operators.joins import FEW_LANES, lookup
 from meterlake.operators.medians import grouped_median
 from meterlake.operators.star import attach_customer, attach_meter
-from meterlake.operators.validation import ACTUAL, of_registered_meters
+from meterlake.operators.validation import ACTUAL
 
 # Sums of doubles are compared at the precision of a reading, so that equal totals tie.
 KWH_PLACES = 4
@@ -107,11 +107,25 @@ def with_day_and_slot(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"date": utc_day("read_timestamp"), "slot": slot_of_day("read_timestamp")})
 
 
+def describe_readings(readings: DataFrame, meters: DataFrame, versions: DataFrame, *columns: str) -> DataFrame:
+    """The readings of registered meters, with columns of the meter or of its customer on their `date`.
+
+    Meters are joined to their customers' versions first, so that the readings need only one lookup.
+    """
+    dated = versions.selectExpr("account_id", "valid_from", "valid_to", *set(columns) - set(meters.columns))
+    # Versions leave no gaps and the last is open, so only the days before the first need a stand-in.
+    before = summarise(versions, ["account_id"], valid_to="date_sub(min(valid_from), 1)")
+    eras = dated.unionByName(before, allowMissingColumns=True)
+    periods = lookup(meters, eras, "account_id", spread="meter_id", lanes=FEW_LANES)
+    covering = "coalesce(date >= valid_from, true) AND coalesce(date <= valid_to, true)"
+    described = periods.selectExpr("meter_id", "valid_from", "valid_to", *columns)
+    return lookup(readings, described, "meter_id", spread="read_timestamp", how="inner", where=covering)
+
+
 def load_profile(readings: DataFrame, meters: DataFrame, versions: DataFrame) -> DataFrame:
     """Typical actual, plausible energy per segment, meter type, kind of day and half hour."""
     typical = readings.where(f"read_type = '{ACTUAL}' AND NOT is_implausible")
-    metered = with_day_and_slot(of_registered_meters(typical, meters, "account_id", "meter_type"))
-    segmented = attach_customer(metered, versions, "segment", lanes=MANY_LANES)
+    segmented = describe_readings(with_day_and_slot(typical), meters, versions, "meter_type", "segment")
     described = segmented.withColumn("is_weekend", is_weekend("date"))
     profile = grouped_median(described, ["segment", "meter_type", "is_weekend", "slot"], "consumption_kwh")
     return profile.withColumnsRenamed({"count": "read_count", "mean": "mean_kwh", "median": "median_kwh"})
@@ -120,8 +134,7 @@ def load_profile(readings: DataFrame, meters: DataFrame, versions: DataFrame) ->
 def regional_peak_demand(readings: DataFrame, meters: DataFrame, versions: DataFrame) -> DataFrame:
     """Each region's busiest half hour of electricity per day, and how evenly the day's load lay."""
     electric = meters.where("meter_type = 'electricity'")
-    metered = of_registered_meters(readings.where("NOT is_implausible"), electric, "account_id")
-    located = attach_customer(with_day_and_slot(metered), versions, "region", lanes=MANY_LANES)
+    located = describe_readings(with_day_and_slot(readings.where("NOT is_implausible")), electric, versions, "region")
     slots = summarise(located, ["region", "date", "slot"], kwh="sum(consumption_kwh)")
     days = summarise(
         slots.where("region IS NOT NULL"),

@@ -12,7 +12,7 @@ from meterlake.functions.times import date_key, is_weekend, utc_day
 from meterlake.operators.conform import standardise_changes
 from meterlake.operators.frames import summarise
 from meterlake.operators.history import scd2_apply, scd2_initial
-from meterlake.operators.joins import FEW_LANES, point_in_time_join
+from meterlake.operators.joins import point_in_time_join
 
 # Contact details are left out on purpose: the star schema is open to every analyst.
 CUSTOMER_COLUMNS = ("account_id", "first_name", "last_name", "region", "segment", "tariff_id", "has_email")
@@ -88,9 +88,9 @@ def attach_meter(totals: DataFrame, meters: DataFrame, *columns: str) -> DataFra
     return totals.join(meters.selectExpr("meter_id", *columns), "meter_id", "inner" if columns else "semi")
 
 
-def attach_customer(rows: DataFrame, versions: DataFrame, *columns: str, lanes: int = FEW_LANES) -> DataFrame:
+def attach_customer(rows: DataFrame, versions: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the customer version in force for a meter's `account_id` on each row's `date`."""
-    return point_in_time_join(rows, versions, "account_id", "date", columns, spread="meter_id, date", lanes=lanes)
+    return point_in_time_join(rows, versions, "account_id", "date", columns, spread="meter_id, date")
 
 
 def fact_consumption(daily: DataFrame, meters: DataFrame, versions: DataFrame) -> DataFrame:
