@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import utc_day
 from meterlake.models.training import fixed_layout
-from meterlake.operators.duplicates import with_sort_key
+from meterlake.operators.duplicates import READING_KEY, with_sort_key
 from meterlake.operators.joins import lookup
+from meterlake.operators.validation import PLAUSIBLE_KWH
 from meterlake.session import materialize
 from meterlake.sources.folders import Folders
 
@@ -26,10 +27,6 @@ FLOOR_KWH = 0.01
 
 REGULARISATION = 0.001
 
-# One plain reading and one thirtyfold spike. They barely move a real training set, and keep the
-# model defined when there are no verdicts, or only verdicts of one kind.
-_PRIOR_EXAMPLES = "VALUES (array(-1D, 0D, 0D, 0D), 0D), (array(2.4D, 3.4D, 3.4D, 3.4D), 1D) AS prior(signals, label)"
-
 
 def with_signals(readings: DataFrame) -> DataFrame:
     """Add `signals`: log energy, and how far it lies above the day's level and above each neighbour."""
@@ -52,11 +49,16 @@ def with_verdicts(readings: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lookup(readings, verdicts, "reading_id", spread="meter_id, read_timestamp")
 
 
-def train(readings: DataFrame, verdicts: DataFrame) -> LogisticRegressionModel:
-    """Fit the model to those of the clean readings that have a verdict."""
-    reviewed = with_verdicts(with_signals(readings), verdicts).where("is_fault IS NOT NULL")
-    examples = reviewed.selectExpr("signals", "double(is_fault) AS label")
-    examples = materialize(examples.union(readings.sparkSession.sql(_PRIOR_EXAMPLES)), "fault-examples")
+def train(readings: DataFrame, verdicts: DataFrame) -> LogisticRegressionModel | None:
+    """Fit the model to the clean readings that have a verdict. There is none without verdicts of both kinds."""
+    dated = readings.withColumn("date", utc_day("read_timestamp"))
+    reviewed = with_verdicts(dated, verdicts).where("is_fault IS NOT NULL")
+    reviewed = materialize(reviewed.select(*READING_KEY, "date", "is_fault"), "reviewed")
+    if reviewed.select("is_fault").distinct().count() < 2:
+        return None
+    context = with_signals(dated.join(reviewed.select("meter_id", "date"), ["meter_id", "date"], "semi"))
+    examples = context.join(reviewed, list(READING_KEY)).selectExpr("signals", "double(is_fault) AS label")
+    examples = materialize(examples, "fault-examples")
     points = fixed_layout(examples, examples.columns).withColumn("features", array_to_vector("signals"))
     return LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(points)
 
@@ -68,6 +70,12 @@ def score(model: LogisticRegressionModel, readings: DataFrame) -> DataFrame:
     return scored.select(*readings.columns, probability).selectExpr("*", "fault_probability >= 0.5 AS predicted_fault")
 
 
+def score_by_limit(readings: DataFrame) -> DataFrame:
+    """The columns of `score` when there is no model: a fault is whatever exceeds the plausibility limit."""
+    is_high = f"consumption_kwh > {PLAUSIBLE_KWH}"
+    return readings.selectExpr("*", f"double({is_high}) AS fault_probability", f"{is_high} AS predicted_fault")
+
+
 def save_version(model: LogisticRegressionModel, folder: str) -> None:
     """Save the model as the newest version in a folder. Earlier versions stay."""
     model.save(f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.parsing import finite
-from meterlake.functions.times import utc_day
+from meterlake.functions.times import SLOTS_PER_DAY
 from meterlake.models.fault_classifier import FLOOR_KWH
+from meterlake.operators.consumption import with_day_and_slot
 from meterlake.operators.frames import summarise
 from meterlake.operators.joins import FEW_LANES, lookup
 from meterlake.operators.medians import grouped_median
@@ -23,20 +24,23 @@ from meterlake.session import materialize
 # Each signal with the least spread it is taken to have among peers, so that a trifling difference
 # from very uniform peers is not alarming.
 SIGNALS = {
-    "spikes": 0.05,
-    "zero_readings": 0.02,
+    "spikes": 0.1,
+    "zero_readings": 0.05,
     "stuck_days": 0.02,
     "estimated_readings": 0.02,
     "recent_drop": 0.05,
-    "below_rating": 0.1,
+    "drop_in_some_hours": 0.05,
+    "growing_jitter": 0.05,
+    "below_rating": 0.3,
 }
 
 RECENT_DAYS = 7
+PARTS_OF_DAY = 6
 
-# Segments and meter types with fewer meters than this are pooled.
-MIN_PEERS = 20
+# The norms of a peer group are drawn towards those of all meters, which count as this many further peers.
+POOLED_PEERS = 20
 
-# A day with this many equal readings, and no other, counts as stuck.
+# A day with this many readings, most of them equal to their neighbours, counts as stuck.
 STUCK_READINGS = 12
 
 # A meter with this many readings, two days' worth, has its score halved for lack of evidence.
@@ -45,46 +49,78 @@ HALF_CONFIDENCE_READINGS = 96
 
 def meter_signals(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """One row per registered meter with readings and a column per signal, null where it is unknown."""
-    # Zeros are a signal of their own, and would drown the others.
-    used = "nullif(consumption_kwh, 0)"
-    days = summarise(
-        readings,
-        ["meter_id", utc_day("read_timestamp").alias("date")],
-        readings="count(*)",
-        uses=f"count({used})",
-        estimates="count_if(is_estimated)",
-        level=f"avg(ln({used} + {FLOOR_KWH}))",
-        unevenness=f"ln((sqrt(avg(pow({used}, 2))) + {FLOOR_KWH}) / (avg({used}) + {FLOOR_KWH}))",
-        is_stuck=f"count({used}) >= {STUCK_READINGS} AND min({used}) = max({used})",
-    )
     is_recent = f"datediff(max(date) OVER (PARTITION BY meter_id), date) < {RECENT_DAYS} AS is_recent"
 
-    def mean(measure: str, when: str = "true") -> str:
-        return f"try_divide(sum({measure} * uses) FILTER (WHERE {when}), sum(uses) FILTER (WHERE {when}))"
+    def mean(measure: str) -> str:
+        return f"try_divide(sum({measure} * uses), sum(uses))"
 
+    def fall(measure: str) -> str:
+        """Medians of days ignore a weekend or a short absence."""
+        return f"median({measure}) FILTER (WHERE NOT is_recent) - median({measure}) FILTER (WHERE is_recent)"
+
+    falls = ", ".join(fall(f"level_{part}") for part in range(PARTS_OF_DAY))
     signals = summarise(
-        days.selectExpr("*", is_recent),
+        _describe_days(readings).selectExpr("*", is_recent),
         ["meter_id"],
         reading_count="sum(readings)",
         spikes=mean("unevenness"),
         zero_readings="1 - sum(uses) / sum(readings)",
         stuck_days="avg(int(is_stuck))",
         estimated_readings="sum(estimates) / sum(readings)",
-        recent_drop=f"{mean('level', 'NOT is_recent')} - {mean('level', 'is_recent')}",
+        recent_drop=fall("level"),
+        drop_in_some_hours=f"greatest({falls}) - greatest({fall('level')}, 0)",
+        growing_jitter=fall(f"IF(is_stuck, NULL, -ln(jitter + {FLOOR_KWH}))"),
         overall_level=mean("level"),
     )
     described = attach_meter(signals, meters, "account_id", "meter_type", "base_load_kw")
     return described.selectExpr("*", "ln(base_load_kw / 2) - overall_level AS below_rating")
 
 
+def _describe_days(readings: DataFrame) -> DataFrame:
+    """The level of each meter-day and of its parts, and how far its readings stray from their neighbours."""
+    # Zeros are a signal of their own, and would drown the others.
+    used = "nullif(consumption_kwh, 0)"
+    in_day = "OVER (PARTITION BY meter_id, date ORDER BY read_timestamp)"
+    sized = with_day_and_slot(readings).selectExpr("*", f"ln({used} + {FLOOR_KWH}) AS size")
+    part = f"slot DIV {SLOTS_PER_DAY // PARTS_OF_DAY}"
+    return summarise(
+        sized.selectExpr("*", f"abs(size - (lag(size) {in_day} + lead(size) {in_day}) / 2) AS step"),
+        ["meter_id", "date"],
+        readings="count(*)",
+        uses="count(size)",
+        estimates="count_if(is_estimated)",
+        level="avg(size)",
+        unevenness=f"ln((sqrt(avg(pow({used}, 2))) + {FLOOR_KWH}) / (avg({used}) + {FLOOR_KWH}))",
+        jitter="median(step)",
+        is_stuck=f"count(step) >= {STUCK_READINGS} AND median(step) = 0",
+        **{f"level_{number}": f"avg(size) FILTER (WHERE {part} = {number})" for number in range(PARTS_OF_DAY)},
+    )
+
+
 def with_peer_group(signals: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add `peers`, which names the meter's segment and type, or the pool of the rare ones."""
+    """Add `peers`, which names the meter's segment and type."""
     segments = customers.select("account_id", "segment")
     grouped = lookup(signals, segments, "account_id", spread="meter_id", lanes=FEW_LANES)
-    grouped = materialize(grouped.selectExpr("*", "to_json(struct(segment, meter_type)) AS peers"), "meter-signals")
-    sizes = summarise(grouped, ["peers"], peer_count="count(*)")
-    sized = lookup(grouped, sizes, "peers", spread="meter_id")
-    return sized.withColumn("peers", F.expr(f"IF(peer_count >= {MIN_PEERS}, peers, 'pooled')"))
+    return materialize(grouped.selectExpr("*", "to_json(struct(segment, meter_type)) AS peers"), "meter-signals")
+
+
+def peer_norms(values: DataFrame) -> DataFrame:
+    """The `median` and `spread` of each `norm`, a signal within a peer group, however small the group."""
+    own_and_pooled = values.selectExpr("meter_id", "signal", "value", "explode(array(norm, signal)) AS norm")
+    medians = materialize(grouped_median(own_and_pooled, ["norm"], "value"), "peer-medians")
+    centred = lookup(own_and_pooled, medians, "norm", spread="meter_id")
+    norms = summarise(centred, ["signal", "norm", "count", "median"], spread="avg(abs(value - median))")
+
+    def shrunk(measure: str) -> str:
+        pooled = f"max(IF(norm = signal, {measure}, NULL)) OVER (PARTITION BY signal)"
+        return f"(count * {measure} + {POOLED_PEERS} * {pooled}) / (count + {POOLED_PEERS}) AS {measure}"
+
+    return materialize(norms.selectExpr("norm", shrunk("median"), shrunk("spread")), "peer-norms")
+
+
+def final_verdicts(verdicts: DataFrame) -> DataFrame:
+    """The latest `verdict` on each tested meter."""
+    return summarise(verdicts, ["meter_id"], verdict="max_by(verdict, verdict_id)")
 
 
 def rank_suspects(readings: DataFrame, meters: DataFrame, customers: DataFrame) -> DataFrame:
@@ -100,15 +136,11 @@ def rank_suspects(readings: DataFrame, meters: DataFrame, customers: DataFrame)
         .where(finite("value").isNotNull())
         .selectExpr("*", "concat(peers, signal) AS norm")
     )
-    medians = materialize(grouped_median(values, ["norm"], "value").select("norm", "median"), "peer-medians")
-    centred = lookup(values, medians, "norm", spread="meter_id")
-    spreads = summarise(centred, ["norm"], spread="avg(abs(value - median))")
-
     least_spread = "map(" + ", ".join(f"'{signal}', {least}" for signal, least in SIGNALS.items()) + ")[signal]"
     excess = f"greatest(value - median, 0) / greatest(spread, {least_spread}) AS excess"
     confidence = f"reading_count / (reading_count + {HALF_CONFIDENCE_READINGS})"
     scored = summarise(
-        lookup(centred, spreads, "norm", spread="meter_id").selectExpr("*", excess),
+        lookup(values, peer_norms(values), "norm", spread="meter_id").selectExpr("*", excess),
         identity,
         score=f"round(sqrt(sum(excess * excess)) * {confidence}, 6)",
         worst="max(struct(round(excess, 6), signal, value, median))",

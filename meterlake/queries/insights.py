@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,16 @@ from meterlake.dataset import open_dataset
 from meterlake.models import fault_classifier as classifier
 from meterlake.models import forecasts, load_shapes, suspects
 from meterlake.operators import anomalies, plausibility, summaries
+from meterlake.operators.conform import cast_columns
+from meterlake.operators.joins import mark_orphans
 from meterlake.operators.star import attach_meter
-from meterlake.operators.validation import of_registered_meters
+from meterlake.operators.validation import of_registered_meters, sound_readings
 from meterlake.periods import FORECAST_START, SCORING_START, WINDOW_START
 from meterlake.queries.output import output_lake
 from meterlake.sources import feeds, tables
 
+log = logging.getLogger(__name__)
+
 
 def approx_active_meters(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store a sketch per day, and estimate from those the meters that report per day, month and overall."""
@@ -44,7 +49,10 @@ def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far above what is usual for their meter and time of day, even under the fixed limit."""
-    return anomalies.reading_spikes(open_dataset(spark, data_dir).clean_readings)
+    data = open_dataset(spark, data_dir)
+    # Spark would push a semi join below the windows and shuffle every reading for it.
+    spikes = mark_orphans(anomalies.reading_spikes(data.sound_readings), data.meters, "meter_id", spread="reading_id")
+    return spikes.where("NOT is_orphan").drop("is_orphan")
 
 
 def meter_plausibility_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +97,10 @@ def load_shape_clusters(
 def fault_classifier(
     spark: SparkSession, data_dir: str, *, start: date = SCORING_START, target: str | None = None
 ) -> DataFrame:
-    """Learn faults from the verdicts on readings before `start`, save the model, and score the rest."""
+    """Learn faults from the verdicts on readings before `start`, save the model, and score the rest.
+
+    Without verdicts of both kinds nothing can be learnt; a warning is logged and the fixed limit is used.
+    """
     data = open_dataset(spark, data_dir)
     verdicts = data.raw(feeds.FAULT_LABELS)
     readings = data.stored_clean_readings().selectExpr("reading_id", "meter_id", "read_timestamp", "consumption_kwh")
@@ -98,6 +109,9 @@ def fault_classifier(
     # An id can recur on both sides of `start`; its verdict must not leak into training.
     held_out = recent.where("is_fault IS NOT NULL").select("reading_id").distinct()
     model = classifier.train(readings.where(is_past), verdicts.join(held_out, "reading_id", "anti"))
+    if model is None:
+        log.warning("There are no verdicts of both kinds before %s; scoring by the plausibility limit.", start)
+        return classifier.score_by_limit(recent)
 
     folder = f"{output_lake(spark, target).root}/models/fault_classifier"
     classifier.save_version(model, folder)
@@ -109,3 +123,14 @@ def unlabelled_anomaly_model(spark: SparkSession, data_dir: str, *, target: str
     data = open_dataset(spark, data_dir)
     ranked = suspects.rank_suspects(data.sound_readings, data.meters, data.customers)
     return output_lake(spark, target).store(tables.SUSPECT_METERS, ranked)
+
+
+def field_meter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the meters that were read on site visits by the same model, beside the testers' final verdicts.
+
+    The verdicts play no part in the ranking; they show how far it can be trusted.
+    """
+    data = open_dataset(spark, data_dir)
+    typed = cast_columns(data.raw(feeds.FIELD_READINGS), {"read_timestamp": "timestamp", "consumption_kwh": "double"})
+    ranked = suspects.rank_suspects(sound_readings(typed), data.meters, data.customers)
+    return ranked.join(suspects.final_verdicts(data.raw(feeds.METER_VERDICTS)), "meter_id", "left")

@@ -11,9 +11,9 @@ from meterlake.models import fault_classifier, forecasts, load_shapes, suspects
 from meterlake.operators import summaries
 from meterlake.operators.plausibility import plausibility_limits
 from meterlake.queries import insights
-from meterlake.sources import tables
+from meterlake.sources import feeds, tables
 from tests.compare import as_arrow, assert_same_rows, stated, tuples
-from tests.made_up import table, utc
+from tests.made_up import odd_feeds, table, utc, write_parquet
 
 READING = "reading_id string, meter_id string, read_timestamp timestamp, consumption_kwh double"
 
@@ -176,12 +176,44 @@ def test_the_fault_model_beats_the_fixed_limit_on_later_verdicts(spark, medium_d
     assert fault_classifier.load_latest(spark, f"{lake.root}/models/fault_classifier").numFeatures == 4
 
 
-def test_the_fault_model_is_usable_without_any_verdict(frame):
-    energies = [0.3, 0.3, 12.0, 0.3, 0.0, 0.3]
-    rows = [(f"R{n}", "M", utc("2024-10-01") + timedelta(hours=n), kwh) for n, kwh in enumerate(energies)]
-    readings = frame(READING, [*rows, ("R9", "alone", utc("2024-10-01"), 0.2)])
-    model = fault_classifier.train(readings, frame("reading_id string, is_fault boolean", []))
-    assert tuples(fault_classifier.score(model, readings).where("predicted_fault"), "reading_id") == [("R2",)]
+@pytest.mark.parametrize("verdicts", [[], [(f"RD-{number:04}", False) for number in range(100)]], ids=["none", "alike"])
+def test_without_verdicts_of_both_kinds_the_fixed_limit_is_used_openly(spark, tmp_path, caplog, verdicts):
+    data_dir = write_parquet(odd_feeds() | {feeds.FAULT_LABELS: verdicts}, tmp_path)
+    scored = insights.fault_classifier(spark, data_dir, start=date(2024, 11, 1))
+    assert set(tuples(scored, "consumption_kwh > 5", "predicted_fault")) == {(False, False), (True, True)}
+    assert "no verdicts of both kinds" in caplog.text
+
+
+def test_days_of_any_age_take_part_in_a_forecast(frame):
+    start = date(2024, 11, 24)
+    weekdays = [day for t in range(1, 30) if (day := start - timedelta(t)).weekday() < 5]
+    rows = [("M", day, 1.0) for day in weekdays] + [("M", date(1900, 1, 6), 9.0)]
+    forecast = forecasts.forecast_meters(frame("meter_id string, date date, total_kwh double", rows), start)
+    assert tuples(forecast, "round(forecast_kwh, 6)") == [(1.0,)] * 5 + [(9.0,)] * 2
+
+
+def test_each_day_is_stored_as_a_small_sketch(spark, medium_dir, lake):
+    found = as_pandas(insights.approx_active_meters(spark, medium_dir, target=lake.root))
+    keyed = stated("conform_readings", medium_dir).to_pandas().dropna(subset=["meter_id", "read_timestamp"])
+    exact = keyed.groupby(keyed.read_timestamp.dt.floor("D")).meter_id.agg(["size", "nunique"])
+    days = found[found.iloc[:, 0] == "day"].sort_values(found.columns[1])
+    np.testing.assert_allclose(days.iloc[:, 2:], exact, rtol=0.03)
+    sizes = tuples(lake.read(tables.METER_SKETCHES), "length(sketch)")
+    assert len(sizes) == len(exact) and max(sizes) < (100_000,)
+
+
+def test_every_reporting_meter_is_ranked_and_stored(spark, medium_dir, lake, clean):
+    insights.unlabelled_anomaly_model(spark, medium_dir, target=lake.root)
+    rows = as_pandas(lake.read(tables.SUSPECT_METERS)).sort_values("suspicion_rank")
+    assert rows.suspicion_rank.tolist() == list(range(1, len(rows) + 1))
+    assert rows.score.is_monotonic_decreasing
+    assert dict(zip(rows.meter_id, rows.reading_count, strict=True)) == clean.meter_id.value_counts().to_dict()
+
+
+def test_the_top_suspects_are_those_that_testers_found_at_fault(spark, medium_dir):
+    rows = as_pandas(insights.field_meter_ranking(spark, medium_dir)).sort_values("suspicion_rank")
+    is_faulty = rows.verdict[rows.verdict.isin(["sound", "tampered", "stuck", "failing"])] != "sound"
+    assert is_faulty.mean() < 0.5 and is_faulty.head(is_faulty.sum()).mean() >= 0.8
 
 
 def test_planted_faults_and_tampering_top_the_list_of_suspects(spark, frame):

@@ -11,12 +11,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterlake.dataset import Dataset
+from meterlake.operators.cleaning import count_meter_days, filed_by_day
+from meterlake.operators.consumption import describe_readings
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.joins import lookup
 from meterlake.operators.medians import grouped_median
 from meterlake.operators.numbering import number_rows
 from meterlake.operators.sampling import sample_exact
-from meterlake.queries import consumption, quality
+from meterlake.operators.validation import unregistered_meters
+from meterlake.plans.silver import sort_out
+from meterlake.queries import consumption, insights, quality
+from meterlake.sizes import fits_broadcast
 from meterlake.sources import tables
 from tests import made_up
 from tests.compare import assert_same_rows, executed_plan
@@ -97,6 +102,55 @@ def test_clean_readings_take_one_scan_one_parse_and_one_reduced_shuffle(spark, s
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def shuffles_of_readings(rows, readings):
+    """Compute the rows, and count the shuffles that moved meter ids about as often as there are readings."""
+
+    def written(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec" and "meter_id" in node.schema().toDDL():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from written(node.plan() if kind.endswith("QueryStageExec") else node.executedPlan())
+        for place in range(node.children().size()):
+            yield from written(node.children().apply(place))
+
+    rows.collect()
+    least = readings.count() / 2
+    return sum(count >= least for count in written(rows._jdf.queryExecution().executedPlan()))
+
+
+def test_cleaning_shuffles_the_readings_once_although_the_register_is_too_large_to_broadcast(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    data = Dataset(session, small_dir)
+    meters = data.meters.select("meter_id").union(session.range(3_000).selectExpr("md5(string(id))"))
+    filed = filed_by_day(data.conformed)
+    tagged, _ = sort_out(filed, count_meter_days(filed), meters)
+    assert not fits_broadcast(meters)
+    assert shuffles_of_readings(tagged, filed) == 1
+    assert shuffles_of_readings(unregistered_meters(filed, meters), filed) == 0
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [
+        (quality.reconcile_manifest, 1),
+        (quality.reconcile_row_flow, 1),
+        (consumption.regional_peak_demand, 2),
+        (insights.reading_spikes, 2),
+    ],
+)
+def test_reports_join_the_register_late_or_once(harsh_spark, small_dir, query, shuffles):
+    readings = Dataset(harsh_spark, small_dir).conformed
+    assert 0 < shuffles_of_readings(query(harsh_spark, small_dir), readings) <= shuffles
+
+
+def test_describing_readings_by_meter_and_customer_takes_one_lookup(harsh_spark, small_dir):
+    data = Dataset(harsh_spark, small_dir)
+    described = describe_readings(filed_by_day(data.conformed), data.meters, data.customer_versions, "segment")
+    assert shuffles_of_readings(described, data.conformed) == 1
+
+
 def test_scans_read_only_the_columns_they_need(spark, small_dir):
     plan = executed_plan(quality.reading_gaps(spark, small_dir))
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
