@@ -161,6 +161,15 @@ def test_attribute_noise_has_the_asked_rates(spark):
     assert (rows.region[~rows.region_hit] == "North Vale").all()
 
 
+def test_attribute_noise_keeps_the_ground_truth(spark, medium_dir):
+    noisy = drills.inject_attribute_noise(spark, medium_dir)
+    originals = noisy.selectExpr("account_id", "original_email AS email", "original_region AS region")
+    assert_same_rows(originals, stated("silver_customers", medium_dir).select(originals.columns))
+    rules = "email <=> IF(email_hit, NULL, original_email)", "lower(region) <=> lower(original_region)"
+    assert set(tuples(noisy, *rules, "region_hit OR region <=> original_region")) == {(True, True, True)}
+    assert 0 < noisy.where("email_hit").count() < noisy.where("region != original_region").count()
+
+
 def test_the_manifest_tells_the_truth_about_the_damage(spark, small_dir, lake, clean, sizes):
     manifest = drills.defect_manifest(spark, small_dir, target=lake.root).collect()
     ledger, damaged = by_key(lake.read(tables.DEFECT_LEDGER)), by_key(lake.read(tables.DAMAGED_READINGS))
@@ -222,3 +231,9 @@ def test_every_injected_defect_is_traced_to_its_fate(spark, small_dir, clean_tab
     expected = Counter((defect, fate) for defect in faults.DEFECTS for fate in fates[rows[defect]])
     assert expected["negative_consumption", "null_consumption"] > 0 < expected["late_arrivals", "duplicate"]
     assert {(defect, fate): count for defect, fate, count in tuples(faults.trace_defects(flagged, meters))} == expected
+
+
+def test_the_trace_accounts_for_every_injected_row(spark, small_dir, sizes):
+    fates = tuples(drills.trace_injected_defects(spark, small_dir))
+    assert {defect: sum(count for name, _, count in fates if name == defect) for defect in sizes} == sizes
+    assert {fate for defect, fate, _ in fates if defect == "dropped_intervals"} == {"dropped"}
