@@ -31,6 +31,15 @@ def fetch_rows(docs: DataFrame, chosen: DataFrame, doc_id: Column, key: Column)
     return keyed.dropDuplicates(wanted.columns).join(wanted, wanted.columns).select("row.*")
 
 
+def count_below(ordered: list, value: Column) -> Column:
+    """How many of some sorted numbers are less than the value, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(F.lit(ordered), passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))]), F.lit(0), advance)
+
+
 def running_total(
     rows: DataFrame, name: str, amount: str, within: Sequence[str], order_by: Sequence[str | Column]
 ) -> DataFrame:

@@ -99,7 +99,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
         "doc_id",
         f"bigint(coalesce(octet_length(text), 0)) + {RECORD_BYTES} AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
-        "unhex(sha2(text, 256)) AS digest",
+        "unhex(sha2(coalesce(text, ''), 256)) AS digest",
     )
     measured = materialize(measured, "sizes")
     return assign_shards(measured.drop("digest"), equal_key_links(measured, "digest"), shards).selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.hashing import uniform
-from meterlake.llm.frames import running_total
+from meterlake.llm.frames import count_below, running_total
 from meterlake.operators.frames import summarise
 from meterlake.operators.joins import FEW_LANES, lookup
 from meterlake.operators.numbering import number_rows
@@ -21,6 +21,9 @@ from meterlake.session import materialize
 
 # Propagation ends once two steps together remove less than this share of the cut links.
 MIN_PROGRESS = 0.02
+# A large document can overfill the shard that it is poured into, which then gives up small ones in its turn.
+MAX_LEVELLINGS = 4
+TOLERANCE = 0.005
 
 
 def equal_key_links(docs: DataFrame, key_column: str, id_column: str = "doc_id") -> DataFrame:
@@ -70,7 +73,11 @@ def assign_shards(
 
     placed = rows.join(labels.select("doc_id", "shard"), "doc_id", "left")
     placed = placed.withColumns({"unlinked": F.col("shard").isNull(), "shard": F.coalesce("shard", random_shard)})
-    numbered = number_rows(_level(placed, shards, capacity), "number", ["doc_id", "row_id"], ["shard"])
+    for _ in range(MAX_LEVELLINGS):
+        placed = _level(placed, shards, capacity)
+        if all(load <= (1 + TOLERANCE) * capacity for _, load in placed.groupBy("shard").sum("size").collect()):
+            break
+    numbered = number_rows(placed, "number", ["doc_id", "row_id"], ["shard"])
     return numbered.select("row.*", "shard", F.expr("number - 1 AS slot"))
 
 
@@ -108,9 +115,8 @@ def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
         cut="sum(if(target = shard, 0, votes))",
         best="max(struct(votes, ~first, target)) FILTER (WHERE leads AND target != shard)",
     )
-    return counted.selectExpr(
-        "doc_id", "size", "shard", "cut", "if(best.votes > own, best.target, NULL) AS target", "best.votes - own AS gain"
-    )
+    target = "if(best.votes > own, best.target, NULL) AS target"
+    return counted.selectExpr("doc_id", "size", "shard", "cut", target, "best.votes - own AS gain")
 
 
 def _admit(wishes: DataFrame, rooms: list[float], seed: int, step: int) -> DataFrame:
@@ -151,9 +157,8 @@ def _level(rows: DataFrame, shards: int, capacity: float) -> DataFrame:
 
     # The spilt documents, laid end to end, are cut where each shard reaches the common level.
     level = min((sum(spilt) + held) / count for count, held in enumerate(accumulate(sorted(kept)), 1))
-    cuts = F.lit([*accumulate(max(0.0, level - held) for held in kept[:-1]), float("inf")])
+    cuts = [*accumulate(max(0.0, level - held) for held in kept[:-1]), float("inf")]
     origins = F.lit([float(before - held) for before, held in zip(accumulate(spilt, initial=0), kept, strict=False)])
-    position = origins[F.col("shard")] + F.col("middle")
-    poured = F.size(F.filter(cuts, lambda cut: cut <= position))
+    poured = count_below(cuts, origins[F.col("shard")] + F.col("middle"))
     shard = F.when(F.col("stays"), F.col("shard")).otherwise(poured)
-    return stacked.select("doc_id", "row_id", "row", shard.alias("shard"))
+    return stacked.withColumn("shard", shard).select(rows.columns)

@@ -65,3 +65,10 @@ def test_real_documents_are_even_and_equal_texts_stay_together(spark, medium_dir
     shards = shard_of(found, 24)
     documents = tuples(queries.read_table(spark, medium_dir, "documents"), "doc_id", "text")
     assert len({(text, shards[doc_id]) for doc_id, text in documents}) == len({text for _, text in documents})
+
+
+def test_shards_are_levelled_around_documents_nearly_as_large_as_a_shard(spark, small_dir):
+    found = queries.document_shards(spark, small_dir)
+    loads = [load for _, load in found.groupBy("shard").sum("size").collect()]
+    assert tuples(found, "max(size)")[0][0] > 0.9 * sum(loads) / 24
+    assert loads == pytest.approx([sum(loads) / 24] * 24, rel=0.1)
