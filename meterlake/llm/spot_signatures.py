@@ -61,8 +61,8 @@ class SpotSigs:
             # The n-th anchor, at some place, has (place - n) content words before it.
             anchored = F.transform(places, lambda place, n: chain(F.get(words, place), place - n))
             unanchored = F.transform(words, lambda word, place: chain(word, place + 1))
-            opening = chain(F.lit(""), F.lit(0))
-            return F.when(F.size(content) < F.size(words), F.concat(F.array(opening), anchored)).otherwise(unanchored)
+            opening = F.when(F.size(words) > 0, F.array(chain(F.lit(""), F.lit(0)))).otherwise(F.array())
+            return F.concat(opening, F.when(F.size(content) < F.size(words), anchored).otherwise(unanchored))
 
         return _let(F.filter(words, lambda word: ~word.isin(anchors)), chains)
 

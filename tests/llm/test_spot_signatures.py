@@ -19,9 +19,8 @@ def chains(text: str, method: SpotSigs) -> set[tuple]:
 
     words = re.findall(r"[^\W_]+", text.lower())
     anchored = {chain(word, words[place + 1 :]) for place, word in enumerate(words) if word in method.anchors}
-    if anchored:
-        return anchored | {chain("", words)}
-    return {chain(word, words[place + 1 :]) for place, word in enumerate(words)}
+    found = anchored or {chain(word, words[place + 1 :]) for place, word in enumerate(words)}
+    return found and found | {chain("", words)}
 
 
 def jaccard(left: set, right: set) -> float:
