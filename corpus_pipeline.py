@@ -20,7 +20,7 @@ from meterlake.llm.packing import pack_pieces
 from meterlake.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
 from meterlake.llm.repeated_text import remove_repeats
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
