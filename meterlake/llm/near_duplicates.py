@@ -127,7 +127,7 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness, block
     candidates = texts.join(_pivots(distinct), _DOCUMENT).dropDuplicates(["digest"])
     candidates = materialize(candidates.drop("digest"), "candidates")
     load = F.expr(f"1D / {block_documents} + n_shingles / {BLOCK_SHINGLES}")
-    members = candidates.select(*_DOCUMENT, "text", F.explode("pivots").alias("pivot"), load.alias("load"))
+    members = candidates.withColumn("load", load).withColumn("pivot", F.explode("pivots")).drop("pivots")
     crowded = materialize(summarise(members, ["pivot"], blocks="ceil(sum(load))").where("blocks > 1"), "crowded")
 
     components = connected_components(copies.union(_compare(_blocks(members, crowded), likeness)))
@@ -136,7 +136,6 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness, block
     components = materialize(components, "components")
     unsettled = _unsettled(_lookup(members, crowded, "pivot", "semi"), components, likeness)
     merged = connected_components(_compare(_block_pairs(unsettled, candidates), likeness))
-    # Both tables point to a smallest id, so only an id that is in both is a step further from its root.
     moved = _lookup(components, merged.toDF("component_id", "root"), "component_id")
     return moved.select("doc_id", F.coalesce("root", "component_id").alias("component_id")).union(merged).distinct()
 
@@ -193,29 +192,31 @@ def _unsettled(members: DataFrame, components: DataFrame, likeness: Likeness) ->
     """The members that may still gain a link, and whether each is a `stray` from the largest component.
 
     A document with too many shingles that no other member has cannot reach the threshold. That removes,
-    in linear time, the many texts that meet in a bucket only through a shared notice or passage.
+    in linear time, heavily edited copies and the texts that meet in a bucket only through a shared notice.
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = hyperminhash.shingle_sets(chunk["text"], likeness.shingle_words)
-            sizes = np.array([len(shingles) for shingles in sets])
-            owners = chunk.select(_DOCUMENT).append_column("size", pa.array(sizes))
-            rows = owners.take(np.repeat(np.arange(len(sets)), sizes))
+            rows = chunk.select(_DOCUMENT).take(np.repeat(np.arange(len(sets)), [len(found) for found in sets]))
             yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
     texts = members.select(*_DOCUMENT, "text").dropDuplicates(_DOCUMENT)
-    held = texts.mapInArrow(shingles, "doc_id long, row_key long, size long, shingle long")
-    owners = held.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in [*_DOCUMENT, "size"]))
-    private = owners.where("n = 1").groupBy(*_DOCUMENT, "size").count()
-    loners = private.where(~likeness.reached(F.col("size") - F.col("count"), F.col("size")))
+    held = texts.mapInArrow(shingles, "doc_id long, row_key long, shingle long")
+    owners = summarise(held, ["shingle"], holders="count(*)", doc_id="min(doc_id)", row_key="min(row_key)")
+    private = summarise(owners.where("holders = 1"), _DOCUMENT, private="count(*)")
+    counted = members.drop("text").join(private, _DOCUMENT, "left").fillna({"private": 0})
+    shareable = F.expr("n_shingles - private")
 
-    labelled = members.drop("text").join(loners, _DOCUMENT, "anti").join(components, "doc_id", "left")
+    labelled = counted.where(likeness.reached(shareable, F.col("n_shingles"))).join(components, "doc_id", "left")
     labelled = materialize(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")), "unsettled")
-    sizes = labelled.groupBy("pivot", "component_id").count()
-    largest = summarise(sizes, ["pivot"], main="max(struct(count, component_id)).component_id", parts="count(*)")
-    split = _lookup(labelled, largest.where("parts > 1"), "pivot", "inner")
-    return materialize(split.select(*labelled.columns, F.expr("component_id != main AS stray")), "strays")
+    parts = summarise(labelled, ["pivot", "component_id"], members="count(*)", smallest="min(n_shingles)")
+    main = "max(struct(members, component_id)).component_id"
+    divided = summarise(parts, ["pivot"], main=main, parts="count(*)", smallest="min(smallest)").where("parts > 1")
+    # A union holds the other set, which is no smaller than the smallest, and the private shingles besides.
+    hopeful = _lookup(labelled, divided, "pivot", "inner")
+    hopeful = hopeful.where(likeness.reached(shareable, F.expr("smallest + private")))
+    return materialize(hopeful.select(*labelled.columns, F.expr("component_id != main AS stray")), "strays")
 
 
 def _block_pairs(members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -223,7 +224,7 @@ def _block_pairs(members: DataFrame, candidates: DataFrame) -> DataFrame:
     counts = summarise(
         members, ["pivot"], strays="ceil(sum(if(stray, load, 0)))", others="ceil(sum(if(stray, 0, load)))"
     )
-    placed = _lookup(members, materialize(counts, "blocks"), "pivot").withColumn(
+    placed = _lookup(members, materialize(counts.where("strays > 0"), "blocks"), "pivot", "inner").withColumn(
         "home", F.expr("if(stray, pmod(row_key, strays), strays + pmod(row_key, others))")
     )
     met = placed.join(candidates.select(*_DOCUMENT, "text"), _DOCUMENT).selectExpr(
