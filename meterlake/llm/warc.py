@@ -31,6 +31,8 @@ from meterlake.sources.folders import Folders
 
 SUFFIX = ".warc.gz"
 BUFFER_BYTES = 1 << 20
+RANGES_PER_CORE = 4
+MIN_RANGE_BYTES = 128 << 10
 # The name that the WARC standard gives to a revisit with an unchanged payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -92,16 +94,18 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str, *, split_bytes: int | None = None) -> DataFrame:
     """A row per record, as `RECORDS`, of one archive or all those under a folder.
 
-    Files are cut into ranges of `split_bytes`, by default `spark.sql.files.maxPartitionBytes`. A task scans
-    its range for a gzip member that decodes to a record, and owns the records that start in the range.
+    Files are cut into ranges of `split_bytes`: by default a few for every core, and no larger than
+    `spark.sql.files.maxPartitionBytes`. A task scans its range for a gzip member that decodes to a
+    record, and owns the records that start in the range.
+
     `payload_digest` is computed from the payload; a revisit has no payload and gives the digest that it
     declares. A damaged archive fails the job with its name and the offset.
     """
-    size = split_bytes or max_task_bytes(spark)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length")
+    total_bytes, cores = files.agg(F.sum("length")).first()[0] or 0, spark.sparkContext.defaultParallelism
+    task_bytes = min(max(total_bytes // (RANGES_PER_CORE * cores), MIN_RANGE_BYTES), max_task_bytes(spark))
+    size, tasks = split_bytes or task_bytes, total_bytes // task_bytes + 1
     ranges = files.where("length > 0").selectExpr("*", f"explode(sequence(0L, length - 1, {size}L)) AS start")
-    total_bytes, count = ranges.selectExpr(f"sum(least(length - start, {size}))", "count(*)").first()
-    tasks = max(1, (total_bytes or 0) // max_task_bytes(spark), min(count, spark.sparkContext.defaultParallelism))
     return ranges.repartition(tasks).mapInArrow(partial(_read_ranges, size), from_arrow_schema(RECORDS))
 
 
