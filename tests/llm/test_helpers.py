@@ -1,7 +1,7 @@
 """Word splitting, running totals and connected components."""
 
 import re
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -43,12 +43,13 @@ def test_a_group_may_span_batches():
 def test_running_totals_cross_the_ranges_of_a_large_group(scattered_spark):
     groups = {"hot": list(range(300)), "cold": [5, 6], "lone": [0]}
     rows = frame_in(scattered_spark, "name string, n long", [(name, n) for name in groups for n in groups[name]])
-    expected = [(name, n, total - n) for name, ns in groups.items() for n, total in zip(ns, accumulate(ns), strict=True)]
+    expected = [(name, n, sum(ns[:place])) for name, ns in groups.items() for place, n in enumerate(ns)]
     assert tuples(running_total(rows, "before", "n", ["name"], ["n"])) == sorted(expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(frame):
     shuffled = Random(1).sample(range(1000, 1030), 30)
     links = [*pairwise(range(-5, 60)), *pairwise(shuffled), *((500, leaf) for leaf in range(400, 420)), (7000, 7000)]
-    expected = [(node, nodes[0]) for nodes in (range(-5, 60), [*range(400, 420), 500], sorted(shuffled)) for node in nodes]
+    components = range(-5, 60), [*range(400, 420), 500], sorted(shuffled)
+    expected = [(node, nodes[0]) for nodes in components for node in nodes]
     assert tuples(connected_components(frame("doc_id long, other_id long", links))) == expected

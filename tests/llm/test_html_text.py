@@ -10,6 +10,7 @@ from tests.compare import tuples
 from tests.llm.made_up import with_clashing_columns
 
 PAGES = "page_id long, html string"
+TAGS = "p b ul ol li table tr td caption pre dd form br h1".split()
 
 LAYOUTS = {
     "blocks": ("<h1>Top</h1><p>one  <b>t</b>wo\n three<div>a</div><div> b </div>", "Top\n\none two three\n\na\nb"),
@@ -42,7 +43,7 @@ def test_layout(html, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.booleans(), st.sampled_from("p b ul ol li table tr td caption pre dd form br h1".split()))))
+@given(st.lists(st.tuples(st.booleans(), st.sampled_from(TAGS))))
 def test_tag_soup_loses_and_repeats_no_word(tags):
     html = "".join(f"<{'/' * closing}{tag}> w{number} " for number, (closing, tag) in enumerate(tags))
     words = [word for word in render(html)[1].split() if word.startswith("w")]
@@ -55,8 +56,8 @@ def test_very_deep_pages_are_read_whole(opening):
 
 
 def test_odd_rows(frame):
-    long = "<p>word " * 50_000
-    rows = [(1, None), (2, ""), (None, "<title> A &amp;\nB </title>"), (3, "x"), (3, "x"), (4, long), (5, "&#" + "9" * 5000)]
+    rows = [(1, None), (2, ""), (None, "<title> A &amp;\nB </title>"), (3, "x"), (3, "x")]
+    rows += [(4, "<p>word " * 50_000), (5, "&#" + "9" * 5000)]
     pages = with_clashing_columns(frame(PAGES, rows)).select("page_id", extract_text("html").alias("page"))
     assert tuples(pages, "page_id", "page.*") == [
         (1, None, None),

@@ -56,7 +56,8 @@ def test_one_borrowed_word_opens_no_span(frame, model):
 
 
 def test_odd_texts(frame, model):
-    *letterless, unlearned, long = detect(frame, model, [None, "", " \n", "12 + 3 = ?", "αβγ δε", prose(1, 300_000)])
+    texts = [None, "", " \n", "12 + 3 = ?", "αβγ δε", prose(1, 300_000)]
+    *letterless, unlearned, long = detect(frame, model, texts)
     assert model.languages == ("hill", "lake", "steppe")
     assert all(found == ("und", 0.0, 0, []) for found in letterless)
     assert unlearned[:3] == ("hill", 0.0, 5)
@@ -79,5 +80,5 @@ def test_held_out_documents_are_recognised_without_a_shuffle(spark, medium_dir):
     assert "Exchange" not in executed_plan(found)
     joined = found.join(queries.read_table(spark, medium_dir, "documents"), "doc_id")
     rows = tuples(joined, "doc_id", "held_out", "lang_pred = lang", "score")
-    assert all(held == (zlib.crc32(str(doc_id).encode()) % 3 == 1) and 0 <= score <= 1 for doc_id, held, _, score in rows)
+    assert all(held == (zlib.crc32(b"%d" % doc_id) % 3 == 1) and 0 <= score <= 1 for doc_id, held, _, score in rows)
     assert np.mean([right for _, held, right, _ in rows if held]) > 0.97

@@ -56,7 +56,8 @@ def plain_best_fit(lengths: list[int], capacity: int) -> int:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_word_cache_changes_no_id(name):
-    texts = [None, "", " \n", "It's ` a`` `b", "ΟΔΟΣ e\u0301 \u0301x", "a\xa0b \u2003 c\x1cd", "x<|endoftext|>y", prose(1, 900)]
+    texts = [None, "", " \n", "It's ` a`` `b", "ΟΔΟΣ e\u0301 \u0301x", "a\xa0b \u2003 c\x1cd"]
+    texts += ["x<|endoftext|>y", prose(1, 900)]
     tokenizer, encoder = Tokenizer.from_file(str(tokenizer_file(name))), Encoder(tokenizer_file(name).read_text())
     for batch in (texts[:3], texts, texts[::-1]):
         found = [np.frombuffer(ids, TOKEN).tolist() for ids in encoder.encode(pa.array(batch))]
@@ -88,7 +89,8 @@ def test_a_plan_for_billions_of_pieces_is_small_and_tight():
 
 
 def test_odd_rows_make_a_round_trip(frame):
-    rows = [(1, None), (2, ""), (None, "a b"), (3, "c d"), (3, "c d"), (4, "a " * 63), (5, "a " * 64), (6, prose(1, 30_000))]
+    rows = [(1, None), (2, ""), (None, "a b"), (3, "c d"), (3, "c d")]
+    rows += [(4, "a " * 63), (5, "a " * 64), (6, prose(1, 30_000))]
     pieces = tokenize_pieces(with_clashing_columns(frame(TEXTS, rows)), tokenizer_file(), max_tokens=64, end_id=1)
     packed = pack_pieces(with_clashing_columns(pieces), 64)
     assert Counter(tuples(packed, "doc_id", "piece", "start", "token_ids")) == expected_pieces(rows, 64)

@@ -56,7 +56,8 @@ def test_null_empty_and_long_texts_are_measured_whole(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, prose(1, 200_000, "lake"))]
     found = queries.document_shards(spark, write_table(tmp_path, "documents", TEXTS, rows))
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert tuples(found, "doc_id", "size", "text_crc32") == [(n, len(data) + 8, zlib.crc32(data)) for n, data in encoded]
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded]
+    assert tuples(found, "doc_id", "size", "text_crc32") == expected
 
 
 def test_real_documents_are_even_and_equal_texts_stay_together(spark, medium_dir):

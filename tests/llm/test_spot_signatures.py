@@ -35,13 +35,14 @@ def article(seed: int, words: int) -> str:
 @pytest.mark.parametrize("method", [SpotSigs(), SpotSigs(chain_words=3, distance=2)])
 def test_likeness_is_that_of_the_chains(frame, method):
     pairs = [(article(seed, 80), edited(article(seed, 80), seed, seed)) for seed in range(12)]
-    pairs += [("The end of the", "THE END, of: the!"), ("x y z", "x y w"), ("", "?"), ("the", ""), ("für Öl", "Für öl")]
+    pairs += [("The end of the", "THE END, of: the!"), ("x y z", "x y w")]
+    pairs += [("", "?"), ("the", ""), ("für Öl", "Für öl")]
     rows = frame(VERSIONS, [(number, *pair) for number, pair in enumerate(pairs)])
     found = compare_versions(rows, "text", {"new": "later"}, method=method)
     assert not re.search("Python|Pandas|Arrow|Exchange", executed_plan(found))
     sets = [(chains(text, method), chains(later, method)) for text, later in pairs]
-    columns = ("document.doc_id", "length(fingerprint) / 16", "new.likeness", "fingerprint = new.fingerprint", "new.near")
-    assert tuples(found, *columns) == [
+    columns = "document.doc_id", "length(fingerprint) / 16", "new.likeness", "fingerprint = new.fingerprint"
+    assert tuples(found, *columns, "new.near") == [
         (number, len(a), jaccard(a, b), a == b, jaccard(a, b) >= 0.8) for number, (a, b) in enumerate(sets)
     ]
 

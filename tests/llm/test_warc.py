@@ -75,7 +75,8 @@ def test_pages_make_a_round_trip_at_any_split(spark, frame, tmp_path):
 def test_small_payloads_can_be_stored_again(spark, frame, tmp_path):
     pages = frame(PAGES, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")])
     write_warc(pages, str(tmp_path), min_revisit_bytes=3)
-    assert tuples(read_warc(spark, str(tmp_path)).where("record_type = 'revisit'"), "headers['warc-page-id']") == [("4",)]
+    revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
+    assert tuples(revisits, "headers['warc-page-id']") == [("4",)]
 
 
 def test_a_damaged_file_is_named(spark, tmp_path):
