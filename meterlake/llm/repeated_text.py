@@ -25,13 +25,13 @@ from meterlake.llm.batches import text_chunks
 from meterlake.llm.frames import row_key, stored_result
 from meterlake.llm.words import Words, string_hashes, window_hashes
 from meterlake.operators.frames import summarise
-from meterlake.operators.joins import FEW_LANES, lookup
 from meterlake.session import materialize
 
 # The line feeds that end each kind of unit.
 UNIT_BREAKS = {"line": 1, "paragraph": 2}
 
 _DOCUMENT = ["rank", "row_key"]
+_CONTENT = ["anchor", "digest"]
 _UNITS = "rank long, row_key long, anchor long, digest long, start int, end int, whole boolean"
 _LAST_RANK = 2**63 - 1
 
@@ -72,30 +72,33 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, breaks: int, min_words: int, passage_words: int | None) -> DataFrame:
     """The documents with something to remove, and its `spans`, which may overlap."""
-    units = materialize(texts.mapInArrow(partial(_units, breaks, min_words, passage_words), _UNITS), "units")
-    anchors = summarise(units, ["anchor"], uses="count(*)", varied="min(digest) != max(digest)").where("uses > 1")
-    shared = _lookup(units, materialize(anchors.drop("uses"), "anchors"), "anchor")
-    shared = materialize(_mark_later(materialize(shared, "shared")), "ranked")
+    units = texts.mapInArrow(partial(_units, breaks, min_words, passage_words), _UNITS)
+    shared = stored_result(texts.sparkSession, "shared", partial(_shared_units, units))
     later = shared.where("later")
-
     if passage_words:
         edges = texts.join(_spans_by_document(shared.where("varied AND NOT later")), _DOCUMENT)
-        windows = materialize(edges.mapInArrow(partial(_windows, passage_words), _UNITS), "windows")
-        later = later.unionByName(_mark_later(windows).where("later"), allowMissingColumns=True)
+        windows = _mark_later(edges.mapInArrow(partial(_windows, passage_words), _UNITS))
+        later = later.unionByName(windows.where("later"), allowMissingColumns=True)
     return _spans_by_document(later)
 
 
-def _lookup(units: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    return lookup(units, table, key, spread="row_key, start", how="inner", lanes=FEW_LANES)
+def _shared_units(units: DataFrame) -> DataFrame:
+    """The units whose anchor recurs, whether it does so with `varied` digests, and whether they come `later`."""
+    units = materialize(units, "units")
+    anchors = summarise(units, ["anchor"], uses="count(*)", varied="min(digest) != max(digest)").where("uses > 1")
+    return _mark_later(units.join(materialize(anchors.drop("uses"), "anchors"), "anchor")).drop(*_CONTENT)
 
 
 def _mark_later(units: DataFrame) -> DataFrame:
-    """Add `later`: whether an equal unit comes first. Only whole lines compete within a document."""
-    placed = units.selectExpr(
-        "*", "struct(anchor, digest) AS content", "struct(rank, row_key, if(whole, start, 0) AS start) AS place"
-    )
-    earliest = summarise(placed, ["content"], earliest="min(place)")
-    return _lookup(placed, earliest, "content").select(*units.columns, F.expr("place > earliest AS later"))
+    """Add `later`: whether an equal unit comes first. Only whole lines compete within a document.
+
+    A common unit is reduced within each task before it is grouped. Both sides of the join back are stored
+    tables, which leaves adaptive execution free to split that unit's rows between tasks.
+    """
+    placed = materialize(units, "units").withColumn("place", F.expr("(rank, row_key, if(whole, start, 0) AS start)"))
+    repeated = summarise(placed, _CONTENT, earliest="min(place)", uses="count(*)").where("uses > 1")
+    marked = placed.join(materialize(repeated.drop("uses"), "earliest"), _CONTENT, "left")
+    return marked.select(*units.columns, F.expr("earliest IS NOT NULL AND place > earliest AS later"))
 
 
 def _spans_by_document(units: DataFrame) -> DataFrame:
@@ -121,26 +124,32 @@ def _units(
         yield _unit_rows(chunk, words, first, end, *digests, whole=True)
 
         if passage_words:
-            starts, anchors = _anchored_windows(words, hashes, passage_words)
-            opens = np.ones(len(starts), bool)
-            opens[1:] = anchors[1:] != anchors[:-1]
-            opens[np.isin(starts, words.bounds, kind="table")] = True
-            first, end = starts[opens], starts[np.roll(opens, -1)] + passage_words
+            windows, anchors = _anchored_windows(words, hashes, passage_words)
+            opens, first, end = _equal_runs(words, windows, anchors, passage_words)
             yield _unit_rows(chunk, words, first, end, anchors[opens], _digests(hashes, first, end, 0), whole=False)
 
 
 def _windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows that lie within the `spans` of each text."""
+    """The windows that lie within the `spans` of each text. Equal neighbours, as in a stutter, are one row."""
     for chunk in text_chunks(batches):
         owners, spans = pc.list_parent_indices(chunk["spans"]).to_numpy(), chunk["spans"].flatten()
         starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
         texts = chunk["text"].to_pylist()
         stretches = [texts[owner][start:end] for owner, start, end in zip(owners, starts, ends, strict=True)]
         words, hashes = _normalised(pa.array(stretches, pa.string()))
-        first, anchors = _anchored_windows(words, hashes, width)
-        digests = window_hashes(hashes, width)[first]
+        windows, anchors = _anchored_windows(words, hashes, width)
+        digests = window_hashes(hashes, width)[windows]
+        opens, first, end = _equal_runs(words, windows, digests, width)
         documents = chunk.select(_DOCUMENT).take(owners)
-        yield _unit_rows(documents, words, first, first + width, anchors, digests, whole=False, origins=starts)
+        yield _unit_rows(documents, words, first, end, anchors[opens], digests[opens], whole=False, origins=starts)
+
+
+def _equal_runs(words: Words, windows: np.ndarray, values: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Which windows open a run of equal values within a text, and the words where each run starts and ends."""
+    opens = np.ones(len(windows), bool)
+    opens[1:] = values[1:] != values[:-1]
+    opens |= np.isin(windows, words.bounds, kind="table")
+    return opens, windows[opens], windows[np.roll(opens, -1)] + width
 
 
 def _anchored_windows(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
