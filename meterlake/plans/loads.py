@@ -69,7 +69,7 @@ def run_increment(spark: SparkSession, source: str, target: str) -> list[str]:
     """
     lake = _open_for_loading(spark, target)
     last = _last_finished_layer(lake)
-    if last is None or last.layer != tables.LAYERS[-1]:
+    if last is None or last.layer != tables.LAYERS[-1] or not lake.exists(tables.READING_FILES):
         raise MeterlakeError(f"A full load of {target} must finish before an increment can build on it.")
 
     bronze.land_sources(lake, source, [feed for feed in feeds.CORE_FEEDS if not feed.daily])

@@ -10,18 +10,19 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.cleaning import filed_by_day
 from meterlake.operators.conform import DRIFT_LAYOUT, MAIN_LAYOUT, conform_schema
-from meterlake.operators.frames import days_in, union_all
+from meterlake.operators.frames import days_in, labels, union_all
 from meterlake.plans.bronze import file_receipts, landed_rows
 from meterlake.plans.incremental import MAINTAINED, delivery_receipt, merge_readings, rebuild_days
 from meterlake.session import materialize, scratch_scope
 from meterlake.sources import feeds
-from meterlake.sources.deliveries import delivered_files, name_in_feed, recorded_name_in_feed
+from meterlake.sources.deliveries import delivered_files, delivery_day, name_in_feed, recorded_name_in_feed
 from meterlake.sources.feeds import Feed
 from meterlake.sources.folders import File
 from meterlake.sources.lakehouse import Change, Lakehouse
@@ -75,9 +76,8 @@ class _Arrival:
 
         corrected = []
         if overwritten := sorted(changed & {name for name, *_ in loaded}):
-            lineage = lake.read(landing_table(feed)).select("batch_date", "_source_file").distinct()
-            landed = lineage.select("batch_date", recorded_name_in_feed(feed, "_source_file")).collect()
-            corrected = sorted({day for day, name in landed if name in overwritten})
+            urls = [[quote(file.path, "/:=")] for name, file in named if name in overwritten]
+            corrected = days_in(labels(lake.spark, ["url"], urls).select(delivery_day("url").alias("date")))
         return cls(lake, feed, files, materialize(rows, "arrivals") if files else rows, overwritten, corrected)
 
     def landed(self, deliveries: Collection[date], *, withdrawn: bool) -> DataFrame:

@@ -33,13 +33,7 @@ _JSON_ARRAYS = {"multiLine": "true", "mode": "FAILFAST"}
 
 LINEAGE_COLUMNS = ("_source_file", "_ingested_at")
 
-# The folder is tried first because it needs no regular expression, and this runs for every row.
-_DELIVERY_DAY = r"""coalesce(
-    IF(contains(_metadata.file_path, '/batch_date='),
-        try_cast(left(substring_index(_metadata.file_path, '/batch_date=', -1), 10) AS date),
-        try_to_date(replace(regexp_extract(_metadata.file_name, r'(?<!\d)(\d{8}|\d{4}-\d\d-\d\d)(?!\d)'), '-'),
-            'yyyyMMdd')),
-    raise_error(concat('No delivery day can be read from the name ', _metadata.file_path)))"""
+_DAY_IN_NAME = r"(?<!\d)(\d{8}|\d{4}-\d\d-\d\d)(?!\d)"
 
 
 def scan_csv_raw(spark: SparkSession, paths: str | list[str], columns: str, multiline: bool = True) -> DataFrame:
@@ -110,7 +104,24 @@ def _as_delivered(rows: DataFrame, feed: Feed) -> DataFrame:
     """
     *others, last = rows.columns
     ended = rf"IF(endswith({last}, '\r'), nullif(left({last}, length({last}) - 1), ''), {last}) AS {last}"
-    return rows.selectExpr(*others, ended, *([f"{_DELIVERY_DAY} AS batch_date"] if feed.daily else []))
+    rows = rows.selectExpr(*others, ended)
+    return rows.withColumn("batch_date", delivery_day("_metadata.file_path")) if feed.daily else rows
+
+
+def delivery_day(url: str) -> Column:
+    """The day that a file's percent-encoded path names; an error if it names none.
+
+    This runs for every row, so the usual layout is read without a regular expression.
+    """
+    in_folder = f"try_cast(left(substring_index({url}, '/batch_date=', -1), 10) AS date)"
+    name = _decoded(f"substring_index({url}, '/', -1)")
+    in_name = f"try_to_date(replace(regexp_extract({name}, r'{_DAY_IN_NAME}'), '-'), 'yyyyMMdd')"
+    failure = f"raise_error(concat('No delivery day can be read from the name ', {url}))"
+    return F.expr(f"coalesce(IF(contains({url}, '/batch_date='), {in_folder}, {in_name}), {failure})")
+
+
+def _decoded(url: str) -> str:
+    return f"url_decode(replace({url}, '+', '%2B'))"
 
 
 def add_lineage(rows: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
@@ -126,4 +137,4 @@ def name_in_feed(feed: Feed, path: str) -> str:
 
 def recorded_name_in_feed(feed: Feed, column: str) -> Column:
     """`name_in_feed` for a path that Spark has recorded, which is percent-encoded."""
-    return F.expr(f"url_decode(replace(substring_index({column}, '/{feed.name}/', -1), '+', '%2B'))")
+    return F.expr(_decoded(f"substring_index({column}, '/{feed.name}/', -1)"))

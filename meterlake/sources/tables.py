@@ -294,4 +294,4 @@ def landing_table(feed: Feed) -> Table:
 
 def stream_receipts(stream: str) -> Table:
     """The table with a partition for each micro-batch that a stream has applied."""
-    return Table("control", f"{stream}_batches", f"applied_at timestamp, {STREAM_BATCH} bigint", None, STREAM_BATCH)
+    return Table("control", f"{stream}_batches", "applied_at timestamp, batch string", partition_by="batch")

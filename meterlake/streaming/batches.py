@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,17 +27,20 @@ def start_stream(
     The changes that `plan_batch` returns are committed with a receipt for the batch. So when Spark offers
     a batch again after a stop, it has either been applied whole and is skipped, or has left no trace.
     """
-    receipts = stream_receipts(name)
+    receipts, checkpoint = stream_receipts(name), f"{lake.root}/_streams/{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         lake.recover(receipts)
-        if not lake.stored_partitions(receipts, [batch_id]):
-            receipt = lake.spark.sql(f"SELECT now() AS applied_at, {batch_id}L AS {STREAM_BATCH}")
+        # A new checkpoint counts from 0 again, but under a new query id.
+        query_id = json.loads(lake.folders.read_text(f"{checkpoint}/metadata"))["id"]
+        label = f"{query_id}-{batch_id}"
+        if not lake.stored_partitions(receipts, [label]):
+            receipt = lake.spark.sql("SELECT now() AS applied_at, :label AS batch", {"label": label})
             with scratch_scope(lake.spark):
                 lake.commit([*plan_batch(batch, batch_id), Change(receipts, receipt, (), arranged=True)])
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", f"{lake.root}/_streams/{name}")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(apply_once).start()
 
 

@@ -103,7 +103,7 @@ def test_a_file_reads_the_same_at_any_task_size(read_at, tmp_path, ending, last_
 
 
 def test_every_visible_file_lands_whatever_its_name_or_depth(lake, tmp_path):
-    names = ["readings_20241001.csv", "r_20241002.CSV", "resend/r [1]+20241003.txt", "batch_date=2024-10-04/late/part"]
+    names = ["readings_20241001.csv", "r_20241002.CSV", "resend/[1]+ 20241003.txt", "batch_date=2024-10-04/late/part"]
     for name in [*names, "_draft_20241005.csv", ".tmp/r_20241006.csv"]:
         made_up.write_csv(tmp_path / "readings" / name, HEADER, [ROW])
     bronze.land_feed(lake, str(tmp_path), feeds.READINGS)

@@ -13,7 +13,7 @@ from meterlake.operators.plausibility import plausibility_limits
 from meterlake.queries import insights
 from meterlake.sources import feeds, tables
 from tests.compare import as_arrow, assert_same_rows, stated, tuples
-from tests.made_up import odd_feeds, table, utc, write_parquet
+from tests.made_up import odd_feeds, table, write_parquet
 
 READING = "reading_id string, meter_id string, read_timestamp timestamp, consumption_kwh double"
 
