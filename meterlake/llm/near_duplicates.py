@@ -33,7 +33,7 @@ from meterlake.session import materialize
 
 # A block holds about so many short documents, or so many shingles.
 BLOCK_DOCUMENTS = 500
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 600_000
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 ESTIMATE_MARGIN = 5.0
 
