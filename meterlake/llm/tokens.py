@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,8 +19,9 @@ from meterlake.llm.batches import text_chunks
 from meterlake.llm.words import Words
 
 TOKEN = np.dtype("<u4")
-MAX_CACHED_WORDS = 1_000_000
-WORDS_PER_CALL = 256
+# The cache takes about 40 bytes per word.
+MAX_CACHED_WORDS = 1_200_000
+WORDS_PER_CALL = 128
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _SEPARATOR = "`"
@@ -33,7 +37,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.large_binary())
         separator, probe = self._encode_each([_SEPARATOR, _PROBE])
         self._separator = np.frombuffer(separator, TOKEN)
         self._by_word = len(self._separator) == 1 and probe == b"".join(self._encode_each(_PROBE.split()))
@@ -42,19 +46,27 @@ class Encoder:
         """The ids of each text, without special tokens. Null counts as empty."""
         if not self._by_word:
             return self._encode_each(texts.fill_null("").to_pylist())
-        if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
         words = Words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        unseen = [word for word in vocabulary if word not in self._cache]
-        for start in range(0, len(unseen), WORDS_PER_CALL):
-            group = unseen[start : start + WORDS_PER_CALL]
-            self._cache.update(zip(group, self._encode_words(group), strict=True))
-
-        ids = pa.array([self._cache[word] for word in vocabulary], pa.large_binary()).take(words.codes)
+        ids = self._look_up(words.vocabulary).take(words.codes)
         offsets = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[words.bounds]
         return pa.Array.from_buffers(ids.type, len(texts), [None, pa.py_buffer(offsets), ids.buffers()[2]]).to_pylist()
 
+    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each word. New words are remembered while there is room; common ones come early."""
+        places = pc.index_in(self._words, vocabulary)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(vocabulary)), known)
+        words = vocabulary.take(unknown)
+        spelt = words.to_numpy(zero_copy_only=False).tolist()
+        groups = (spelt[start : start + WORDS_PER_CALL] for start in range(0, len(spelt), WORDS_PER_CALL))
+        fresh = pa.array(chain.from_iterable(map(self._encode_words, groups)), self._ids.type)
+
+        found = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, fresh])
+        if len(self._words) < MAX_CACHED_WORDS and len(words):
+            self._words = pa.chunked_array([*self._words.chunks, words])
+            self._ids = pa.chunked_array([*self._ids.chunks, fresh])
+        return found.take(np.argsort(np.append(known, unknown)))
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode words in one call, which halves the cost, and part the ids at a separator's token."""
         (joined,) = self._encode_each([f" {_SEPARATOR} ".join([*words, ""])])
@@ -81,19 +93,21 @@ def tokenize_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `token_ids`, as
     little-endian unsigned 32-bit numbers. Every row is a document, also with a null or repeated id; a null
-    or empty text is just `end_id`. The tokenizer's JSON file is read here and sent with the tasks.
+    or empty text is just `end_id`. The tokenizer's JSON file is read here and broadcast.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     texts = docs.select(docs[id_column].cast("long"), docs[text_column]).toDF("doc_id", "text")
-    return texts.mapInArrow(partial(_pieces, definition, max_tokens, end_id), _PIECES)
+    return texts.mapInArrow(partial(_pieces, shared, max_tokens, end_id), _PIECES)
 
 
 def _pieces(
-    definition: str, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, ending, size = None, np.array([end_id], TOKEN).tobytes(), max_tokens * TOKEN.itemsize
+    # A worker keeps a broadcast's value from task to task of a job, and with it the encoder's cache.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    encoder, ending, size = shared.value["encoder"], np.array([end_id], TOKEN).tobytes(), max_tokens * TOKEN.itemsize
     for chunk in text_chunks(batches):
-        encoder = encoder or Encoder(definition)
         documents = [ids + ending for ids in encoder.encode(chunk["text"])]
         cuts = [(row, start) for row, ids in enumerate(documents) for start in range(0, len(ids), size)]
         pieces = [documents[row][start : start + size] for row, start in cuts]
