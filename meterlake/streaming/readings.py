@@ -46,8 +46,9 @@ def deduplicate_readings(
     def sort_out(batch: DataFrame, batch_id: int) -> list[Change]:
         rows = materialize(filed_by_day(with_days_late(batch)), "batch")
         timely = rows.where(is_timely)
-        seen = lake.read_or_empty(tables.LIVE_UNIQUE_READINGS, days_in(timely))
-        unseen = deduplicate(timely).join(seen, list(READING_KEY), "anti")
+        seen = lake.read_or_empty(tables.LIVE_UNIQUE_READINGS, days_in(timely)).selectExpr(*READING_KEY, "true AS seen")
+        # An anti join would be pushed below the deduplication, and send all copies of a key to one task.
+        unseen = deduplicate(timely).join(seen, list(READING_KEY), "left").where("seen IS NULL")
         return [
             appended(lake, tables.LIVE_UNIQUE_READINGS, unseen, batch_id),
             appended(lake, tables.LIVE_SET_ASIDE, rows.where(f"NOT {is_timely}"), batch_id),
