@@ -32,7 +32,9 @@ UNIT_BREAKS = {"line": 1, "paragraph": 2}
 
 _DOCUMENT = ["rank", "row_key"]
 _CONTENT = ["anchor", "digest"]
-_UNITS = "rank long, row_key long, anchor long, digest long, start int, end int, whole boolean"
+_SPAN = "struct<start: int, end: int>"
+_UNITS = f"rank long, row_key long, anchor long, digest long, span {_SPAN}, whole boolean"
+_WINDOWS = f"rank long, row_key long, anchor long, windows array<struct<digest: long, span: {_SPAN}>>"
 _LAST_RANK = 2**63 - 1
 
 
@@ -74,36 +76,46 @@ def _repeated_spans(texts: DataFrame, breaks: int, min_words: int, passage_words
     """The documents with something to remove, and its `spans`, which may overlap."""
     units = texts.mapInArrow(partial(_units, breaks, min_words, passage_words), _UNITS)
     shared = stored_result(texts.sparkSession, "shared", partial(_shared_units, units))
-    later = shared.where("later")
+    later = shared.where("later").select(*_DOCUMENT, "spans")
     if passage_words:
-        edges = texts.join(_spans_by_document(shared.where("varied AND NOT later")), _DOCUMENT)
-        windows = _mark_later(edges.mapInArrow(partial(_windows, passage_words), _UNITS))
-        later = later.unionByName(windows.where("later"), allowMissingColumns=True)
-    return _spans_by_document(later)
+        edges = texts.join(_by_document(shared.where("varied AND NOT later")), _DOCUMENT)
+        later = later.union(_later_windows(edges.mapInArrow(partial(_windows, passage_words), _WINDOWS)))
+    return _by_document(later)
 
 
 def _shared_units(units: DataFrame) -> DataFrame:
-    """The units whose anchor recurs, whether it does so with `varied` digests, and whether they come `later`."""
+    """The units whose anchor recurs, whether it does so with `varied` digests, and whether they come `later`.
+
+    A common unit is reduced within each task before it is grouped. Both sides of each join back are stored
+    tables, which leaves adaptive execution free to split that unit's rows between tasks.
+    """
     units = materialize(units, "units")
     anchors = summarise(units, ["anchor"], uses="count(*)", varied="min(digest) != max(digest)").where("uses > 1")
-    return _mark_later(units.join(materialize(anchors.drop("uses"), "anchors"), "anchor")).drop(*_CONTENT)
+    shared = materialize(units.join(materialize(anchors.drop("uses"), "anchors"), "anchor"), "shared")
+    # Only whole lines and paragraphs compete within a document.
+    placed = shared.withColumn("place", F.expr("struct(rank, row_key, if(whole, span.start, 0))"))
+    repeated = summarise(placed, _CONTENT, earliest="min(place)", uses="count(*)").where("uses > 1")
+    return placed.join(materialize(repeated, "earliest"), _CONTENT, "left").selectExpr(
+        *_DOCUMENT, "array(span) AS spans", "varied", "earliest IS NOT NULL AND place > earliest AS later"
+    )
 
 
-def _mark_later(units: DataFrame) -> DataFrame:
-    """Add `later`: whether an equal unit comes first. Only whole lines compete within a document.
+def _later_windows(stretches: DataFrame) -> DataFrame:
+    """For each stretch, the `spans` of those of its windows that an earlier document has.
 
-    A common unit is reduced within each task before it is grouped. Both sides of the join back are stored
-    tables, which leaves adaptive execution free to split that unit's rows between tasks.
+    Each distinct window is reported to its first document alone, so no join is keyed by a common passage.
     """
-    placed = materialize(units, "units").withColumn("place", F.expr("(rank, row_key, if(whole, start, 0) AS start)"))
-    repeated = summarise(placed, _CONTENT, earliest="min(place)", uses="count(*)").where("uses > 1")
-    marked = placed.join(materialize(repeated.drop("uses"), "earliest"), _CONTENT, "left")
-    return marked.select(*units.columns, F.expr("earliest IS NOT NULL AND place > earliest AS later"))
+    stretches = materialize(stretches, "stretches")
+    windows = stretches.selectExpr(*_DOCUMENT, "anchor", "explode(windows.digest) AS digest")
+    firsts = summarise(windows, _CONTENT, first="min(struct(rank, row_key))").select("first.*", *_CONTENT)
+    own = summarise(firsts, [*_DOCUMENT, "anchor"], own="collect_list(digest)")
+    later = "filter(windows, window -> own IS NULL OR NOT array_contains(own, window.digest)).span AS spans"
+    return stretches.join(own, [*_DOCUMENT, "anchor"], "left").selectExpr(*_DOCUMENT, later).where("size(spans) > 0")
 
 
-def _spans_by_document(units: DataFrame) -> DataFrame:
-    """A document has no more spans than words, so the list is no larger than its text."""
-    return summarise(units, _DOCUMENT, spans="sort_array(collect_set(struct(start, end)))")
+def _by_document(rows: DataFrame) -> DataFrame:
+    """A document has about as many spans as words at most, so the list is bounded by its text."""
+    return summarise(rows, _DOCUMENT, spans="sort_array(flatten(collect_set(spans)))")
 
 
 def _normalised(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -120,28 +132,39 @@ def _units(
         edges = words.after_breaks(breaks)
         long_enough = np.diff(edges) >= min_words
         first, end = edges[:-1][long_enough], edges[1:][long_enough]
-        digests = [_digests(hashes, first, end, seed) for seed in (1, 2)]
-        yield _unit_rows(chunk, words, first, end, *digests, whole=True)
-
+        anchors, lines = _digests(hashes, first, end, seed=1), len(first)
         if passage_words:
-            windows, anchors = _anchored_windows(words, hashes, passage_words)
-            opens, first, end = _equal_runs(words, windows, anchors, passage_words)
-            yield _unit_rows(chunk, words, first, end, anchors[opens], _digests(hashes, first, end, 0), whole=False)
+            places, lowest = _anchored_windows(words, hashes, passage_words)
+            opens, *stretches = _equal_runs(words, places, lowest, passage_words)
+            first, end = np.append([first, end], stretches, axis=1)
+            anchors = np.append(anchors, lowest[opens].view(np.int64))
+        yield _rows(
+            chunk,
+            words.text_of(first),
+            anchor=anchors,
+            digest=_digests(hashes, first, end, seed=0),
+            span=_spans(words, first, end),
+            whole=np.arange(len(first)) < lines,
+        )
 
 
 def _windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows that lie within the `spans` of each text. Equal neighbours, as in a stutter, are one row."""
+    """A row for each of a text's `spans`, with the windows in it. Equal neighbours, as in a stutter, are one."""
     for chunk in text_chunks(batches):
         owners, spans = pc.list_parent_indices(chunk["spans"]).to_numpy(), chunk["spans"].flatten()
         starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
         texts = chunk["text"].to_pylist()
         stretches = [texts[owner][start:end] for owner, start, end in zip(owners, starts, ends, strict=True)]
         words, hashes = _normalised(pa.array(stretches, pa.string()))
-        windows, anchors = _anchored_windows(words, hashes, width)
-        digests = window_hashes(hashes, width)[windows]
-        opens, first, end = _equal_runs(words, windows, digests, width)
-        documents = chunk.select(_DOCUMENT).take(owners)
-        yield _unit_rows(documents, words, first, end, anchors[opens], digests[opens], whole=False, origins=starts)
+
+        places, anchors = _anchored_windows(words, hashes, width)
+        digests = window_hashes(hashes, width)[places].view(np.int64)
+        opens, first, end = _equal_runs(words, places, digests, width)
+        extents = _spans(words, first, end, starts[words.text_of(first)])
+        windows = pa.StructArray.from_arrays([digests[opens], extents], ["digest", "span"])
+        bounds = np.searchsorted(first, words.bounds).astype(np.int32)
+        anchors = anchors[opens][bounds[:-1]].view(np.int64)
+        yield _rows(chunk, owners, anchor=anchors, windows=pa.ListArray.from_arrays(bounds, windows))
 
 
 def _equal_runs(words: Words, windows: np.ndarray, values: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -169,34 +192,16 @@ def _anchored_windows(words: Words, hashes: np.ndarray, width: int) -> tuple[np.
 def _digests(hashes: np.ndarray, first: np.ndarray, end: np.ndarray, seed: int) -> np.ndarray:
     view = memoryview(hashes)
     runs = zip(first.tolist(), end.tolist(), strict=True)
-    return np.array([xxhash.xxh3_64_intdigest(view[start:stop], seed) for start, stop in runs], np.uint64)
+    digests = [xxhash.xxh3_64_intdigest(view[start:stop], seed) for start, stop in runs]
+    return np.array(digests, np.uint64).view(np.int64)
 
 
-def _unit_rows(
-    documents: pa.RecordBatch,
-    words: Words,
-    first: np.ndarray,
-    end: np.ndarray,
-    anchors: np.ndarray,
-    digests: np.ndarray,
-    *,
-    whole: bool,
-    origins: np.ndarray | None = None,
-) -> pa.RecordBatch:
-    """Rows for runs of words. `origins` says where each text begins in its document."""
-    owners = words.text_of(first)
-    starts, ends = words.extents(first, end - 1)
-    origin = 0 if origins is None else origins[owners]
-    return pa.record_batch(
-        {
-            **{name: documents[name].take(owners) for name in _DOCUMENT},
-            "anchor": anchors.view(np.int64),
-            "digest": digests.view(np.int64),
-            "start": starts + origin,
-            "end": ends + origin,
-            "whole": np.full(len(first), whole),
-        }
-    )
+def _spans(words: Words, first: np.ndarray, end: np.ndarray, origin: np.ndarray | int = 0) -> pa.StructArray:
+    return pa.StructArray.from_arrays([offsets + origin for offsets in words.extents(first, end - 1)], ["start", "end"])
+
+
+def _rows(chunk: pa.RecordBatch, owners: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({name: chunk[name].take(owners) for name in _DOCUMENT} | columns)
 
 
 def _cut(text: Column, spans: Column) -> Column:
@@ -204,7 +209,7 @@ def _cut(text: Column, spans: Column) -> Column:
     extent = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     result = pa.struct([("text", pa.string()), ("removed", pa.list_(extent))])
 
-    @F.arrow_udf("text string, removed array<struct<start: int, end: int>>")
+    @F.arrow_udf(f"text string, removed array<{_SPAN}>")
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), lists.to_pylist(), strict=True)
         edits = (cut_spans(old, [tuple(span.values()) for span in found]) if old else (None, []) for old, found in rows)
