@@ -215,7 +215,8 @@ def _cut(text: Column, spans: Column) -> Column:
         edits = (cut_spans(old, [tuple(span.values()) for span in found]) if old else (None, []) for old, found in rows)
         return pa.array(edits, result)
 
-    return cut(text, spans)
+    # Otherwise a filter on the result would run the function a second time, in a second worker.
+    return cut.asNondeterministic()(text, spans)
 
 
 def cut_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:

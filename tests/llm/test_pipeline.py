@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.compare import tuples
+from tests.compare import executed_plan, tuples
 from tests.llm.made_up import DOCUMENTS, edited, prose, with_clashing_columns, write_table
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -54,6 +54,7 @@ def test_a_cut_updates_the_length_and_an_emptied_document_goes(spark, frame):
     passage = prose(1, 60)
     docs = frame(DOCUMENTS, [document(1, f"a {passage}"), document(2, f"b {passage} c"), document(3, passage)])
     kept = STAGES["substring_dedup"](spark, docs, "")
+    assert executed_plan(kept).count("ArrowEvalPython") == 1
     assert tuples(kept) == [document(1, f"a {passage}"), document(2, "b c")]
 
 
