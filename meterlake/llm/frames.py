@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.session import materialize, scratch_folder, scratch_scope
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Write what `compute` returns to shared storage, and free the scratch tables that it needed."""
+    """Write what `compute` returns to shared storage, and free the scratch tables and shuffles that it needed."""
     path = f"{scratch_folder(spark, label)}/rows"
-    with scratch_scope(spark):
+    with scratch_scope(spark), _shuffles_freed(spark):
         rows = compute()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files when the step ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def row_key(*columns: Column) -> Column:
     """A hash that tells rows apart where their id is null or repeated."""
     return F.xxhash64(*(part for column in columns for part in (column.isNull(), column))).alias("row_key")
