@@ -3,11 +3,11 @@
 No list of candidate pairs is ever made, since a group of copies would square it. Instead:
 
 1. Documents with equal sets are reduced to one.
-2. Each band's bucket elects a pivot, its most central member. The buckets of a pivot form its
-   neighbourhood, so a text travels once per pivot rather than once per band or partner.
-3. A neighbourhood is cut into bounded blocks, each with a copy of the pivot. A task compares the members
-   of a block, skips pairs that it has already connected, and returns only a spanning forest.
-4. What is still unconnected in a neighbourhood of several blocks is compared block against block.
+2. Each band's bucket elects a pivot, its most central member. The buckets of a pivot form its neighbourhood.
+3. Each text travels once, to the neighbourhood of its most central pivot, which is cut into bounded blocks
+   that each get a copy of the pivot. A task compares the members of a block, skips pairs that it has already
+   connected, and returns only a spanning forest. That settles a group of copies in linear time.
+4. Whatever is still unconnected within any neighbourhood is compared block against block.
 """
 
 from __future__ import annotations
@@ -126,16 +126,19 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness, block
 
     candidates = texts.join(_pivots(distinct), _DOCUMENT).dropDuplicates(["digest"])
     candidates = materialize(candidates.drop("digest"), "candidates")
-    load = F.expr(f"1D / {block_documents} + n_shingles / {BLOCK_SHINGLES}")
-    members = candidates.withColumn("load", load).withColumn("pivot", F.explode("pivots")).drop("pivots")
-    crowded = materialize(summarise(members, ["pivot"], blocks="ceil(sum(load))").where("blocks > 1"), "crowded")
+    members = candidates.selectExpr("* EXCEPT (pivots)", "explode(pivots) AS pivot").selectExpr(
+        "*", "pivot IN (home, doc_id) AS resides", f"1D / {block_documents} + n_shingles / {BLOCK_SHINGLES} AS load"
+    )
+    sizes = summarise(members, ["pivot"], blocks="ceil(sum(if(resides, load, 0)))", whole="every(resides)")
+    unfinished = materialize(sizes.where("blocks > 1 OR NOT whole"), "neighbourhoods")
 
-    components = connected_components(copies.union(_compare(_blocks(members, crowded), likeness)))
-    if crowded.isEmpty():
-        return components
+    components = connected_components(copies.union(_compare(_blocks(members.where("resides"), unfinished), likeness)))
     components = materialize(components, "components")
-    unsettled = _unsettled(_lookup(members, crowded, "pivot", "semi"), components, likeness)
-    merged = connected_components(_compare(_block_pairs(unsettled, candidates), likeness))
+    divided = _divided(_lookup(members.drop("text"), unfinished, "pivot", "semi"), components)
+    if divided.isEmpty():
+        return components
+    texts = candidates.select(*_DOCUMENT, "text")
+    merged = connected_components(_compare(_block_pairs(_unsettled(divided, texts, likeness), texts), likeness))
     moved = _lookup(components, merged.toDF("component_id", "root"), "component_id")
     return moved.select("doc_id", F.coalesce("root", "component_id").alias("component_id")).union(merged).distinct()
 
@@ -165,7 +168,7 @@ def _distinct_sets(sketches: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _pivots(distinct: DataFrame) -> DataFrame:
-    """The documents that share a bucket, with the `pivots` of their buckets: one per band at most.
+    """The documents that share a bucket, with their `pivots`, one per band at most, and the most central as `home`.
 
     The member whose buckets are fullest is elected. Among edited copies that is their common original,
     which links them all in one pass.
@@ -175,8 +178,9 @@ def _pivots(distinct: DataFrame) -> DataFrame:
     shared = _lookup(entries, buckets, "bucket", "inner")
     centrality = F.sum("count").over(Window.partitionBy(_DOCUMENT))
     shared = materialize(shared.select(*_DOCUMENT, "bucket", centrality.alias("centrality")), "entries")
-    elected = summarise(shared, ["bucket"], pivot="min(struct(-centrality, doc_id)).doc_id")
-    pivots = summarise(_lookup(shared, elected, "bucket", "inner"), _DOCUMENT, pivots="collect_set(pivot)")
+    elected = summarise(shared, ["bucket"], pivot="min(struct(-centrality, doc_id))")
+    led = _lookup(shared, elected, "bucket", "inner")
+    pivots = summarise(led, _DOCUMENT, pivots="collect_set(pivot.doc_id)", home="min(pivot).doc_id")
     return pivots.join(distinct.select(*_DOCUMENT, "digest", "n_shingles"), _DOCUMENT)
 
 
@@ -188,7 +192,15 @@ def _blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return placed.selectExpr("*", "block AS other_block", "true AS leads", "doc_id AS component_id")
 
 
-def _unsettled(members: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
+def _divided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with their `component_id`, of the neighbourhoods that hold more than one component."""
+    labelled = members.join(components, "doc_id", "left")
+    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    mixed = summarise(labelled, ["pivot"], mixed="min(component_id) < max(component_id)").where("mixed")
+    return materialize(_lookup(labelled, mixed, "pivot", "inner").drop("mixed"), "divided")
+
+
+def _unsettled(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that may still gain a link, and whether each is a `stray` from the largest component.
 
     A document with too many shingles that no other member has cannot reach the threshold. That removes,
@@ -201,15 +213,13 @@ def _unsettled(members: DataFrame, components: DataFrame, likeness: Likeness) ->
             rows = chunk.select(_DOCUMENT).take(np.repeat(np.arange(len(sets)), [len(found) for found in sets]))
             yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    texts = members.select(*_DOCUMENT, "text").dropDuplicates(_DOCUMENT)
-    held = texts.mapInArrow(shingles, "doc_id long, row_key long, shingle long")
+    held = texts.join(members, _DOCUMENT, "semi").mapInArrow(shingles, "doc_id long, row_key long, shingle long")
     owners = summarise(held, ["shingle"], holders="count(*)", doc_id="min(doc_id)", row_key="min(row_key)")
     private = summarise(owners.where("holders = 1"), _DOCUMENT, private="count(*)")
-    counted = members.drop("text").join(private, _DOCUMENT, "left").fillna({"private": 0})
+    counted = members.join(private, _DOCUMENT, "left").fillna({"private": 0})
     shareable = F.expr("n_shingles - private")
 
-    labelled = counted.where(likeness.reached(shareable, F.col("n_shingles"))).join(components, "doc_id", "left")
-    labelled = materialize(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")), "unsettled")
+    labelled = materialize(counted.where(likeness.reached(shareable, F.col("n_shingles"))), "unsettled")
     parts = summarise(labelled, ["pivot", "component_id"], members="count(*)", smallest="min(n_shingles)")
     main = "max(struct(members, component_id)).component_id"
     divided = summarise(parts, ["pivot"], main=main, parts="count(*)", smallest="min(smallest)").where("parts > 1")
@@ -219,20 +229,18 @@ def _unsettled(members: DataFrame, components: DataFrame, likeness: Likeness) ->
     return materialize(hopeful.select(*labelled.columns, F.expr("component_id != main AS stray")), "strays")
 
 
-def _block_pairs(members: DataFrame, candidates: DataFrame) -> DataFrame:
+def _block_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pair each block of strays with every block. Blocks of the largest component never meet each other."""
     counts = summarise(
         members, ["pivot"], strays="ceil(sum(if(stray, load, 0)))", others="ceil(sum(if(stray, 0, load)))"
     )
     placed = _lookup(members, materialize(counts.where("strays > 0"), "blocks"), "pivot", "inner").withColumn(
-        "home", F.expr("if(stray, pmod(row_key, strays), strays + pmod(row_key, others))")
+        "own", F.expr("if(stray, pmod(row_key, strays), strays + pmod(row_key, others))")
     )
-    met = placed.join(candidates.select(*_DOCUMENT, "text"), _DOCUMENT).selectExpr(
+    met = placed.join(texts, _DOCUMENT).selectExpr(
         "*", "explode(sequence(0, strays + if(stray, others, 0) - 1)) AS met"
     )
-    return met.selectExpr(
-        "*", "least(home, met) AS block", "greatest(home, met) AS other_block", "home <= met AS leads"
-    )
+    return met.selectExpr("*", "least(own, met) AS block", "greatest(own, met) AS other_block", "own <= met AS leads")
 
 
 def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
@@ -245,8 +253,9 @@ def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
 def _link_tiles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in sorted_groups(batches, _TILE):
         chunks = list(text_chunks(tile))
+        if len(members := pa.Table.from_batches(chunks)) == 1:
+            continue
         sets = [found for chunk in chunks for found in hyperminhash.shingle_sets(chunk["text"], likeness.shingle_words)]
-        members = pa.Table.from_batches(chunks)
         before, leaders = members["component_id"].to_numpy(), members["leads"].to_numpy().sum()
         after = _merge_labels(sets, before, leaders, likeness)
         if (moved := after != before).any():
