@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 AXES = 20
-BITS = 3
+BITS = 6
 # How far a grid may be shifted along an axis, as a share of the vectors.
 MAX_SHIFT = 0.2
 # The logistic curve with this slope is close to the normal distribution function.
@@ -15,28 +15,23 @@ _LOGISTIC_SLOPE = 1.702
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The position along the Hilbert curve of each row of grid coordinates.
+    """The position along the Hilbert curve of each row of grid coordinates, as bytes that sort in that order.
 
-    After Skilling, "Programming the Hilbert curve" (2004). Axes times bits must not exceed 63.
+    After Skilling, "Programming the Hilbert curve" (2004). Coordinates have at most eight bits.
     """
-    axes = cells.T.astype(np.int64, order="C")
-    levels = [1 << bit for bit in range(bits - 1, 0, -1)]
-    for level in levels:
+    axes = cells.T.astype(np.uint8, order="C")
+    levels = [(bit, (1 << bit) - 1) for bit in range(bits - 1, 0, -1)]
+    for bit, lower in levels:
         for axis in axes:
-            upper = (axis & level) != 0
-            swapped = np.where(upper, 0, (axes[0] ^ axis) & (level - 1))
-            axes[0] ^= np.where(upper, level - 1, swapped)
+            inverted = (axis >> bit & 1) * lower
+            swapped = (axes[0] ^ axis) & (lower ^ inverted)
+            axes[0] ^= inverted | swapped
             axis ^= swapped
     axes = np.bitwise_xor.accumulate(axes, axis=0)
     last = axes[-1].copy()
-    for level in levels:
-        axes ^= np.where(last & level, level - 1, 0)
-
-    keys = np.zeros(len(cells), np.int64)
-    for bit in reversed(range(bits)):
-        for axis in axes:
-            keys = keys << 1 | axis >> bit & 1
-    return keys
+    for bit, lower in levels:
+        axes ^= (last >> bit & 1) * lower
+    return np.packbits(np.concatenate([axes >> bit & 1 for bit in reversed(range(bits))]), axis=0).T
 
 
 @dataclass(frozen=True)
@@ -56,10 +51,14 @@ class Curves:
         spread = np.maximum((sample @ projections).std(axis=1, keepdims=True), 1e-9)
         return cls(sample.mean(axis=0), projections / spread, random.uniform(0, MAX_SHIFT, (count, axes)))
 
+    @property
+    def key_bytes(self) -> int:
+        return -(-self.shifts.shape[1] * BITS // 8)
+
     def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """The key of each unit vector on each curve."""
+        """For each unit vector, its keys on all the curves, one after another."""
         centred, keys = vectors - self.centre, []
         for projection, shift in zip(self.projections, self.shifts, strict=True):
             shares = (1 + np.tanh(_LOGISTIC_SLOPE / 2 * centred @ projection)) / 2
             keys.append(hilbert_keys(np.floor((shares + shift) / (1 + MAX_SHIFT) * 2**BITS), BITS))
-        return np.stack(keys, axis=1)
+        return np.concatenate(keys, axis=1)

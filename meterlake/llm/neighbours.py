@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import sorted_groups
+from meterlake.llm.frames import running_total
 from meterlake.llm.hilbert import Curves
 from meterlake.operators.frames import summarise
-from meterlake.operators.numbering import number_rows
 from meterlake.session import materialize
 
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 8, 8192
@@ -30,6 +30,7 @@ QUERIES_PER_PRODUCT = 256
 # Half precision can misorder close candidates, so a query reranks this many for each that it returns.
 SHORTLIST_FACTOR = 3
 
+_ROLES = ["vec_id", "is_query", "candidate"]
 _SCORED = "query_id long, vec_id long, score double"
 _USABLE = """vec_id IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"""
@@ -73,14 +74,13 @@ def nearest_neighbours(
     if not queries:
         return _best(points.selectExpr("vec_id AS query_id", "vec_id", "0D AS score").limit(0), k)
 
+    points = materialize(_with_candidates(points, k), "candidates")
     sample = _sample(points, search.sample_rows, search.seed)
     curves = Curves.fit(_unit_rows(sample["vector"], dimensions), search.curves, search.seed)
     indexed = materialize(_index(points, curves, dimensions), "index")
-    entries = indexed.select("vec_id", "is_query", F.posexplode("keys").alias("curve", "key"))
-    order = ["key", F.xxhash64("vec_id", "curve"), "vec_id"]
-    places = materialize(number_rows(entries, "place", order, ["curve"]).drop("key"), "places")
+    places = materialize(_places(indexed, curves), "places")
 
-    radius = max(k, search.radius or _measure_radius(points, places, k, search, dimensions))
+    radius = max(k + 1, search.radius or _measure_radius(points, places, k, search, dimensions))
     found = _scan_windows(places.join(indexed.select("vec_id", "unit"), "vec_id"), radius, SHORTLIST_FACTOR * k)
     merged = summarise(found, ["query_id", "vec_id"], score="max(score)")
     return _best(_rerank(_best(merged, SHORTLIST_FACTOR * k), points, dimensions), k)
@@ -105,17 +105,35 @@ def _unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _with_candidates(points: DataFrame, k: int) -> DataFrame:
+    """The queries and the rows that can be an answer, which among equal vectors are the first `k` + 1."""
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id"))
+    candidates = points.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    both = candidates.selectExpr("*", "1 AS candidate").union(points.where("is_query").selectExpr("*", "0"))
+    return summarise(both, ["vec_id", "is_query"], vector="first(vector)", candidate="max(candidate)")
+
+
 def _index(points: DataFrame, curves: Curves, dimensions: int) -> DataFrame:
     """Replace each vector by its `keys` on the curves and its direction in half precision, `unit`."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _unit_rows(batch["vector"], dimensions)
-            halves = pa.array([unit.tobytes() for unit in units.astype(np.float16)], pa.binary())
-            keys = pa.array(list(curves.keys(units)), pa.list_(pa.int64()))
-            yield batch.select(["vec_id", "is_query"]).append_column("keys", keys).append_column("unit", halves)
+            keys, halves = ([row.tobytes() for row in rows] for rows in (curves.keys(units), units.astype(np.float16)))
+            yield pa.record_batch({name: batch[name] for name in _ROLES} | {"keys": keys, "unit": halves})
+
+    return points.mapInArrow(entries, "vec_id long, is_query boolean, candidate int, keys binary, unit binary")
+
 
-    return points.mapInArrow(entries, "vec_id long, is_query boolean, keys array<long>, unit binary")
+def _places(indexed: DataFrame, curves: Curves) -> DataFrame:
+    """For each row and `curve`, its `place`: the number of candidates before it. Equal vectors lie together."""
+    entries = indexed.selectExpr("*", f"explode(sequence(0, {len(curves.shifts) - 1})) AS curve").selectExpr(
+        *_ROLES,
+        "curve",
+        f"substr(keys, curve * {curves.key_bytes} + 1, {curves.key_bytes}) AS key",
+        "hash(unit, curve) AS lot",
+    )
+    return running_total(entries, "place", "candidate", ["curve"], ["key", "lot", "vec_id"]).drop("key", "lot")
 
 
 def _measure_radius(points: DataFrame, places: DataFrame, k: int, search: CurveSearch, dimensions: int) -> int:
@@ -128,8 +146,8 @@ def _measure_radius(points: DataFrame, places: DataFrame, k: int, search: CurveS
             ids, vectors = batch.select(["vec_id", "vector"]).sort_by("vec_id").columns
             yield from _shortlist(query_ids, queries, ids.to_numpy(), _unit_rows(vectors, dimensions), k)
 
-    # These three tables have at most a row per sampled query, neighbour and curve.
-    truth = F.broadcast(_best(points.mapInArrow(brute_force, _SCORED), k))
+    # The broadcast tables have at most a row per sampled query, neighbour and curve.
+    truth = F.broadcast(_best(points.where("candidate = 1").mapInArrow(brute_force, _SCORED), k))
     origins = F.broadcast(places.selectExpr("vec_id AS query_id", "curve", "place AS origin").join(truth, "query_id"))
     apart = summarise(places.join(origins, ["vec_id", "curve"]), ["query_id", "vec_id"], gap="min(abs(place - origin))")
     return apart.selectExpr(f"ceil(percentile(gap, {search.target_recall}))").first()[0] or 0
@@ -138,7 +156,7 @@ def _measure_radius(points: DataFrame, places: DataFrame, k: int, search: CurveS
 def _scan_windows(entries: DataFrame, radius: int, keep: int) -> DataFrame:
     """Send each query to the blocks that its windows touch, and keep its best matches in each."""
     size = min(max(radius // 2, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    members = entries.selectExpr("curve", f"place DIV {size} AS block", "0 AS asks", "vec_id", "unit")
+    members = entries.where("candidate = 1").selectExpr("curve", f"place DIV {size} block", "0 asks", "vec_id", "unit")
     window = f"sequence(greatest(place - {radius}, 0) DIV {size}, (place + {radius}) DIV {size})"
     visitors = entries.where("is_query").selectExpr("curve", f"explode({window})", "1", "vec_id", "unit")
     blocks = members.union(visitors).repartition("curve", "block")

@@ -30,10 +30,10 @@ def recall(found, rows: list[tuple], every: int, k: int) -> float:
     return np.mean(hits)
 
 
-@pytest.mark.parametrize(("axes", "bits"), [(1, 3), (2, 4), (4, 3), (7, 1)])
+@pytest.mark.parametrize(("axes", "bits"), [(1, 3), (2, 6), (4, 3), (7, 1)])
 def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     cells = np.array(list(product(range(2**bits), repeat=axes)))
-    keys = hilbert_keys(cells, bits)
+    keys = np.array([int.from_bytes(key.tobytes()) >> (-axes * bits % 8) for key in hilbert_keys(cells, bits)])
     assert sorted(keys) == list(range(len(cells)))
     assert (np.abs(np.diff(cells[keys.argsort()], axis=0)).sum(axis=1) == 1).all()
 
@@ -65,11 +65,12 @@ def test_odd_rows(frame):
     assert tuples(found) == [(0, 1, 2, 0.0), (0, 2, 3, 0.0), (0, 3, 1, -1.0)]
 
 
-def test_a_large_group_of_copies_finds_its_own_members(frame):
+def test_a_large_group_of_copies_finds_its_first_members_in_a_narrow_window(frame):
     noise = np.random.default_rng(2).normal(size=(900, 8))
     rows = [(n, (noise[n] if n % 3 else noise[0]).tolist()) for n in range(900)]
-    found = tuples(nearest_neighbours(frame(VECTORS, rows), F.col("vec_id") % 30 == 0, 5))
-    assert len(found) == 150 and all(vec_id % 3 == 0 and vec_id != query for query, _, vec_id, _ in found)
+    found = nearest_neighbours(frame(VECTORS, rows), F.col("vec_id") % 30 == 0, 5, CurveSearch(radius=1))
+    expected = [(query, 3 * (n + (query == 0))) for query in range(0, 900, 30) for n in range(5)]
+    assert tuples(found, "query_id", "vec_id") == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
