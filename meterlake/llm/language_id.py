@@ -2,7 +2,7 @@
 
 A word's scripts narrow its candidates to the languages that are written in them. Letter n-grams score
 the candidates, and the Viterbi algorithm picks the labels with the best total, less a penalty for each
-change of language. Detection is a column expression and needs no shuffle.
+change of language. Words end at white space only. Detection is a column expression and needs no shuffle.
 """
 
 from __future__ import annotations

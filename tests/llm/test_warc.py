@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from meterlake.llm import queries, sql
+from meterlake.llm.__main__ import main
 from meterlake.llm.warc import read_warc, write_warc
 from meterlake.llm.warc_records import GZIP_MAGIC, DamagedArchiveError, encode_record, records_in_range
 from tests.compare import assert_same_rows, tuples
@@ -89,3 +90,10 @@ def test_a_damaged_file_is_named(spark, tmp_path):
 def test_the_job_matches_its_sql(harsh_spark, tmp_path, rows):
     data_dir = write_table(tmp_path, "pages", PAGES, rows)
     assert_same_rows(queries.archived_pages(harsh_spark, data_dir), run_sql(sql.ARCHIVED_PAGES, data_dir, "pages"))
+
+
+def test_the_command_keeps_the_archives_beside_their_index(spark, small_dir, tmp_path):
+    main(["archive", small_dir, str(tmp_path)])
+    index = spark.read.parquet(str(tmp_path / "archive.parquet"))
+    assert_same_rows(index, run_sql(sql.ARCHIVED_PAGES, small_dir, "pages"))
+    assert read_warc(spark, str(tmp_path / "archives")).count() == index.count()
