@@ -4,7 +4,7 @@ No list of candidate pairs is ever made, since a group of copies would square it
 
 1. Documents with equal sets are reduced to one.
 2. Each band's bucket elects a pivot, its most central member. The buckets of a pivot form its neighbourhood.
-3. Each text travels once, to the neighbourhood of its most central pivot, which is cut into bounded blocks
+3. Each text travels once, to the neighbourhood of its commonest pivot, which is cut into bounded blocks
    that each get a copy of the pivot. A task compares the members of a block, skips pairs that it has already
    connected, and returns only a spanning forest. That settles a group of copies in linear time.
 4. Whatever is still unconnected within any neighbourhood is compared block against block.
@@ -12,6 +12,7 @@ No list of candidate pairs is ever made, since a group of copies would square it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -36,6 +37,8 @@ BLOCK_DOCUMENTS = 500
 BLOCK_SHINGLES = 600_000
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 ESTIMATE_MARGIN = 5.0
+# Ruling out some documents can rule out others. Those left after so many tries are simply compared.
+MAX_PRUNINGS = 2
 
 _DOCUMENT = ["doc_id", "row_key"]
 _TILE = ["pivot", "block", "other_block"]
@@ -127,7 +130,9 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness, block
     candidates = texts.join(_pivots(distinct), _DOCUMENT).dropDuplicates(["digest"])
     candidates = materialize(candidates.drop("digest"), "candidates")
     members = candidates.selectExpr("* EXCEPT (pivots)", "explode(pivots) AS pivot").selectExpr(
-        "*", "pivot IN (home, doc_id) AS resides", f"1D / {block_documents} + n_shingles / {BLOCK_SHINGLES} AS load"
+        "*",
+        "pivot <=> home OR pivot = doc_id AS resides",
+        f"1D / {block_documents} + n_shingles / {BLOCK_SHINGLES} AS load",
     )
     sizes = summarise(members, ["pivot"], blocks="ceil(sum(if(resides, load, 0)))", whole="every(resides)")
     unfinished = materialize(sizes.where("blocks > 1 OR NOT whole"), "neighbourhoods")
@@ -168,7 +173,7 @@ def _distinct_sets(sketches: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _pivots(distinct: DataFrame) -> DataFrame:
-    """The documents that share a bucket, with their `pivots`, one per band at most, and the most central as `home`.
+    """The documents that share a bucket, with their `pivots`, one per band at most, and the commonest as `home`.
 
     The member whose buckets are fullest is elected. Among edited copies that is their common original,
     which links them all in one pass.
@@ -178,9 +183,9 @@ def _pivots(distinct: DataFrame) -> DataFrame:
     shared = _lookup(entries, buckets, "bucket", "inner")
     centrality = F.sum("count").over(Window.partitionBy(_DOCUMENT))
     shared = materialize(shared.select(*_DOCUMENT, "bucket", centrality.alias("centrality")), "entries")
-    elected = summarise(shared, ["bucket"], pivot="min(struct(-centrality, doc_id))")
+    elected = summarise(shared, ["bucket"], pivot="min(struct(-centrality, doc_id)).doc_id")
     led = _lookup(shared, elected, "bucket", "inner")
-    pivots = summarise(led, _DOCUMENT, pivots="collect_set(pivot.doc_id)", home="min(pivot).doc_id")
+    pivots = summarise(led, _DOCUMENT, pivots="collect_set(pivot)", home="mode(nullif(pivot, doc_id), true)")
     return pivots.join(distinct.select(*_DOCUMENT, "digest", "n_shingles"), _DOCUMENT)
 
 
@@ -193,40 +198,58 @@ def _blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _divided(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, with their `component_id`, of the neighbourhoods that hold more than one component."""
+    """The members of neighbourhoods with several components, and whether each is a `stray` from the main group."""
     labelled = members.join(components, "doc_id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    mixed = summarise(labelled, ["pivot"], mixed="min(component_id) < max(component_id)").where("mixed")
-    return materialize(_lookup(labelled, mixed, "pivot", "inner").drop("mixed"), "divided")
+    parts = labelled.groupBy("pivot", "component_id").count()
+    main = "max(if(count > 1, struct(count, component_id), NULL)).component_id"
+    largest = summarise(parts, ["pivot"], main=main, parts="count(*)")
+    divided = _lookup(labelled, largest.where("parts > 1"), "pivot", "inner")
+    return materialize(divided.select(*labelled.columns, F.expr("NOT component_id <=> main AS stray")), "divided")
 
 
 def _unsettled(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that may still gain a link, and whether each is a `stray` from the largest component.
-
-    A document with too many shingles that no other member has cannot reach the threshold. That removes,
-    in linear time, heavily edited copies and the texts that meet in a bucket only through a shared notice.
+    """Thin out the strays until those of each neighbourhood fit one block, or no more of them can be ruled out."""
+    before = math.inf
+    for _ in range(MAX_PRUNINGS):
+        loads = summarise(members.where("stray"), ["pivot"], load="sum(load)", strays="count(*)")
+        crowding = loads.where("load > 1").agg(F.sum("strays")).first()[0] or 0
+        if not 0 < crowding < before:
+            break
+        members, before = _without_hopeless(members, texts, likeness), crowding
+    return members
+
+
+def _without_hopeless(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members without the strays that share too few shingles with other components to gain a link.
+
+    That removes, in linear time, heavily edited copies, related families, and texts that meet in a bucket
+    only through a shared notice.
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = hyperminhash.shingle_sets(chunk["text"], likeness.shingle_words)
-            rows = chunk.select(_DOCUMENT).take(np.repeat(np.arange(len(sets)), [len(found) for found in sets]))
+            rows = chunk.drop_columns("text").take(np.repeat(np.arange(len(sets)), [len(found) for found in sets]))
             yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    held = texts.join(members, _DOCUMENT, "semi").mapInArrow(shingles, "doc_id long, row_key long, shingle long")
-    owners = summarise(held, ["shingle"], holders="count(*)", doc_id="min(doc_id)", row_key="min(row_key)")
-    private = summarise(owners.where("holders = 1"), _DOCUMENT, private="count(*)")
-    counted = members.join(private, _DOCUMENT, "left").fillna({"private": 0})
-    shareable = F.expr("n_shingles - private")
-
-    labelled = materialize(counted.where(likeness.reached(shareable, F.col("n_shingles"))), "unsettled")
-    parts = summarise(labelled, ["pivot", "component_id"], members="count(*)", smallest="min(n_shingles)")
-    main = "max(struct(members, component_id)).component_id"
-    divided = summarise(parts, ["pivot"], main=main, parts="count(*)", smallest="min(smallest)").where("parts > 1")
-    # A union holds the other set, which is no smaller than the smallest, and the private shingles besides.
-    hopeful = _lookup(labelled, divided, "pivot", "inner")
-    hopeful = hopeful.where(likeness.reached(shareable, F.expr("smallest + private")))
-    return materialize(hopeful.select(*labelled.columns, F.expr("component_id != main AS stray")), "strays")
+    def held_by(rows: DataFrame, *columns: str) -> DataFrame:
+        holders = texts.join(rows.select(*_DOCUMENT, "component_id").distinct(), _DOCUMENT).select(*columns, "text")
+        return holders.mapInArrow(shingles, ", ".join(f"{name} long" for name in (*columns, "shingle")))
+
+    spread = summarise(held_by(members, "component_id"), ["shingle"], crosses="min(component_id) < max(component_id)")
+    crossing = materialize(spread.where("crosses"), "crossing")
+    shared = _lookup(held_by(members.where("stray"), *_DOCUMENT), crossing, "shingle", "inner")
+    counted = members.join(summarise(shared, _DOCUMENT, shareable="count(*)"), _DOCUMENT, "left")
+
+    def hopeful(rows: DataFrame, least_union: str) -> DataFrame:
+        return materialize(rows.where(~rows.stray | likeness.reached(rows.shareable, F.expr(least_union))), "hopeful")
+
+    remaining = hopeful(counted, "n_shingles")
+    smallest = summarise(remaining, ["pivot"], smallest="min(n_shingles)", open="any(stray)").where("open")
+    # A union holds the other set, which is no smaller than the smallest, and what cannot be shared besides.
+    remaining = hopeful(_lookup(remaining, smallest, "pivot", "inner"), "smallest + n_shingles - shareable")
+    return remaining.select(members.columns)
 
 
 def _block_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:

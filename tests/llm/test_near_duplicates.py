@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from meterlake.llm import hyperminhash, queries, sql
+from meterlake.llm import hyperminhash, near_duplicates, queries, sql
 from meterlake.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from tests.compare import assert_same_rows, tuples
 from tests.llm.made_up import TEXTS, edited, prose, run_sql, with_clashing_columns
@@ -48,6 +48,22 @@ def test_groups_equal_those_of_all_pairs(harsh_spark, likeness, block_documents)
     assert tuples(found, *RESULT) == brute_force(texts, likeness)
 
 
+def test_large_families_and_shared_notices_are_settled_without_pairing_blocks(frame, monkeypatch):
+    template, paired, pair_blocks = prose(1, 170), [], near_duplicates._block_pairs
+    originals = [f"{template} {prose(seed, 30)}" for seed in (2, 3)]
+    texts = [edited(originals[seed % 2], seed, 2 if seed % 9 else 8) for seed in range(120)]
+    texts += originals + [f"{template} {prose(seed, 45)}" for seed in range(10, 50)]
+
+    def counted(*tables):
+        paired.append(pair_blocks(*tables).count())
+        return pair_blocks(*tables)
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", counted)
+    found = find_near_duplicates(frame(TEXTS, list(enumerate(texts))), block_documents=10)
+    assert tuples(found, *RESULT) == brute_force(texts, Likeness())
+    assert paired == [0]
+
+
 def test_the_threshold_itself_links(frame):
     words = [f"w{number}" for number in range(41)]
     texts = [" ".join(part) for part in (words[:20], words[:17], words[20:], words[20:37])]
