@@ -21,7 +21,13 @@ def runs(*keys: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def text_ranges(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about `limit` bytes of text each. A longer text stays whole."""
+    """Ranges of rows with about `limit` bytes of text each. A longer text stays whole.
+
+    Workers are reused, and their allocators would keep the most that any task has needed. So what earlier
+    batches have freed is first handed back to the system.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
     return runs((np.cumsum(sizes) - sizes) // limit)
 
