@@ -21,9 +21,11 @@ def filed_by_day(conformed: DataFrame) -> DataFrame:
     return conformed.withColumn("date", F.coalesce(utc_day("read_timestamp"), "batch_date"))
 
 
-def count_meter_days(filed: DataFrame) -> DataFrame:
-    """The `row_count` of each delivery, day and meter."""
-    return summarise(filed, ["feed", "batch_date", "date", "meter_id"], row_count="count(*)")
+def count_deliveries(filed: DataFrame) -> DataFrame:
+    """For each delivery and day, its `row_count` and the `meter_rows` of its busiest meter."""
+    day = ["feed", "batch_date", "date"]
+    meters = summarise(filed, [*day, "meter_id"], readings="count(*)")
+    return summarise(meters, day, row_count="sum(readings)", meter_rows="max(readings)")
 
 
 def mark_duplicates_by_day(filed: DataFrame, day_rows: int, meter_day_rows: int) -> DataFrame:

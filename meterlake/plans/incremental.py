@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators import star
-from meterlake.operators.cleaning import filed_by_day
+from meterlake.operators.cleaning import count_deliveries, filed_by_day
 from meterlake.operators.duplicates import READING_KEY, collapse_duplicates, precedence
 from meterlake.operators.frames import days_in, union_all
 from meterlake.operators.validation import ORPHAN_METER, accepted_readings, quarantine_rows, validate_readings
@@ -51,15 +51,13 @@ def load_deliveries(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
         )
         arrivals = conformed.where(reduce(or_, wanted))
         with scratch_scope(lake.spark):
-            lake.commit([*merge_readings(lake, arrivals, meters), delivery_receipt(lake, arrivals)])
+            lake.commit([*merge_readings(lake, arrivals, meters), delivery_receipt(arrivals)])
     return new
 
 
-def delivery_receipt(lake: Lakehouse, conformed: DataFrame) -> Change:
+def delivery_receipt(conformed: DataFrame) -> Change:
     """Record the deliveries of some readings, and the days that each holds."""
-    loaded = lake.read_or_empty(tables.LOADED_DELIVERIES)
-    held = filed_by_day(conformed).select(*loaded.columns).distinct()
-    return Change(tables.LOADED_DELIVERIES, held.subtract(loaded), ())
+    return Change(tables.LOADED_DELIVERIES, count_deliveries(filed_by_day(conformed)), ())
 
 
 def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) -> list[Change]:

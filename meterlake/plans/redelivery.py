@@ -103,7 +103,7 @@ class _Arrival:
 
 def _reading_changes(lake: Lakehouse, arrivals: list[_Arrival], meters: DataFrame) -> list[Change]:
     fresh = union_all(arrival.conformed(arrival.rows) for arrival in arrivals)
-    receipt = delivery_receipt(lake, fresh)
+    receipt = delivery_receipt(fresh)
     if not any(arrival.corrected_deliveries for arrival in arrivals):
         return [*merge_readings(lake, fresh, meters), receipt]
 

@@ -5,19 +5,27 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from meterlake.dataset import Dataset
 from meterlake.errors import ControlTotalError
 from meterlake.operators import conform
-from meterlake.operators.cleaning import count_meter_days, filed_by_day, mark_duplicates_by_day
-from meterlake.operators.frames import first_match, summarise, union_all
+from meterlake.operators.cleaning import count_deliveries, filed_by_day, mark_duplicates_by_day
+from meterlake.operators.frames import first_match, summarise
 from meterlake.operators.star import daily_rollup
-from meterlake.operators.validation import quarantine_rows, unregistered_meters, validate_by_exception, with_flags
+from meterlake.operators.validation import (
+    quarantine_rows,
+    unregistered_meters,
+    validate_by_exception,
+    validate_readings,
+    with_flags,
+)
 from meterlake.session import concurrently, materialize, scratch_scope
+from meterlake.sizes import fits_broadcast
 from meterlake.sources import feeds, tables
 from meterlake.sources.feeds import Feed
-from meterlake.sources.lakehouse import Change, Lakehouse
+from meterlake.sources.lakehouse import Change, Lakehouse, Stage
 from meterlake.sources.tables import Table
 
 # The silver tables that have one row per delivered row, with their feed and its cleaning.
@@ -39,57 +47,52 @@ def store_records(lake: Lakehouse, bronze: Dataset, table: Table) -> None:
     lake.replace(table, standardise(bronze.raw(feed)))
 
 
-def sort_out(filed: DataFrame, counts: DataFrame, meters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All readings by day, with `is_duplicate` and `reject_reason`; and the meters that are not registered.
-
-    `counts` is their `count_meter_days`. It is joined to the register in their place, so that the readings
-    themselves are shuffled only once.
-    """
-    meter_days = summarise(counts, ["date", "meter_id"], row_count="sum(row_count)")
-    days = summarise(meter_days, ["date"], total="sum(row_count)", most="max(row_count)")
-    sizes, unregistered = concurrently(
-        filed.sparkSession,
-        [
-            days.selectExpr("coalesce(max(total), 0)", "coalesce(max(most), 0)").first,
-            partial(materialize, unregistered_meters(counts, meters), "unregistered"),
-        ],
-    )
-    return mark_duplicates_by_day(validate_by_exception(filed, unregistered), *sizes), unregistered
-
-
 def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) -> None:
     """Replace the clean readings and the quarantine. A bad survivor displaces a good duplicate.
 
-    Fails, and changes nothing, unless the landed readings equal the duplicates plus the rows written
-    for the two tables.
+    A first look at meters and times alone counts the readings and sizes the plan; the readings are then
+    shuffled once and written once. Fails, and changes nothing, unless the landed readings equal the
+    duplicates plus the rows written for the two tables.
     """
     lake.recover(*READING_TABLES)
     filed = filed_by_day(conformed)
     with scratch_scope(lake.spark), lake.transaction() as stage:
-        counts = materialize(count_meter_days(filed), "meter-days")
-        tagged, unregistered = sort_out(filed, counts, meters)
+        preparations = [partial(_record_deliveries, stage, filed), partial(validator, filed, meters)]
+        sizes, validate = concurrently(lake.spark, preparations)
+        tagged = mark_duplicates_by_day(validate(filed), sizes.day_rows, sizes.meter_day_rows)
+        # Duplicates are only counted, so they need no folder per day.
+        tagged = with_flags(tagged).withColumn("date", F.expr("IF(is_duplicate, NULL, date)"))
         set_aside_as = first_match({"duplicates": "is_duplicate", "rejects": "reject_reason IS NOT NULL"})
-        others = stage.add_part(tables.READINGS, with_flags(tagged), set_aside_as)
-
-        rejects = validate_by_exception(others.where("part = 'rejects'"), unregistered)
-        changes = [
-            Change(tables.QUARANTINE, quarantine_rows(rejects), arranged=True),
-            Change(tables.LOADED_DELIVERIES, counts.selectExpr(*tables.LOADED_DELIVERIES.types).distinct()),
-        ]
-        clean = stage.read(tables.READINGS)
+        others = stage.add_part(tables.READINGS, tagged, set_aside_as)
+
+        rejects, clean = validate(others.where("part = 'rejects'")), stage.read(tables.READINGS)
+        changes = [Change(tables.QUARANTINE, quarantine_rows(rejects), arranged=True)]
         if lake.exists(tables.DAILY_CONSUMPTION):
             changes.append(Change(tables.DAILY_CONSUMPTION, daily_rollup(clean)))
-        stage.add(*changes)
-        duplicates = others.where("part = 'duplicates'")
-        _check_balance(counts, duplicates=duplicates, clean=clean, quarantined=stage.read(tables.QUARANTINE))
+        jobs = [others.where("part = 'duplicates'").count, clean.count, partial(stage.add, *changes)]
+        duplicates, kept, _ = concurrently(lake.spark, jobs)
+        landed, quarantined = sizes.landed, stage.read(tables.QUARANTINE).count()
+        if landed != duplicates + kept + quarantined:
+            raise ControlTotalError(f"Readings do not balance: {landed=}, {duplicates=}, {kept=}, {quarantined=}.")
+
 
+def validator(readings: DataFrame, meters: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that tags any of these readings with their `reject_reason`, without shuffling them.
 
-def _check_balance(landed: DataFrame, **outcomes: DataFrame) -> None:
-    totals = [landed.selectExpr("'landed' AS name", "coalesce(sum(row_count), 0) AS total")]
-    totals += [rows.selectExpr(f"'{name}' AS name", "count(*) AS total") for name, rows in outcomes.items()]
-    found = dict(union_all(totals).collect())
-    if found["landed"] != sum(found[name] for name in outcomes):
-        raise ControlTotalError(f"Readings do not balance: {found}.")
+    If the register is too large to broadcast, the few meter ids that it lacks take its place.
+    """
+    if fits_broadcast(meters.select("meter_id")):
+        return partial(validate_readings, meters=meters)
+    unregistered = materialize(unregistered_meters(readings, meters), "unregistered")
+    return partial(validate_by_exception, unregistered=unregistered)
+
+
+def _record_deliveries(stage: Stage, filed: DataFrame) -> Row:
+    """Stage the list of deliveries. Returns the rows `landed`, and the most that a day or a meter-day can have."""
+    stage.add(Change(tables.LOADED_DELIVERIES, count_deliveries(filed)))
+    deliveries = stage.read(tables.LOADED_DELIVERIES).coalesce(1)
+    days = summarise(deliveries, ["date"], total="sum(row_count)", most="sum(meter_rows)")
+    return summarise(days, [], landed="sum(total)", day_rows="max(total)", meter_day_rows="max(most)").fillna(0).first()
 
 
 def build_silver(lake: Lakehouse, bronze: Dataset) -> None:

@@ -160,10 +160,12 @@ FACT_BILLING = Table(
     ACCOUNT,
 )
 
-# Control: what has been loaded, and inputs that are no part of the three layers. A delivery is listed
-# once for each day that it holds readings of.
+# Control: what has been loaded, and inputs that are no part of the three layers. Each load lists a
+# delivery once for each day that it brought readings of.
 LOAD_LOG = Table("control", "load_log", "run bigint, source string, layer string, finished_at timestamp")
-LOADED_DELIVERIES = Table("control", "loaded_deliveries", "feed string, batch_date date, date date")
+LOADED_DELIVERIES = Table(
+    "control", "loaded_deliveries", "feed string, batch_date date, date date, row_count bigint, meter_rows bigint"
+)
 READING_FILES = Table("control", "readings_files", _FILES)
 DRIFT_FILES = Table("control", "readings_drift_files", _FILES)
 LOADED_FILES = {feeds.READINGS: READING_FILES, feeds.READINGS_DRIFT: DRIFT_FILES}

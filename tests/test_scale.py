@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterlake.dataset import Dataset
-from meterlake.operators.cleaning import count_meter_days, filed_by_day
+from meterlake.operators.cleaning import filed_by_day, mark_duplicates_by_day
 from meterlake.operators.consumption import describe_readings
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.joins import lookup
@@ -19,7 +19,7 @@ from meterlake.operators.medians import grouped_median
 from meterlake.operators.numbering import number_rows
 from meterlake.operators.sampling import sample_exact
 from meterlake.operators.validation import unregistered_meters
-from meterlake.plans.silver import sort_out
+from meterlake.plans.silver import validator
 from meterlake.queries import consumption, insights, quality
 from meterlake.sizes import fits_broadcast
 from meterlake.sources import tables
@@ -125,7 +125,7 @@ def test_cleaning_shuffles_the_readings_once_although_the_register_is_too_large_
     data = Dataset(session, small_dir)
     meters = data.meters.select("meter_id").union(session.range(3_000).selectExpr("md5(string(id))"))
     filed = filed_by_day(data.conformed)
-    tagged, _ = sort_out(filed, count_meter_days(filed), meters)
+    tagged = mark_duplicates_by_day(validator(filed, meters)(filed), day_rows=10**7, meter_day_rows=10**5)
     assert not fits_broadcast(meters)
     assert shuffles_of_readings(tagged, filed) == 1
     assert shuffles_of_readings(unregistered_meters(filed, meters), filed) == 0
