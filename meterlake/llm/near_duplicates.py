@@ -125,7 +125,7 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness, block
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct = materialize(_distinct_sets(linkable, likeness), "bands")
     originals = distinct.where("copies > 1").selectExpr("digest", "doc_id AS other_id")
-    copies = _lookup(linkable.select("doc_id", "digest"), originals, "digest", "inner").drop("digest")
+    copies = lookup(linkable, originals, "digest", spread="doc_id", how="inner").select("doc_id", "other_id")
 
     candidates = texts.join(_pivots(distinct), _DOCUMENT).dropDuplicates(["digest"])
     candidates = materialize(candidates.drop("digest"), "candidates")
