@@ -43,7 +43,7 @@ def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir:
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long lines and passages that came before, and update `n_chars`. Null ids rank last.
+    """Cut out lines and passages that came before, and update `n_chars`. Null ids rank last.
 
     A document goes only if all of it was cut; null and empty texts stay. Repeated rows are cut alike.
     """

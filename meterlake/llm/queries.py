@@ -65,7 +65,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the long lines and passages that came before, and where they stood."""
+    """Every document without the lines and passages that came before, and where they stood."""
     return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
         "document.doc_id",
         "text",

@@ -33,7 +33,7 @@ UNIT_BREAKS = {"line": 1, "paragraph": 2}
 _DOCUMENT = ["rank", "row_key"]
 _CONTENT = ["anchor", "digest"]
 _SPAN = "struct<start: int, end: int>"
-_UNITS = f"rank long, row_key long, anchor long, digest long, span {_SPAN}, whole boolean"
+_UNITS = f"rank long, row_key long, anchor long, digest long, span {_SPAN}, words int, whole boolean"
 _WINDOWS = f"rank long, row_key long, anchor long, windows array<struct<digest: long, span: {_SPAN}>>"
 _LAST_RANK = 2**63 - 1
 
@@ -50,10 +50,14 @@ def remove_repeats(
 ) -> DataFrame:
     """For each row: the row itself as the struct `document`, its remaining `text`, and the `removed` spans.
 
-    A line or paragraph of at least `min_words` words goes if it stands earlier in this or any document.
-    Shorter ones, such as headings, repeat by chance; pass 1 to remove them too. Any `passage_words` words
-    in a row go if an earlier document has them. Case, white space and Unicode compatibility forms are
-    ignored. Spans are (`start`, `end`) in code points of the original text, and include one side's white space.
+    A line or paragraph of any length goes if it stands earlier in this or any document. It is spared as a
+    chance repeat only if it is so short and rare that all its occurrences in the corpus together have fewer
+    than `min_words` words; pass 1 to spare none.
+
+    Any `passage_words` words in a row go if an earlier document has them.
+
+    Case, white space and Unicode compatibility forms are ignored. Spans are (`start`, `end`) in code points
+    of the original text, and include one side's white space.
 
     Documents are ranked by the whole number in `rank_column`, by default the id; nulls come last, and ties
     are broken by a hash. Rows equal in id, rank and text are one document and get equal results. Texts are
@@ -74,8 +78,8 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, breaks: int, min_words: int, passage_words: int | None) -> DataFrame:
     """The documents with something to remove, and its `spans`, which may overlap."""
-    units = texts.mapInArrow(partial(_units, breaks, min_words, passage_words), _UNITS)
-    shared = stored_result(texts.sparkSession, "shared", partial(_shared_units, units))
+    units = texts.mapInArrow(partial(_units, breaks, passage_words), _UNITS)
+    shared = stored_result(texts.sparkSession, "shared", partial(_shared_units, units, min_words))
     later = shared.where("later").select(*_DOCUMENT, "spans")
     if passage_words:
         edges = texts.join(_by_document(shared.where("varied AND NOT later")), _DOCUMENT)
@@ -83,7 +87,7 @@ def _repeated_spans(texts: DataFrame, breaks: int, min_words: int, passage_words
     return _by_document(later)
 
 
-def _shared_units(units: DataFrame) -> DataFrame:
+def _shared_units(units: DataFrame, min_words: int) -> DataFrame:
     """The units whose anchor recurs, whether it does so with `varied` digests, and whether they come `later`.
 
     A common unit is reduced within each task before it is grouped. Both sides of each join back are stored
@@ -94,7 +98,12 @@ def _shared_units(units: DataFrame) -> DataFrame:
     shared = materialize(units.join(materialize(anchors.drop("uses"), "anchors"), "anchor"), "shared")
     # Only whole lines and paragraphs compete within a document.
     placed = shared.withColumn("place", F.expr("struct(rank, row_key, if(whole, span.start, 0))"))
-    repeated = summarise(placed, _CONTENT, earliest="min(place)", uses="count(*)").where("uses > 1")
+    # Places are counted, since equal rows are one document, and only where two occurrences are not enough.
+    short_uses = f"count(DISTINCT if(whole AND 2L * words < {min_words}, place, NULL))"
+    counted = summarise(
+        placed, _CONTENT, earliest="min(place)", uses="count(*)", short_words=f"{short_uses} * max(words)"
+    )
+    repeated = counted.where(f"uses > 1 AND (short_words = 0 OR short_words >= {min_words})").drop("short_words")
     return placed.join(materialize(repeated, "earliest"), _CONTENT, "left").selectExpr(
         *_DOCUMENT, "array(span) AS spans", "varied", "earliest IS NOT NULL AND place > earliest AS later"
     )
@@ -123,15 +132,12 @@ def _normalised(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, string_hashes(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC")))[words.codes]
 
 
-def _units(
-    breaks: int, min_words: int, passage_words: int | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _units(breaks: int, passage_words: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines or paragraphs of each text, whose anchor is a second digest, and its stretches."""
     for chunk in text_chunks(batches):
         words, hashes = _normalised(chunk["text"])
         edges = words.after_breaks(breaks)
-        long_enough = np.diff(edges) >= min_words
-        first, end = edges[:-1][long_enough], edges[1:][long_enough]
+        first, end = edges[:-1], edges[1:]
         anchors, lines = _digests(hashes, first, end, seed=1), len(first)
         if passage_words:
             places, lowest = _anchored_windows(words, hashes, passage_words)
@@ -144,6 +150,7 @@ def _units(
             anchor=anchors,
             digest=_digests(hashes, first, end, seed=0),
             span=_spans(words, first, end),
+            words=(end - first).astype(np.int32),
             whole=np.arange(len(first)) < lines,
         )
 

@@ -58,6 +58,12 @@ def test_a_cut_updates_the_length_and_an_emptied_document_goes(spark, frame):
     assert tuples(kept) == [document(1, f"a {passage}"), document(2, "b c")]
 
 
+def test_a_short_footer_stays_only_in_its_first_document(spark, frame):
+    rows = [document(n, f"{prose(n, 30)}\n{prose(0, 8, 'lake')}") for n in range(4)]
+    kept = STAGES["substring_dedup"](spark, frame(DOCUMENTS, rows), "")
+    assert tuples(kept) == [rows[0], *(document(n, prose(n, 30)) for n in range(1, 4))]
+
+
 def test_every_decision_reaches_the_sequences(spark, tmp_path):
     rows = [document(n, prose(n, 100)) for n in range(40)]
     rows += [document(n, prose(n, 100, "lake"), "lake", "books") for n in range(40, 45)]

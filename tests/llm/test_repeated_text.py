@@ -1,6 +1,7 @@
 """Removing repeated lines and passages, against a version that remembers every window."""
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -14,10 +15,11 @@ from tests.made_up import frame as frame_in
 
 def surviving_words(texts: list[str], min_words: int, passage_words: int) -> list[list[str]]:
     seen_lines, seen_windows, survivors = set(), set(), []
+    uses = Counter(tuple(line.split()) for text in texts for line in text.lower().split("\n"))
     for text in texts:
         words, gone, start = text.lower().split(), set(), 0
         for line in (tuple(line.split()) for line in text.lower().split("\n")):
-            if len(line) >= min_words and line in seen_lines:
+            if len(line) * uses[line] >= min_words and line in seen_lines:
                 gone.update(range(start, start + len(line)))
             seen_lines.add(line)
             start += len(line)
@@ -53,9 +55,25 @@ def test_exactly_the_later_occurrences_go(harsh_spark, passage_words):
 def test_the_job_on_real_documents(spark, small_dir):
     texts = [text for _, text in tuples(queries.read_table(spark, small_dir, "documents"), "doc_id", "text")]
     found = sorted(queries.texts_without_repeats(spark, small_dir).collect())
-    assert [row.text.split() for row in found] == surviving_words(texts, 20, 50)
+    expected = surviving_words(texts, 20, 50)
+    assert [row.text.split() for row in found] == expected
     assert [len(text) - len(row.text) for text, row in zip(texts, found, strict=True)] == [row[2] for row in found]
-    assert 0 < sum(row.removed_chars > 0 for row in found) < len(found) / 4
+    with_long_cuts = 0
+    for text, words, row in zip(texts, expected, found, strict=True):
+        assert (row.text == text) == (words == text.split())
+        with_long_cuts += any(len(text[start:end].split()) >= 20 for start, end in row.removed_spans)
+    assert 0 < with_long_cuts < len(found) / 4
+
+
+@pytest.mark.parametrize(("words", "uses"), [(1, 20), (2, 10), (9, 3), (10, 2), (19, 2)])
+def test_a_short_line_goes_unless_it_is_rare(frame, words, uses):
+    footer, rare = prose(1, words, "lake"), prose(2, words, "steppe")
+    bodies = [prose(0, 5), *(f"{rare}\n{prose(n, 5)}" for n in range(1, uses))]
+    rows = [(n, f"{body}\n{footer}") for n, body in enumerate(bodies)]
+    expected = [rows[0], *enumerate(bodies[1:], 1)]
+    # The repeated row is no further use of the rare line.
+    found = remove_repeats(frame(TEXTS, [*rows, rows[-1]]))
+    assert tuples(found, "document.doc_id", "text") == [*expected, expected[-1]]
 
 
 def test_paragraphs_are_normalised_and_the_best_ranked_stays(frame):
