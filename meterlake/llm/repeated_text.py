@@ -7,6 +7,7 @@ Hashing lines cannot see a passage that was pasted into the middle of one, so wi
 too. To avoid a row per word, each window is anchored at the smallest hash of a short phrase within it, and
 neighbouring windows with one anchor are hashed together as a stretch. Equal windows have equal anchors, so
 single windows are needed only where stretches with one anchor differ: at the edges of a passage.
+Echoes, the windows that their own text has had before, are found while that text is read.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ UNIT_BREAKS = {"line": 1, "paragraph": 2}
 _DOCUMENT = ["rank", "row_key"]
 _CONTENT = ["anchor", "digest"]
 _SPAN = "struct<start: int, end: int>"
-_UNITS = f"rank long, row_key long, anchor long, digest long, span {_SPAN}, words int, whole boolean"
+_UNITS = f"rank long, row_key long, anchor long, digest long, span {_SPAN}, words int, whole boolean, echo boolean"
 _WINDOWS = f"rank long, row_key long, anchor long, windows array<struct<digest: long, span: {_SPAN}>>"
 _LAST_RANK = 2**63 - 1
 
@@ -54,7 +55,8 @@ def remove_repeats(
     chance repeat only if it is so short and rare that all its occurrences in the corpus together have fewer
     than `min_words` words; pass 1 to spare none.
 
-    Any `passage_words` words in a row go if an earlier document has them.
+    Any `passage_words` words in a row go if an earlier document has them, or if they stand earlier in this
+    one without overlapping themselves.
 
     Case, white space and Unicode compatibility forms are ignored. Spans are (`start`, `end`) in code points
     of the original text, and include one side's white space.
@@ -93,10 +95,12 @@ def _shared_units(units: DataFrame, min_words: int) -> DataFrame:
     A common unit is reduced within each task before it is grouped. Both sides of each join back are stored
     tables, which leaves adaptive execution free to split that unit's rows between tasks.
     """
-    units = materialize(units, "units")
+    stored = materialize(units, "units")
+    units = stored.where("NOT echo")
+    echoes = stored.where("echo").selectExpr(*_DOCUMENT, "array(span) AS spans", "false AS varied", "true AS later")
     anchors = summarise(units, ["anchor"], uses="count(*)", varied="min(digest) != max(digest)").where("uses > 1")
     shared = materialize(units.join(materialize(anchors.drop("uses"), "anchors"), "anchor"), "shared")
-    # Only whole lines and paragraphs compete within a document.
+    # Stretches of one document may overlap, so what repeats among them is left to the echoes.
     placed = shared.withColumn("place", F.expr("struct(rank, row_key, if(whole, span.start, 0))"))
     # Places are counted, since equal rows are one document, and only where two occurrences are not enough.
     short_uses = f"count(DISTINCT if(whole AND 2L * words < {min_words}, place, NULL))"
@@ -104,9 +108,10 @@ def _shared_units(units: DataFrame, min_words: int) -> DataFrame:
         placed, _CONTENT, earliest="min(place)", uses="count(*)", short_words=f"{short_uses} * max(words)"
     )
     repeated = counted.where(f"uses > 1 AND (short_words = 0 OR short_words >= {min_words})").drop("short_words")
-    return placed.join(materialize(repeated, "earliest"), _CONTENT, "left").selectExpr(
+    ranked = placed.join(materialize(repeated, "earliest"), _CONTENT, "left").selectExpr(
         *_DOCUMENT, "array(span) AS spans", "varied", "earliest IS NOT NULL AND place > earliest AS later"
     )
+    return ranked.union(echoes)
 
 
 def _later_windows(stretches: DataFrame) -> DataFrame:
@@ -133,17 +138,22 @@ def _normalised(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def _units(breaks: int, passage_words: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines or paragraphs of each text, whose anchor is a second digest, and its stretches."""
+    """The lines or paragraphs of each text, whose anchor is a second digest, its stretches and its echoes."""
     for chunk in text_chunks(batches):
         words, hashes = _normalised(chunk["text"])
         edges = words.after_breaks(breaks)
         first, end = edges[:-1], edges[1:]
         anchors, lines = _digests(hashes, first, end, seed=1), len(first)
+        echo = np.zeros(lines, bool)
         if passage_words:
             places, lowest = _anchored_windows(words, hashes, passage_words)
             opens, *stretches = _equal_runs(words, places, lowest, passage_words)
-            first, end = np.append([first, end], stretches, axis=1)
+            suspects = _texts_with_distant_anchors(words, *stretches, lowest[opens], passage_words)
+            echoes = _echoes(words, hashes, places, suspects, passage_words)
+            first, end = np.concatenate([[first, end], stretches, echoes], axis=1)
             anchors = np.append(anchors, lowest[opens].view(np.int64))
+            echo = np.arange(len(first)) >= len(anchors)
+            anchors = np.pad(anchors, (0, echo.sum()))
         yield _rows(
             chunk,
             words.text_of(first),
@@ -152,9 +162,38 @@ def _units(breaks: int, passage_words: int | None, batches: Iterator[pa.RecordBa
             span=_spans(words, first, end),
             words=(end - first).astype(np.int32),
             whole=np.arange(len(first)) < lines,
+            echo=echo,
         )
 
 
+def _texts_with_distant_anchors(
+    words: Words, first: np.ndarray, end: np.ndarray, anchors: np.ndarray, width: int
+) -> np.ndarray:
+    """The texts whose stretches with one anchor have room for two windows side by side. No other has an echo."""
+    texts = words.text_of(first)
+    return texts[end - first[_first_equal(texts, anchors)] >= 2 * width]
+
+
+def _echoes(words: Words, hashes: np.ndarray, windows: np.ndarray, texts: np.ndarray, width: int) -> list[np.ndarray]:
+    """Where, in some texts, runs of windows start and end that lie wholly after an equal window of their text."""
+    chosen = np.repeat(np.isin(np.arange(len(words.bounds) - 1), texts), np.diff(words.bounds))
+    windows = windows[chosen[windows]]
+    digests = window_hashes(hashes[chosen], width)[np.searchsorted(np.flatnonzero(chosen), windows)]
+    later = windows[windows - windows[_first_equal(words.text_of(windows), digests)] >= width]
+    _, *runs = _equal_runs(words, later, later - np.arange(len(later)), width)
+    return runs
+
+
+def _first_equal(texts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, the index of the first equal one in the same text."""
+    order = np.lexsort((values, texts))
+    opens = np.ones(len(order), bool)
+    opens[1:] = (np.diff(texts[order]) != 0) | (np.diff(values[order]) != 0)
+    firsts = np.empty_like(order)
+    firsts[order] = order[opens][np.cumsum(opens) - 1]
+    return firsts
+
+
 def _windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each of a text's `spans`, with the windows in it. Equal neighbours, as in a stutter, are one."""
     for chunk in text_chunks(batches):

@@ -24,8 +24,9 @@ def surviving_words(texts: list[str], min_words: int, passage_words: int) -> lis
             seen_lines.add(line)
             start += len(line)
         windows = [hash(tuple(words[start : start + passage_words])) for start in range(len(words) - passage_words + 1)]
+        own_windows = {}
         for start, window in enumerate(windows):
-            if window in seen_windows:
+            if window in seen_windows or own_windows.setdefault(window, start) + passage_words <= start:
                 gone.update(range(start, start + passage_words))
         seen_windows.update(windows)
         survivors.append([word for place, word in enumerate(text.split()) if place not in gone])
@@ -76,6 +77,20 @@ def test_a_short_line_goes_unless_it_is_rare(frame, words, uses):
     assert tuples(found, "document.doc_id", "text") == [*expected, expected[-1]]
 
 
+def test_a_passage_repeated_within_one_text_stays_once(frame):
+    passage, twice, too_short = prose(1, 70), prose(2, 50), prose(3, 49)
+    cases = [
+        (f"é {passage} b {passage.upper()} c {passage}", f"é {passage} b c"),
+        (f"{twice} {twice}", twice),
+        (f"{too_short} b {too_short}", f"{too_short} b {too_short}"),
+        ("la " * 99, "la " * 99),
+        ("li " * 100, " ".join(["li"] * 50)),
+        ("do re mi " * 5000, " ".join(["do re mi"] * 17)),
+    ]
+    found = remove_repeats(frame(TEXTS, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert tuples(found, "document.doc_id", "text") == [(n, left) for n, (_, left) in enumerate(cases)]
+
+
 def test_paragraphs_are_normalised_and_the_best_ranked_stays(frame):
     rows = [(1, "Intro\n\nＡll rights\nreserved\n\nEnd", 9), (2, "all  RIGHTS reserved\n\nEnd\nof it", 3)]
     docs = frame(f"{TEXTS}, age int", rows)
