@@ -23,8 +23,6 @@ EXPORTED_TABLES = (
     tables.DIM_CUSTOMER,
 )
 
-_FOLDERS = ("subject", "table_name")
-
 
 def requesting_accounts(requests: DataFrame) -> DataFrame:
     """Each account that has asked, once, whether or not it is a known customer."""
@@ -34,8 +32,10 @@ def requesting_accounts(requests: DataFrame) -> DataFrame:
 def export_subject_data(lake: Lakehouse, requests: DataFrame, path: str) -> None:
     """Replace the export at `path` with the unmasked rows of the requesting accounts and of their meters.
 
-    They are JSON records in `subject=<hex of the account id>/table_name=<name>/`. Hexadecimal keeps ids
-    apart that differ only in case or are not valid in a path, so no file or folder holds two subjects.
+    They are JSON lines, `{"table_name": ..., "record": {...}}`, in `subject=<hex of the account id>/`. A file
+    costs far more than a row, so a subject's tables share one, unless they are too large for one task.
+    Hexadecimal keeps ids apart that differ only in case or are not valid in a path, so no file or folder
+    holds two subjects.
     """
     with scratch_scope(lake.spark):
         accounts = materialize(requesting_accounts(requests).selectExpr(ACCOUNT, f"hex({ACCOUNT}) AS subject"), "asked")
@@ -43,23 +43,26 @@ def export_subject_data(lake: Lakehouse, requests: DataFrame, path: str) -> None
         owners = {ACCOUNT: accounts, METER: materialize(meters, "owned")}
         stored = lake.read_all(EXPORTED_TABLES)
         records = union_all(_records(table, rows, owners[table.subject_key]) for table, rows in stored.items())
-        writer = records.hint("rebalance", *_FOLDERS).write.option("partitionOverwriteMode", "static")
-        writer.partitionBy(*_FOLDERS).mode("overwrite").text(path)
+        writer = records.hint("rebalance", "subject").write.option("partitionOverwriteMode", "static")
+        writer.partitionBy("subject").mode("overwrite").text(path)
 
 
 def _records(table: Table, rows: DataFrame, owners: DataFrame) -> DataFrame:
-    record = F.to_json(F.struct(*rows.columns), JSON_RECORDS).alias("record")
+    line = F.struct(F.lit(table.name).alias("table_name"), F.struct(*rows.columns).alias("record"))
     owned = lookup(rows, owners, table.subject_key, spread="*", how="inner")
-    return owned.select("subject", F.lit(table.name).alias("table_name"), record)
+    return owned.select("subject", F.to_json(line, JSON_RECORDS).alias("line"))
 
 
 def exported_totals(spark: SparkSession, path: str, requests: DataFrame) -> DataFrame:
     """The records, energy and pence that an export holds for each requesting account and table."""
-    # Folders are read from the path, because Spark finds no partition columns in an empty export.
-    subject, table_name = (f"regexp_extract(_metadata.file_path, '.*/{name}=([^/]*)')" for name in _FOLDERS)
-    figures = "from_json(value, 'consumption_kwh double, total_kwh double, amount_pence bigint') AS record"
+    # Subjects are read from the path: inferring partitions is slow on the driver, and finds none in an empty export.
+    subject = "substring_index(substring_index(_metadata.file_path, '/subject=', -1), '/', 1)"
+    figures = "consumption_kwh double, total_kwh double, amount_pence bigint"
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        f"string(unhex({subject})) {ACCOUNT}", f"from_json(value, 'table_name string, record struct<{figures}>') line"
+    )
     totals = summarise(
-        spark.read.text(path).selectExpr(f"string(unhex({subject})) {ACCOUNT}", f"{table_name} table_name", figures),
+        lines.select(ACCOUNT, "line.*"),
         [ACCOUNT, "table_name"],
         record_count="count(*)",
         total_kwh="sum(coalesce(record.consumption_kwh, record.total_kwh))",

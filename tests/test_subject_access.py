@@ -12,9 +12,9 @@ from tests.stops import data_files
 def exported(path) -> Counter:
     """The records in the files, each with its subject and table."""
     return Counter(
-        (bytes.fromhex(file.parts[-3].partition("=")[2]).decode(), file.parts[-2].partition("=")[2], *record.items())
+        (bytes.fromhex(file.parts[-2].partition("=")[2]).decode(), line["table_name"], *line["record"].items())
         for file in path.rglob("*.txt")
-        for record in map(json.loads, file.read_bytes().splitlines())
+        for line in map(json.loads, file.read_bytes().splitlines())
     )
 
 
@@ -40,6 +40,13 @@ def test_an_export_holds_exactly_the_rows_of_each_subject(spark, shared_lake, tm
     )
 
 
+def test_a_subject_costs_one_folder_and_one_file(shared_lake, tmp_path):
+    requests = shared_lake.read(tables.CUSTOMERS)
+    export_subject_data(shared_lake, requests, str(tmp_path / "export"))
+    folders = [found for found in (tmp_path / "export").rglob("*") if found.is_dir()]
+    assert [len(list(folder.glob("*.txt"))) for folder in folders] == [1] * requests.count()
+
+
 def test_an_unknown_account_gets_empty_totals(spark, shared_lake, tmp_path):
     requests, path = spark.sql("SELECT 'nobody' AS account_id"), str(tmp_path / "export")
     export_subject_data(shared_lake, requests, path)
