@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import DAY_SECONDS, utc_day
-from meterlake.operators.duplicates import READING_KEY, READING_PRECEDENCE, has_key, with_sort_key
+from meterlake.operators.duplicates import READING_KEY, READING_PRECEDENCE, deduplicate, has_key, with_sort_key
 from meterlake.operators.frames import summarise
+from meterlake.sizes import task_count
 
-# A day is dealt into lanes of about this many readings, which become its files.
-LANE_ROWS = 2_000_000
+# A day is dealt into lanes of about this many readings, which become its files. A task takes a few lanes.
+LANE_ROWS = 250_000
 
 # A meter has one key per second at most, so a meter-day with more rows than this is a flood of copies.
 FLOOD_ROWS = 2 * DAY_SECONDS
@@ -28,23 +31,58 @@ def count_deliveries(filed: DataFrame) -> DataFrame:
     return summarise(meters, day, row_count="sum(readings)", meter_rows="max(readings)")
 
 
-def mark_duplicates_by_day(filed: DataFrame, day_rows: int, meter_day_rows: int) -> DataFrame:
+def deduplicate_by_day(
+    filed: DataFrame, remove_duplicates: Callable[[DataFrame, Sequence[str]], DataFrame] = deduplicate
+) -> DataFrame:
+    """Apply `remove_duplicates` to each day. The survivors lie together by day, so storing them needs no shuffle.
+
+    A first look at meters and days sizes the plan, so the readings should come from storage.
+    """
+    meter_days = summarise(filed, ["date", "meter_id"], readings="count(*)")
+    days = summarise(meter_days, ["date"], total="sum(readings)", most="max(readings)")
+    total_rows, day_rows, meter_day_rows = days.selectExpr("sum(total)", "max(total)", "max(most)").fillna(0).first()
+    rows, is_flooding = filed, F.lit(False)
+    if meter_day_rows > FLOOD_ROWS:
+        is_flooding = _is_flooding(filed)
+        thinned = remove_duplicates(filed.where(is_flooding), READING_KEY)
+        rows = filed.where(~is_flooding).union(thinned.select(filed.columns))
+    scatter = F.expr(f"IF({has_key(READING_KEY)}, hash(read_timestamp), hash(reading_id))")
+    dealt = _deal(rows, F.when(is_flooding, scatter), day_rows, total_rows)
+    return remove_duplicates(dealt, ("date", "_lane", *READING_KEY)).select(filed.columns)
+
+
+def mark_duplicates_by_day(filed: DataFrame, day_rows: int, meter_day_rows: int, total_rows: int = 0) -> DataFrame:
     """Add `is_duplicate`, and bring each day's readings together, grouped by meter and in order of time.
 
-    The two numbers are the most rows that a day and a meter-day have. They shape the plan, not the result:
-    a flood of copies, which would all meet in one task, is first thinned out by a shuffle of its own.
+    The numbers are the most rows that a day and a meter-day have, and all the rows. They shape the plan, not
+    the result: a flood of copies, which would all meet in one task, is first thinned out by a shuffle of its own.
     """
-    rows = with_sort_key(filed, READING_KEY).selectExpr("*", "false AS is_duplicate")
-    lanes = day_rows // LANE_ROWS + 1
-    lane = f"pmod(hash(meter_id), {lanes})"
+    rows, scatter = filed.selectExpr("*", "false AS is_duplicate"), F.lit(0)
     if meter_day_rows > FLOOD_ROWS:
-        rows = _mark_later(rows.selectExpr("*", "spark_partition_id() AS _origin"), "_origin")
-        lane = f"IF({has_key(READING_KEY)} AND NOT is_duplicate, {lane}, pmod(_origin, {lanes}))"
-    dealt = rows.selectExpr("*", f"{lane} AS _lane").repartition("date", "_lane")
-    return _mark_later(dealt, "date", "_lane").drop("_sort_key", "_origin", "_lane")
+        is_flooding = _is_flooding(filed)
+        thinned = _mark_later(rows.where(is_flooding).selectExpr("*", "spark_partition_id() AS _origin"), "_origin")
+        rows = rows.where(~is_flooding).unionByName(thinned, allowMissingColumns=True)
+        is_contender = f"{has_key(READING_KEY)} AND NOT is_duplicate"
+        scatter = F.expr(f"IF(_origin IS NOT NULL AND {is_contender}, hash(read_timestamp), _origin)")
+    dealt = _deal(rows, scatter, day_rows, max(day_rows, total_rows))
+    return _mark_later(dealt, "date", "_lane").drop("_origin", "_lane")
+
+
+def _is_flooding(filed: DataFrame) -> Column:
+    """Whether a reading has no meter, or one with over `FLOOD_ROWS` readings, of which there can only be few."""
+    meters = summarise(filed.select("meter_id").dropna(), ["meter_id"], readings="count(*)")
+    busiest = [row.meter_id for row in meters.where(f"readings > {FLOOD_ROWS}").collect()]
+    return F.col("meter_id").isNull() | F.col("meter_id").isin(busiest)
+
+
+def _deal(rows: DataFrame, scatter: Column, day_rows: int, total_rows: int) -> DataFrame:
+    """Shuffle by `date` and `_lane`. A meter-day keeps to one lane for each value of `scatter`."""
+    lane = F.pmod(F.xxhash64("meter_id", scatter), F.lit(day_rows // LANE_ROWS + 1))
+    return rows.withColumn("_lane", lane).repartition(task_count(rows.sparkSession, total_rows), "date", "_lane")
 
 
 def _mark_later(rows: DataFrame, *within: str) -> DataFrame:
     order = ", ".join(f"{column} NULLS LAST" for column in ("is_duplicate", *READING_PRECEDENCE))
     place = f"row_number() OVER (PARTITION BY {', '.join(('_sort_key', *READING_KEY, *within))} ORDER BY {order})"
-    return rows.withColumn("is_duplicate", F.expr(f"is_duplicate OR {has_key(READING_KEY)} AND {place} > 1"))
+    is_later = F.expr(f"is_duplicate OR {has_key(READING_KEY)} AND {place} > 1")
+    return with_sort_key(rows, (*within, *READING_KEY)).withColumn("is_duplicate", is_later).drop("_sort_key")

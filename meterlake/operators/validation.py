@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from meterlake.operators.duplicates import collapse_duplicates, deduplicate
 from meterlake.operators.frames import first_match, summarise
 from meterlake.operators.joins import lookup, mark_members, mark_orphans
+from meterlake.session import materialize
+from meterlake.sizes import fits_broadcast
 
 ACTUAL = "A"
 ESTIMATED = "E"
@@ -72,6 +75,18 @@ def validate_by_exception(readings: DataFrame, unregistered: DataFrame) -> DataF
     return tag_reject_reason(marked, READING_RULES).drop("is_orphan")
 
 
+def validator(readings: DataFrame, meters: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that tags any of these readings with their `reject_reason`, without shuffling them.
+
+    If the register is too large to broadcast, the few meter ids that it lacks take its place.
+    """
+    # The join adds a flag to the register, which counts towards its size.
+    if fits_broadcast(meters.selectExpr("meter_id", "true")):
+        return partial(validate_readings, meters=meters)
+    unregistered = materialize(unregistered_meters(readings, meters), "unregistered")
+    return partial(validate_by_exception, unregistered=unregistered)
+
+
 def count_outcomes(conformed: DataFrame, meters: DataFrame) -> DataFrame:
     """For each `reject_reason`, null for clean readings, the `row_count` and the `duplicates` they displaced.
 

@@ -18,14 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators import star
-from meterlake.operators.cleaning import count_deliveries, filed_by_day
-from meterlake.operators.duplicates import READING_KEY, collapse_duplicates, precedence
+from meterlake.operators.cleaning import count_deliveries, deduplicate_by_day, filed_by_day
+from meterlake.operators.duplicates import READING_KEY, collapse_duplicates, has_key, precedence
 from meterlake.operators.frames import days_in, union_all
-from meterlake.operators.validation import ORPHAN_METER, accepted_readings, quarantine_rows, validate_readings
+from meterlake.operators.validation import (
+    ORPHAN_METER,
+    accepted_readings,
+    quarantine_rows,
+    validate_readings,
+    validator,
+)
 from meterlake.periods import CALENDAR_END, CALENDAR_START
 from meterlake.plans.silver import READING_TABLES
 from meterlake.plans.suppression import suppress
-from meterlake.session import concurrently, materialize, scratch_scope
+from meterlake.session import concurrently, materialize, materialize_bulk, scratch_scope
+from meterlake.sizes import fits_broadcast
 from meterlake.sources import tables
 from meterlake.sources.lakehouse import Change, Lakehouse
 from meterlake.sources.tables import Table
@@ -73,19 +80,28 @@ def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
         rows.selectExpr(*_KEY, "date", f"{precedence()} AS held", f"'{table}' AS holder")
         for table, rows in stored.items()
     )
-    contests = holders.join(arrivals.selectExpr(*_KEY, f"{precedence()} AS offered"), _KEY)
+    # Only a day with stored rows has contests. Rows without a key have none, and would all meet in one task.
+    held_days = {date.fromisoformat(day) for table in stored for day in lake.stored_partitions(table, days)}
+    may_contest = F.col("date").isin(sorted(held_days)) & F.expr(has_key(_KEY))
+    contenders = arrivals.where(may_contest)
+    # Densely packed readings can look small enough to broadcast when they are not.
+    contests = holders.join(contenders.selectExpr(*_KEY, f"{precedence()} AS offered").hint("merge"), _KEY)
     contests = materialize(contests.selectExpr(*_KEY, "date", "holder", "offered < held AS is_won"), "contests")
 
-    # Rows without a key contest nothing, and would all meet in one task of the join.
-    keyed, keyless = arrivals.dropna(subset=_KEY), arrivals.where("meter_id IS NULL OR read_timestamp IS NULL")
-    winners = keyed.join(contests.where("NOT is_won"), _KEY, "anti").unionByName(keyless)
+    def by_day(joined: DataFrame) -> DataFrame:
+        """Rows lie together by day, unless their join with the contests had to shuffle them."""
+        return joined if fits_broadcast(contests) else joined.hint("rebalance", "date")
+
+    unbeaten = contenders.join(contests.where("NOT is_won"), _KEY, "anti")
+    winners = by_day(unbeaten).unionByName(arrivals.where(~may_contest))
     added = {tables.READINGS: accepted_readings(winners), tables.QUARANTINE: quarantine_rows(winners)}
     displaced = {table: contests.where(f"is_won AND holder = '{table}'") for table in stored}
 
     def upsert(table: Table) -> Change:
         rewritten = days_in(displaced[table])
-        kept = lake.read_or_empty(table, rewritten).join(displaced[table], _KEY, "anti")
-        return Change(table, kept.unionByName(added[table].selectExpr(*kept.columns)), rewritten)
+        kept = by_day(lake.read_or_empty(table, rewritten).join(displaced[table], _KEY, "anti"))
+        rows = kept.unionByName(added[table].selectExpr(*kept.columns))
+        return Change(table, rows, rewritten, arranged=table == tables.READINGS)
 
     def totals() -> list[Change]:
         clean, gone = added[tables.READINGS], displaced[tables.READINGS]
@@ -142,9 +158,10 @@ def keep_daily_totals(lake: Lakehouse) -> None:
 
 
 def _tagged(lake: Lakehouse, filed: DataFrame, meters: DataFrame) -> DataFrame:
-    """Deduplicate, then validate, so that a bad survivor displaces a good duplicate."""
+    """Deduplicated readings by day, with their `reject_reason`. A bad survivor displaces a good duplicate."""
     allowed = suppress(lake, tables.READINGS, filed.drop("batch_date", "feed"))
-    return materialize(validate_readings(collapse_duplicates(allowed), meters), "tagged")
+    validate = validator(filed, meters)
+    return materialize_bulk(deduplicate_by_day(validate(allowed), collapse_duplicates), "tagged")
 
 
 def _total_changes(

@@ -20,7 +20,7 @@ from meterlake.operators.conform import DRIFT_LAYOUT, MAIN_LAYOUT, conform_schem
 from meterlake.operators.frames import days_in, labels, union_all
 from meterlake.plans.bronze import file_receipts, landed_rows
 from meterlake.plans.incremental import MAINTAINED, delivery_receipt, merge_readings, rebuild_days
-from meterlake.session import materialize, scratch_scope
+from meterlake.session import materialize_bulk, scratch_scope
 from meterlake.sources import feeds
 from meterlake.sources.deliveries import delivered_files, delivery_day, name_in_feed, recorded_name_in_feed
 from meterlake.sources.feeds import Feed
@@ -78,7 +78,7 @@ class _Arrival:
         if overwritten := sorted(changed & {name for name, *_ in loaded}):
             urls = [[quote(file.path, "/:=")] for name, file in named if name in overwritten]
             corrected = days_in(labels(lake.spark, ["url"], urls).select(delivery_day("url").alias("date")))
-        return cls(lake, feed, files, materialize(rows, "arrivals") if files else rows, overwritten, corrected)
+        return cls(lake, feed, files, materialize_bulk(rows, "arrivals") if files else rows, overwritten, corrected)
 
     def landed(self, deliveries: Collection[date], *, withdrawn: bool) -> DataFrame:
         """The stored rows of some deliveries that are, or are not, from an overwritten file."""

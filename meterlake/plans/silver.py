@@ -14,15 +14,8 @@ from meterlake.operators import conform
 from meterlake.operators.cleaning import count_deliveries, filed_by_day, mark_duplicates_by_day
 from meterlake.operators.frames import first_match, summarise
 from meterlake.operators.star import daily_rollup
-from meterlake.operators.validation import (
-    quarantine_rows,
-    unregistered_meters,
-    validate_by_exception,
-    validate_readings,
-    with_flags,
-)
-from meterlake.session import concurrently, materialize, scratch_scope
-from meterlake.sizes import fits_broadcast
+from meterlake.operators.validation import quarantine_rows, validator, with_flags
+from meterlake.session import concurrently, scratch_scope
 from meterlake.sources import feeds, tables
 from meterlake.sources.feeds import Feed
 from meterlake.sources.lakehouse import Change, Lakehouse, Stage
@@ -76,17 +69,6 @@ def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
             raise ControlTotalError(f"Readings do not balance: {landed=}, {duplicates=}, {kept=}, {quarantined=}.")
 
 
-def validator(readings: DataFrame, meters: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that tags any of these readings with their `reject_reason`, without shuffling them.
-
-    If the register is too large to broadcast, the few meter ids that it lacks take its place.
-    """
-    if fits_broadcast(meters.select("meter_id")):
-        return partial(validate_readings, meters=meters)
-    unregistered = materialize(unregistered_meters(readings, meters), "unregistered")
-    return partial(validate_by_exception, unregistered=unregistered)
-
-
 def _record_deliveries(stage: Stage, filed: DataFrame) -> Row:
     """Stage the list of deliveries. Returns the rows `landed`, and the most that a day or a meter-day can have."""
     stage.add(Change(tables.LOADED_DELIVERIES, count_deliveries(filed)))

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import MeterlakeError
+from meterlake.sources.bulk import write_bulk
 from meterlake.sources.folders import Folders
 
 T = TypeVar("T")
@@ -87,6 +88,14 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bulk(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` for work on readings: it reads small splits and packs the copy densely."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    write_bulk(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side, so that small tables do not wait for large ones.
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# About how many narrow rows, such as readings, one task should sort.
+TASK_ROWS = 500_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from file sizes. No job is run."""
@@ -21,5 +24,15 @@ def max_task_bytes(spark: SparkSession) -> int:
     return _settings(spark).filesMaxPartitionBytes()
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use every core and to give each about `TASK_ROWS` at most."""
+    return max(row_count // TASK_ROWS + 1, spark.sparkContext.defaultParallelism)
+
+
+def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by keys into tasks that multiply, rather than grow, with them. They are counted first."""
+    return rows.repartition(task_count(rows.sparkSession, rows.count()), *keys)
+
+
 def _settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().conf()
