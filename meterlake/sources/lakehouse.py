@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import SchemaChangeError
 from meterlake.session import concurrently
+from meterlake.sources.bulk import write_bulk
 from meterlake.sources.folders import Folders
 from meterlake.sources.tables import ALL_TABLES, Table
 
@@ -199,9 +200,8 @@ class Lakehouse:
         staged, column = f"{stage}/{table}", table.folder_column
         filled = self.stored_partitions(table, replaced or (), staged)
         if replaced is None or filled:
-            writer = self._scan(staged, table, replaced).write
-            writer.option("partitionOverwriteMode", "static" if replaced is None else "dynamic")
-            writer.parquet(self.path(table), "overwrite", column)
+            rows, extent = self._scan(staged, table, replaced), "static" if replaced is None else "dynamic"
+            _write_files(table, rows, self.path(table), "overwrite", column, partitionOverwriteMode=extent)
         if replaced is None:
             return
 
@@ -230,7 +230,8 @@ class Stage:
         """
         staged, folders = f"{self._folder}/{table}", self._lake.folders
         named = rows.withColumn("part", F.coalesce(set_aside_as, F.lit(table.name)))
-        _declared_columns(table, named, "part").write.parquet(f"{staged}.split", None, ["part", table.partition_by])
+        declared = _declared_columns(table, named, "part")
+        _write_files(table, declared, f"{staged}.split", None, ["part", table.partition_by])
         if folders.exists(kept := f"{staged}.split/part={table.name}"):
             folders.move(kept, staged)
             self._record(table, None)
@@ -246,7 +247,7 @@ class Stage:
         table = change.table
         rows = table.with_folder_column(_declared_columns(table, change.rows))
         arranged = rows if change.arranged else _arrange(table, rows)
-        arranged.write.parquet(f"{self._folder}/{table}", partitionBy=table.folder_column)
+        _write_files(table, arranged, f"{self._folder}/{table}", None, table.folder_column)
         self._record(table, change.partitions)
 
     def _record(self, table: Table, partitions: Collection | None) -> None:
@@ -264,6 +265,16 @@ def partitions_of(table: Table, rows: DataFrame) -> list:
     return sorted(row[0] for row in table.with_folder_column(rows).select(table.folder_column).distinct().collect())
 
 
+def _write_files(
+    table: Table, rows: DataFrame, path: str, mode: str | None, folders: str | list[str] | None, **options: str
+) -> None:
+    """Tables of readings are written in bulk. Packing the others would make them look fit to broadcast."""
+    if "reading_id" in table.types:
+        write_bulk(rows, path, mode, folders, **options)
+    else:
+        rows.write.options(**options).parquet(path, mode, folders)
+
+
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together, without leaving a large partition to one task."""
     return rows.hint("rebalance", table.folder_column) if table.folder_column else rows

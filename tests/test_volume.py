@@ -1,7 +1,9 @@
 """What jobs on readings shuffle, write and hold in one task. All readings here are made up for the tests."""
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -9,6 +11,7 @@ from meterlake import Lakehouse, sizes
 from meterlake.dataset import Dataset
 from meterlake.operators import cleaning
 from meterlake.operators.duplicates import collapse_duplicates
+from meterlake.plans import bronze, erasure
 from meterlake.plans.redelivery import load_files
 from meterlake.sources import bulk, feeds, tables
 from tests import made_up
@@ -107,3 +110,12 @@ def test_the_split_size_is_put_back_when_the_last_block_ends_or_fails(spark):
         assert sizes.max_task_bytes(spark) == bulk.SPLIT_BYTES < before
         raise KeyError
     assert sizes.max_task_bytes(spark) == before
+
+
+def test_erasure_rewrites_readings_densely_and_in_small_splits(lake, source, watch_writes):
+    bronze.land_sources(lake, source, [feeds.READINGS, feeds.CUSTOMERS, feeds.METERS])
+    writes = watch_writes(lambda rows: (rows.columns, sizes.max_task_bytes(lake.spark)))
+    erasure.erase_subjects(lake, lake.spark.sql("SELECT 'ACC-1' AS account_id, now() AS requested_at"))
+    assert {split for columns, split in writes if "reading_id" in columns} == {bulk.SPLIT_BYTES}
+    files = Path(lake.path(tables.BRONZE_READINGS)).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
