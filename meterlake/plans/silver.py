@@ -52,7 +52,7 @@ def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
     with scratch_scope(lake.spark), lake.transaction() as stage:
         preparations = [partial(_record_deliveries, stage, filed), partial(validator, filed, meters)]
         sizes, validate = concurrently(lake.spark, preparations)
-        tagged = mark_duplicates_by_day(validate(filed), sizes.day_rows, sizes.meter_day_rows)
+        tagged = mark_duplicates_by_day(validate(filed), sizes.day_rows, sizes.meter_day_rows, sizes.landed)
         # Duplicates are only counted, so they need no folder per day.
         tagged = with_flags(tagged).withColumn("date", F.expr("IF(is_duplicate, NULL, date)"))
         set_aside_as = first_match({"duplicates": "is_duplicate", "rejects": "reject_reason IS NOT NULL"})

@@ -11,7 +11,7 @@ from meterlake import Lakehouse, sizes
 from meterlake.dataset import Dataset
 from meterlake.operators import cleaning
 from meterlake.operators.duplicates import collapse_duplicates
-from meterlake.plans import bronze, erasure
+from meterlake.plans import bronze, erasure, silver
 from meterlake.plans.redelivery import load_files
 from meterlake.sources import bulk, feeds, tables
 from tests import made_up
@@ -119,3 +119,10 @@ def test_erasure_rewrites_readings_densely_and_in_small_splits(lake, source, wat
     assert {split for columns, split in writes if "reading_id" in columns} == {bulk.SPLIT_BYTES}
     files = Path(lake.path(tables.BRONZE_READINGS)).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_more_readings_are_stored_by_more_tasks(lake, data, watch_writes, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_ROWS", 50)
+    tasks = watch_writes(lambda rows: rows.rdd.getNumPartitions() if "part" in rows.columns else 0)
+    silver.store_readings(lake, data.conformed, data.meters)
+    assert max(tasks) > data.conformed.count() / 50
