@@ -13,8 +13,8 @@ from meterlake.operators.quality import with_days_late
 from meterlake.operators.star import attach_meter
 from meterlake.operators.validation import clean_rows, quarantine_rows, unregistered_meters, validate_by_exception
 from meterlake.plans.incremental import MAINTAINED, keep_daily_totals, merge_readings
-from meterlake.plans.suppression import suppress
-from meterlake.session import materialize
+from meterlake.plans.suppression import suppress, suppression_keeps_layout
+from meterlake.session import materialize, materialize_bulk
 from meterlake.sources import tables
 from meterlake.sources.deliveries import add_lineage
 from meterlake.sources.lakehouse import Change, Lakehouse, partitions_of
@@ -84,7 +84,7 @@ def track_daily_consumption(
 
     def merge(batch: DataFrame, _: int) -> list[Change]:
         lake.recover(*MAINTAINED)
-        return merge_readings(lake, batch, given_or_stored(lake, tables.METERS, meters))
+        return merge_readings(lake, materialize_bulk(batch, "batch"), given_or_stored(lake, tables.METERS, meters))
 
     keep_daily_totals(lake)
     return start_stream(lake, "track_daily_consumption", conformed, merge, interval)

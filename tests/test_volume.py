@@ -10,10 +10,13 @@ from pyspark.sql import DataFrameWriter
 from meterlake import Lakehouse, sizes
 from meterlake.dataset import Dataset
 from meterlake.operators import cleaning
+from meterlake.operators.conform import MAIN_LAYOUT, conform_schema
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.plans import bronze, erasure, silver
 from meterlake.plans.redelivery import load_files
 from meterlake.sources import bulk, feeds, tables
+from meterlake.sources.deliveries import stream_feed
+from meterlake.streaming.readings import track_daily_consumption
 from tests import made_up
 from tests.compare import assert_same_rows, stated
 from tests.test_scale import shuffles_of_readings
@@ -126,3 +129,11 @@ def test_more_readings_are_stored_by_more_tasks(lake, data, watch_writes, monkey
     tasks = watch_writes(lambda rows: rows.rdd.getNumPartitions() if "part" in rows.columns else 0)
     silver.store_readings(lake, data.conformed, data.meters)
     assert max(tasks) > data.conformed.count() / 50
+
+
+def test_streamed_totals_shuffle_a_batch_once(lake, source, data, shuffles):
+    arriving = conform_schema(stream_feed(lake.spark, source, feeds.READINGS), MAIN_LAYOUT)
+    query = track_daily_consumption(lake, arriving, data.meters)
+    query.awaitTermination()
+    assert sum(shuffles) == 1
+    assert_same_rows(lake.read(tables.DAILY_CONSUMPTION), stated("daily_totals", data.folder))
