@@ -18,7 +18,7 @@ from meterlake.sources import bulk, feeds, tables
 from meterlake.sources.deliveries import stream_feed
 from meterlake.streaming.readings import track_daily_consumption
 from tests import made_up
-from tests.compare import assert_same_rows, stated
+from tests.compare import assert_same_rows, stated, tuples
 from tests.test_scale import shuffles_of_readings
 
 
@@ -137,3 +137,11 @@ def test_streamed_totals_shuffle_a_batch_once(lake, source, data, shuffles):
     query.awaitTermination()
     assert sum(shuffles) == 1
     assert_same_rows(lake.read(tables.DAILY_CONSUMPTION), stated("daily_totals", data.folder))
+
+
+def test_only_a_flooding_meter_is_shuffled_twice(data, monkeypatch):
+    monkeypatch.setattr(cleaning, "FLOOD_ROWS", 150)
+    filed = cleaning.filed_by_day(data.conformed.union(data.conformed.where("meter_id = 'MTR-0'")))
+    marked = cleaning.mark_duplicates_by_day(filed, day_rows=1_100, meter_day_rows=200)
+    assert shuffles_of_readings(marked, filed) == 1
+    assert tuples(marked, "count_if(NOT is_duplicate)") == [(21 * 96,)]
