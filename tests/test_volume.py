@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from meterlake import Lakehouse, sizes
 from meterlake.dataset import Dataset
@@ -145,3 +146,21 @@ def test_only_a_flooding_meter_is_shuffled_twice(data, monkeypatch):
     marked = cleaning.mark_duplicates_by_day(filed, day_rows=1_100, meter_day_rows=200)
     assert shuffles_of_readings(marked, filed) == 1
     assert tuples(marked, "count_if(NOT is_duplicate)") == [(21 * 96,)]
+
+
+def test_a_flood_of_readings_without_a_time_is_spread_over_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "FLOOD_ROWS", 100)
+    monkeypatch.setattr(cleaning, "LANE_ROWS", 100)
+    monkeypatch.setattr(sizes, "TASK_ROWS", 200)
+    marked = cleaning.mark_duplicates_by_day(one_meter_day(spark, "timestamp(NULL)"), 4_000, 4_000)
+    assert tuples(marked, "count_if(NOT is_duplicate)") == [(4_000,)]
+    assert largest_task(marked) <= 1_000
+
+
+def one_meter_day(spark, time):
+    values = "'M' AS meter_id", "1D AS consumption_kwh", "'A' AS read_type", "DATE '1970-01-01' AS date"
+    return spark.range(0, 4_000, 1, 40).selectExpr("string(id) AS reading_id", f"{time} AS read_timestamp", *values)
+
+
+def largest_task(rows):
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
