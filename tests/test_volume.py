@@ -164,3 +164,12 @@ def one_meter_day(spark, time):
 
 def largest_task(rows):
     return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_the_day_of_a_flooding_meter_is_spread_over_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "FLOOD_ROWS", 100)
+    monkeypatch.setattr(cleaning, "LANE_ROWS", 100)
+    monkeypatch.setattr(sizes, "TASK_ROWS", 200)
+    marked = cleaning.mark_duplicates_by_day(one_meter_day(spark, "timestamp_seconds(id % 3000)"), 4_000, 4_000)
+    assert tuples(marked, "count_if(NOT is_duplicate)") == [(3_000,)]
+    assert largest_task(marked) <= 1_000
