@@ -44,13 +44,13 @@ def start_stream(
     return writer.trigger(**trigger).foreachBatch(apply_once).start()
 
 
-def appended(lake: Lakehouse, table: Table, rows: DataFrame, batch_id: int) -> Change:
-    """The change that adds a batch's rows to a table.
+def appended(lake: Lakehouse, table: Table, rows: DataFrame, batch_id: int, arranged: bool = False) -> Change:
+    """The change that adds a batch's rows to a table. They lie together by delivery, or as `arranged` for the table.
 
     Spark's file sink is exactly-once too, but its log of files would forbid erasing rows later.
     """
     numbered = suppress(lake, table, rows).withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint"))
-    return Change(table, numbered, (), arranged=table.partition_by == "batch_date")
+    return Change(table, numbered, (), arranged=arranged or table.partition_by == "batch_date")
 
 
 def given_or_stored(lake: Lakehouse, table: Table, given: DataFrame | None) -> DataFrame:

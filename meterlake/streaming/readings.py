@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.operators.cleaning import filed_by_day
+from meterlake.operators.cleaning import deduplicate_by_day, filed_by_day
 from meterlake.operators.duplicates import READING_KEY, deduplicate, has_key
 from meterlake.operators.frames import days_in
 from meterlake.operators.meter_status import latest_readings, status_updates
@@ -44,13 +45,17 @@ def deduplicate_readings(
     is_timely = f"coalesce({has_key(READING_KEY)} AND days_late >= 0 AND days_late <= {max_days_late}, false)"
 
     def sort_out(batch: DataFrame, batch_id: int) -> list[Change]:
-        rows = materialize(filed_by_day(with_days_late(batch)), "batch")
+        rows, output = materialize_bulk(filed_by_day(with_days_late(batch)), "batch"), tables.LIVE_UNIQUE_READINGS
         timely = rows.where(is_timely)
-        seen = lake.read_or_empty(tables.LIVE_UNIQUE_READINGS, days_in(timely)).selectExpr(*READING_KEY, "true AS seen")
+        begun = list(lake.stored_partitions(output, days_in(timely)))
+        is_begun = F.col("date").isin([F.lit(day).cast("date") for day in begun])
+        seen = lake.read_or_empty(output, begun).selectExpr(*READING_KEY, "true AS seen").hint("merge")
         # An anti join would be pushed below the deduplication, and send all copies of a key to one task.
-        unseen = deduplicate(timely).join(seen, list(READING_KEY), "left").where("seen IS NULL")
+        unseen = deduplicate(timely.where(is_begun)).join(seen, list(READING_KEY), "left").where("seen IS NULL")
+        # A day without output yet needs no comparison, and its one shuffle leaves it ready to store.
+        new = deduplicate_by_day(timely.where(~is_begun)).unionByName(unseen.drop("seen").hint("rebalance", "date"))
         return [
-            appended(lake, tables.LIVE_UNIQUE_READINGS, unseen, batch_id),
+            appended(lake, output, new, batch_id, arranged=suppression_keeps_layout(lake)),
             appended(lake, tables.LIVE_SET_ASIDE, rows.where(f"NOT {is_timely}"), batch_id),
         ]
 

@@ -17,7 +17,7 @@ from meterlake.plans import bronze, erasure, silver
 from meterlake.plans.redelivery import load_files
 from meterlake.sources import bulk, feeds, tables
 from meterlake.sources.deliveries import stream_feed
-from meterlake.streaming.readings import track_daily_consumption
+from meterlake.streaming.readings import deduplicate_readings, track_daily_consumption
 from tests import made_up
 from tests.compare import assert_same_rows, stated, tuples
 from tests.test_scale import shuffles_of_readings
@@ -173,3 +173,10 @@ def test_the_day_of_a_flooding_meter_is_spread_over_bounded_tasks(spark, monkeyp
     marked = cleaning.mark_duplicates_by_day(one_meter_day(spark, "timestamp_seconds(id % 3000)"), 4_000, 4_000)
     assert tuples(marked, "count_if(NOT is_duplicate)") == [(3_000,)]
     assert largest_task(marked) <= 1_000
+
+
+def test_streamed_deduplication_shuffles_new_days_once(lake, source, shuffles):
+    arriving = conform_schema(stream_feed(lake.spark, source, feeds.READINGS), MAIN_LAYOUT)
+    deduplicate_readings(lake, arriving).awaitTermination()
+    assert sum(shuffles) == 1
+    assert lake.read(tables.LIVE_UNIQUE_READINGS).count() == 21 * 96
