@@ -8,10 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import conform, quality, star, validation
+from meterlake.operators.cleaning import deduplicate_by_day, filed_by_day
 from meterlake.operators.consumption import describe_meter_days
 from meterlake.operators.frames import summarise
 from meterlake.periods import HISTORY_START
-from meterlake.session import materialize
+from meterlake.session import materialize_bulk
 from meterlake.sources import feeds, tables
 from meterlake.sources.deliveries import LINEAGE_COLUMNS
 from meterlake.sources.feeds import Feed
@@ -50,9 +51,15 @@ class Dataset:
     def clean_readings(self) -> DataFrame:
         return validation.of_registered_meters(self.sound_readings, self.raw(feeds.METERS))
 
+    def clean_readings_by_day(self) -> DataFrame:
+        """`clean_readings` lying together by day, for writing. Looking at them first saves all shuffles but one."""
+        filed = filed_by_day(self.conformed).drop("batch_date", "feed")
+        validate = validation.validator(filed, self.raw(feeds.METERS))
+        return validation.accepted_readings(deduplicate_by_day(validate(filed))).drop("date")
+
     def stored_clean_readings(self) -> DataFrame:
-        """`clean_readings` from storage, for work that reads them several times."""
-        return materialize(self.clean_readings, "clean-readings")
+        """`clean_readings_by_day` from storage, for work that reads them several times."""
+        return materialize_bulk(self.clean_readings_by_day(), "clean-readings")
 
     @cached_property
     def reason_counts(self) -> DataFrame:
@@ -121,6 +128,9 @@ class StoredDataset(Dataset):
     def raw(self, feed: Feed) -> DataFrame:
         return self.lake.read(tables.landing_table(feed)).drop(*LINEAGE_COLUMNS)
 
+    def clean_readings_by_day(self) -> DataFrame:
+        return self.clean_readings
+
     def stored_clean_readings(self) -> DataFrame:
         return self.clean_readings
 

@@ -24,7 +24,8 @@ from meterlake.operators.numbering import number_rows
 from meterlake.operators.quality import row_rules
 from meterlake.operators.sampling import DEFAULT_SEED, mark_samples, sample_size
 from meterlake.operators.validation import ESTIMATED, validate_readings
-from meterlake.session import materialize
+from meterlake.session import materialize, materialize_bulk
+from meterlake.sizes import in_bounded_tasks
 
 
 @dataclass(frozen=True)
@@ -171,7 +172,8 @@ def trace_defects(flagged: DataFrame, meters: DataFrame) -> DataFrame:
     key to another reading, or be quarantined for a second defect.
     """
     originals_first = (*READING_PRECEDENCE, "exact_duplicates")
-    survivors = validate_readings(collapse_duplicates(inject_gaps(flagged), order_by=originals_first), meters)
+    unique = collapse_duplicates(_by_meter_day(inject_gaps(flagged)), ("_day", *READING_KEY), originals_first)
+    survivors = validate_readings(unique.where(" OR ".join(DEFECTS)), meters)
     fates = [
         flagged.selectExpr("IF(dropped_intervals, 'dropped', 'duplicate') AS fate", "1 AS weight", *DEFECTS),
         # Whatever went into deduplication and did not come out was removed as a duplicate.
@@ -180,7 +182,12 @@ def trace_defects(flagged: DataFrame, meters: DataFrame) -> DataFrame:
         ),
     ]
     counts = summarise(defect_ledger(union_all(fates)), ["defect", "fate"], row_count="sum(weight)")
-    return counts.where("row_count > 0")
+    return materialize_bulk(counts.where("row_count > 0"), "fates")
+
+
+def _by_meter_day(readings: DataFrame) -> DataFrame:
+    """Partition nearly unique readings by meter and `_day`. Whole meter-days compress far better than single rows."""
+    return in_bounded_tasks(readings.withColumn("_day", utc_day("read_timestamp")), "meter_id", "_day")
 
 
 def defect_manifest(ledger: DataFrame, clean_count: int, window_start: date, samples: int = 20) -> DataFrame:

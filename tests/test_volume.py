@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake import Lakehouse, sizes
 from meterlake.dataset import Dataset
-from meterlake.operators import cleaning
+from meterlake.operators import cleaning, faults
 from meterlake.operators.conform import MAIN_LAYOUT, conform_schema
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.plans import bronze, erasure, silver
@@ -19,7 +19,7 @@ from meterlake.sources import bulk, feeds, tables
 from meterlake.sources.deliveries import stream_feed
 from meterlake.streaming.readings import deduplicate_readings, track_daily_consumption
 from tests import made_up
-from tests.compare import assert_same_rows, stated, tuples
+from tests.compare import assert_same_rows, executed_plan, stated, tuples
 from tests.test_scale import shuffles_of_readings
 
 
@@ -180,3 +180,12 @@ def test_streamed_deduplication_shuffles_new_days_once(lake, source, shuffles):
     deduplicate_readings(lake, arriving).awaitTermination()
     assert sum(shuffles) == 1
     assert lake.read(tables.LIVE_UNIQUE_READINGS).count() == 21 * 96
+
+
+def test_more_damaged_readings_are_traced_by_more_tasks(data, watch_writes, monkeypatch):
+    flagged = faults.inject_all(data.stored_clean_readings(), data.meters)
+    monkeypatch.setattr(sizes, "TASK_ROWS", 50)
+    tasks, plans = sizes.task_count(data.spark, faults.inject_gaps(flagged).count()), watch_writes(executed_plan)
+    fates = faults.trace_defects(flagged, data.meters)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plans[-1]
+    assert tuples(fates, "sum(row_count)") == [(faults.defect_ledger(flagged).count(),)]
