@@ -13,6 +13,7 @@ from meterlake.dataset import Dataset
 from meterlake.operators import cleaning, faults
 from meterlake.operators.conform import MAIN_LAYOUT, conform_schema
 from meterlake.operators.duplicates import collapse_duplicates
+from meterlake.operators.validation import validator
 from meterlake.plans import bronze, erasure, silver
 from meterlake.plans.redelivery import load_files
 from meterlake.sources import bulk, feeds, tables
@@ -189,3 +190,10 @@ def test_more_damaged_readings_are_traced_by_more_tasks(data, watch_writes, monk
     fates = faults.trace_defects(flagged, data.meters)
     assert f", {tasks}), REPARTITION_BY_NUM" in plans[-1]
     assert tuples(fates, "sum(row_count)") == [(faults.defect_ledger(flagged).count(),)]
+
+
+def test_a_register_just_at_the_broadcast_limit_shuffles_no_readings(spark, data):
+    session = spark.newSession()
+    own = Dataset(session, data.folder)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", sizes.estimated_bytes(own.meters.select("meter_id")))
+    assert shuffles_of_readings(validator(own.conformed, own.meters)(own.conformed), own.conformed) == 0
