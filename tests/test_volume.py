@@ -14,7 +14,7 @@ from meterlake.operators import cleaning, faults
 from meterlake.operators.conform import MAIN_LAYOUT, conform_schema
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.validation import validator
-from meterlake.plans import bronze, erasure, silver
+from meterlake.plans import bronze, erasure, incremental, silver
 from meterlake.plans.redelivery import load_files
 from meterlake.sources import bulk, feeds, tables
 from meterlake.sources.deliveries import stream_feed
@@ -197,3 +197,13 @@ def test_a_register_just_at_the_broadcast_limit_shuffles_no_readings(spark, data
     own = Dataset(session, data.folder)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", sizes.estimated_bytes(own.meters.select("meter_id")))
     assert shuffles_of_readings(validator(own.conformed, own.meters)(own.conformed), own.conformed) == 0
+
+
+def test_a_merge_joins_only_the_days_that_have_stored_readings(lake, data, watch_writes):
+    is_first = "reading_id = 'RD-1-1'"
+    lake.commit(incremental.merge_readings(lake, data.conformed.where(is_first), data.meters))
+    later = data.conformed.where("batch_date = '2024-10-02' OR meter_id = 'MTR-1'")
+    shuffles = watch_writes(lambda rows: shuffles_in_write(rows, later))
+    incremental.load_deliveries(lake, later, data.meters)
+    assert sum(shuffles) == 1
+    assert lake.read(tables.READINGS).count() == 21 * 48
