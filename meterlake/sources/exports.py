@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.functions.parsing import ISO_DATE, ISO_TIME
+from meterlake.sources.bulk import small_splits
 from meterlake.sources.deliveries import CSV_DIALECT, STRICT_CSV
 
 _TIME_LAYOUTS = {"dateFormat": ISO_DATE, "timestampFormat": ISO_TIME, "timeZone": "UTC"}
@@ -28,16 +29,13 @@ def scan_export(spark: SparkSession, path: str, file_format: str, schema: Struct
     return spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format]).load(path)
 
 
-def export_daily(rows: DataFrame, path: str, day: str, order_by: Sequence[str] = ()) -> None:
+def export_daily(rows: DataFrame, path: str, day: str, order_by: Sequence[str] = (), arranged: bool = False) -> None:
     """Write headed CSV in one folder per value of the column `day`, each file sorted by `order_by`.
 
-    A day too large for one task is written as several files.
+    A day too large for one task is written as several files. `arranged` says that the rows already lie
+    together by day and need no shuffle.
     """
-    (
-        rows.hint("rebalance", day)
-        .sortWithinPartitions(day, *order_by)
-        .write.options(**_WRITE_OPTIONS["csv"], partitionOverwriteMode="static")
-        .partitionBy(day)
-        .mode("overwrite")
-        .csv(path)
-    )
+    ordered = (rows if arranged else rows.hint("rebalance", day)).sortWithinPartitions(day, *order_by)
+    writer = ordered.write.options(**_WRITE_OPTIONS["csv"], partitionOverwriteMode="static")
+    with small_splits(rows.sparkSession):
+        writer.partitionBy(day).mode("overwrite").csv(path)

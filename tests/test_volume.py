@@ -16,6 +16,7 @@ from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.validation import validator
 from meterlake.plans import bronze, erasure, incremental, silver
 from meterlake.plans.redelivery import load_files
+from meterlake.queries import exports
 from meterlake.sources import bulk, feeds, tables
 from meterlake.sources.deliveries import stream_feed
 from meterlake.streaming.readings import deduplicate_readings, track_daily_consumption
@@ -207,3 +208,8 @@ def test_a_merge_joins_only_the_days_that_have_stored_readings(lake, data, watch
     incremental.load_deliveries(lake, later, data.meters)
     assert sum(shuffles) == 1
     assert lake.read(tables.READINGS).count() == 21 * 48
+
+
+def test_the_daily_export_shuffles_the_readings_once(data, shuffles):
+    assert exports.export_daily_readings(data.spark, data.folder).count() == 20 * 96
+    assert sum(shuffles) == 1
