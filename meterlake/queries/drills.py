@@ -122,8 +122,8 @@ def inject_schema_drift(spark: SparkSession, data_dir: str, *, target: str | Non
     folder = f"{output_lake(spark, target).root}/drill/deliveries"
     main, drifted = faults.inject_schema_drift(_clean(spark, data_dir))
     layouts = {feeds.READINGS.name: main, feeds.READINGS_DRIFT.name: drifted}
-    exports = [partial(export_daily, rows, f"{folder}/{name}", "batch_date") for name, rows in layouts.items()]
-    concurrently(spark, exports)
+    export = partial(export_daily, day="batch_date", arranged=True)
+    concurrently(spark, [partial(export, rows, f"{folder}/{name}") for name, rows in layouts.items()])
     return drifted.drop("batch_date")
 
 

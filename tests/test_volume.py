@@ -16,7 +16,7 @@ from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.validation import validator
 from meterlake.plans import bronze, erasure, incremental, silver
 from meterlake.plans.redelivery import load_files
-from meterlake.queries import exports
+from meterlake.queries import drills, exports
 from meterlake.sources import bulk, feeds, tables
 from meterlake.sources.deliveries import stream_feed
 from meterlake.streaming.readings import deduplicate_readings, track_daily_consumption
@@ -213,3 +213,8 @@ def test_a_merge_joins_only_the_days_that_have_stored_readings(lake, data, watch
 def test_the_daily_export_shuffles_the_readings_once(data, shuffles):
     assert exports.export_daily_readings(data.spark, data.folder).count() == 20 * 96
     assert sum(shuffles) == 1
+
+
+def test_splitting_off_a_drifted_day_shuffles_the_readings_once(data, shuffles):
+    assert drills.inject_schema_drift(data.spark, data.folder).count() == 20 * 48
+    assert sum(shuffles) == 1
