@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.hashing import uniform
 from meterlake.functions.times import DAY_SECONDS, SLOT_SECONDS, format_utc, utc_day
 from meterlake.operators.conform import DRIFT_LAYOUT, READING_COLUMNS
-from meterlake.operators.duplicates import READING_KEY, READING_PRECEDENCE, collapse_duplicates
+from meterlake.operators.duplicates import READING_KEY, READING_PRECEDENCE, collapse_duplicates, with_sort_key
 from meterlake.operators.frames import days_in, labels, summarise, union_all
 from meterlake.operators.joins import mark_members, mark_orphans
 from meterlake.operators.numbering import number_rows
@@ -103,7 +103,8 @@ def inject_late(drawn: DataFrame, days: int = LATE_DAYS) -> DataFrame:
 
 def flag_collisions(moved: DataFrame) -> DataFrame:
     """Add `collides` to the result of `inject_late`, in which at most two rows share a key."""
-    return moved.selectExpr("*", "count(*) OVER (PARTITION BY read_timestamp, meter_id) > 1 AS collides")
+    collides = "count(*) OVER (PARTITION BY _sort_key, meter_id, _day, read_timestamp) > 1 AS collides"
+    return with_sort_key(_by_meter_day(moved), READING_KEY).selectExpr("* EXCEPT (_sort_key, _day)", collides)
 
 
 def inject_duplicates(drawn: DataFrame) -> DataFrame:

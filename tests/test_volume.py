@@ -218,3 +218,11 @@ def test_the_daily_export_shuffles_the_readings_once(data, shuffles):
 def test_splitting_off_a_drifted_day_shuffles_the_readings_once(data, shuffles):
     assert drills.inject_schema_drift(data.spark, data.folder).count() == 20 * 48
     assert sum(shuffles) == 1
+
+
+def test_more_readings_are_checked_for_collisions_by_more_tasks(data, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_ROWS", 50)
+    moved = drills.inject_late(data.spark, data.folder)
+    assert moved.rdd.getNumPartitions() > 20 * 96 / 50
+    repeats = "count(*) OVER (PARTITION BY meter_id, read_timestamp) > 1"
+    assert_same_rows(moved, moved.withColumn("collides", F.expr(repeats)))
