@@ -239,9 +239,11 @@ def judge_hits(drawn: DataFrame, meters: DataFrame, window_start: date, seed: in
 
 def _with_slot_mates(dropped: DataFrame, kept: DataFrame) -> DataFrame:
     """Add `has_mate`: whether the meter has a kept reading in the dropped one's half hour."""
-    half_hour = f"struct(meter_id, floor(unix_seconds(read_timestamp) / {SLOT_SECONDS}) AS slot) AS half_hour"
-    holes = dropped.selectExpr("*", half_hour)
-    mates = kept.selectExpr(half_hour).join(holes, "half_hour", "semi")
+    slot, half_hour = f"floor(unix_seconds(read_timestamp) / {SLOT_SECONDS}) AS slot", ["slot", "meter_id"]
+    holes = dropped.selectExpr("*", slot)
+    # The few holes are hashed, so that the many kept readings need no sort.
+    mates = kept.selectExpr(slot, "meter_id").join(holes.select(half_hour).hint("shuffle_hash"), half_hour, "semi")
+    holes, mates = (rows.withColumn("half_hour", F.concat_ws("|", *half_hour)) for rows in (holes, mates))
     return mark_members(holes, mates, "half_hour", "has_mate", spread=None)
 
 

@@ -226,3 +226,14 @@ def test_more_readings_are_checked_for_collisions_by_more_tasks(data, monkeypatc
     assert moved.rdd.getNumPartitions() > 20 * 96 / 50
     repeats = "count(*) OVER (PARTITION BY meter_id, read_timestamp) > 1"
     assert_same_rows(moved, moved.withColumn("collides", F.expr(repeats)))
+
+
+def test_dropped_readings_find_their_mates_without_sorting_the_kept_ones(harsh_spark):
+    def readings(*moments):
+        rows = [(meter, made_up.utc(f"2024-10-01 {time}")) for meter, time in moments]
+        return made_up.frame(harsh_spark, "meter_id string, read_timestamp timestamp", rows)
+
+    dropped, kept = readings(("M1", "10:00"), ("M2", "10:00")), readings(("M1", "10:29"), ("M2", "10:30"))
+    marked = faults._with_slot_mates(dropped, kept)
+    assert tuples(marked, "meter_id", "has_mate") == [("M1", True), ("M2", False)]
+    assert ["ShuffledHashJoin" in line for line in executed_plan(marked).splitlines() if "LeftSemi" in line] == [True]
