@@ -237,3 +237,8 @@ def test_dropped_readings_find_their_mates_without_sorting_the_kept_ones(harsh_s
     marked = faults._with_slot_mates(dropped, kept)
     assert tuples(marked, "meter_id", "has_mate") == [("M1", True), ("M2", False)]
     assert ["ShuffledHashJoin" in line for line in executed_plan(marked).splitlines() if "LeftSemi" in line] == [True]
+
+
+def test_dropping_readings_shuffles_them_once(data, shuffles):
+    assert tuples(drills.inject_gaps(data.spark, data.folder), "count(*)", "count_if(is_dropped)") == [(1_920, 19)]
+    assert sum(shuffles) == 1
