@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions.times import slot_of_day
 from meterlake.operators.duplicates import with_sort_key
+from meterlake.sizes import in_bounded_tasks
 
 # Below these spreads a meter is too steady for a score to mean anything.
 MIN_DAILY_DEVIATION = 0.001
@@ -37,9 +38,10 @@ def reading_spikes(readings: DataFrame, min_readings: int = 7, threshold: float
     """Readings far above the median of their meter and half hour of the day, by modified z-score.
 
     Readings are unique per meter and second, so even the busiest meter is split into 48 groups of at
-    most 1,800 rows per day of history.
+    most 1,800 rows per day of history. They are counted first, and should come from storage.
     """
-    slotted = with_sort_key(readings.withColumn("slot", slot_of_day("read_timestamp")), ["meter_id", "slot"])
+    group = ["meter_id", "slot"]
+    slotted = with_sort_key(in_bounded_tasks(readings.withColumn("slot", slot_of_day("read_timestamp")), *group), group)
     alike = "OVER (PARTITION BY _sort_key, meter_id, slot)"
     return (
         slotted.selectExpr("*", f"count(*) {alike} AS peers", f"percentile(consumption_kwh, 0.5) {alike} AS median_kwh")

@@ -12,7 +12,6 @@ from meterlake.models import fault_classifier as classifier
 from meterlake.models import forecasts, load_shapes, suspects
 from meterlake.operators import anomalies, plausibility, summaries
 from meterlake.operators.conform import cast_columns
-from meterlake.operators.joins import mark_orphans
 from meterlake.operators.star import attach_meter
 from meterlake.operators.validation import of_registered_meters, sound_readings
 from meterlake.periods import FORECAST_START, SCORING_START, WINDOW_START
@@ -49,10 +48,7 @@ def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far above what is usual for their meter and time of day, even under the fixed limit."""
-    data = open_dataset(spark, data_dir)
-    # Spark would push a semi join below the windows and shuffle every reading for it.
-    spikes = mark_orphans(anomalies.reading_spikes(data.sound_readings), data.meters, "meter_id", spread="reading_id")
-    return spikes.where("NOT is_orphan").drop("is_orphan")
+    return anomalies.reading_spikes(open_dataset(spark, data_dir).stored_clean_readings())
 
 
 def meter_plausibility_limits(spark: SparkSession, data_dir: str) -> DataFrame:

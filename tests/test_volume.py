@@ -16,7 +16,7 @@ from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.validation import validator
 from meterlake.plans import bronze, erasure, incremental, silver
 from meterlake.plans.redelivery import load_files
-from meterlake.queries import drills, exports
+from meterlake.queries import drills, exports, insights
 from meterlake.sources import bulk, feeds, tables
 from meterlake.sources.deliveries import stream_feed
 from meterlake.streaming.readings import deduplicate_readings, track_daily_consumption
@@ -242,3 +242,8 @@ def test_dropped_readings_find_their_mates_without_sorting_the_kept_ones(harsh_s
 def test_dropping_readings_shuffles_them_once(data, shuffles):
     assert tuples(drills.inject_gaps(data.spark, data.folder), "count(*)", "count_if(is_dropped)") == [(1_920, 19)]
     assert sum(shuffles) == 1
+
+
+def test_more_readings_are_searched_for_spikes_by_more_tasks(data, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_ROWS", 50)
+    assert insights.reading_spikes(data.spark, data.folder).rdd.getNumPartitions() > 20 * 96 / 50
