@@ -247,3 +247,8 @@ def test_dropping_readings_shuffles_them_once(data, shuffles):
 def test_more_readings_are_searched_for_spikes_by_more_tasks(data, monkeypatch):
     monkeypatch.setattr(sizes, "TASK_ROWS", 50)
     assert insights.reading_spikes(data.spark, data.folder).rdd.getNumPartitions() > 20 * 96 / 50
+
+
+def test_copying_readings_shuffles_them_once(data, shuffles):
+    assert tuples(drills.inject_duplicates(data.spark, data.folder), "count(*)", "sum(copies)") == [(1_920, 1_927)]
+    assert sum(shuffles) == 1
