@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from meterlake.operators.frames import summarise
 from meterlake.operators.joins import lookup, mark_members
+from meterlake.operators.screening import blank_strangers, certain_strangers, possible_members
+from meterlake.sizes import fits_broadcast
 
 
 def resolve_subject_keys(requests: DataFrame, customers: DataFrame, meters: DataFrame) -> DataFrame:
@@ -32,19 +34,30 @@ def mark_subjects(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return mark_members(rows, keys, key, "is_subject", spread="*")
 
 
-def without_subjects(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Every other row, unchanged, repeats and null keys included."""
-    return mark_subjects(rows, keys, key).where("NOT is_subject").drop("is_subject")
+def without_subjects(rows: DataFrame, keys: DataFrame, key: str, together_by: str | None = None) -> DataFrame:
+    """Every other row, unchanged, repeats and null keys included.
+
+    Rows are checked where they lie. If the keys are too many to broadcast, only those that may be a
+    subject's are shuffled, and the few of them that are not are gathered by the column `together_by`.
+    """
+
+    def others(checked: DataFrame) -> DataFrame:
+        return mark_subjects(checked, keys, key).where("NOT is_subject").drop("is_subject")
+
+    if fits_broadcast(keys):
+        return others(rows)
+    cleared = others(possible_members(rows, keys, [key])).hint("rebalance", *filter(None, [together_by]))
+    return certain_strangers(rows, keys, [key]).unionByName(cleared)
 
 
 def count_subjects(rows: DataFrame, keys: DataFrame, by: Sequence[str]) -> DataFrame:
     """The `row_count` and `subject_rows` of each group of rows, which may come from many tables.
 
     Each row has a `key`, and a `key_name` that says whether that is an account_id or a meter_id. Rows
-    are counted per key before the one join.
+    are counted before the one join: per key if it may be a subject's, and all others of a group as one.
     """
     subject = "concat(key_name, '=', key) AS subject"
     listed = keys.unpivot([], ["account_id", "meter_id"], "key_name", "key").selectExpr(subject)
-    counts = summarise(rows, [*by, "key_name", "key"], row_count="count(*)")
-    marked = mark_subjects(counts.selectExpr(*by, "row_count", subject), listed, "subject")
+    screened = blank_strangers(rows.selectExpr(*by, subject), listed, "subject")
+    marked = mark_subjects(summarise(screened, [*by, "subject"], row_count="count(*)"), listed, "subject")
     return summarise(marked, by, row_count="sum(row_count)", subject_rows="sum(IF(is_subject, row_count, 0))")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.frames import union_all
 from meterlake.operators.profiling import by_table, row_counts
-from meterlake.plans.suppression import mark_suppressed, suppress, suppression_keeps_layout
+from meterlake.plans.suppression import mark_suppressed, suppress
 from meterlake.session import concurrently
 from meterlake.sources.deliveries import add_lineage, delivered_files, feed_paths, name_in_feed, scan_feed, scan_files
 from meterlake.sources.feeds import CORE_FEEDS, SIDE_FEEDS, Feed
@@ -42,7 +42,7 @@ def land_feed(lake: Lakehouse, source: str, feed: Feed, ingested_at: datetime |
     """Replace a feed's table. For a daily feed, also record exactly which files it now holds."""
     files = delivered_files(lake.spark, source, feed)
     rows = landed_rows(lake, feed, files, ingested_at)
-    changes = [Change(landing_table(feed), rows, arranged=suppression_keeps_layout(lake))]
+    changes = [Change(landing_table(feed), rows, arranged=True)]
     if feed in LOADED_FILES:
         changes.append(Change(LOADED_FILES[feed], file_receipts(lake, feed, files)))
     lake.commit(changes)

@@ -15,7 +15,6 @@ from meterlake.errors import ControlTotalError
 from meterlake.operators.frames import labels, summarise, union_all
 from meterlake.operators.subjects import count_subjects, mark_subjects, resolve_subject_keys, without_subjects
 from meterlake.plans.leftovers import leftover_rows
-from meterlake.plans.suppression import suppression_keeps_layout
 from meterlake.session import concurrently, materialize, scratch_scope
 from meterlake.sources import feeds, tables
 from meterlake.sources.deliveries import feed_paths, scan_feed
@@ -116,12 +115,11 @@ def verify_erasure(lake: Lakehouse, source: str | None = None) -> DataFrame:
 def _removals(lake: Lakehouse, personal: list[Table], keys: DataFrame, counts: DataFrame) -> Iterator[Change]:
     """For each table that holds a subject, the other rows of the partitions that do."""
     affected = counts.where("subject_rows > 0").collect()
-    arranged = suppression_keeps_layout(lake)
     for table in personal:
         if found := [row for row in affected if (row.layer, row.table_name) == (table.layer, table.name)]:
             partitions = [row[table.partition_by] for row in found] if table.partition_by else None
-            kept = without_subjects(lake.read(table, partitions), keys, table.subject_key)
-            yield Change(table, kept, partitions, arranged)
+            kept = without_subjects(lake.read(table, partitions), keys, table.subject_key, table.partition_by)
+            yield Change(table, kept, partitions, arranged=True)
 
 
 def _keys_of(rows: DataFrame, layer: str, table: Table, *columns: str) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.subjects import mark_subjects
-from meterlake.sizes import fits_broadcast
+from meterlake.operators.subjects import mark_subjects, without_subjects
 from meterlake.sources.lakehouse import Lakehouse
 from meterlake.sources.tables import ERASURE_KEYS, Table
 
@@ -19,10 +18,7 @@ def mark_suppressed(lake: Lakehouse, table: Table, rows: DataFrame) -> DataFrame
 
 
 def suppress(lake: Lakehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows that may be written to `table`."""
-    return mark_suppressed(lake, table, rows).where("NOT is_subject").drop("is_subject")
-
-
-def suppression_keeps_layout(lake: Lakehouse) -> bool:
-    """Whether the keys are few enough for rows to be checked where they lie, without a shuffle."""
-    return not lake.exists(ERASURE_KEYS) or fits_broadcast(lake.read(ERASURE_KEYS))
+    """The rows that may be written to `table`. If they lay together by partition, they still do."""
+    if table.subject_key and lake.exists(ERASURE_KEYS):
+        return without_subjects(rows, lake.read(ERASURE_KEYS), table.subject_key, table.partition_by)
+    return rows

@@ -14,7 +14,7 @@ from meterlake.operators.quality import with_days_late
 from meterlake.operators.star import attach_meter
 from meterlake.operators.validation import clean_rows, quarantine_rows, unregistered_meters, validate_by_exception
 from meterlake.plans.incremental import MAINTAINED, keep_daily_totals, merge_readings
-from meterlake.plans.suppression import suppress, suppression_keeps_layout
+from meterlake.plans.suppression import suppress
 from meterlake.session import materialize, materialize_bulk
 from meterlake.sources import tables
 from meterlake.sources.deliveries import add_lineage
@@ -55,7 +55,7 @@ def deduplicate_readings(
         # A day without output yet needs no comparison, and its one shuffle leaves it ready to store.
         new = deduplicate_by_day(timely.where(~is_begun)).unionByName(unseen.drop("seen").hint("rebalance", "date"))
         return [
-            appended(lake, output, new, batch_id, arranged=suppression_keeps_layout(lake)),
+            appended(lake, output, new, batch_id, arranged=True),
             appended(lake, tables.LIVE_SET_ASIDE, rows.where(f"NOT {is_timely}"), batch_id),
         ]
 

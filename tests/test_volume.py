@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake import Lakehouse, sizes
 from meterlake.dataset import Dataset
-from meterlake.operators import cleaning, faults
+from meterlake.operators import cleaning, faults, screening, subjects
 from meterlake.operators.conform import MAIN_LAYOUT, conform_schema
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.validation import validator
@@ -252,3 +252,46 @@ def test_more_readings_are_searched_for_spikes_by_more_tasks(data, monkeypatch):
 def test_copying_readings_shuffles_them_once(data, shuffles):
     assert tuples(drills.inject_duplicates(data.spark, data.folder), "count(*)", "sum(copies)") == [(1_920, 1_927)]
     assert sum(shuffles) == 1
+
+
+@pytest.fixture(scope="module")
+def harsh_data(harsh_spark, data):
+    """The same feeds, in a session that cannot broadcast even a few keys."""
+    return Dataset(harsh_spark, data.folder)
+
+
+@pytest.fixture
+def harsh_lake(harsh_spark, tmp_path):
+    return Lakehouse(harsh_spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def coarse_filter(monkeypatch):
+    """A Bloom filter of two bits, which lets half of all strangers through at least."""
+    monkeypatch.setattr(screening, "FILTER_WORDS", 1)
+    monkeypatch.setattr(screening, "_BIT_PLACES", (63,))
+
+
+@pytest.fixture
+def reading_shuffles(data, watch_writes):
+    """`shuffles`, for the writes of readings alone."""
+    return watch_writes(lambda rows: "reading_id" in rows.columns and shuffles_of_readings(rows, data.conformed))
+
+
+def test_erasing_and_suppressing_many_subjects_leaves_other_readings_in_place(harsh_lake, source, reading_shuffles):
+    bronze.land_sources(harsh_lake, source, [feeds.READINGS, feeds.CUSTOMERS, feeds.METERS])
+    others = tuples(harsh_lake.read(tables.BRONZE_READINGS).where("meter_id != 'MTR-1'"), "reading_id")
+    erasure.erase_subjects(harsh_lake, harsh_lake.spark.sql("SELECT 'ACC-1' AS account_id, now() AS requested_at"))
+    assert tuples(harsh_lake.read(tables.BRONZE_READINGS), "reading_id") == others
+    bronze.land_sources(harsh_lake, source, [feeds.READINGS])
+    assert tuples(harsh_lake.read(tables.BRONZE_READINGS), "reading_id") == others
+    assert sum(reading_shuffles) == 0
+
+
+def test_strangers_that_pass_the_filter_are_neither_erased_nor_counted(harsh_spark, coarse_filter):
+    rows = harsh_spark.range(200).selectExpr("string(nullif(id % 50, 7)) AS meter_id")
+    keys = harsh_spark.range(4).selectExpr("string(id + 10) AS account_id", "string(nullif(id, 3)) AS meter_id")
+    others = rows.where("meter_id IS NULL OR meter_id NOT IN ('0', '1', '2')")
+    assert_same_rows(subjects.without_subjects(rows, keys, "meter_id"), others)
+    named = rows.selectExpr("1 AS file", "'meter_id' AS key_name", "meter_id AS key")
+    assert tuples(subjects.count_subjects(named, keys, ["file"]), "row_count", "subject_rows") == [(200, 12)]
