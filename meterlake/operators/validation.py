@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.duplicates import collapse_duplicates, deduplicate
 from meterlake.operators.frames import first_match, summarise
 from meterlake.operators.joins import lookup, mark_members, mark_orphans
+from meterlake.operators.screening import certain_strangers, possible_members
 from meterlake.session import materialize
 from meterlake.sizes import fits_broadcast
 
@@ -69,8 +70,19 @@ def unregistered_meters(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def validate_by_exception(readings: DataFrame, unregistered: DataFrame) -> DataFrame:
-    """`validate_readings`, given their `unregistered_meters`. Those can be broadcast when the register cannot."""
-    marked = mark_members(readings, unregistered, "meter_id", "is_orphan", spread="read_timestamp, reading_id")
+    """`validate_readings`, given their `unregistered_meters`. Those can be broadcast when the register cannot.
+
+    If even they are too many, only the readings that may be theirs are shuffled to meet them.
+    """
+
+    def mark(rows: DataFrame) -> DataFrame:
+        return mark_members(rows, unregistered, "meter_id", "is_orphan", spread="read_timestamp, reading_id")
+
+    if _ids_fit_broadcast(unregistered):
+        marked = mark(readings)
+    else:
+        registered = certain_strangers(readings, unregistered, ["meter_id"]).withColumn("is_orphan", F.lit(False))
+        marked = registered.unionByName(mark(possible_members(readings, unregistered, ["meter_id"])))
     marked = marked.withColumn("is_orphan", F.expr("is_orphan OR meter_id IS NULL"))
     return tag_reject_reason(marked, READING_RULES).drop("is_orphan")
 
@@ -80,13 +92,17 @@ def validator(readings: DataFrame, meters: DataFrame) -> Callable[[DataFrame], D
 
     If the register is too large to broadcast, the few meter ids that it lacks take its place.
     """
-    # The join adds a flag to the register, which counts towards its size.
-    if fits_broadcast(meters.selectExpr("meter_id", "true")):
+    if _ids_fit_broadcast(meters):
         return partial(validate_readings, meters=meters)
     unregistered = materialize(unregistered_meters(readings, meters), "unregistered")
     return partial(validate_by_exception, unregistered=unregistered)
 
 
+def _ids_fit_broadcast(meters: DataFrame) -> bool:
+    """The join adds a flag to the ids, which counts towards their size."""
+    return fits_broadcast(meters.selectExpr("meter_id", "true"))
+
+
 def count_outcomes(conformed: DataFrame, meters: DataFrame) -> DataFrame:
     """For each `reject_reason`, null for clean readings, the `row_count` and the `duplicates` they displaced.
 

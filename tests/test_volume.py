@@ -16,7 +16,7 @@ from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.validation import validator
 from meterlake.plans import bronze, erasure, incremental, silver
 from meterlake.plans.redelivery import load_files
-from meterlake.queries import drills, exports, insights
+from meterlake.queries import drills, exports, insights, layers
 from meterlake.sources import bulk, feeds, tables
 from meterlake.sources.deliveries import stream_feed
 from meterlake.streaming.readings import deduplicate_readings, track_daily_consumption
@@ -295,3 +295,9 @@ def test_strangers_that_pass_the_filter_are_neither_erased_nor_counted(harsh_spa
     assert_same_rows(subjects.without_subjects(rows, keys, "meter_id"), others)
     named = rows.selectExpr("1 AS file", "'meter_id' AS key_name", "meter_id AS key")
     assert tuples(subjects.count_subjects(named, keys, ["file"]), "row_count", "subject_rows") == [(200, 12)]
+
+
+def test_many_unregistered_meters_cost_the_silver_build_no_second_shuffle(harsh_data, shuffles):
+    totals = layers.silver_build(harsh_data.spark, harsh_data.folder)
+    assert_same_rows(totals, stated("silver_build", harsh_data.folder))
+    assert sum(shuffles) == 1
