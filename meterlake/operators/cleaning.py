@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import DAY_SECONDS, utc_day
 from meterlake.operators.duplicates import READING_KEY, READING_PRECEDENCE, deduplicate, has_key, with_sort_key
 from meterlake.operators.frames import summarise
-from meterlake.sizes import task_count
+from meterlake.sizes import in_bounded_tasks, task_count
 
 # A day is dealt into lanes of about this many readings, which become its files. A task takes a few lanes.
 LANE_ROWS = 250_000
@@ -60,7 +60,8 @@ def mark_duplicates_by_day(filed: DataFrame, day_rows: int, meter_day_rows: int,
     rows, scatter = filed.selectExpr("*", "false AS is_duplicate"), F.lit(0)
     if meter_day_rows > FLOOD_ROWS:
         is_flooding = _is_flooding(filed)
-        thinned = _mark_later(rows.where(is_flooding).selectExpr("*", "spark_partition_id() AS _origin"), "_origin")
+        flood = rows.where(is_flooding).selectExpr("*", "spark_partition_id() AS _origin")
+        thinned = _mark_later(in_bounded_tasks(flood, "_origin", *READING_KEY), "_origin")
         rows = rows.where(~is_flooding).unionByName(thinned, allowMissingColumns=True)
         is_contender = f"{has_key(READING_KEY)} AND NOT is_duplicate"
         scatter = F.expr(f"IF(_origin IS NOT NULL AND {is_contender}, hash(read_timestamp), _origin)")

@@ -301,3 +301,18 @@ def test_many_unregistered_meters_cost_the_silver_build_no_second_shuffle(harsh_
     totals = layers.silver_build(harsh_data.spark, harsh_data.folder)
     assert_same_rows(totals, stated("silver_build", harsh_data.folder))
     assert sum(shuffles) == 1
+
+
+def test_a_larger_flood_is_thinned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "FLOOD_ROWS", 100)
+    monkeypatch.setattr(sizes, "TASK_ROWS", 20)
+    two_meters = F.expr("string(int(reading_id) % 2)")
+    flood = one_meter_day(spark, "timestamp_seconds(id % 30)").withColumn("meter_id", two_meters)
+    marked = cleaning.mark_duplicates_by_day(flood, 4_000, 2_000)
+    exchanges = [line for line in executed_plan(marked).splitlines() if "Exchange hashpartitioning" in line]
+    assert [", 201), REPARTITION_BY_NUM" in line for line in exchanges] == [True, True]
+    assert tuples(marked, "count(*)", "count_if(NOT is_duplicate)") == [(4_000, 30)]
+
+
+def test_registered_meters_that_pass_the_filter_are_not_quarantined(harsh_spark, odd_dir, coarse_filter):
+    assert_same_rows(layers.silver_quarantine(harsh_spark, odd_dir), stated("silver_quarantine", odd_dir))
