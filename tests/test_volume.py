@@ -15,6 +15,7 @@ from meterlake.operators.conform import MAIN_LAYOUT, conform_schema
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.validation import validator
 from meterlake.plans import bronze, erasure, incremental, silver
+from meterlake.plans.loads import run_full_load
 from meterlake.plans.redelivery import load_files
 from meterlake.queries import drills, exports, insights, layers
 from meterlake.sources import bulk, feeds, tables
@@ -316,3 +317,9 @@ def test_a_larger_flood_is_thinned_by_more_tasks(spark, monkeypatch):
 
 def test_registered_meters_that_pass_the_filter_are_not_quarantined(harsh_spark, odd_dir, coarse_filter):
     assert_same_rows(layers.silver_quarantine(harsh_spark, odd_dir), stated("silver_quarantine", odd_dir))
+
+
+def test_many_unregistered_meters_cost_a_full_load_no_second_shuffle(harsh_lake, source, reading_shuffles):
+    run_full_load(harsh_lake.spark, source, harsh_lake.root)
+    assert tuples(harsh_lake.read(tables.FACT_CONSUMPTION), "sum(reading_count)") == [(20 * 96,)]
+    assert sum(reading_shuffles) == 1
