@@ -21,6 +21,7 @@ from meterlake.operators import star
 from meterlake.operators.cleaning import count_deliveries, deduplicate_by_day, filed_by_day
 from meterlake.operators.duplicates import READING_KEY, collapse_duplicates, has_key, precedence
 from meterlake.operators.frames import days_in, union_all
+from meterlake.operators.screening import certain_strangers, possible_members
 from meterlake.operators.validation import (
     ORPHAN_METER,
     accepted_readings,
@@ -84,29 +85,32 @@ def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
     held_days = {date.fromisoformat(day) for table in stored for day in lake.stored_partitions(table, days)}
     may_contest = F.col("date").isin(sorted(held_days)) & F.expr(has_key(_KEY))
     contenders = arrivals.where(may_contest)
+    holders = possible_members(holders, contenders, _KEY)
     # Densely packed readings can look small enough to broadcast when they are not.
     contests = holders.join(contenders.selectExpr(*_KEY, f"{precedence()} AS offered").hint("merge"), _KEY)
     contests = materialize(contests.selectExpr(*_KEY, "date", "holder", "offered < held AS is_won"), "contests")
 
-    def by_day(joined: DataFrame) -> DataFrame:
-        """Rows lie together by day, unless their join with the contests had to shuffle them."""
-        return joined if fits_broadcast(contests) else joined.hint("rebalance", "date")
+    def without(rows: DataFrame, losers: DataFrame) -> DataFrame:
+        """The rows that did not lose their contest, still together by day. Only likely losers are shuffled."""
+        if fits_broadcast(contests):
+            return rows.join(losers, _KEY, "anti")
+        cleared = possible_members(rows, losers, _KEY).join(losers, _KEY, "anti")
+        return certain_strangers(rows, losers, _KEY).unionByName(cleared.hint("rebalance", "date"))
 
-    unbeaten = contenders.join(contests.where("NOT is_won"), _KEY, "anti")
-    winners = by_day(unbeaten).unionByName(arrivals.where(~may_contest))
+    winners = without(contenders, contests.where("NOT is_won")).unionByName(arrivals.where(~may_contest))
     added = {tables.READINGS: accepted_readings(winners), tables.QUARANTINE: quarantine_rows(winners)}
     displaced = {table: contests.where(f"is_won AND holder = '{table}'") for table in stored}
 
     def upsert(table: Table) -> Change:
         rewritten = days_in(displaced[table])
-        kept = by_day(lake.read_or_empty(table, rewritten).join(displaced[table], _KEY, "anti"))
+        kept = without(lake.read_or_empty(table, rewritten), displaced[table])
         rows = kept.unionByName(added[table].selectExpr(*kept.columns))
         return Change(table, rows, rewritten, arranged=table == tables.READINGS)
 
     def totals() -> list[Change]:
         clean, gone = added[tables.READINGS], displaced[tables.READINGS]
         touched = materialize(clean.select(_METER_DAY).union(gone.select(_METER_DAY)).distinct(), "touched")
-        kept = stored[tables.READINGS].join(touched, _METER_DAY, "semi").join(gone, _KEY, "anti")
+        kept = without(possible_members(stored[tables.READINGS], touched, _METER_DAY), gone)
         return _total_changes(lake, kept.unionByName(clean.selectExpr(*kept.columns)), days_in(touched), touched)
 
     *upserts, derived = concurrently(lake.spark, [*(partial(upsert, table) for table in stored), totals])
@@ -137,7 +141,7 @@ def replay_quarantine(lake: Lakehouse, meters: DataFrame) -> DataFrame:
         held, released = lake.read(tables.QUARANTINE, days), accepted_readings(adopted)
         still_held = quarantine_rows(validate_readings(held.where(is_orphan), meters))
         touched = released.select(_METER_DAY).distinct()
-        clean = lake.read(tables.READINGS, days).join(touched, _METER_DAY, "semi").unionByName(released)
+        clean = possible_members(lake.read(tables.READINGS, days), touched, _METER_DAY).unionByName(released)
         report = adopted.selectExpr("*", "coalesce(reject_reason, 'released') AS outcome")
         lake.commit(
             [
@@ -167,7 +171,10 @@ def _tagged(lake: Lakehouse, filed: DataFrame, meters: DataFrame) -> DataFrame:
 def _total_changes(
     lake: Lakehouse, clean: DataFrame, days: Sequence[date], touched: DataFrame | None = None
 ) -> list[Change]:
-    """Update the stored totals of some days, or of their `touched` meters, whose readings are all in `clean`."""
+    """Update the stored totals of some days, or of their `touched` meters, whose readings are all in `clean`.
+
+    It may hold readings of untouched meters too. Those are left out once they are totals, and far fewer.
+    """
 
     def change(table: Table, rows: DataFrame) -> Change:
         if touched is not None:
@@ -175,6 +182,8 @@ def _total_changes(
         return Change(table, rows, days)
 
     changes, daily = [], star.daily_rollup(clean)
+    if touched is not None:
+        daily = daily.join(touched, _METER_DAY)
     if days and lake.exists(tables.DAILY_CONSUMPTION):
         changes.append(change(tables.DAILY_CONSUMPTION, daily))
     if days and lake.exists(tables.FACT_CONSUMPTION):

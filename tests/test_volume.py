@@ -13,6 +13,7 @@ from meterlake.dataset import Dataset
 from meterlake.operators import cleaning, faults, screening, subjects
 from meterlake.operators.conform import MAIN_LAYOUT, conform_schema
 from meterlake.operators.duplicates import collapse_duplicates
+from meterlake.operators.star import daily_rollup
 from meterlake.operators.validation import validator
 from meterlake.plans import bronze, erasure, incremental, silver
 from meterlake.plans.loads import run_full_load
@@ -323,3 +324,38 @@ def test_many_unregistered_meters_cost_a_full_load_no_second_shuffle(harsh_lake,
     run_full_load(harsh_lake.spark, source, harsh_lake.root)
     assert tuples(harsh_lake.read(tables.FACT_CONSUMPTION), "sum(reading_count)") == [(20 * 96,)]
     assert sum(reading_shuffles) == 1
+
+
+def load_two_late_readings(lake, data):
+    """One displaces the stored reading of its meter and time, and the other loses to it."""
+    first = data.conformed.where("reading_id IN ('RD-1-1', 'RD-2-1')")
+    ids = F.expr("IF(meter_id = 'MTR-1', 'RD-0', 'RD-9')")
+    late = first.withColumns({"reading_id": ids, "consumption_kwh": F.lit(3.0)})
+    incremental.load_deliveries(lake, late.withColumn("batch_date", F.expr("batch_date + 5")), data.meters)
+
+
+def assert_one_reading_was_displaced(lake):
+    stored = lake.read(tables.READINGS)
+    assert stored.count() == 20 * 96
+    assert tuples(stored.where("consumption_kwh = 3"), "reading_id", "meter_id") == [("RD-0", "MTR-1")]
+    assert_same_rows(lake.read(tables.DAILY_CONSUMPTION), daily_rollup(stored))
+
+
+@pytest.fixture
+def totalled_lake(harsh_lake, harsh_data):
+    silver.store_readings(harsh_lake, harsh_data.conformed, harsh_data.meters)
+    incremental.keep_daily_totals(harsh_lake)
+    return harsh_lake
+
+
+def test_late_readings_leave_the_other_readings_of_their_day_in_place(totalled_lake, harsh_data, watch_writes):
+    day = harsh_data.conformed.where("batch_date = '2024-10-01'")
+    shuffles = watch_writes(lambda rows: shuffles_in_write(rows, day))
+    load_two_late_readings(totalled_lake, harsh_data)
+    assert_one_reading_was_displaced(totalled_lake)
+    assert sum(shuffles) == 0
+
+
+def test_stored_readings_that_pass_the_filter_keep_their_place_and_totals(totalled_lake, harsh_data, coarse_filter):
+    load_two_late_readings(totalled_lake, harsh_data)
+    assert_one_reading_was_displaced(totalled_lake)
