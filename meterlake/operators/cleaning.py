@@ -64,7 +64,9 @@ def mark_duplicates_by_day(filed: DataFrame, day_rows: int, meter_day_rows: int,
         thinned = _mark_later(in_bounded_tasks(flood, "_origin", *READING_KEY), "_origin")
         rows = rows.where(~is_flooding).unionByName(thinned, allowMissingColumns=True)
         is_contender = f"{has_key(READING_KEY)} AND NOT is_duplicate"
-        scatter = F.expr(f"IF(_origin IS NOT NULL AND {is_contender}, hash(read_timestamp), _origin)")
+        # Only contenders still have to meet. The other rows of a flood may go to any lane of their day.
+        spread = f"IF({is_contender}, hash(read_timestamp), hash(_origin, read_timestamp, reading_id))"
+        scatter = F.expr(f"IF(_origin IS NULL, NULL, {spread})")
     dealt = _deal(rows, scatter, day_rows, max(day_rows, total_rows))
     return _mark_later(dealt, "date", "_lane").drop("_origin", "_lane")
 

@@ -320,6 +320,22 @@ def test_registered_meters_that_pass_the_filter_are_not_quarantined(harsh_spark,
     assert_same_rows(layers.silver_quarantine(harsh_spark, odd_dir), stated("silver_quarantine", odd_dir))
 
 
+def test_a_flood_from_one_file_is_spread_over_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "FLOOD_ROWS", 100)
+    monkeypatch.setattr(cleaning, "LANE_ROWS", 100)
+    monkeypatch.setattr(sizes, "TASK_ROWS", 200)
+    flood = one_meter_day(spark, "timestamp_seconds(id % 30)").coalesce(1)
+    marked = cleaning.mark_duplicates_by_day(flood, 4_000, 4_000)
+    assert tuples(marked, "count(*)", "count_if(NOT is_duplicate)") == [(4_000, 30)]
+    assert largest_task(marked) <= 1_000
+
+
+def test_many_unregistered_meters_cost_the_clean_readings_no_second_shuffle(harsh_data, shuffles):
+    clean = layers.silver_readings(harsh_data.spark, harsh_data.folder)
+    assert_same_rows(clean, stated("silver_readings", harsh_data.folder))
+    assert sum(shuffles) == 1
+
+
 def test_many_unregistered_meters_cost_a_full_load_no_second_shuffle(harsh_lake, source, reading_shuffles):
     run_full_load(harsh_lake.spark, source, harsh_lake.root)
     assert tuples(harsh_lake.read(tables.FACT_CONSUMPTION), "sum(reading_count)") == [(20 * 96,)]
