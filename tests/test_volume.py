@@ -375,3 +375,9 @@ def test_late_readings_leave_the_other_readings_of_their_day_in_place(totalled_l
 def test_stored_readings_that_pass_the_filter_keep_their_place_and_totals(totalled_lake, harsh_data, coarse_filter):
     load_two_late_readings(totalled_lake, harsh_data)
     assert_one_reading_was_displaced(totalled_lake)
+
+
+def test_many_unregistered_meters_cost_dropping_readings_no_second_shuffle(harsh_data, shuffles):
+    ledger = drills.inject_gaps(harsh_data.spark, harsh_data.folder)
+    assert tuples(ledger, "count(*)", "count_if(is_dropped)") == [(1_920, 19)]
+    assert sum(shuffles) == 1
