@@ -381,3 +381,8 @@ def test_many_unregistered_meters_cost_dropping_readings_no_second_shuffle(harsh
     ledger = drills.inject_gaps(harsh_data.spark, harsh_data.folder)
     assert tuples(ledger, "count(*)", "count_if(is_dropped)") == [(1_920, 19)]
     assert sum(shuffles) == 1
+
+
+def test_many_unregistered_meters_cost_the_search_for_spikes_no_third_shuffle(harsh_data, shuffles):
+    spikes = insights.reading_spikes(harsh_data.spark, harsh_data.folder)
+    assert sum(shuffles) + shuffles_of_readings(spikes, harsh_data.conformed) == 2
