@@ -386,3 +386,9 @@ def test_many_unregistered_meters_cost_dropping_readings_no_second_shuffle(harsh
 def test_many_unregistered_meters_cost_the_search_for_spikes_no_third_shuffle(harsh_data, shuffles):
     spikes = insights.reading_spikes(harsh_data.spark, harsh_data.folder)
     assert sum(shuffles) + shuffles_of_readings(spikes, harsh_data.conformed) == 2
+
+
+def test_many_unregistered_meters_cost_copying_readings_no_second_shuffle(harsh_data, shuffles):
+    copied = drills.inject_duplicates(harsh_data.spark, harsh_data.folder)
+    assert tuples(copied, "count(*)", "sum(copies)") == [(1_920, 1_927)]
+    assert sum(shuffles) == 1
