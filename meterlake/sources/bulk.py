@@ -16,25 +16,38 @@ from meterlake.sizes import max_task_bytes
 SPLIT_BYTES = 16 * 2**20
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
+# A task fills this many folders side by side before it falls back on sorting the rest of its rows by folder.
+OPEN_FILES = 32
+
+# A planned write would drop its sort when it is planned, and fail if the limit were put back before it ran.
+# So planning is turned off first and on again last.
+_UNSORTED_WRITES = {
+    "spark.sql.optimizer.plannedWrite.enabled": False,
+    "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES,
+}
+
 # Version 2 stores an id as its difference from the one before.
 _DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _lock = Lock()
 _open_blocks: Counter[JavaObject] = Counter()
-_own_setting: dict[JavaObject, str] = {}
+_own_settings: dict[JavaObject, dict[str, str]] = {}
 
 
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a task can sort what it reads of files without spilling.
+    """Within the block, a task can sort what it reads of files without spilling, and need not sort to write folders.
 
-    Only a session's setting decides that. Writes run side by side, so the last block to end puts it back.
+    The latter keeps it small even on a file that cannot be split, such as a day's CSV. Only a session's
+    settings decide both. Writes run side by side, so the last block to end puts them back.
     """
     session = spark._jsparkSession
     with _lock:
         if not _open_blocks[session]:
-            _own_setting[session] = spark.conf.get(SPLIT_SETTING)
-            spark.conf.set(SPLIT_SETTING, min(SPLIT_BYTES, max_task_bytes(spark)))
+            settings = {SPLIT_SETTING: min(SPLIT_BYTES, max_task_bytes(spark)), **_UNSORTED_WRITES}
+            _own_settings[session] = {name: spark.conf.get(name) for name in settings}
+            for name, value in settings.items():
+                spark.conf.set(name, value)
         _open_blocks[session] += 1
     try:
         yield
@@ -43,7 +56,8 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
             _open_blocks[session] -= 1
             if not _open_blocks[session]:
                 del _open_blocks[session]
-                spark.conf.set(SPLIT_SETTING, _own_setting.pop(session))
+                for name, value in reversed(_own_settings.pop(session).items()):
+                    spark.conf.set(name, value)
 
 
 def write_bulk(

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +22,7 @@ from meterlake.plans.redelivery import load_files
 from meterlake.queries import drills, exports, insights, layers
 from meterlake.sources import bulk, feeds, tables
 from meterlake.sources.deliveries import stream_feed
+from meterlake.sources.lakehouse import Change
 from meterlake.streaming.readings import deduplicate_readings, track_daily_consumption
 from tests import made_up
 from tests.compare import assert_same_rows, executed_plan, stated, tuples
@@ -392,3 +394,30 @@ def test_many_unregistered_meters_cost_copying_readings_no_second_shuffle(harsh_
     copied = drills.inject_duplicates(harsh_data.spark, harsh_data.folder)
     assert tuples(copied, "count(*)", "sum(copies)") == [(1_920, 1_927)]
     assert sum(shuffles) == 1
+
+
+def test_landing_writes_a_delivery_while_it_is_still_being_read(lake):
+    root, count = Path(lake.root), 200_000
+
+    @F.udf("string")
+    def reading_id(number):
+        if number < count - 1:
+            return f"RD-{number:040}"
+        deadline = monotonic() + 10
+        while not any(root.rglob("*.parquet")) and monotonic() < deadline:
+            sleep(0.1)
+        return "RD-streamed" if any(root.rglob("*.parquet")) else "RD-held"
+
+    table = tables.BRONZE_READINGS
+    blanks = {name: F.lit(None).cast(kind) for name, kind in table.types.items()}
+    own = {"reading_id": reading_id("id"), "batch_date": F.expr("DATE '2024-10-01' + int(id % 2)")}
+    lake.commit([Change(table, lake.spark.range(count, numPartitions=1).withColumns(blanks | own), arranged=True)])
+    assert tuples(lake.read(table), "count(*)", "count_if(reading_id = 'RD-streamed')") == [(count, 1)]
+
+
+def test_a_task_with_more_folders_than_open_files_writes_every_row(spark, tmp_path):
+    rows = spark.range(500, numPartitions=1).selectExpr("id", f"int(id % {bulk.OPEN_FILES + 5}) AS day")
+    before = [spark.conf.get(name) for name in bulk._UNSORTED_WRITES]
+    bulk.write_bulk(rows, str(tmp_path / "rows"), folders="day")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rows")), rows)
+    assert [spark.conf.get(name) for name in bulk._UNSORTED_WRITES] == before
