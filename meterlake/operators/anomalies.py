@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions.times import slot_of_day
 from meterlake.operators.duplicates import with_sort_key
+from meterlake.operators.frames import summarise
 from meterlake.sizes import in_bounded_tasks
 
 # Below these spreads a meter is too steady for a score to mean anything.
@@ -15,6 +17,9 @@ MIN_MEDIAN_DEVIATION = 0.00001
 # The median absolute deviation of a standard normal distribution.
 NORMAL_MEDIAN_DEVIATION = 0.6745
 
+# The readings of a meter with more than this many are shared between tasks.
+BUSY_METER_ROWS = 100_000
+
 
 def daily_anomalies(daily: DataFrame, lookback_days: int = 14, min_days: int = 7, threshold: float = 3.0) -> DataFrame:
     """Meter-days more than `threshold` standard deviations from the meter's preceding days."""
@@ -40,9 +45,8 @@ def reading_spikes(readings: DataFrame, min_readings: int = 7, threshold: float
     Readings are unique per meter and second, so even the busiest meter is split into 48 groups of at
     most 1,800 rows per day of history. They are counted first, and should come from storage.
     """
-    group = ["meter_id", "slot"]
-    slotted = with_sort_key(in_bounded_tasks(readings.withColumn("slot", slot_of_day("read_timestamp")), *group), group)
-    alike = "OVER (PARTITION BY _sort_key, meter_id, slot)"
+    slotted = with_sort_key(_by_meter(readings).withColumn("slot", slot_of_day("read_timestamp")), ["meter_id", "slot"])
+    alike = "OVER (PARTITION BY _sort_key, meter_id, _lane, slot)"
     return (
         slotted.selectExpr("*", f"count(*) {alike} AS peers", f"percentile(consumption_kwh, 0.5) {alike} AS median_kwh")
         .where(f"peers >= {min_readings}")
@@ -59,3 +63,15 @@ def reading_spikes(readings: DataFrame, min_readings: int = 7, threshold: float
         )
         .where(f"mad_kwh >= {MIN_MEDIAN_DEVIATION} AND score > {threshold}")
     )
+
+
+def _by_meter(readings: DataFrame) -> DataFrame:
+    """Shuffle by meter and `_lane`. Only a busy meter, of which there can be few, has a lane per half hour of the day.
+
+    The readings of the others stay next to each other, and so compress far better than if they were scattered.
+    """
+    meters = summarise(readings, ["meter_id"], readings="count(*)").dropna()
+    busiest = [row.meter_id for row in meters.where(f"readings > {BUSY_METER_ROWS}").collect()]
+    is_busy = F.col("meter_id").isNull() | F.col("meter_id").isin(busiest)
+    laned = readings.withColumn("_lane", F.when(is_busy, slot_of_day("read_timestamp")))
+    return in_bounded_tasks(laned, "meter_id", "_lane")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake import Lakehouse, sizes
 from meterlake.dataset import Dataset
-from meterlake.operators import cleaning, faults, screening, subjects
+from meterlake.operators import anomalies, cleaning, faults, screening, subjects
 from meterlake.operators.conform import MAIN_LAYOUT, conform_schema
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.star import daily_rollup
@@ -421,3 +421,26 @@ def test_a_task_with_more_folders_than_open_files_writes_every_row(spark, tmp_pa
     bulk.write_bulk(rows, str(tmp_path / "rows"), folders="day")
     assert_same_rows(spark.read.parquet(str(tmp_path / "rows")), rows)
     assert [spark.conf.get(name) for name in bulk._UNSORTED_WRITES] == before
+
+
+def test_only_a_busy_meter_is_scattered_in_the_search_for_spikes(spark, monkeypatch):
+    readings = spark.range(3 * 9 * 48).selectExpr(
+        "string(id) AS reading_id",
+        "IF(id < 9 * 48, 'quiet', 'busy') AS meter_id",
+        "timestamp_seconds(id * 1800) AS read_timestamp",
+        "double(IF(id DIV 48 % 9 = 0, 100, id DIV 48 % 9)) AS consumption_kwh",
+        "false AS is_implausible",
+    )
+
+    def tasks(spikes, meter):
+        placed = spikes.select("meter_id", F.spark_partition_id().alias("task")).collect()
+        return len({row.task for row in placed if row.meter_id == meter})
+
+    monkeypatch.setattr(sizes, "TASK_ROWS", 200)
+    whole = anomalies.reading_spikes(readings)
+    assert (tasks(whole, "quiet"), tasks(whole, "busy")) == (1, 1)
+    monkeypatch.setattr(anomalies, "BUSY_METER_ROWS", 9 * 48)
+    shared = anomalies.reading_spikes(readings)
+    assert tasks(shared, "quiet") == 1 < tasks(shared, "busy")
+    assert shared.count() == 3 * 48
+    assert_same_rows(shared, whole)
