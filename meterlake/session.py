@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import MeterlakeError
-from meterlake.sources.bulk import write_bulk
+from meterlake.sources.bulk import unplanned_writes, write_bulk
 from meterlake.sources.folders import Folders
 
 T = TypeVar("T")
@@ -101,6 +101,6 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
     All of them end before the first failure is raised.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with unplanned_writes(spark), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from py4j.java_gateway import JavaObject
@@ -19,45 +19,56 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # A task fills this many folders side by side before it falls back on sorting the rest of its rows by folder.
 OPEN_FILES = 32
 
+_UNPLANNED_WRITES = {"spark.sql.optimizer.plannedWrite.enabled": False}
+
 # A planned write would drop its sort when it is planned, and fail if the limit were put back before it ran.
 # So planning is turned off first and on again last.
-_UNSORTED_WRITES = {
-    "spark.sql.optimizer.plannedWrite.enabled": False,
-    "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES,
-}
+_UNSORTED_WRITES = {**_UNPLANNED_WRITES, "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}
 
 # Version 2 stores an id as its difference from the one before.
 _DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _lock = Lock()
-_open_blocks: Counter[JavaObject] = Counter()
-_own_settings: dict[JavaObject, dict[str, str]] = {}
+_open_blocks: Counter[tuple[JavaObject, str]] = Counter()
+_own_settings: dict[tuple[JavaObject, str], str] = {}
 
 
-@contextmanager
-def small_splits(spark: SparkSession) -> Iterator[None]:
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a task can sort what it reads of files without spilling, and need not sort to write folders.
 
     The latter keeps it small even on a file that cannot be split, such as a day's CSV. Only a session's
     settings decide both. Writes run side by side, so the last block to end puts them back.
     """
+    return _hold_settings(spark, {SPLIT_SETTING: min(SPLIT_BYTES, max_task_bytes(spark)), **_UNSORTED_WRITES})
+
+
+def unplanned_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, `small_splits` may begin in one thread while another starts a write.
+
+    Spark fails a write if planning is turned off while it is being planned, so it stays off throughout.
+    """
+    return _hold_settings(spark, _UNPLANNED_WRITES)
+
+
+@contextmanager
+def _hold_settings(spark: SparkSession, settings: dict[str, int | bool]) -> Iterator[None]:
+    """Change a session's settings. Each is put back when the last block that holds it ends."""
     session = spark._jsparkSession
     with _lock:
-        if not _open_blocks[session]:
-            settings = {SPLIT_SETTING: min(SPLIT_BYTES, max_task_bytes(spark)), **_UNSORTED_WRITES}
-            _own_settings[session] = {name: spark.conf.get(name) for name in settings}
-            for name, value in settings.items():
+        for name, value in settings.items():
+            if not _open_blocks[session, name]:
+                _own_settings[session, name] = spark.conf.get(name)
                 spark.conf.set(name, value)
-        _open_blocks[session] += 1
+            _open_blocks[session, name] += 1
     try:
         yield
     finally:
         with _lock:
-            _open_blocks[session] -= 1
-            if not _open_blocks[session]:
-                del _open_blocks[session]
-                for name, value in reversed(_own_settings.pop(session).items()):
-                    spark.conf.set(name, value)
+            for name in reversed(settings):
+                _open_blocks[session, name] -= 1
+                if not _open_blocks[session, name]:
+                    del _open_blocks[session, name]
+                    spark.conf.set(name, _own_settings.pop((session, name)))
 
 
 def write_bulk(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.plans.suppression import suppress
 from meterlake.session import scratch_scope
+from meterlake.sources.bulk import unplanned_writes
 from meterlake.sources.lakehouse import Change, Lakehouse
 from meterlake.sources.tables import STREAM_BATCH, Table, stream_receipts
 
@@ -36,7 +37,8 @@ def start_stream(
         label = f"{query_id}-{batch_id}"
         if not lake.stored_partitions(receipts, [label]):
             receipt = lake.spark.sql("SELECT now() AS applied_at, :label AS batch", {"label": label})
-            with scratch_scope(lake.spark):
+            # A batch has a session of its own, whose writes also run side by side.
+            with scratch_scope(lake.spark), unplanned_writes(batch.sparkSession):
                 lake.commit([*plan_batch(batch, batch_id), Change(receipts, receipt, (), arranged=True)])
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
