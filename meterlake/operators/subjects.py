@@ -40,13 +40,12 @@ def without_subjects(rows: DataFrame, keys: DataFrame, key: str, together_by: st
     Rows are checked where they lie. If the keys are too many to broadcast, only those that may be a
     subject's are shuffled, and the few of them that are not are gathered by the column `together_by`.
     """
-
-    def others(checked: DataFrame) -> DataFrame:
-        return mark_subjects(checked, keys, key).where("NOT is_subject").drop("is_subject")
-
-    if fits_broadcast(keys):
-        return others(rows)
-    cleared = others(possible_members(rows, keys, [key])).hint("rebalance", *filter(None, [together_by]))
+    ids = keys.select(key)
+    if fits_broadcast(ids):
+        # Repeated ids do not harm an anti join, so they need no shuffle to make them distinct.
+        return lookup(rows, ids, key, spread=None, how="anti")
+    marked = mark_subjects(possible_members(rows, keys, [key]), keys, key)
+    cleared = marked.where("NOT is_subject").drop("is_subject").hint("rebalance", *filter(None, [together_by]))
     return certain_strangers(rows, keys, [key]).unionByName(cleared)
 
 

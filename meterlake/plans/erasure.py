@@ -24,6 +24,9 @@ from meterlake.sources.tables import Table
 
 _TABLE = ["layer", "table_name"]
 
+# Some partitions of each of some tables. None stands for the whole of a table that has no partitions.
+_Partitions = dict[Table, list | None]
+
 
 def store_subject_keys(lake: Lakehouse, requests: DataFrame, customers: DataFrame, meters: DataFrame) -> DataFrame:
     """Add the requested accounts and their meters to the stored keys, and return all of those.
@@ -63,8 +66,8 @@ def erase_subjects(lake: Lakehouse, requests: DataFrame, *, recount: bool = True
     Copies that stopped jobs left behind are then rewritten without the subjects too. One that cannot be
     read fails the job by name, because nothing shows that it is clear.
 
-    Last, storage is counted again and must match the audit. A caller that verifies next saves that pass by
-    turning `recount` off and giving the audit to `verify_erasure`, whose search yields the same counts.
+    Last, what was rewritten is counted again, and storage must match the audit. A caller that verifies next
+    saves that pass by turning `recount` off and giving the audit to `verify_erasure`, which counts every file.
     """
     erasure_ids = [f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"]
     if lake.recover(tables.ERASURE_AUDIT):
@@ -72,9 +75,10 @@ def erase_subjects(lake: Lakehouse, requests: DataFrame, *, recount: bool = True
     lake.recover(*tables.ALL_TABLES)
 
     keys = store_subject_keys(lake, requests, lake.read(tables.BRONZE_CUSTOMERS), lake.read(tables.BRONZE_METERS))
-    personal = personal_tables(lake)
+    personal = lake.read_all(personal_tables(lake))
     with scratch_scope(lake.spark):
-        before = materialize(_count_by_partition(lake, personal, keys), "erasure-counts")
+        before = materialize(_count_by_partition(personal, keys), "erasure-counts")
+        affected = _affected_partitions(personal, before)
         entries = _per_table(
             before,
             [(table.layer, table.name) for table in personal],
@@ -83,19 +87,19 @@ def erase_subjects(lake: Lakehouse, requests: DataFrame, *, recount: bool = True
             rows_after="sum(row_count - subject_rows)",
         )
         logged = Change(tables.ERASURE_AUDIT, entries.withColumn("erasure_id", F.lit(erasure_ids[0])), ())
-        lake.commit([*_removals(lake, personal, keys, before), logged])
+        lake.commit([*_removals(personal, affected, keys), logged])
         _erase_from_leftovers(lake, keys)
 
-    rows_after = "max_by(rows_after, erasure_id)"
-    audit = summarise(
-        lake.read(tables.ERASURE_AUDIT, erasure_ids),
-        _TABLE,
-        rows_before=f"sum(rows_removed) + {rows_after}",
-        rows_removed="sum(rows_removed)",
-        rows_after=rows_after,
-    )
-    if recount:
-        _check_audit(audit, _count_by_partition(lake, personal, keys))
+        rows_after = "max_by(rows_after, erasure_id)"
+        audit = summarise(
+            lake.read(tables.ERASURE_AUDIT, erasure_ids),
+            _TABLE,
+            rows_before=f"sum(rows_removed) + {rows_after}",
+            rows_removed="sum(rows_removed)",
+            rows_after=rows_after,
+        )
+        if recount:
+            _check_audit(audit, _counts_after(lake, affected, keys, before))
     return audit
 
 
@@ -124,14 +128,28 @@ def verify_erasure(lake: Lakehouse, source: str | None = None, audit: DataFrame
     return totals.selectExpr("*", "subject_rows = 0 AS is_clear")
 
 
-def _removals(lake: Lakehouse, personal: list[Table], keys: DataFrame, counts: DataFrame) -> Iterator[Change]:
-    """For each table that holds a subject, the other rows of the partitions that do."""
-    affected = counts.where("subject_rows > 0").collect()
+def _affected_partitions(personal: Iterable[Table], counts: DataFrame) -> _Partitions:
+    """The tables that hold a subject, and the partitions of each that do."""
+    holding, affected = counts.where("subject_rows > 0").collect(), {}
     for table in personal:
-        if found := [row for row in affected if (row.layer, row.table_name) == (table.layer, table.name)]:
-            partitions = [row[table.partition_by] for row in found] if table.partition_by else None
-            kept = without_subjects(lake.read(table, partitions), keys, table.subject_key, table.partition_by)
-            yield Change(table, kept, partitions, arranged=True)
+        if found := [row for row in holding if (row.layer, row.table_name) == (table.layer, table.name)]:
+            affected[table] = [row[table.partition_by] for row in found] if table.partition_by else None
+    return affected
+
+
+def _within(stored: dict[Table, DataFrame], wanted: _Partitions) -> dict[Table, DataFrame]:
+    """The rows of some partitions. Spark picks their files from the listing that it already has."""
+    return {
+        table: stored[table].where(F.col(table.partition_by).isin(partitions)) if table.partition_by else stored[table]
+        for table, partitions in wanted.items()
+    }
+
+
+def _removals(personal: dict[Table, DataFrame], affected: _Partitions, keys: DataFrame) -> Iterator[Change]:
+    """For each table that holds a subject, the other rows of the partitions that do."""
+    for table, rows in _within(personal, affected).items():
+        kept = without_subjects(rows, keys, table.subject_key, table.partition_by)
+        yield Change(table, kept, affected[table], arranged=True)
 
 
 def _keys_of(rows: DataFrame, layer: str, table: Table, *columns: str) -> DataFrame:
@@ -140,16 +158,21 @@ def _keys_of(rows: DataFrame, layer: str, table: Table, *columns: str) -> DataFr
     return rows.selectExpr(*names, f"{table.subject_key} AS key", *columns)
 
 
-def _count_by_partition(lake: Lakehouse, personal: list[Table], keys: DataFrame) -> DataFrame:
+def _count_by_partition(stored: dict[Table, DataFrame], keys: DataFrame) -> DataFrame:
     """Rows and subjects' rows per partition of all tables, in one pass over their key columns."""
-    scans = [
-        _keys_of(rows, table.layer, table, *filter(None, [table.partition_by]))
-        for table, rows in lake.read_all(personal).items()
-    ]
-    partition_columns = sorted({table.partition_by for table in personal} - {None})
+    scans = [_keys_of(rows, table.layer, table, *filter(None, [table.partition_by])) for table, rows in stored.items()]
+    partition_columns = sorted({table.partition_by for table in stored} - {None})
     return count_subjects(union_all(scans, fill_missing=True), keys, [*_TABLE, *partition_columns])
 
 
+def _counts_after(lake: Lakehouse, rewritten: _Partitions, keys: DataFrame, before: DataFrame) -> DataFrame:
+    """Count the rewritten partitions in storage. Nothing has written to the others since they were counted `before`."""
+    counts = [before.where("subject_rows = 0")]
+    if rewritten:
+        counts.append(_count_by_partition(_within(lake.read_all(list(rewritten)), rewritten), keys))
+    return union_all(counts, fill_missing=True)
+
+
 def _per_table(rows: DataFrame, names: Iterable[tuple[str, str]], **measures: str) -> DataFrame:
     """SQL aggregates per table, which are 0 for a table without rows."""
     return labels(rows.sparkSession, _TABLE, names).join(summarise(rows, _TABLE, **measures), _TABLE, "left").fillna(0)
