@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators import star
-from meterlake.operators.cleaning import count_deliveries, deduplicate_by_day, filed_by_day
+from meterlake.operators.cleaning import count_by_meter, count_deliveries, deduplicate_by_day, filed_by_day
 from meterlake.operators.duplicates import READING_KEY, collapse_duplicates, has_key, precedence
 from meterlake.operators.frames import days_in, union_all
 from meterlake.operators.screening import certain_strangers, possible_members
@@ -59,23 +59,36 @@ def load_deliveries(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
         )
         arrivals = conformed.where(reduce(or_, wanted))
         with scratch_scope(lake.spark):
-            lake.commit([*merge_readings(lake, arrivals, meters), delivery_receipt(arrivals)])
+            counts = count_arrivals(filed_by_day(arrivals))
+            lake.commit([*merge_readings(lake, arrivals, meters, counts), delivery_receipt(arrivals, counts)])
     return new
 
 
-def delivery_receipt(conformed: DataFrame) -> Change:
+def count_arrivals(filed: DataFrame) -> DataFrame:
+    """The readings' `count_by_meter`, in scratch space.
+
+    Their receipt, their days, their unregistered meters and the size of their shuffle all follow from it.
+    """
+    return materialize(count_by_meter(filed), "counts")
+
+
+def delivery_receipt(conformed: DataFrame, counts: DataFrame | None = None) -> Change:
     """Record the deliveries of some readings, and the days that each holds."""
-    return Change(tables.LOADED_DELIVERIES, count_deliveries(filed_by_day(conformed)), ())
+    return Change(tables.LOADED_DELIVERIES, count_deliveries(filed_by_day(conformed), counts), ())
 
 
-def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) -> list[Change]:
+def merge_readings(
+    lake: Lakehouse, conformed: DataFrame, meters: DataFrame, counts: DataFrame | None = None
+) -> list[Change]:
     """The changes that upsert readings into the clean and quarantine tables and what is made from them.
 
     A new row that wins its key replaces the stored one, in whichever of the two tables that is. The
-    changes use scratch space, so commit them in the same scope.
+    changes use scratch space, so commit them in the same scope. `counts` from `count_arrivals` save a pass.
     """
-    arrivals = _tagged(lake, filed_by_day(conformed), meters)
-    days = days_in(arrivals)
+    filed = filed_by_day(conformed)
+    counts = count_arrivals(filed) if counts is None else counts
+    arrivals = _tagged(lake, filed, meters, counts)
+    days = days_in(suppress(lake, tables.READINGS, counts))
     stored = {table: lake.read_or_empty(table, days) for table in (tables.READINGS, tables.QUARANTINE)}
     holders = union_all(
         rows.selectExpr(*_KEY, "date", f"{precedence()} AS held", f"'{table}' AS holder")
@@ -83,7 +96,8 @@ def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
     )
     # Only a day with stored rows has contests. Rows without a key have none, and would all meet in one task.
     held_days = {date.fromisoformat(day) for table in stored for day in lake.stored_partitions(table, days)}
-    may_contest = F.col("date").isin(sorted(held_days)) & F.expr(has_key(_KEY))
+    on_held_day = F.col("date").isin(sorted(held_days))
+    may_contest = on_held_day & F.expr(has_key(_KEY))
     contenders = arrivals.where(may_contest)
     holders = possible_members(holders, contenders, _KEY)
     # Densely packed readings can look small enough to broadcast when they are not.
@@ -108,10 +122,14 @@ def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
         return Change(table, rows, rewritten, arranged=table == tables.READINGS)
 
     def totals() -> list[Change]:
+        """The pass that finds the touched meter-days also totals the new rows, which is all that a new day has."""
         clean, gone = added[tables.READINGS], displaced[tables.READINGS]
-        touched = materialize(clean.select(_METER_DAY).union(gone.select(_METER_DAY)).distinct(), "touched")
+        reduced = gone.select(_METER_DAY).distinct()
+        changed = materialize(star.daily_rollup(clean).join(reduced, _METER_DAY, "full"), "touched")
+        touched = changed.select(_METER_DAY)
         kept = without(possible_members(stored[tables.READINGS], touched, _METER_DAY), gone)
-        return _total_changes(lake, kept.unionByName(clean.selectExpr(*kept.columns)), days_in(touched), touched)
+        revised = _touched_totals(kept.unionByName(clean.where(on_held_day).selectExpr(*kept.columns)), touched)
+        return _total_changes(lake, revised.unionByName(changed.where(~on_held_day)), days_in(touched), touched)
 
     *upserts, derived = concurrently(lake.spark, [*(partial(upsert, table) for table in stored), totals])
     return [*upserts, *derived]
@@ -119,10 +137,14 @@ def merge_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
 
 def rebuild_days(lake: Lakehouse, conformed: DataFrame, meters: DataFrame, days: Sequence[date]) -> list[Change]:
     """The changes that make some days anew from `conformed`, which must hold all their delivered readings."""
-    tagged = _tagged(lake, filed_by_day(conformed).where(F.col("date").isin(days)), meters)
+    filed = filed_by_day(conformed).where(F.col("date").isin(days))
+    tagged = _tagged(lake, filed, meters, count_arrivals(filed))
     clean = accepted_readings(tagged)
-    readings = [Change(tables.READINGS, clean, days), Change(tables.QUARANTINE, quarantine_rows(tagged), days)]
-    return readings + _total_changes(lake, clean, days)
+    return [
+        Change(tables.READINGS, clean, days, arranged=True),
+        Change(tables.QUARANTINE, quarantine_rows(tagged), days),
+        *_total_changes(lake, star.daily_rollup(clean), days),
+    ]
 
 
 def replay_quarantine(lake: Lakehouse, meters: DataFrame) -> DataFrame:
@@ -148,7 +170,7 @@ def replay_quarantine(lake: Lakehouse, meters: DataFrame) -> DataFrame:
                 Change(tables.READINGS, released, ()),
                 Change(tables.QUARANTINE, held.where(f"NOT {is_orphan}").unionByName(still_held), days),
                 Change(tables.ADOPTED_READINGS, report),
-                *_total_changes(lake, clean, days, touched),
+                *_total_changes(lake, _touched_totals(clean, touched), days, touched),
             ]
         )
     return lake.read(tables.ADOPTED_READINGS)
@@ -161,29 +183,33 @@ def keep_daily_totals(lake: Lakehouse) -> None:
         lake.commit([Change(tables.DAILY_CONSUMPTION, star.daily_rollup(lake.read_or_empty(tables.READINGS)))])
 
 
-def _tagged(lake: Lakehouse, filed: DataFrame, meters: DataFrame) -> DataFrame:
+def _tagged(lake: Lakehouse, filed: DataFrame, meters: DataFrame, counts: DataFrame) -> DataFrame:
     """Deduplicated readings by day, with their `reject_reason`. A bad survivor displaces a good duplicate."""
     allowed = suppress(lake, tables.READINGS, filed.drop("batch_date", "feed"))
-    validate = validator(filed, meters)
-    return materialize_bulk(deduplicate_by_day(validate(allowed), collapse_duplicates), "tagged")
+    validate = validator(counts, meters)
+    survivors = deduplicate_by_day(validate(allowed), collapse_duplicates, suppress(lake, tables.READINGS, counts))
+    return materialize_bulk(survivors, "tagged", split_by="reject_reason")
 
 
-def _total_changes(
-    lake: Lakehouse, clean: DataFrame, days: Sequence[date], touched: DataFrame | None = None
-) -> list[Change]:
-    """Update the stored totals of some days, or of their `touched` meters, whose readings are all in `clean`.
+def _touched_totals(clean: DataFrame, touched: DataFrame) -> DataFrame:
+    """The totals of the `touched` meter-days, whose readings are all in `clean`.
 
     It may hold readings of untouched meters too. Those are left out once they are totals, and far fewer.
     """
+    return star.daily_rollup(clean).join(touched, _METER_DAY)
+
+
+def _total_changes(
+    lake: Lakehouse, daily: DataFrame, days: Sequence[date], touched: DataFrame | None = None
+) -> list[Change]:
+    """Replace the stored totals of some days, or of their `touched` meters, with `daily`."""
 
     def change(table: Table, rows: DataFrame) -> Change:
         if touched is not None:
             rows = rows.unionByName(lake.read(table, days).join(touched, _METER_DAY, "anti"))
         return Change(table, rows, days)
 
-    changes, daily = [], star.daily_rollup(clean)
-    if touched is not None:
-        daily = daily.join(touched, _METER_DAY)
+    changes = []
     if days and lake.exists(tables.DAILY_CONSUMPTION):
         changes.append(change(tables.DAILY_CONSUMPTION, daily))
     if days and lake.exists(tables.FACT_CONSUMPTION):
@@ -191,6 +217,6 @@ def _total_changes(
         changes.append(change(tables.FACT_CONSUMPTION, facts))
         calendar = lake.read_or_empty(tables.DIM_DATE).select("date")
         if not set(days) <= set(days_in(calendar)):
-            widened = star.dim_date(calendar.union(clean.select("date")), CALENDAR_START, CALENDAR_END)
+            widened = star.dim_date(calendar.union(daily.select("date")), CALENDAR_START, CALENDAR_END)
             changes.append(Change(tables.DIM_DATE, widened))
     return changes

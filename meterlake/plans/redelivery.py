@@ -19,27 +19,33 @@ from meterlake.operators.cleaning import filed_by_day
 from meterlake.operators.conform import DRIFT_LAYOUT, MAIN_LAYOUT, conform_schema
 from meterlake.operators.frames import days_in, labels, union_all
 from meterlake.plans.bronze import file_receipts, landed_rows
-from meterlake.plans.incremental import MAINTAINED, delivery_receipt, merge_readings, rebuild_days
-from meterlake.session import materialize_bulk, scratch_scope
+from meterlake.plans.incremental import MAINTAINED, count_arrivals, delivery_receipt, merge_readings, rebuild_days
+from meterlake.session import scratch_scope
 from meterlake.sources import feeds
 from meterlake.sources.deliveries import delivered_files, delivery_day, name_in_feed, recorded_name_in_feed
 from meterlake.sources.feeds import Feed
 from meterlake.sources.folders import File
-from meterlake.sources.lakehouse import Change, Lakehouse
+from meterlake.sources.lakehouse import Change, Lakehouse, Stage
 from meterlake.sources.tables import LOADED_DELIVERIES, LOADED_FILES, landing_table
 
 LAYOUTS = {feeds.READINGS: MAIN_LAYOUT, feeds.READINGS_DRIFT: DRIFT_LAYOUT}
 
 
 def load_files(lake: Lakehouse, source: str, meters: DataFrame) -> list[str]:
-    """Land and merge the new and changed reading files, in one commit, and return their paths."""
-    lake.recover(*MAINTAINED, *LOADED_FILES.values())
-    with scratch_scope(lake.spark):
-        now = datetime.now(UTC)
-        arrivals = [_Arrival.find(lake, source, feed, now) for feed in LAYOUTS]
-        if paths := sorted(file.path for arrival in arrivals for file in arrival.files):
-            landings = [change for arrival in arrivals for change in arrival.changes()]
-            lake.commit([*landings, *_reading_changes(lake, arrivals, meters)])
+    """Land and merge the new and changed reading files, in one commit, and return their paths.
+
+    The files are parsed straight into the staged bronze tables, from which the merge reads them.
+    """
+    lake.recover(*MAINTAINED, *LOADED_FILES.values(), *map(landing_table, LAYOUTS))
+    now = datetime.now(UTC)
+    arrivals = [_Arrival.find(lake, source, feed, now) for feed in LAYOUTS]
+    if paths := sorted(file.path for arrival in arrivals for file in arrival.files):
+        with scratch_scope(lake.spark), lake.transaction() as stage:
+            stage.add(*(change for arrival in arrivals for change in arrival.changes()))
+            stage.add(*_reading_changes(lake, stage, arrivals, meters))
+            # This comes last, because the merge takes every staged bronze row for new.
+            for arrival in arrivals:
+                arrival.keep_other_files(stage)
     return paths
 
 
@@ -78,7 +84,7 @@ class _Arrival:
         if overwritten := sorted(changed & {name for name, *_ in loaded}):
             urls = [[quote(file.path, "/:=")] for name, file in named if name in overwritten]
             corrected = days_in(labels(lake.spark, ["url"], urls).select(delivery_day("url").alias("date")))
-        return cls(lake, feed, files, materialize_bulk(rows, "arrivals") if files else rows, overwritten, corrected)
+        return cls(lake, feed, files, rows, overwritten, corrected)
 
     def landed(self, deliveries: Collection[date], *, withdrawn: bool) -> DataFrame:
         """The stored rows of some deliveries that are, or are not, from an overwritten file."""
@@ -89,26 +95,35 @@ class _Arrival:
         return conform_schema(rows, LAYOUTS[self.feed])
 
     def changes(self) -> list[Change]:
-        """The changes to the feed's bronze table and to its list of loaded files."""
+        """The changes to the feed's list of loaded files and, but for `keep_other_files`, to its bronze table."""
         table, ledger = landing_table(self.feed), LOADED_FILES[self.feed]
         if not self.files and self.lake.exists(table):
             return []
-        rows = self.landed(self.corrected_deliveries, withdrawn=False).unionByName(self.rows)
         receipts = self.lake.read_or_empty(ledger).where(~F.col("file_name").isin(self.overwritten))
         return [
-            Change(table, rows, self.corrected_deliveries, arranged=True),
+            Change(table, self.rows, self.corrected_deliveries, arranged=True),
             Change(ledger, receipts.union(file_receipts(self.lake, self.feed, self.files)).coalesce(1)),
         ]
 
+    def staged(self, stage: Stage) -> DataFrame:
+        """The `rows`, read back once the `changes` have been staged."""
+        return stage.read(landing_table(self.feed)) if self.files else self.rows
 
-def _reading_changes(lake: Lakehouse, arrivals: list[_Arrival], meters: DataFrame) -> list[Change]:
-    fresh = union_all(arrival.conformed(arrival.rows) for arrival in arrivals)
-    receipt = delivery_receipt(fresh)
+    def keep_other_files(self, stage: Stage) -> None:
+        """A corrected delivery is replaced whole, so stage the rows of its unchanged files too."""
+        if self.corrected_deliveries:
+            stage.extend(landing_table(self.feed), self.landed(self.corrected_deliveries, withdrawn=False))
+
+
+def _reading_changes(lake: Lakehouse, stage: Stage, arrivals: list[_Arrival], meters: DataFrame) -> list[Change]:
+    fresh = union_all(arrival.conformed(arrival.staged(stage)) for arrival in arrivals)
+    counts = count_arrivals(filed_by_day(fresh))
+    receipt = delivery_receipt(fresh, counts)
     if not any(arrival.corrected_deliveries for arrival in arrivals):
-        return [*merge_readings(lake, fresh, meters), receipt]
+        return [*merge_readings(lake, fresh, meters, counts), receipt]
 
     withdrawn = (each.conformed(each.landed(each.corrected_deliveries, withdrawn=True)) for each in arrivals)
-    days = days_in(filed_by_day(union_all([fresh, *withdrawn])))
+    days = days_in(counts.select("date").union(filed_by_day(union_all(withdrawn)).select("date")))
     holding = days_in(lake.read(LOADED_DELIVERIES).where(F.col("date").isin(days)), "batch_date")
     remaining = (arrival.conformed(arrival.landed(holding, withdrawn=False)) for arrival in arrivals)
     return [*rebuild_days(lake, union_all([fresh, *remaining]), meters, days), receipt]

@@ -155,3 +155,23 @@ def test_an_overwritten_file_takes_its_earlier_rows_with_it(spark, lake, shared_
         load_files(lake, source, lake.read(tables.METERS))
     assert load_files(lake, source, lake.read(tables.METERS)) == []
     assert_same_layers(lake, shared_lake)
+
+
+def test_odd_and_emptied_files_leave_the_other_files_of_their_delivery(lake, frame, tmp_path):
+    # Made up for the test: repeats, missing meters and an unreadable time.
+    sound = [("R1", "M1", "2024-10-01 00:00:00", "1", "A")] * 2
+    keyless = [("R1", None, "2024-10-01 00:00:00", "1", "A"), ("R1", "M1", "never", None, None)] * 2
+
+    def load(name, rows):
+        made_up.write_csv(tmp_path / f"source/readings/batch_date=2024-10-01/{name}.csv", READING_COLUMNS, rows)
+        assert len(load_files(lake, str(tmp_path / "source"), frame("meter_id string", [("M1",)]))) == 1
+        stored = tables.BRONZE_READINGS, tables.READINGS, tables.QUARANTINE, tables.DAILY_CONSUMPTION
+        return [lake.read(table).count() for table in stored]
+
+    incremental.keep_daily_totals(lake)
+    assert load("empty", []) == [0, 0, 0, 0]
+    assert load("keyless", keyless) == [4, 0, 4, 0]
+    assert load("sound", sound) == [6, 1, 4, 1]
+    assert load("keyless", []) == [2, 1, 0, 1]
+    assert load("empty", keyless[:1]) == [3, 1, 1, 1]
+    assert tuples(lake.read(tables.LOADED_DELIVERIES), "row_count", "meter_rows") == [(1, 1), (2, 2), (4, 2)]

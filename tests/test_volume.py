@@ -104,6 +104,41 @@ def test_loading_files_shuffles_their_readings_once(lake, source, data, shuffles
     assert_same_rows(lake.read(tables.READINGS).drop("date"), stated("silver_readings", data.folder))
 
 
+def scanned_rows(node):
+    """How many rows an executed plan has read from files, apart from the register's."""
+    kind = node.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        is_register = "supply_id" in node.relation().schema().toDDL()
+        return 0 if is_register else node.metrics().apply("numOutputRows").value()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return scanned_rows(node.plan() if kind.endswith("QueryStageExec") else node.executedPlan())
+    return sum(scanned_rows(node.children().apply(place)) for place in range(node.children().size()))
+
+
+def test_loading_files_reads_their_readings_once_per_step(lake, source, data, content, watch_writes, monkeypatch):
+    """The steps are landing, counting, deduplicating, storing and totalling."""
+    collect, reads = type(data.meters).collect, []
+
+    def collect_and_note(rows):
+        found = collect(rows)
+        reads.append(scanned_rows(rows._jdf.queryExecution().executedPlan()))
+        return found
+
+    incremental.keep_daily_totals(lake)
+    monkeypatch.setattr(type(data.meters), "collect", collect_and_note)
+    watch_writes(collect_and_note)
+    load_files(lake, source, data.meters)
+    assert round(sum(reads) / len(content[feeds.READINGS])) == 5
+    assert_same_rows(lake.read(tables.DAILY_CONSUMPTION), stated("daily_totals", data.folder))
+
+
+def test_making_days_anew_shuffles_their_readings_once(lake, data, content, shuffles):
+    days = sorted({row[-1] for row in content[feeds.READINGS]})
+    lake.commit(incremental.rebuild_days(lake, data.conformed, data.meters, days))
+    assert sum(shuffles) == 1
+    assert_same_rows(lake.read(tables.READINGS).drop("date"), stated("silver_readings", data.folder))
+
+
 def test_deduplicating_by_day_changes_no_row_with_floods_and_many_lanes(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(cleaning, "FLOOD_ROWS", 100)
     monkeypatch.setattr(cleaning, "LANE_ROWS", 100)
