redelivery_load: write clean readings once

Symptom: A file load wrote its deduplicated readings to scratch space, then read them all back only to write them again as the clean table.
Evidence: The two copying jobs read and wrote 1,055,726 rows. The tasks that deduplicate, and that could write the table themselves, also held their rows in two sorts and peaked at 101 MB.
Fix: Clean readings of new and rebuilt days go straight to the staging folder; only rejects and readings that may meet a stored one are set aside. To make room for the open files, those tasks now sort once: keyless rows are no longer grouped by a double.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3451 -> 2540 s, shuffle 4.13 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.60 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 18414 -> 13831 s, shuffle 26.71 -> 21.89 GB, spill 0.00 -> 0.00 GB, read 37.38 -> 26.83 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 772 -> 411 MB; with hot keys, at 1 GB of input CPU 3559 -> 2493 s, shuffle 3.89 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.65 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -65,7 +65,9 @@ def collapse_duplicates(
 
     # Keyless rows are grouped only with their exact copies in the same input partition and are
     # multiplied out again. That saves a second scan and bounds the size of each such group.
-    keyless = f"IF({has_key(keys)}, NULL, struct({payload}, spark_partition_id())) AS _keyless"
+    # Doubles are compared as text, because Spark sorts the rows a second time to group by one.
+    values = (f"string({name})" if kind == "double" else name for name, kind in rows.dtypes if name not in keys)
+    keyless = f"IF({has_key(keys)}, NULL, struct({', '.join([*values, 'spark_partition_id()'])})) AS _keyless"
     groups = summarise(
         with_sort_key(rows, keys).selectExpr("*", keyless),
         ["_sort_key", *keys, "_keyless"],

@@ -8,7 +8,7 @@ the record of the load are committed together: after a stop they have all change
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial, reduce
 from itertools import groupby
@@ -17,6 +17,7 @@ from operator import itemgetter, or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.times import utc_day
 from meterlake.operators import star
 from meterlake.operators.cleaning import count_by_meter, count_deliveries, deduplicate_by_day, filed_by_day
 from meterlake.operators.duplicates import READING_KEY, collapse_duplicates, has_key, precedence
@@ -28,6 +29,7 @@ from meterlake.operators.validation import (
     quarantine_rows,
     validate_readings,
     validator,
+    with_flags,
 )
 from meterlake.periods import CALENDAR_END, CALENDAR_START
 from meterlake.plans.silver import READING_TABLES
@@ -35,7 +37,7 @@ from meterlake.plans.suppression import suppress
 from meterlake.session import concurrently, materialize, materialize_bulk, scratch_scope
 from meterlake.sizes import fits_broadcast
 from meterlake.sources import tables
-from meterlake.sources.lakehouse import Change, Lakehouse
+from meterlake.sources.lakehouse import Change, Lakehouse, Stage
 from meterlake.sources.tables import Table
 
 MAINTAINED = (*READING_TABLES, tables.FACT_CONSUMPTION, tables.DIM_DATE)
@@ -78,16 +80,20 @@ def delivery_receipt(conformed: DataFrame, counts: DataFrame | None = None) -> C
 
 
 def merge_readings(
-    lake: Lakehouse, conformed: DataFrame, meters: DataFrame, counts: DataFrame | None = None
+    lake: Lakehouse,
+    conformed: DataFrame,
+    meters: DataFrame,
+    counts: DataFrame | None = None,
+    stage: Stage | None = None,
 ) -> list[Change]:
     """The changes that upsert readings into the clean and quarantine tables and what is made from them.
 
     A new row that wins its key replaces the stored one, in whichever of the two tables that is. The
     changes use scratch space, so commit them in the same scope. `counts` from `count_arrivals` save a pass.
+    So does the `stage` that the changes are bound for: the clean readings of new days are written straight to it.
     """
     filed = filed_by_day(conformed)
     counts = count_arrivals(filed) if counts is None else counts
-    arrivals = _tagged(lake, filed, meters, counts)
     days = days_in(suppress(lake, tables.READINGS, counts))
     stored = {table: lake.read_or_empty(table, days) for table in (tables.READINGS, tables.QUARANTINE)}
     holders = union_all(
@@ -98,11 +104,13 @@ def merge_readings(
     held_days = {date.fromisoformat(day) for table in stored for day in lake.stored_partitions(table, days)}
     on_held_day = F.col("date").isin(sorted(held_days))
     may_contest = on_held_day & F.expr(has_key(_KEY))
+    staged, arrivals = _write_tagged(lake, _tagged(lake, filed, meters, counts), stage, held_days)
     contenders = arrivals.where(may_contest)
     holders = possible_members(holders, contenders, _KEY)
     # Densely packed readings can look small enough to broadcast when they are not.
     contests = holders.join(contenders.selectExpr(*_KEY, f"{precedence()} AS offered").hint("merge"), _KEY)
-    contests = materialize(contests.selectExpr(*_KEY, "date", "holder", "offered < held AS is_won"), "contests")
+    contests = contests.selectExpr(*_KEY, "date", "holder", "offered < held AS is_won")
+    contests = materialize(contests, "contests") if held_days else contests.limit(0)
 
     def without(rows: DataFrame, losers: DataFrame) -> DataFrame:
         """The rows that did not lose their contest, still together by day. Only likely losers are shuffled."""
@@ -125,7 +133,8 @@ def merge_readings(
         """The pass that finds the touched meter-days also totals the new rows, which is all that a new day has."""
         clean, gone = added[tables.READINGS], displaced[tables.READINGS]
         reduced = gone.select(_METER_DAY).distinct()
-        changed = materialize(star.daily_rollup(clean).join(reduced, _METER_DAY, "full"), "touched")
+        new = staged.unionByName(clean.select(staged.columns))
+        changed = materialize(star.daily_rollup(new).join(reduced, _METER_DAY, "full"), "touched")
         touched = changed.select(_METER_DAY)
         kept = without(possible_members(stored[tables.READINGS], touched, _METER_DAY), gone)
         revised = _touched_totals(kept.unionByName(clean.where(on_held_day).selectExpr(*kept.columns)), touched)
@@ -135,15 +144,20 @@ def merge_readings(
     return [*upserts, *derived]
 
 
-def rebuild_days(lake: Lakehouse, conformed: DataFrame, meters: DataFrame, days: Sequence[date]) -> list[Change]:
-    """The changes that make some days anew from `conformed`, which must hold all their delivered readings."""
+def rebuild_days(
+    lake: Lakehouse, conformed: DataFrame, meters: DataFrame, days: Sequence[date], stage: Stage | None = None
+) -> list[Change]:
+    """The changes that make some days anew from `conformed`, which must hold all their delivered readings.
+
+    Given the `stage` that the changes are bound for, the clean readings are written straight to it.
+    """
     filed = filed_by_day(conformed).where(F.col("date").isin(days))
-    tagged = _tagged(lake, filed, meters, count_arrivals(filed))
+    staged, tagged = _write_tagged(lake, _tagged(lake, filed, meters, count_arrivals(filed)), stage)
     clean = accepted_readings(tagged)
     return [
         Change(tables.READINGS, clean, days, arranged=True),
         Change(tables.QUARANTINE, quarantine_rows(tagged), days),
-        *_total_changes(lake, star.daily_rollup(clean), days),
+        *_total_changes(lake, star.daily_rollup(staged.unionByName(clean.select(staged.columns))), days),
     ]
 
 
@@ -187,8 +201,26 @@ def _tagged(lake: Lakehouse, filed: DataFrame, meters: DataFrame, counts: DataFr
     """Deduplicated readings by day, with their `reject_reason`. A bad survivor displaces a good duplicate."""
     allowed = suppress(lake, tables.READINGS, filed.drop("batch_date", "feed"))
     validate = validator(counts, meters)
-    survivors = deduplicate_by_day(validate(allowed), collapse_duplicates, suppress(lake, tables.READINGS, counts))
-    return materialize_bulk(survivors, "tagged", split_by="reject_reason")
+    return deduplicate_by_day(validate(allowed), collapse_duplicates, suppress(lake, tables.READINGS, counts))
+
+
+def _write_tagged(
+    lake: Lakehouse, tagged: DataFrame, stage: Stage | None, held_days: Collection[date] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Write tagged readings once. Returns those that are now staged as clean readings, and all the others.
+
+    Nothing can displace a clean reading outside the `held_days`, so it goes to the stage, if there is one.
+    """
+    if stage is None:
+        return lake.empty(tables.READINGS), materialize_bulk(tagged, "tagged", split_by="reject_reason")
+    part = F.coalesce("reject_reason", F.when(F.col("date").isin(sorted(held_days)), "contenders"))
+    named = with_flags(tagged).withColumn("part", part)
+    # Readings that are set aside need no folder per day if their time tells it.
+    named = named.withColumn("date", F.expr("IF(part IS NULL OR read_timestamp IS NULL, date, NULL)"))
+    others = stage.add_part(tables.READINGS, named, F.col("part"), partitions=()).withColumns(
+        {"date": F.coalesce("date", utc_day("read_timestamp")), "reject_reason": F.expr("nullif(part, 'contenders')")}
+    )
+    return stage.read(tables.READINGS), others.select(tagged.columns)
 
 
 def _touched_totals(clean: DataFrame, touched: DataFrame) -> DataFrame:

@@ -120,10 +120,10 @@ def _reading_changes(lake: Lakehouse, stage: Stage, arrivals: list[_Arrival], me
     counts = count_arrivals(filed_by_day(fresh))
     receipt = delivery_receipt(fresh, counts)
     if not any(arrival.corrected_deliveries for arrival in arrivals):
-        return [*merge_readings(lake, fresh, meters, counts), receipt]
+        return [*merge_readings(lake, fresh, meters, counts, stage), receipt]
 
     withdrawn = (each.conformed(each.landed(each.corrected_deliveries, withdrawn=True)) for each in arrivals)
     days = days_in(counts.select("date").union(filed_by_day(union_all(withdrawn)).select("date")))
     holding = days_in(lake.read(LOADED_DELIVERIES).where(F.col("date").isin(days)), "batch_date")
     remaining = (arrival.conformed(arrival.landed(holding, withdrawn=False)) for arrival in arrivals)
-    return [*rebuild_days(lake, union_all([fresh, *remaining]), meters, days), receipt]
+    return [*rebuild_days(lake, union_all([fresh, *remaining]), meters, days, stage), receipt]

@@ -213,10 +213,11 @@ class Lakehouse:
 
 
 class Stage:
-    """The staging folder of one transaction. Each table may be staged once."""
+    """The staging folder of one transaction. Each table may be given one change, which may follow `add_part`."""
 
     def __init__(self, lake: Lakehouse, folder: str):
         self._lake, self._folder = lake, folder
+        self._begun: set[Table] = set()
 
     def add(self, *changes: Change) -> None:
         """Stage changes side by side."""
@@ -227,11 +228,14 @@ class Stage:
         declared = table.with_folder_column(_declared_columns(table, rows))
         _write_files(table, declared, f"{self._folder}/{table}", "append", table.folder_column)
 
-    def add_part(self, table: Table, rows: DataFrame, set_aside_as: Column) -> DataFrame:
-        """Stage arranged rows as the whole of a table, except those for which `set_aside_as` gives a name.
+    def add_part(
+        self, table: Table, rows: DataFrame, set_aside_as: Column, partitions: Collection | None = None
+    ) -> DataFrame:
+        """Stage arranged rows as a `Change` would, except those for which `set_aside_as` gives a name.
 
         Those are returned, with the name as `part`, and last as long as the transaction. This splits a
-        large result without computing or writing it twice.
+        large result without computing or writing it twice. A later change to the table adds its rows to the
+        staged ones, and its `partitions` then say what is replaced.
         """
         staged, folders = f"{self._folder}/{table}", self._lake.folders
         named = rows.withColumn("part", F.coalesce(set_aside_as, F.lit(table.name)))
@@ -239,9 +243,10 @@ class Stage:
         _write_files(table, declared, f"{staged}.split", None, ["part", table.partition_by])
         if folders.exists(kept := f"{staged}.split/part={table.name}"):
             folders.move(kept, staged)
-            self._record(table, None)
+            self._record(table, partitions)
         else:
-            self._write(Change(table, self._lake.empty(table)))
+            self._write(Change(table, self._lake.empty(table), partitions))
+        self._begun.add(table)
         return self._lake.spark.read.schema(f"{table.columns}, part string").parquet(f"{staged}.split")
 
     def read(self, table: Table) -> DataFrame:
@@ -252,7 +257,8 @@ class Stage:
         table = change.table
         rows = table.with_folder_column(_declared_columns(table, change.rows))
         arranged = rows if change.arranged else _arrange(table, rows)
-        _write_files(table, arranged, f"{self._folder}/{table}", None, table.folder_column)
+        mode = "append" if table in self._begun else None
+        _write_files(table, arranged, f"{self._folder}/{table}", mode, table.folder_column)
         self._record(table, change.partitions)
 
     def _record(self, table: Table, partitions: Collection | None) -> None:

@@ -175,3 +175,33 @@ def test_odd_and_emptied_files_leave_the_other_files_of_their_delivery(lake, fra
     assert load("keyless", []) == [2, 1, 0, 1]
     assert load("empty", keyless[:1]) == [3, 1, 1, 1]
     assert tuples(lake.read(tables.LOADED_DELIVERIES), "row_count", "meter_rows") == [(1, 1), (2, 2), (4, 2)]
+
+
+def test_a_stopped_load_of_new_and_stored_days_files_each_odd_row_once(lake, frame, tmp_path):
+    def load(day, rows):
+        made_up.write_csv(tmp_path / f"source/readings/batch_date=2024-10-0{day}/0.csv", READING_COLUMNS, rows)
+        load_files(lake, str(tmp_path / "source"), frame("meter_id string", [("M1",)]))
+
+    # Made up for the test: a winner, a loser and a bad winner on the stored day, then rows of new days.
+    stored = [("R5", "M1", f"2024-10-01 0{hour}:00:00", "1", "A") for hour in range(3)]
+    later = [
+        ("R1", "M1", "2024-10-01 00:00:00", "2", "A"),
+        ("R9", "M1", "2024-10-01 01:00:00", "2", "A"),
+        ("R2", "M1", "2024-10-01 02:00:00", "-2", "A"),
+        ("R3", "M1", "2024-10-02 23:30:00", "4", None),
+        ("R4", None, "2024-10-02 23:30:00", "4", "A"),
+        ("R6", "M1", "never", "4", "A"),
+    ]
+    incremental.keep_daily_totals(lake)
+    load(1, stored)
+    with stopped_before_writing(tables.READINGS):
+        load(3, later * 2)
+    lake.recover(tables.READINGS)
+    assert tuples(lake.read(tables.READINGS), "reading_id", "day(date)") == [("R1", 1), ("R3", 2), ("R5", 1)]
+    assert tuples(lake.read(tables.QUARANTINE), "reading_id", "day(date)", "reject_reason") == [
+        ("R2", 1, "negative_consumption"),
+        *[("R4", 2, "orphan_meter")] * 2,
+        *[("R6", 3, "invalid_timestamp")] * 2,
+    ]
+    assert tuples(lake.read(tables.DAILY_CONSUMPTION), "day(date)", "total_kwh") == [(1, 3.0), (2, 4.0)]
+    assert lake.has_declared_schema(tables.READINGS)

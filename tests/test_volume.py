@@ -115,8 +115,9 @@ def scanned_rows(node):
     return sum(scanned_rows(node.children().apply(place)) for place in range(node.children().size()))
 
 
-def test_loading_files_reads_their_readings_once_per_step(lake, source, data, content, watch_writes, monkeypatch):
-    """The steps are landing, counting, deduplicating, storing and totalling."""
+@pytest.fixture
+def reads(data, watch_writes, monkeypatch):
+    """The `scanned_rows` of each write, and of each query whose rows are collected."""
     collect, reads = type(data.meters).collect, []
 
     def collect_and_note(rows):
@@ -124,14 +125,24 @@ def test_loading_files_reads_their_readings_once_per_step(lake, source, data, co
         reads.append(scanned_rows(rows._jdf.queryExecution().executedPlan()))
         return found
 
-    incremental.keep_daily_totals(lake)
     monkeypatch.setattr(type(data.meters), "collect", collect_and_note)
     watch_writes(collect_and_note)
+    return reads
+
+
+def test_loading_files_reads_their_readings_once_per_step(lake, source, data, content, reads):
+    """The steps are landing, counting, deduplicating and totalling."""
+    incremental.keep_daily_totals(lake)
     load_files(lake, source, data.meters)
-    assert round(sum(reads) / len(content[feeds.READINGS])) == 5
+    assert round(sum(reads) / len(content[feeds.READINGS])) == 4
     assert_same_rows(lake.read(tables.DAILY_CONSUMPTION), stated("daily_totals", data.folder))
 
 
+def test_the_tasks_that_deduplicate_and_store_a_load_sort_it_once(data):
+    survivors = cleaning.deduplicate_by_day(cleaning.filed_by_day(data.conformed), collapse_duplicates)
+    assert executed_plan(survivors).count(" Sort [") == 1
+
+
 def test_making_days_anew_shuffles_their_readings_once(lake, data, content, shuffles):
     days = sorted({row[-1] for row in content[feeds.READINGS]})
     lake.commit(incremental.rebuild_days(lake, data.conformed, data.meters, days))
