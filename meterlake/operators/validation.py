@@ -78,7 +78,7 @@ def validate_by_exception(readings: DataFrame, unregistered: DataFrame) -> DataF
     def mark(rows: DataFrame) -> DataFrame:
         return mark_members(rows, unregistered, "meter_id", "is_orphan", spread="read_timestamp, reading_id")
 
-    if _ids_fit_broadcast(unregistered):
+    if ids_fit_broadcast(unregistered):
         marked = mark(readings)
     else:
         registered = certain_strangers(readings, unregistered, ["meter_id"]).withColumn("is_orphan", F.lit(False))
@@ -92,14 +92,14 @@ def validator(readings: DataFrame, meters: DataFrame) -> Callable[[DataFrame], D
 
     If the register is too large to broadcast, the few meter ids that it lacks take its place.
     """
-    if _ids_fit_broadcast(meters):
+    if ids_fit_broadcast(meters):
         return partial(validate_readings, meters=meters)
     unregistered = materialize(unregistered_meters(readings, meters), "unregistered")
     return partial(validate_by_exception, unregistered=unregistered)
 
 
-def _ids_fit_broadcast(meters: DataFrame) -> bool:
-    """The join adds a flag to the ids, which counts towards their size."""
+def ids_fit_broadcast(meters: DataFrame) -> bool:
+    """Whether some meter ids can be broadcast. The join adds a flag to them, which counts towards their size."""
     return fits_broadcast(meters.selectExpr("meter_id", "true"))
 
 

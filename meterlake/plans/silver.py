@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from meterlake.dataset import Dataset
 from meterlake.errors import ControlTotalError
 from meterlake.operators import conform
-from meterlake.operators.cleaning import count_deliveries, filed_by_day, mark_duplicates_by_day
+from meterlake.operators.cleaning import count_by_meter, count_deliveries, filed_by_day, mark_duplicates_by_day
 from meterlake.operators.frames import first_match, summarise
 from meterlake.operators.star import daily_rollup
-from meterlake.operators.validation import quarantine_rows, validator, with_flags
-from meterlake.session import concurrently, scratch_scope
+from meterlake.operators.validation import ids_fit_broadcast, quarantine_rows, validator, with_flags
+from meterlake.session import concurrently, materialize, scratch_scope
 from meterlake.sources import feeds, tables
 from meterlake.sources.feeds import Feed
 from meterlake.sources.lakehouse import Change, Lakehouse, Stage
@@ -43,14 +43,18 @@ def store_records(lake: Lakehouse, bronze: Dataset, table: Table) -> None:
 def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) -> None:
     """Replace the clean readings and the quarantine. A bad survivor displaces a good duplicate.
 
-    A first look at meters and times alone counts the readings and sizes the plan; the readings are then
-    shuffled once and written once. Fails, and changes nothing, unless the landed readings equal the
-    duplicates plus the rows written for the two tables.
+    One first look at meters and times alone counts the readings, finds unregistered meters and sizes the
+    plan; the readings are then shuffled once and written once. Fails, and changes nothing, unless the landed
+    readings equal the duplicates plus the rows written for the two tables.
     """
     lake.recover(*READING_TABLES)
     filed = filed_by_day(conformed)
     with scratch_scope(lake.spark), lake.transaction() as stage:
-        preparations = [partial(_record_deliveries, stage, filed), partial(validator, filed, meters)]
+        counts = count_by_meter(filed)
+        # With a small register, only the list of deliveries reads the counts.
+        if not ids_fit_broadcast(meters):
+            counts = materialize(counts, "counts")
+        preparations = [partial(_record_deliveries, stage, filed, counts), partial(validator, counts, meters)]
         sizes, validate = concurrently(lake.spark, preparations)
         tagged = mark_duplicates_by_day(validate(filed), sizes.day_rows, sizes.meter_day_rows, sizes.landed)
         # Duplicates are only counted, so they need no folder per day.
@@ -69,9 +73,9 @@ def store_readings(lake: Lakehouse, conformed: DataFrame, meters: DataFrame) ->
             raise ControlTotalError(f"Readings do not balance: {landed=}, {duplicates=}, {kept=}, {quarantined=}.")
 
 
-def _record_deliveries(stage: Stage, filed: DataFrame) -> Row:
+def _record_deliveries(stage: Stage, filed: DataFrame, counts: DataFrame) -> Row:
     """Stage the list of deliveries. Returns the rows `landed`, and the most that a day or a meter-day can have."""
-    stage.add(Change(tables.LOADED_DELIVERIES, count_deliveries(filed)))
+    stage.add(Change(tables.LOADED_DELIVERIES, count_deliveries(filed, counts)))
     deliveries = stage.read(tables.LOADED_DELIVERIES).coalesce(1)
     days = summarise(deliveries, ["date"], total="sum(row_count)", most="sum(meter_rows)")
     return summarise(days, [], landed="sum(total)", day_rows="max(total)", meter_day_rows="max(most)").fillna(0).first()

@@ -143,6 +143,23 @@ def test_the_tasks_that_deduplicate_and_store_a_load_sort_it_once(data):
     assert executed_plan(survivors).count(" Sort [") == 1
 
 
+def test_a_large_register_costs_the_silver_build_no_further_pass(lake, data, content, reads):
+    """The passes are counting and deduplicating."""
+    silver.store_readings(lake, data.conformed, data.meters)
+    assert round(sum(reads) / len(content[feeds.READINGS])) == 2
+    assert_same_rows(lake.read(tables.QUARANTINE).drop("date"), stated("silver_quarantine", data.folder))
+
+
+@pytest.mark.parametrize("kept", ["true", "meter_id IS NULL", "false"])
+def test_odd_or_no_readings_are_stored_alike_with_a_large_and_a_small_register(spark, harsh_lake, odd_dir, kept):
+    lakes = harsh_lake, Lakehouse(spark, f"{harsh_lake.root}-small")
+    for lake in lakes:
+        data = Dataset(lake.spark, odd_dir)
+        silver.store_readings(lake, data.conformed.where(kept), data.meters)
+    for table in (tables.READINGS, tables.QUARANTINE, tables.LOADED_DELIVERIES):
+        assert_same_rows(*(lake.read(table) for lake in lakes))
+
+
 def test_making_days_anew_shuffles_their_readings_once(lake, data, content, shuffles):
     days = sorted({row[-1] for row in content[feeds.READINGS]})
     lake.commit(incremental.rebuild_days(lake, data.conformed, data.meters, days))
