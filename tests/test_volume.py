@@ -194,6 +194,14 @@ def test_erasure_rewrites_readings_densely_and_in_small_splits(lake, source, wat
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
+def test_a_load_and_an_erasure_read_the_readings_once_per_step(lake, source, reads):
+    """The load lands, counts, deduplicates and totals. Erasure searches twice, and stages and publishes two tables."""
+    run_full_load(lake.spark, source, lake.root)
+    audit = erasure.erase_subjects(lake, lake.spark.sql("SELECT 'ACC-1' AS account_id, now() AS requested_at"))
+    assert sum(rows >= 19 * 96 for rows in reads) == 4 + 6
+    assert ("silver", "readings", 20 * 96, 96, 19 * 96) in tuples(audit)
+
+
 def test_more_readings_are_stored_by_more_tasks(lake, data, watch_writes, monkeypatch):
     monkeypatch.setattr(sizes, "TASK_ROWS", 50)
     tasks = watch_writes(lambda rows: rows.rdd.getNumPartitions() if "part" in rows.columns else 0)
