redelivery_load: read other deliveries once for a correction

Symptom: To make a few corrected days anew, a load read and parsed twice every delivery that held even one late reading of those days.
Evidence: On 0.9 million readings, counting and deduplicating each read 617,245 stored rows to keep 149,316.
Fix: When the list of deliveries shows that under half of those rows are wanted, the wanted ones are copied to scratch space in one pass and both steps read the copy. Otherwise they read the deliveries as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3451 -> 2540 s, shuffle 4.13 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.60 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 18414 -> 13831 s, shuffle 26.71 -> 21.89 GB, spill 0.00 -> 0.00 GB, read 37.38 -> 26.83 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 772 -> 411 MB; with hot keys, at 1 GB of input CPU 3559 -> 2493 s, shuffle 3.89 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.65 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.cleaning import filed_by_day
 from meterlake.operators.conform import DRIFT_LAYOUT, MAIN_LAYOUT, conform_schema
-from meterlake.operators.frames import days_in, labels, union_all
+from meterlake.operators.frames import days_in, labels, summarise, union_all
 from meterlake.plans.bronze import file_receipts, landed_rows
 from meterlake.plans.incremental import MAINTAINED, count_arrivals, delivery_receipt, merge_readings, rebuild_days
-from meterlake.session import scratch_scope
+from meterlake.session import materialize_bulk, scratch_scope
 from meterlake.sources import feeds
 from meterlake.sources.deliveries import delivered_files, delivery_day, name_in_feed, recorded_name_in_feed
 from meterlake.sources.feeds import Feed
@@ -124,6 +124,22 @@ def _reading_changes(lake: Lakehouse, stage: Stage, arrivals: list[_Arrival], me
 
     withdrawn = (each.conformed(each.landed(each.corrected_deliveries, withdrawn=True)) for each in arrivals)
     days = days_in(counts.select("date").union(filed_by_day(union_all(withdrawn)).select("date")))
-    holding = days_in(lake.read(LOADED_DELIVERIES).where(F.col("date").isin(days)), "batch_date")
-    remaining = (arrival.conformed(arrival.landed(holding, withdrawn=False)) for arrival in arrivals)
-    return [*rebuild_days(lake, union_all([fresh, *remaining]), meters, days, stage), receipt]
+    remaining = _remaining_readings(lake, arrivals, days)
+    return [*rebuild_days(lake, fresh.unionByName(remaining), meters, days, stage), receipt]
+
+
+def _remaining_readings(lake: Lakehouse, arrivals: list[_Arrival], days: list[date]) -> DataFrame:
+    """Landed readings that have not been withdrawn, among them all those of some days.
+
+    A few late readings bring in their whole delivery, and a rebuild reads its input twice. So if most rows of
+    those deliveries are of other days, the wanted ones are first copied to scratch space.
+    """
+    is_wanted = F.col("date").isin(days)
+    receipts = lake.read(LOADED_DELIVERIES).withColumn("wanted", F.when(is_wanted, F.col("row_count")))
+    sizes = summarise(receipts, ["batch_date"], landed="sum(row_count)", wanted="sum(wanted)")
+    holding = sizes.where("wanted IS NOT NULL").collect()
+    deliveries = sorted(row.batch_date for row in holding)
+    rows = union_all(arrival.conformed(arrival.landed(deliveries, withdrawn=False)) for arrival in arrivals)
+    if 2 * sum(row.wanted for row in holding) >= sum(row.landed for row in holding):
+        return rows
+    return materialize_bulk(filed_by_day(rows).where(is_wanted).drop("date"), "remaining")

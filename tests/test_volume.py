@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterlake import Lakehouse, sizes
 from meterlake.dataset import Dataset
 from meterlake.operators import anomalies, cleaning, faults, screening, subjects
-from meterlake.operators.conform import MAIN_LAYOUT, conform_schema
+from meterlake.operators.conform import MAIN_LAYOUT, READING_COLUMNS, conform_schema
 from meterlake.operators.duplicates import collapse_duplicates
 from meterlake.operators.star import daily_rollup
 from meterlake.operators.validation import validator
@@ -160,6 +160,23 @@ def test_odd_or_no_readings_are_stored_alike_with_a_large_and_a_small_register(s
         assert_same_rows(*(lake.read(table) for lake in lakes))
 
 
+def test_a_correction_reads_a_delivery_with_a_few_of_its_readings_once(lake, data, content, reads, tmp_path):
+    def deliver(day, rows):
+        made_up.write_csv(tmp_path / f"source/readings/batch_date=2024-10-0{day}/0.csv", READING_COLUMNS, rows)
+
+    late, *first_day = (row[:-1] for row in content[feeds.READINGS][:3])
+    second_day = [row[:-1] for row in content[feeds.READINGS] if row[-1].day == 2]
+    deliver(1, first_day)
+    deliver(2, [*second_day, late, late, ("RD-none", None, *late[2:])])
+    load_files(lake, str(tmp_path / "source"), data.meters)
+    deliver(1, first_day[:1])
+    reads.clear()
+    load_files(lake, str(tmp_path / "source"), data.meters)
+    assert sum(rows >= len(second_day) for rows in reads) == 1
+    assert tuples(lake.read(tables.READINGS, ["2024-10-01"]), "reading_id") == [("RD-0-0",), ("RD-0-1",)]
+    assert tuples(lake.read(tables.QUARANTINE, ["2024-10-01"]), "reading_id") == [("RD-none",)]
+
+
 def test_making_days_anew_shuffles_their_readings_once(lake, data, content, shuffles):
     days = sorted({row[-1] for row in content[feeds.READINGS]})
     lake.commit(incremental.rebuild_days(lake, data.conformed, data.meters, days))
